@@ -48,6 +48,16 @@ def day_partition(key: ColumnOrName) -> Column:
     return F.when(parse_day(key).isNotNull(), as_column(key)).otherwise(UNKNOWN_PERIOD)
 
 
+def dated_readings(population: DataFrame) -> DataFrame:
+    """The readings that have a zone, a total, a real ``reading_date`` and an ``hour_of_day``."""
+    return population.select(
+        "adstrd_code_se",
+        parse_day("stdr_de_id").alias("reading_date"),
+        parse_hour("tmzon_pd_se").alias("hour_of_day"),
+        "tot_lvpop_co",
+    ).dropna()
+
+
 def month_keys(spark: SparkSession, year: int) -> DataFrame:
     """The twelve months of a year, as ``period_key``."""
     months = spark.range(1, 13, numPartitions=1)

@@ -10,12 +10,13 @@ Python, and sites that share a position are one entry of the index.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgap.functions.geo import KM_PER_DEGREE
@@ -76,20 +77,23 @@ def nearest_positions(
     on: Mapping[str, str],
     distance: str,
     search: Search = Search(),
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
     """One row per point and nearest distinct position of ``sites``.
 
     ``on`` maps each coordinate of the points to that of the sites, whose names must differ. The
-    sites' coordinates and ``distance`` are added. Rows without finite coordinates match nothing.
+    sites' coordinates and ``distance`` are added. Rows without finite coordinates are left out, and
+    so are points without a match unless ``how`` is "left".
     """
     points = points.where(is_finite(*on))
     positions = sites.where(is_finite(*on.values())).select(*on.values()).distinct()
     head = positions.limit(search.index_limit + 1).toArrow()
     if head.num_rows <= search.index_limit:
-        return _search_broadcast(points, _coordinates(head.columns), on, distance, search)
+        find = _index_lookup(points.sparkSession, head, distance, search)
+        return points.select("*", (F.inline if how == "inner" else F.inline_outer)(find(*on)))
     points = materialize(points)
     found = _search_tiles(points.select(*on).distinct(), materialize(positions), distance, search)
-    return lookup_join(points, found, list(on))
+    return lookup_join(points, found, list(on), how)
 
 
 def nearest_distance(
@@ -98,9 +102,10 @@ def nearest_distance(
     on: Mapping[str, str],
     distance: str,
     search: Search = Search(),
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Add each point's ``distance`` to the nearest site. Without sites there are no rows."""
-    return nearest_positions(points, sites, on, distance, search).drop(*on.values())
+    """Add each point's ``distance`` to the nearest site."""
+    return nearest_positions(points, sites, on, distance, search, how).drop(*on.values())
 
 
 def nearest_sites(
@@ -147,13 +152,19 @@ def _lists(owner: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _search_broadcast(
-    points: DataFrame, positions: np.ndarray, on: Mapping[str, str], distance: str, search: Search
-) -> DataFrame:
-    # Sorting first makes the choice among equally near positions independent of row order.
-    positions = positions[:, np.lexsort(positions)]
-    shared = points.sparkSession.sparkContext.broadcast((positions, tuple(search.index(positions))))
-    fields = [*on.values(), distance]
+def _sorted_positions(table: pa.Table) -> np.ndarray:
+    """Sorting makes the choice among equally near positions independent of the order of rows."""
+    positions = _coordinates(table.columns)
+    return positions[:, np.lexsort(positions)]
+
+
+def _index_lookup(
+    spark: SparkSession, sites: pa.Table, distance: str, search: Search
+) -> Callable[..., Column]:
+    """Broadcast an index of ``sites`` and return a column function that lists a point's matches."""
+    positions = _sorted_positions(sites)
+    shared = spark.sparkContext.broadcast((positions, tuple(search.index(positions))))
+    fields = [*sites.column_names, distance]
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in fields)}>>")
     def search_index(*axes: pa.Array) -> pa.Array:
@@ -162,7 +173,7 @@ def _search_broadcast(
         rows = pa.StructArray.from_arrays([*known.take(found.item, 1), found.distance], fields)
         return _lists(found.query, rows, len(axes[0]))
 
-    return points.select("*", F.inline(search_index(*on)))
+    return search_index
 
 
 def _search_tiles(
@@ -179,8 +190,7 @@ def _search_tiles(
     fields = [*query_axes, *site_axes, distance]
 
     def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
-        known = _coordinates(held.select(site_axes).columns)
-        known = known[:, np.lexsort(known)]
+        known = _sorted_positions(held.select(site_axes))
         tree, parts = search.index(known), []
         for batch in asked.select(query_axes).to_batches(max_chunksize=10_000):
             origins = _coordinates(batch.columns)

@@ -1,7 +1,7 @@
 -- uses: ridership_totals
 SELECT stops_no, stops_nm,
-       if(isnan(xcrd), NULL, xcrd) AS xcrd,
-       if(isnan(ycrd), NULL, ycrd) AS ycrd,
+       if(xcrd::VARCHAR LIKE '%nan', NULL, xcrd) AS xcrd,
+       if(ycrd::VARCHAR LIKE '%nan', NULL, ycrd) AS ycrd,
        total_passengers
 FROM bus_stops
 JOIN (

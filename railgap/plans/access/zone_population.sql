@@ -1,7 +1,7 @@
 SELECT adstrd_cd, adstrd_nm,
-       if(isnan(xcnts_value), NULL, xcnts_value) AS xcnts_value,
-       if(isnan(ydnts_value), NULL, ydnts_value) AS ydnts_value,
-       if(isnan(relm_ar), NULL, relm_ar) AS relm_ar,
+       if(xcnts_value::VARCHAR LIKE '%nan', NULL, xcnts_value) AS xcnts_value,
+       if(ydnts_value::VARCHAR LIKE '%nan', NULL, ydnts_value) AS ydnts_value,
+       if(relm_ar::VARCHAR LIKE '%nan', NULL, relm_ar) AS relm_ar,
        total::DECIMAL(28, 4) AS annual_tot_lvpop_co
 FROM zone_areas
 JOIN (

@@ -50,9 +50,17 @@ def ingest_monthly_ridership(
     A pull is used up to and including its first page that was not full.
     """
     records = read_landing(spark, _land(spark, data_dir, out_dir, ["ridership"]), "ridership")
-    return records.withColumns(
-        {"counts_present": count_present(HOUR_COLUMNS), "row_total": row_total(records)}
-    ).drop(*HOUR_COLUMNS)
+    return records.select(
+        "page_id",
+        "record_no",
+        "use_ym",
+        "rte_no",
+        "rte_nm",
+        "stops_id",
+        "reg_ymd",
+        count_present(HOUR_COLUMNS).alias("counts_present"),
+        row_total(records).alias("row_total"),
+    )
 
 
 def ingest_daily_population(

@@ -1,0 +1,7 @@
+-- uses: stop_access
+SELECT stops_no, stop.adstrd_cd, zone_km, centre.adstrd_cd AS nearest_cd,
+       sqrt((111 * (ycrd - dong_lat))^2 + (88 * (xcrd - dong_lon))^2) AS nearest_km,
+       centre.adstrd_cd <> stop.adstrd_cd AS is_displaced
+FROM stop_zones AS stop, zone_centres AS centre
+WHERE stops_no IN (SELECT stops_no FROM stop_access)
+QUALIFY row_number() OVER (PARTITION BY stops_no ORDER BY nearest_km, nearest_cd) = 1

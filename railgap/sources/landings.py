@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railgap import schemas
+from railgap.operators.ranking import first_per_group
 from railgap.sources.csv import scan_csv, sink_csv_bom
 from railgap.sources.pages import kept_records
 from railgap.sources.tables import conform, landing_path
@@ -41,8 +42,23 @@ def land_services(log: DataFrame, services: Sequence[str], landing_dir: str) ->
 
 def read_landing(spark: SparkSession, landing_dir: str, service: str) -> DataFrame:
     """A landing with its table's declared columns and types, and each record's origin."""
-    raw = scan_csv(spark, landing_path(landing_dir, service))
-    return conform(raw, T.StructType([*LINEAGE, *schemas.TABLES[service]]))
+    return conform(scan_csv(spark, landing_path(landing_dir, service)), _with_lineage(service))
+
+
+def latest_edition(
+    log: DataFrame, service: str, key: Sequence[str], usable: Column | None = None
+) -> DataFrame:
+    """A service's table straight from the log: per ``key``, the last ``usable`` record received."""
+    table = schemas.TABLES[service]
+    fields = [f"nullif(record['{name.upper()}'], '') AS {name}" for name in table.names]
+    records = kept_records(log.where(F.col("service_name") == service))
+    typed = conform(records.selectExpr("page_id", "record_no", *fields), _with_lineage(service))
+    typed = typed.dropna(subset=list(key)).where(F.lit(True) if usable is None else usable)
+    return first_per_group(typed, key, [F.desc("page_id"), F.desc("record_no")]).select(*table.names)
+
+
+def _with_lineage(service: str) -> T.StructType:
+    return T.StructType([*LINEAGE, *schemas.TABLES[service]])
 
 
 def _distinct_headers(fields: Iterable[str], taken: Iterable[str]) -> list[str]:

@@ -6,6 +6,8 @@ table outlives the executors that computed it.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,9 @@ class SharedPath:
     def touch(self) -> None:
         self._files.createNewFile(self._path)
 
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+
     def discard_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
@@ -56,8 +61,22 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage, and gives the planner the table's true size to choose joins by.
     The table is discarded when the application ends.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/railgap/scratch/{uuid.uuid4().hex}"
-    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    spark, path = df.sparkSession, _write_scratch(df, partition_by)
     SharedPath(spark, path).discard_on_exit()
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_table(df: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but read by the session ``reader`` and discarded after the block."""
+    path = _write_scratch(df)
+    try:
+        yield reader.read.schema(df.schema).parquet(path)
+    finally:
+        SharedPath(reader, path).discard()
+
+
+def _write_scratch(df: DataFrame, partition_by: str | None = None) -> str:
+    path = f"{shared_folder(df.sparkSession)}/railgap/scratch/{uuid.uuid4().hex}"
+    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    return path
