@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -26,3 +26,10 @@ def literal_rows(rows: Iterable[Sequence], fields: Mapping[str, str]) -> Column:
     text = json.dumps([dict(zip(fields, row)) for row in rows])
     members = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     return F.from_json(F.lit(text), f"array<struct<{members}>>")
+
+
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], fields: Mapping[str, str]
+) -> DataFrame:
+    """A handful of computed rows, such as a model's coefficients, as a DataFrame."""
+    return spark.range(0, 1, numPartitions=1).select(F.inline(literal_rows(rows, fields)))

@@ -26,15 +26,22 @@ class BoxTree(NamedTuple):
 
 
 class Matches(NamedTuple):
-    """Pairs of a query and an item, by position in their arrays and in order of query."""
+    """Pairs of a query and an item, each given by its position in its array."""
 
     query: np.ndarray
     item: np.ndarray
     distance: np.ndarray
 
+    @staticmethod
+    def joined(parts: list["Matches"]) -> "Matches":
+        return Matches(*map(np.concatenate, zip(*parts)))
+
     def take(self, chosen: np.ndarray) -> "Matches":
         return Matches(*(field[chosen] for field in self))
 
+    def within(self, reach: np.ndarray) -> "Matches":
+        return self.take(np.flatnonzero(self.distance <= reach[self.query]))
+
 
 def build(low: np.ndarray, high: np.ndarray, scale: tuple[float, ...]) -> BoxTree:
     """Index the boxes from ``low`` to ``high``. For points, pass the same array twice."""
@@ -69,32 +76,27 @@ def _distance(
     return distance
 
 
-def within(
-    tree: BoxTree,
-    queries: np.ndarray,
-    radius: np.ndarray | float,
-    octant: Octant | None = None,
-    enough: float = math.inf,
+def _root(queries: np.ndarray) -> Matches:
+    query = np.arange(queries.shape[1])
+    return Matches(query, np.zeros_like(query), np.zeros(len(query)))
+
+
+def _children(
+    tree: BoxTree, level: int, boxes: Matches, queries: np.ndarray, octant: Octant | None
 ) -> Matches:
-    """The items within each query's radius.
+    """Replace each query's boxes by their parts on ``level``."""
+    parts = (boxes.item[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+    exists = parts < tree.levels[level][0].shape[1]
+    query, parts = boxes.query.repeat(FANOUT)[exists], parts[exists]
+    return Matches(query, parts, _distance(tree, level, parts, queries.take(query, 1), octant))
 
-    On the way down, the radius shrinks to any distance that is seen to hold ``enough`` items.
-    """
-    count = len(tree.items)
-    query = np.arange(queries.shape[1])
-    box, radius = np.zeros_like(query), np.full(len(query), radius, dtype=float)
+
+def within(tree: BoxTree, queries: np.ndarray, reach: np.ndarray, octant: Octant | None) -> Matches:
+    """All items that lie within each query's ``reach``."""
+    boxes = _root(queries)
     for level in reversed(range(len(tree.levels))):
-        box = (box[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-        exists = box < tree.levels[level][0].shape[1]
-        query, box = query.repeat(FANOUT)[exists], box[exists]
-        distance = _distance(tree, level, box, queries.take(query, 1), octant)
-        query, box, distance = Matches(query, box, distance).take(distance <= radius[query])
-        if enough <= count:
-            middle, origins = ((2 * box + 1) * FANOUT**level) // 2, queries.take(query, 1)
-            seen = [_distance(tree, 0, (middle + i) % count, origins, octant) for i in range(enough)]
-            np.minimum.at(radius, query, np.fmin(np.max(seen, axis=0), math.inf))
-            query, box, distance = Matches(query, box, distance).take(distance <= radius[query])
-    return Matches(query, tree.items[box], distance)
+        boxes = _children(tree, level, boxes, queries, octant).within(reach)
+    return boxes._replace(item=tree.items[boxes.item])
 
 
 def nearest(
@@ -104,11 +106,27 @@ def nearest(
     radius: float = math.inf,
     octant: Octant | None = None,
     ties: bool = False,
+    slack: float = 0.0,
 ) -> tuple[Matches, np.ndarray]:
     """Each query's ``k`` nearest points, and its distance to the k-th or else ``radius``."""
-    found = within(tree, queries, radius, octant, enough=k)
+    count, boxes, seen = len(tree.items), _root(queries), []
+    reach = np.full(queries.shape[1], radius, dtype=float)
+    for level in reversed(range(len(tree.levels))):
+        boxes = _children(tree, level, boxes, queries, octant).within(reach)
+        if count < k:
+            continue
+        # Any k points bound the distance to the k-th nearest. Those amid each box are tried.
+        middle, origins = (2 * boxes.item + 1) * FANOUT**level // 2, queries.take(boxes.query, 1)
+        tried = [_distance(tree, 0, (middle + i) % count, origins, octant) for i in range(k)]
+        np.minimum.at(reach, boxes.query, np.fmin(np.max(tried, axis=0), math.inf))
+        if slack:
+            seen.append(Matches(boxes.query, middle % count, tried[0]).within(reach))
+        boxes = boxes.within(np.where(reach < radius, reach / (1 + slack), reach))
+
+    found = Matches.joined([boxes, *seen])
     found = found.take(np.lexsort((found.distance, found.query)))
     place = np.arange(len(found.query)) - np.searchsorted(found.query, found.query)
-    reach, last = np.full(queries.shape[1], radius, dtype=float), found.take(place == k - 1)
+    last = found.take(place == k - 1)
     reach[last.query] = last.distance
-    return found.take(found.distance <= reach[found.query] if ties else place < k), reach
+    found = found.within(reach) if ties else found.take(place < k)
+    return found._replace(item=tree.items[found.item]), reach

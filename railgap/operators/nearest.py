@@ -41,6 +41,7 @@ class Search:
         radius: the greatest distance of interest, inclusive.
         ties: whether to keep all positions that are as near as the k-th.
         per_octant: look in each of eight directions, leaving out the point's own position.
+        slack: for k = 1 without ties, by what share a match may be farther than the nearest.
         scale: the length of one unit on each axis.
         index_limit: the most positions that are broadcast, and about the most points per task.
     """
@@ -49,6 +50,7 @@ class Search:
     radius: float = math.inf
     ties: bool = False
     per_octant: bool = False
+    slack: float = 0.0
     scale: tuple[float, ...] = KM_PER_DEGREE
     index_limit: int = INDEX_LIMIT
 
@@ -62,11 +64,11 @@ class Search:
     def run(self, tree: BoxTree, queries: np.ndarray) -> tuple[Matches, np.ndarray]:
         """The matches in order of query, and the number of the direction that each lies in."""
         found = [
-            box_tree.nearest(tree, queries, self.k, self.radius, octant, self.ties)[0]
+            box_tree.nearest(tree, queries, self.k, self.radius, octant, self.ties, self.slack)[0]
             for octant in self.directions
         ]
         direction = np.repeat(np.arange(len(found)), [len(part.query) for part in found])
-        merged = Matches(*map(np.concatenate, zip(*found)))
+        merged = Matches.joined(found)
         order = np.argsort(merged.query, kind="stable")
         return merged.take(order), direction[order]
 

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgap.functions import ColumnOrName
-from railgap.functions.numbers import is_finite
+from railgap.functions.numbers import is_finite, sum_or_zero
 from railgap.operators.nearest import nearest_distance, nearest_sites
 from railgap.operators.ranking import first_per_group
 from railgap.plans.access.totals import ZONE_CENTRE
 
 STOP = ("xcrd", "ycrd")
 STATION = ("lot", "lat")
+OTHER_STOP = ("other_lon", "other_lat")
+STOP_TO_STOP = dict(zip(STOP, OTHER_STOP))
 STOP_TO_ZONE = dict(zip(STOP, ZONE_CENTRE))
 STOP_TO_STATION = dict(zip(STOP, STATION))
 ZONE_TO_STATION = dict(zip(ZONE_CENTRE, STATION))
@@ -28,6 +30,16 @@ def is_underserved(min_km: float = WALKING_KM) -> Column:
     return F.col("distance_km") >= min_km
 
 
+def demand_figures() -> dict[str, Column]:
+    """Aggregates over access rows: the stops and their demand, in all and beyond walking."""
+    return {
+        "stop_count": F.count("*"),
+        "demand": sum_or_zero("daily_total_on"),
+        "underserved_stops": F.count_if(is_underserved()),
+        "underserved_demand": sum_or_zero("daily_total_on", where=is_underserved()),
+    }
+
+
 def located_stations(stations: DataFrame) -> DataFrame:
     """One row per station code that has a position."""
     return stations.where(is_finite(*STATION)).distinct()
