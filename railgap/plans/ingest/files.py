@@ -8,7 +8,7 @@ from railgap import schemas
 from railgap.functions.numbers import NUMBER_PATTERN
 from railgap.operators.cleaning import coerce_numeric, drop_header_rows
 from railgap.plans.access.totals import ZONE_GRID, locate_zones
-from railgap.sources.csv import scan_csv, sink_csv, store_stage
+from railgap.sources.csv import sink_csv, store_stage
 from railgap.sources.exports import is_well_formed, named_fields, read_exports, split_records
 from railgap.sources.tables import conform, landing_path
 from railgap.workspace import materialize, output_folder
@@ -28,10 +28,9 @@ def land_exports(files: DataFrame, dataset: str, out_dir: str) -> DataFrame:
     origin = ["file_id", "file_name", "record_no"]
     aligned = materialize(records.select(*origin, rejected_text, *named_fields(names)))
     is_rejected = F.col("record_text").isNotNull()
-    landing = landing_path(f"{out_dir}/exports", dataset)
-    sink_csv(aligned.where(~is_rejected).select("file_id", *names), landing)
     sink_csv(aligned.where(is_rejected).drop(*names), f"{out_dir}/quarantine/{dataset}")
-    return scan_csv(files.sparkSession, landing)
+    accepted = aligned.where(~is_rejected).select("file_id", *names)
+    return store_stage(accepted, landing_path(f"{out_dir}/exports", dataset), accepted.schema)
 
 
 def read_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -37,6 +37,13 @@ def pull_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_pulls(materialize(summarize_pages(read_table(spark, data_dir, "api_pages"))))
 
 
+def load_received_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of each page's last attempt, under no stop rule."""
+    log = read_table(spark, data_dir, "api_pages")
+    latest = log.groupBy(*PAGE_KEY).agg(F.max("page_id").alias("page_id")).select("page_id")
+    return unnest_json_rows(spread(log).join(latest, "page_id", "left_semi"))
+
+
 def count_fields(records: DataFrame) -> DataFrame:
     members = records.select(
         "service_name",
@@ -66,6 +73,10 @@ def count_fields(records: DataFrame) -> DataFrame:
 
 def record_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per service how many records have and fill each field, to reveal schema drift."""
-    log = read_table(spark, data_dir, "api_pages")
-    latest = log.groupBy(*PAGE_KEY).agg(F.max("page_id").alias("page_id")).select("page_id")
-    return count_fields(unnest_json_rows(spread(log).join(latest, "page_id", "left_semi")))
+    return count_fields(load_received_records(spark, data_dir))
+
+
+def record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every field of every received record as text, also where a stop rule would drop it."""
+    field = F.explode("record").alias("field_name", "field_text")
+    return load_received_records(spark, data_dir).select("service_name", "page_id", "record_no", field)

@@ -81,8 +81,12 @@ class PagedService:
                     yield pa.RecordBatch.from_pylist([request | self._ask(request)], log_schema)
                     time.sleep(self.pauses.get(request["service_name"], 0))
 
-        addressed = requests.withColumn("request_path", pages.request_path())
-        return addressed.repartition(self.connections, "page_id").mapInArrow(ask_in_turn, LOG_SCHEMA)
+        return (
+            requests.withColumn("request_path", pages.request_path())
+            .repartition(self.connections, "page_id")
+            .sortWithinPartitions(*pages.PAGE_KEY)
+            .mapInArrow(ask_in_turn, LOG_SCHEMA)
+        )
 
     def _ask(self, request: dict) -> dict:
         key = urllib.parse.quote(self.api_key, safe="")
@@ -129,8 +133,8 @@ def collect_pages(
 
 
 def scan_paged(
-    pulls: DataFrame, service: PagedService, log_path: str, strict: bool = True
+    pulls: DataFrame, service: PagedService, log_path: str, sweeps: int = 4, strict: bool = True
 ) -> DataFrame:
     """Fetch ``pulls`` and return their records, as far as each service's stop rule keeps them."""
-    log = collect_pages(pulls, service, log_path, strict=strict)
+    log = collect_pages(pulls, service, log_path, sweeps, strict)
     return pages.kept_records(log).join(pulls.select("pull_id"), "pull_id", "left_semi")
