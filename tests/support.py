@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import datetime
+import io
 import math
 import os
 from pathlib import Path
@@ -88,3 +90,17 @@ def km(a: tuple[float, float], b: tuple[float, float]) -> float:
     """The flat distance between two ``(lon, lat)`` points."""
     east, north = 88 * (a[0] - b[0]), 111 * (a[1] - b[1])
     return math.sqrt(north * north + east * east)
+
+
+def executed_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def csv_parts(folder: Path) -> list[Path]:
+    return sorted(folder.glob("part-*.csv"))
+
+
+def csv_records(folder: Path) -> list[dict]:
+    """The records of a CSV folder, as Python's own reader sees them."""
+    texts = (part.read_bytes().decode("utf-8-sig") for part in csv_parts(folder))
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]

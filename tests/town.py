@@ -218,9 +218,10 @@ def town_tables(seed: int = 1) -> dict[str, list[dict]]:
         "ridership": _ridership(draw),
         "living_population": _population(draw),
     }
+    built = [stop(f"05{number:02}", *_lattice(draw)) for number in range(30)]
     opened = [station("30", 127.07, 37.53), station("01", 127.04, 37.57), station("30", "*", 37.0)]
     editions = {
-        "bus_stops": _later_edition(draw, [stop("0500", 127.0, 37.5), *tables["bus_stops"]], "xcrd"),
+        "bus_stops": _later_edition(draw, [*built, *tables["bus_stops"]], "xcrd"),
         "subway_stations": [*tables["subway_stations"], *opened] * 3,
         "zone_areas": _later_edition(draw, tables["zone_areas"], "relm_ar"),
         "ridership": _later_edition(draw, draw.sample(tables["ridership"], 500), "hr_0_on"),
