@@ -21,6 +21,11 @@ def planar_distance_km(a: Point, b: Point, scale: tuple[float, float] = KM_PER_D
     return F.sqrt(north * north + east * east)
 
 
+def grid_cell(point: Point, side_km: float) -> list[Column]:
+    """The column and row of a point's square. They are doubles, so no coordinate overflows them."""
+    return [F.rint(as_column(axis) * (km / side_km)) for axis, km in zip(point, KM_PER_DEGREE)]
+
+
 def sphere_point(point: Point) -> list[Column]:
     """The three coordinates of a ``(lon, lat)`` point on the unit sphere.
 

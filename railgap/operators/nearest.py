@@ -24,12 +24,13 @@ from railgap.functions.numbers import is_finite
 from railgap.operators import box_tree
 from railgap.operators.box_tree import BoxTree, Matches
 from railgap.operators.ranking import first_per_group, top_per_group
-from railgap.operators.skew import lookup_join, slice_counts, to_every_slice, to_one_slice
+from railgap.operators.skew import deal_out, lookup_join, slice_counts, to_every_slice, to_one_slice
 from railgap.workspace import materialize
 
 # An index of this many positions takes about 17 MB in two dimensions and 24 MB in three.
 INDEX_LIMIT = 250_000
 TILES_PER_INDEX = 5
+SEARCH_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Search:
         per_octant: look in each of eight directions, leaving out the point's own position.
         slack: for k = 1 without ties, by what share a match may be farther than the nearest.
         scale: the length of one unit on each axis.
-        index_limit: the most positions that are broadcast, and about the most points per task.
+        index_limit: the most positions that are broadcast. A tile holds about a fifth of it.
     """
 
     k: int = 1
@@ -185,28 +186,29 @@ def _search_tiles(
     query_axes, site_axes = queries.columns, positions.columns
     count = positions.count()
     sample = _shuffled_sample(positions, count, search.index_limit)
-    pivots = sample[:, : math.ceil(TILES_PER_INDEX * count / search.index_limit)]
+    tile_size = math.ceil(search.index_limit / TILES_PER_INDEX)
+    pivots = sample[:, : math.ceil(count / tile_size)]
     tiles = materialize(_assign_tiles(positions, pivots, search))
-    routed = materialize(_route_queries(queries, tiles, sample, search))
-    slices = slice_counts(routed, ["_tile"], search.index_limit)
+    routed = materialize(_route_queries(deal_out(queries, *query_axes), tiles, sample, search))
+    slices = slice_counts(routed, ["_tile"], tile_size)
     fields = [*query_axes, *site_axes, distance]
 
     def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
         known = _sorted_positions(held.select(site_axes))
         tree, parts = search.index(known), []
-        for batch in asked.select(query_axes).to_batches(max_chunksize=10_000):
-            origins = _coordinates(batch.columns)
+        points = _coordinates(asked.select(query_axes).columns)
+        for origins in np.array_split(points, 1 + asked.num_rows // SEARCH_BATCH, axis=1):
             found, direction = search.run(tree, origins)
             columns = [*origins.take(found.query, 1), *known.take(found.item, 1), found.distance]
             parts.append(pa.table([*columns, direction], [*fields, "_direction"]))
         return pa.concat_tables(parts)
 
-    per_tile = (
-        to_one_slice(routed, slices, query_axes)
-        .groupBy("_tile", "_slice")
-        .cogroup(to_every_slice(tiles, slices).groupBy("_tile", "_slice"))
-        .applyInArrow(search_tile, "".join(f"{name} double, " for name in fields) + "_direction long")
+    asking, holding = (
+        deal_out(side, "_tile", "_slice").groupBy("_tile", "_slice")
+        for side in (to_one_slice(routed, slices, query_axes), to_every_slice(tiles, slices))
     )
+    schema = "".join(f"{name} double, " for name in fields) + "_direction long"
+    per_tile = asking.cogroup(holding).applyInArrow(search_tile, schema)
     order = [distance] if search.ties else [distance, *site_axes]
     place = F.rank().over(Window.partitionBy(*query_axes, "_direction").orderBy(*order))
     return per_tile.withColumn("_place", place).where(F.col("_place") <= search.k).select(*fields)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgap.functions import literal_rows
-from railgap.functions.geo import KM_PER_DEGREE
+from railgap.functions.geo import KM_PER_DEGREE, grid_cell
 from railgap.operators.graph import connected_components
 from railgap.operators.nearest import Search, nearest_distance
 from railgap.operators.skew import lookup_join
@@ -33,9 +33,8 @@ def proximity_groups(
     Only points that agree in ``by`` are linked. Rows with a null there or in the finite
     ``(lon, lat)`` columns ``axes`` are left out. ``points`` is read more than once.
     """
-    grid = [F.rint(F.col(axis) * (km / (CELL_SIDE * radius_km))) for axis, km in zip(axes, KM_PER_DEGREE)]
     cell = [*by, "_x", "_y"]
-    gridded = points.withColumns({"_x": grid[0], "_y": grid[1]})
+    gridded = points.withColumns(dict(zip(("_x", "_y"), grid_cell(axes, CELL_SIDE * radius_km))))
     # The number is a double so that it can serve as a coordinate below.
     number = F.monotonically_increasing_id().cast("double")
     cells = materialize(gridded.select(*cell).distinct().withColumn("node", number))

@@ -1,20 +1,24 @@
-"""The exact join of points that lie within a fixed distance of each other."""
+"""Exact joins of points that lie within a fixed distance of each other."""
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgap.functions.geo import KM_PER_DEGREE, planar_distance_km
+from railgap.functions.geo import grid_cell, planar_distance_km
 from railgap.functions.numbers import is_finite
-from railgap.operators.skew import slice_counts, task_count, to_every_slice, to_one_slice
+from railgap.operators.skew import deal_out, slice_counts, to_every_slice, to_one_slice
+from railgap.workspace import materialize
 
 # Cells are a little wider than the radius, so rounding never puts partners two cells apart. That
 # margin holds out to LAST_CELL; coordinates beyond it share the cells at the rim.
-CELL_MARGIN = 1 + 1e-6
+MARGIN = 1e-6
 LAST_CELL = 1e9
-SLICE_ROWS = 2048
+
+CROWDED_CELL = 512
+BUNDLES_PER_RADIUS = 16
+BUNDLE_ROWS = 512
 
 _CELL = ["_cell_x", "_cell_y"]
 _BLOCK = ", ".join(
@@ -23,16 +27,6 @@ _BLOCK = ", ".join(
 )
 
 
-def _cell(axis: str, cells_per_degree: float) -> Column:
-    position = F.col(axis) * cells_per_degree
-    return F.floor(F.greatest(F.least(position, F.lit(LAST_CELL)), F.lit(-LAST_CELL)))
-
-
-def _with_cells(df: DataFrame, axes: tuple[str, ...], side_km: float) -> DataFrame:
-    cells = [_cell(axis, km / side_km) for axis, km in zip(axes, KM_PER_DEGREE)]
-    return df.where(is_finite(*axes)).withColumns(dict(zip(_CELL, cells)))
-
-
 def radius_join(
     left: DataFrame,
     right: DataFrame,
@@ -40,29 +34,88 @@ def radius_join(
     distance: str,
     radius_km: float,
     inclusive: bool = False,
-    slice_rows: int = SLICE_ROWS,
+    crowded: int = CROWDED_CELL,
 ) -> DataFrame:
     """One row per pair of a left and a right row that are less than ``radius_km`` apart.
 
     ``on`` maps the left longitude and latitude to the right ones; the sides share no column name.
     Right rows are copied to the nine grid cells around them and joined on the cell, so pass the
-    smaller side as ``right``. A crowded cell is cut into slices on both sides, and the pairs of
-    slices are dealt out to all tasks. Both sides are read more than once.
+    smaller side as ``right``. A cell with more than ``crowded`` rows is cut into slices on both
+    sides, and the pairs of slices are dealt out to all tasks. Both sides are read more than once.
     """
-    here, there = tuple(on), tuple(on.values())
-    homes = _with_cells(left, here, radius_km * CELL_MARGIN)
-    visits = _with_cells(right, there, radius_km * CELL_MARGIN).select(
-        *right.columns, F.expr(f"inline(array({_BLOCK}))")
+    homes = _with_cells(left, tuple(on), radius_km)
+    visits = _with_cells(right, tuple(on.values()), radius_km)
+    visits = visits.select(*right.columns, F.expr(f"inline(array({_BLOCK}))"))
+
+    # With the square root of the crowding on each side, pairs of slices grow as the rows do.
+    home_slices, visit_slices = (
+        slice_counts(side, _CELL, crowded).withColumn("_slices", F.ceil(F.sqrt("_slices")))
+        for side in (homes, visits)
     )
-    home_slices, visit_slices = (slice_counts(side, _CELL, slice_rows) for side in (homes, visits))
     homes = to_one_slice(homes, home_slices, left.columns).withColumnRenamed("_slice", "_home")
     homes = to_every_slice(homes, visit_slices)
     visits = to_every_slice(visits, home_slices).withColumnRenamed("_slice", "_home")
     visits = to_one_slice(visits, visit_slices, right.columns)
 
-    # The work grows with the pairs, not with the bytes that Spark would size the tasks by.
-    keys, tasks = [*_CELL, "_home", "_slice"], task_count(left)
-    pairs = homes.repartition(tasks, *keys).join(visits.repartition(tasks, *keys).hint("merge"), keys)
-    km = planar_distance_km(here, there)
-    close = km <= radius_km if inclusive else km < radius_km
-    return pairs.where(close).select(*left.columns, *right.columns, km.alias(distance))
+    keys = [*_CELL, "_home", "_slice"]
+    pairs = deal_out(homes, *keys).join(deal_out(visits, *keys).hint("merge"), keys)
+    pairs = pairs.select(*left.columns, *right.columns)
+    return _keep_close(pairs, on, distance, radius_km, inclusive)
+
+
+def radius_join_summed(
+    left: DataFrame,
+    right: DataFrame,
+    on: Mapping[str, str],
+    distance: str,
+    radii_km: Sequence[float],
+    inclusive: bool = False,
+) -> DataFrame:
+    """:func:`radius_join` for callers that only sum the right side's other columns, per radius.
+
+    Right rows are bundled in small cells. A bundle that none of the circles around a left point
+    cuts through comes as one row with its sums, so a dense crowd is not paired point by point.
+    ``right`` must have one row per position.
+    """
+    side_km = min(radii_km) / BUNDLES_PER_RADIUS
+    # Stored, because slices are chosen by hashing sums and lists that a retry could order anew.
+    bundles = materialize(_bundle(right, tuple(on.values()), side_km))
+    near = radius_join(left, bundles, on, distance, max(radii_km) + side_km)
+    to_circle = F.array_min(F.array(*(F.abs(F.col(distance) - radius) for radius in radii_km)))
+    is_cut = to_circle <= F.col("_spread") + MARGIN
+    parts = F.when(is_cut, F.col("_members")).otherwise(F.array(F.struct(*right.columns)))
+    pairs = near.select(*left.columns, F.inline(parts))
+    return _keep_close(pairs, on, distance, max(radii_km), inclusive)
+
+
+def _with_cells(df: DataFrame, axes: tuple[str, str], radius_km: float) -> DataFrame:
+    cells = [
+        F.greatest(F.least(number, F.lit(LAST_CELL)), F.lit(-LAST_CELL)).cast("int")
+        for number in grid_cell(axes, radius_km * (1 + MARGIN))
+    ]
+    return df.where(is_finite(*axes)).withColumns(dict(zip(_CELL, cells)))
+
+
+def _bundle(df: DataFrame, axes: tuple[str, str], side_km: float) -> DataFrame:
+    """Bundles with their centre, their sums, their ``_members`` and how far these ``_spread``."""
+    low, high = tuple(map(F.min, axes)), tuple(map(F.max, axes))
+    merged = {name: F.sum(name) for name in df.columns}
+    merged.update(zip(axes, (first + (last - first) / 2 for first, last in zip(low, high))))
+    cells = df.where(is_finite(*axes)).withColumns(dict(zip(_CELL, grid_cell(axes, side_km))))
+    return (
+        to_one_slice(cells, slice_counts(cells, _CELL, BUNDLE_ROWS), df.columns)
+        .groupBy(*_CELL, "_slice")
+        .agg(
+            *(column.alias(name) for name, column in merged.items()),
+            (planar_distance_km(low, high) / 2).alias("_spread"),
+            F.collect_list(F.struct(*df.columns)).alias("_members"),
+        )
+        .drop(*_CELL, "_slice")
+    )
+
+
+def _keep_close(
+    pairs: DataFrame, on: Mapping[str, str], distance: str, radius_km: float, inclusive: bool
+) -> DataFrame:
+    km = planar_distance_km(tuple(on), tuple(on.values()))
+    return pairs.where(km <= radius_km if inclusive else km < radius_km).withColumn(distance, km)

@@ -29,11 +29,11 @@ def lookup_join(
     return rows.join(table, matches, how).drop(*keys.values())
 
 
-def task_count(df: DataFrame) -> int:
-    """How many tasks to give a step whose work is large although its input may be small."""
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for a step with much work per byte, which Spark would give few tasks."""
     spark = df.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return df.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -48,11 +48,10 @@ def repeat_rows(df: DataFrame, times: Column, index: str, block: int = BLOCK_ROW
     Copies are made in blocks that are dealt out to all tasks, so one huge count is shared too.
     """
     first, count = F.col("_first"), F.col("_times")
+    blocks = df.withColumn("_times", times).where(count > 0)
+    blocks = blocks.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(block))))
     return (
-        df.withColumn("_times", times)
-        .where(count > 0)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(block))))
-        .repartition(task_count(df))
+        deal_out(blocks, *blocks.columns)
         .withColumn(index, F.explode(F.sequence(first, F.least(first + block, count) - 1)))
         .drop("_first", "_times")
     )

@@ -76,7 +76,6 @@ def record_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_fields(load_received_records(spark, data_dir))
 
 
-def record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every field of every received record as text, also where a stop rule would drop it."""
-    field = F.explode("record").alias("field_name", "field_text")
-    return load_received_records(spark, data_dir).select("service_name", "page_id", "record_no", field)
+def received_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every received record as a JSON object of texts, also where a stop rule drops it."""
+    return load_received_records(spark, data_dir).withColumn("record", F.to_json("record"))

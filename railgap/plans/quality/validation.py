@@ -15,9 +15,8 @@ from railgap.functions.numbers import sum_or_zero
 from railgap.functions.periods import day_partition, is_month, month_partition, parse_day, parse_hour
 from railgap.operators.skew import lookup_join, repeat_rows
 from railgap.schemas import BAND_COLUMNS
-from railgap.sources.stored_table import write_partitioned
 from railgap.sources.tables import read_table
-from railgap.workspace import materialize, output_folder
+from railgap.workspace import output_folder
 
 # How far the sum of the age bands may be from the total, as each band is rounded on its own.
 BAND_TOLERANCE = Decimal("0.01")
@@ -30,23 +29,20 @@ def _mark_registered(rows: DataFrame, code: str, register: DataFrame, key: str)
 
 def judge_ridership(ridership: DataFrame, stops: DataFrame) -> DataFrame:
     """Add the first ``verdict`` that applies to each row. Of equal good rows, one is valid."""
-    verdict, copies = F.col("verdict"), F.col("copies")
-    fault = (
+    verdict = (
         F.when(F.col("stops_id").isNull() | F.col("rte_no").isNull(), "missing_key")
         .when(~is_month("use_ym"), "bad_month")
         .when(F.col("registered").isNull(), "unknown_stop")
         .when(row_total(ridership).isNull(), "missing_count")
         .when(F.least(F.lit(0), *hour_columns(ridership)) < 0, "negative_count")
+        .when(F.col("copy_no") > 0, "repeat")
         .otherwise("valid")
     )
     # Copies are counted before the shuffle and made again after it, so they never meet in one task.
     distinct = ridership.groupBy(*ridership.columns).agg(F.count("*").alias("copies"))
     marked = _mark_registered(distinct, "stops_id", stops, "stops_no")
-    firsts = materialize(marked.select(*distinct.columns, fault.alias("verdict")))
-    others = repeat_rows(firsts, copies - 1, "copy_no").withColumn(
-        "verdict", F.when(verdict == "valid", "repeat").otherwise(verdict)
-    )
-    return firsts.unionByName(others.drop("copy_no")).drop("copies")
+    numbered = repeat_rows(marked, F.col("copies"), "copy_no")
+    return numbered.select(*ridership.columns, verdict.alias("verdict"))
 
 
 def judge_population(population: DataFrame, zones: DataFrame) -> DataFrame:
@@ -75,7 +71,9 @@ def judge_population(population: DataFrame, zones: DataFrame) -> DataFrame:
 def store_judged(judged: DataFrame, path: str, period: str, accepted: Sequence[str]) -> DataFrame:
     standing = F.when(F.col("verdict").isin(*accepted), "accepted").otherwise("quarantined")
     rows = judged.withColumn("standing", standing)
-    write_partitioned(rows, path, ["standing", period])
+    rows.write.option("partitionOverwriteMode", "static").parquet(
+        path, mode="overwrite", partitionBy=["standing", period]
+    )
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -107,7 +105,7 @@ def population_validation(
     ).withColumn("day_key", day_partition("stdr_de_id"))
     path = f"{output_folder(spark, out_dir)}/checked_population"
     return (
-        store_judged(judged, path, "day_key", accepted=["valid", "masked"])
+        store_judged(judged.hint("rebalance", "day_key"), path, "day_key", accepted=["valid", "masked"])
         .groupBy("day_key", "verdict")
         .agg(F.count("*").alias("row_count"), sum_or_zero("tot_lvpop_co").alias("population"))
     )

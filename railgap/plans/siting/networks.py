@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railgap.functions import ColumnOrName, as_column
 from railgap.operators.graph import hops_through_groups, minimum_spanning_forest
 from railgap.operators.nearest import Search, nearest_positions
-from railgap.operators.skew import lookup_join
+from railgap.operators.skew import lookup_join, spread
 from railgap.plans.access.distances import (
     OTHER_STOP,
     STOP,
@@ -51,7 +51,8 @@ def spanning_tree(candidates: DataFrame, stations: DataFrame) -> DataFrame:
     on_one_spot = lookup_join(candidates, spots, STOP).where("stops_no != spot")
 
     others = spots.select(*STOP, "spot").toDF(*OTHER_STOP, "other")
-    around = nearest_positions(spots, others, STOP_TO_STOP, "km", Search(ties=True, per_octant=True))
+    search = Search(ties=True, per_octant=True)
+    around = nearest_positions(spread(spots), others, STOP_TO_STOP, "km", search)
     between = lookup_join(around.where("km <= station_km"), others, OTHER_STOP)
     links = between.select(*_link("spot", "other", "km")).distinct()
     links = links.unionByName(spots.select(*_link("spot", F.lit(RAIL_NODE), "station_km")))

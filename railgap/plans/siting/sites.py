@@ -8,7 +8,7 @@ from railgap.functions import literal_rows, literal_table
 from railgap.functions.geo import KM_PER_DEGREE, planar_distance_km
 from railgap.functions.numbers import sum_or_zero
 from railgap.operators.geometric_median import geometric_medians
-from railgap.operators.radius import radius_join
+from railgap.operators.radius import radius_join, radius_join_summed
 from railgap.operators.skew import lookup_join
 from railgap.plans.access.distances import OTHER_STOP, STOP, STOP_TO_STOP, WALKING_KM
 from railgap.plans.access.inputs import load_underserved
@@ -68,9 +68,10 @@ def _is_near(point: tuple[str, str], sites: list[Row], km: float) -> Column:
 
 
 def _coverage(sites: DataFrame, spots: DataFrame) -> DataFrame:
-    """One row per site and spot that it covers, with the spot's ``stops`` and ``demand``."""
-    pairs = radius_join(sites.select("stops_no", *STOP), spots, STOP_TO_STOP, "km", WALKING_KM)
-    return pairs.select("stops_no", *STOP, "stops", "demand")
+    """Rows that add up to the ``stops`` and ``demand`` that each site covers."""
+    sites = sites.select("stops_no", *STOP)
+    covered = radius_join_summed(sites, spots, STOP_TO_STOP, "km", [WALKING_KM])
+    return covered.select(*sites.columns, "stops", "demand")
 
 
 def _gains(coverage: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railgap.functions.geo import KM_PER_LAT, KM_PER_LON
 from railgap.functions.numbers import ratio, sum_or_zero
 from railgap.operators.moments import moments
-from railgap.operators.radius import radius_join
+from railgap.operators.radius import radius_join_summed
 from railgap.operators.ranking import first_per_group
 from railgap.plans.access.distances import OTHER_STOP, STOP, STOP_TO_STOP, demand_figures
 from railgap.plans.access.inputs import load_access, load_ranking
@@ -102,8 +102,9 @@ def morans_i(ranking: DataFrame, radii_m: Sequence[int] = NEIGHBOURHOODS_M) -> D
         )
     )
     others = spots.drop("squares").toDF(*OTHER_STOP, "other_stops", "other_deviation")
+    radii_km = [radius / 1000 for radius in radii_m]
     around = (
-        radius_join(spots, others, STOP_TO_STOP, "km", max(radii_m) / 1000, inclusive=True)
+        radius_join_summed(spots, others, STOP_TO_STOP, "km", radii_km, inclusive=True)
         .groupBy(*spots.columns)
         .agg(
             *(

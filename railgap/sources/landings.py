@@ -23,21 +23,17 @@ MAX_FIELDS = 20_000
 def land_services(log: DataFrame, services: Sequence[str], landing_dir: str) -> None:
     """Write one landing per service, with its declared fields and all others that were sent."""
     chosen = log.where(F.col("service_name").isin(*services))
-    records = materialize(kept_records(chosen), partition_by="service_name")
-    names = records.select("service_name", F.explode(F.map_keys("record")).alias("field"))
+    compact = {"fields": F.map_keys("record"), "record": F.to_json("record")}
+    records = materialize(kept_records(chosen).withColumns(compact), partition_by="service_name")
+    names = records.select("service_name", F.explode("fields").alias("field"))
     sent = names.distinct().take(MAX_FIELDS + 1)
     if len(sent) > MAX_FIELDS:
         raise ValueError(f"the records have more than {MAX_FIELDS} different field names")
     for service in services:
-        declared = [name.upper() for name in schemas.TABLES[service].names]
+        declared = _declared_fields(service)
         extra = {row.field for row in sent if row.service_name == service}.difference(declared)
-        fields, lineage = [*declared, *sorted(extra)], [field.name for field in LINEAGE]
-        record = F.col("record")
-        table = records.where(F.col("service_name") == service).select(
-            *(record[field] for field in fields), *lineage
-        )
-        headers = _distinct_headers(fields, taken=lineage)
-        sink_csv_bom(table.toDF(*headers, *lineage), landing_path(landing_dir, service))
+        own = records.where(F.col("service_name") == service)
+        sink_csv_bom(_tabulate(own, [*declared, *sorted(extra)]), landing_path(landing_dir, service))
 
 
 def read_landing(spark: SparkSession, landing_dir: str, service: str) -> DataFrame:
@@ -50,13 +46,25 @@ def latest_edition(
 ) -> DataFrame:
     """A service's table straight from the log: per ``key``, the last ``usable`` record received."""
     table = schemas.TABLES[service]
-    fields = [f"nullif(record['{name.upper()}'], '') AS {name}" for name in table.names]
     records = kept_records(log.where(F.col("service_name") == service))
-    typed = conform(records.selectExpr("page_id", "record_no", *fields), _with_lineage(service))
+    texts = _tabulate(records.withColumn("record", F.to_json("record")), _declared_fields(service))
+    typed = conform(texts, _with_lineage(service)).replace("", None)
     typed = typed.dropna(subset=list(key)).where(F.lit(True) if usable is None else usable)
     return first_per_group(typed, key, [F.desc("page_id"), F.desc("record_no")]).select(*table.names)
 
 
+def _declared_fields(service: str) -> list[str]:
+    return [name.upper() for name in schemas.TABLES[service].names]
+
+
+def _tabulate(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Turn JSON records into text columns. One parse is much faster than a map lookup per field."""
+    layout = T.StructType([T.StructField(field, schemas.TEXT) for field in fields])
+    lineage = [field.name for field in LINEAGE]
+    table = records.withColumn("record", F.from_json("record", layout)).select("record.*", *lineage)
+    return table.toDF(*_distinct_headers(fields, taken=lineage), *lineage)
+
+
 def _with_lineage(service: str) -> T.StructType:
     return T.StructType([*LINEAGE, *schemas.TABLES[service]])
 

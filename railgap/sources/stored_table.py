@@ -59,7 +59,7 @@ class StoredTable:
         return f"{self.folder}/table"
 
     def read(self) -> DataFrame:
-        if not SharedPath(self.spark, self.path).exists():
+        if not self._exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self._scan(self.path)
 
@@ -82,6 +82,9 @@ class StoredTable:
     def merge(self, batch: DataFrame, combine: Combine) -> None:
         """Apply ``batch``, which is read more than once, by the rule ``combine``."""
         self._finish_interrupted_merge()
+        if not self._exists():
+            self._write(combine(self.read(), batch), "dynamic")
+            return
         staged = f"{self.folder}/pending/{uuid.uuid4().hex}"
         ready = SharedPath(self.spark, f"{staged}.ready")
         combine(self.touched_by(batch), batch).write.parquet(staged, mode="errorifexists")
@@ -98,6 +101,9 @@ class StoredTable:
                 self._write(self._scan(staged), "dynamic")
                 done.touch()
 
+    def _exists(self) -> bool:
+        return SharedPath(self.spark, self.path).exists()
+
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 

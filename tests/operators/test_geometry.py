@@ -3,17 +3,18 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from railgap.operators.diameter import diameters
 from railgap.operators.geometric_median import geometric_medians
 from railgap.operators.proximity import proximity_groups
-from railgap.operators.radius import radius_join
+from railgap.operators.radius import radius_join, radius_join_summed
 from tests.brute_force import components, least_mean_distance, mean_distance
 from tests.support import assert_rows, km
 
 
-@pytest.mark.parametrize("inclusive, slice_rows", [(False, 2048), (True, 16)])
-def test_radius_join_equals_brute_force(spark, inclusive, slice_rows):
+@pytest.mark.parametrize("inclusive, crowded", [(False, 2048), (True, 4)])
+def test_radius_join_equals_brute_force(spark, inclusive, crowded):
     draw = random.Random(2)
     # The lattice has partners at exactly the radius, on both sides of zero and on cell borders.
     places = [(draw.randrange(-6, 6) / 64, draw.randrange(-6, 6) / 64) for _ in range(150)]
@@ -22,7 +23,7 @@ def test_radius_join_equals_brute_force(spark, inclusive, slice_rows):
     rows = [(n, *place) for n, place in enumerate([*places, (math.nan, 0.0), (None, None)])]
     left = spark.createDataFrame(rows, "a int, x double, y double")
     right = left.toDF("b", "sx", "sy")
-    pairs = radius_join(left, right, {"x": "sx", "y": "sy"}, "km", 88 / 64, inclusive, slice_rows)
+    pairs = radius_join(left, right, {"x": "sx", "y": "sy"}, "km", 88 / 64, inclusive, crowded)
     expected = [
         (a, b, km(p, q))
         for (a, p), (b, q) in itertools.product(enumerate(places), repeat=2)
@@ -31,6 +32,22 @@ def test_radius_join_equals_brute_force(spark, inclusive, slice_rows):
     assert_rows(pairs.select("a", "b", "km"), expected)
 
 
+def test_summed_join_gives_the_same_sums_from_far_fewer_rows(spark):
+    draw = random.Random(7)
+    places = [(x / 256, y / 256) for x in range(-5, 6) for y in range(-5, 6)]
+    places += [(draw.gauss(0, 4e-4), draw.gauss(0, 4e-4)) for _ in range(1200)]
+    spots = spark.createDataFrame([(*p, n) for n, p in enumerate(places)], "x double, y double, n long")
+    radii, on = [88 / 256, 88 / 64], {"x": "sx", "y": "sy"}
+    rows = radius_join_summed(spots, spots.toDF("sx", "sy", "amount"), on, "km", radii, inclusive=True)
+    sums = rows.groupBy("n").agg(*(F.sum(F.when(F.col("km") <= r, F.col("amount"))) for r in radii))
+    expected = [
+        (n, *(sum(m for m, q in enumerate(places) if km(p, q) <= radius) for radius in radii))
+        for n, p in enumerate(places)
+    ]
+    assert_rows(sums, expected)
+    assert rows.count() < len(places) ** 2 / 4
+
+
 def test_proximity_groups_follow_chains_within_one_kind(spark):
     draw = random.Random(3)
     rows = [(draw.choice("ab"), draw.random() / 8, draw.random() / 8) for _ in range(900)]

@@ -223,7 +223,7 @@ def town_tables(seed: int = 1) -> dict[str, list[dict]]:
     editions = {
         "bus_stops": _later_edition(draw, [*built, *tables["bus_stops"]], "xcrd"),
         "subway_stations": [*tables["subway_stations"], *opened] * 3,
-        "zone_areas": _later_edition(draw, tables["zone_areas"], "relm_ar"),
+        "zone_areas": _later_edition(draw, tables["zone_areas"] * 4, "relm_ar"),
         "ridership": _later_edition(draw, draw.sample(tables["ridership"], 500), "hr_0_on"),
         "living_population": _later_edition(
             draw,
