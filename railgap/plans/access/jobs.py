@@ -25,14 +25,18 @@ CATALOG_SCHEMA = StructType(
 def stop_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the stop register with each stop's boardings plus alightings.
 
-    A ridership row with an empty hour adds nothing, and a stop with only such rows has null demand.
+    Ridership counts as it is, repeats and corrections included. A row with an empty hour adds
+    nothing, and a stop with only such rows has null demand. Stops without ridership are left out.
     """
     path = f"{output_folder(spark, out_dir)}/stop_demand"
     return store_stage(load_stop_demand(spark, data_dir), path, schemas.STOP_DEMAND)
 
 
 def zone_population(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the zone register with the sum of each zone's hourly population readings."""
+    """Store the zone register with the sum of each zone's hourly population readings.
+
+    Every reading counts, whatever its day or hour says. Zones without readings are left out.
+    """
     path = f"{output_folder(spark, out_dir)}/zone_population"
     return store_stage(load_zone_population(spark, data_dir), path, schemas.ZONE_POPULATION)
 
@@ -47,7 +51,8 @@ def zone_points(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def stop_access(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every stop with its nearest populated zone and its distance from the subway.
 
-    The inputs stay available to SQL as ``stop_demand``, ``zone_points`` and ``stations``.
+    A code with several positions is placed at the one nearest to a zone; equally near zones go by
+    code. The inputs stay available to SQL as ``stop_demand``, ``zone_points`` and ``stations``.
     """
     out_dir = output_folder(spark, out_dir)
     stops = stop_demand(spark, data_dir, out_dir)
@@ -59,7 +64,11 @@ def stop_access(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def ranked_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store all underserved stops with their percentiles and score, ready for re-weighting."""
+    """Store all underserved stops with their percentiles and score, ready for re-weighting.
+
+    A percentile is the share of the other candidates that have a smaller value. Unknown values rank
+    lowest.
+    """
     path = f"{output_folder(spark, out_dir)}/ranked_candidates"
     rank_candidates(load_access(spark, data_dir)).write.parquet(path, mode="overwrite")
     return spark.read.schema(schemas.RANKING).parquet(path)
@@ -73,7 +82,11 @@ def underserved_report(
     weights: Sequence[float] = DEFAULT_WEIGHTS,
     size: int = REPORT_SIZE,
 ) -> DataFrame:
-    """Run the whole analysis and publish the stops that the subway serves worst."""
+    """Run the whole analysis and publish the stops that the subway serves worst.
+
+    Every stage is stored as CSV on the way. A failing stage ends the run and leaves the last report
+    in place.
+    """
     out_dir = output_folder(spark, out_dir)
     access = materialize(stop_access(spark, data_dir, out_dir))
     return publish_report(top_report(rank_candidates(access, min_km, weights), size), out_dir)

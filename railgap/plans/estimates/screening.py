@@ -1,9 +1,9 @@
 """Approximate rankings, quantiles, distinct counts and distances, and a sample for plotting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgap.functions.counts import hour_columns, sum_across
+from railgap.functions.counts import positive_total
 from railgap.functions.periods import is_month, parse_hour
 from railgap.operators.nearest import Search, nearest_positions
 from railgap.operators.ranking import top_per_group
@@ -29,14 +29,17 @@ STOPS_PER_BAND = 50
 
 
 def approx_ranked_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all underserved stops from sketched percentiles, each within 0.005 of the exact one."""
+    """Score the candidates from sketched percentiles, each within 0.005 of the exact one."""
     candidates = load_underserved(spark, data_dir).select("stops_no", *PERCENTILES)
     ranked = approx_percentile_normalize(candidates, PERCENTILES)
     return ranked.withColumn("robust_score", weighted_score())
 
 
 def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate low, typical and extreme zone populations, for each hour of the day and overall."""
+    """Sketch the 5th, 50th, 95th and 99th percentile of the readings, per hour and for ``all`` hours.
+
+    Each is a real reading whose rank is off by at most 0.02% of the group.
+    """
     sketch = F.percentile_approx("tot_lvpop_co", list(QUANTILES.values()), SKETCH_ACCURACY)
     return (
         read_table(spark, data_dir, "living_population")
@@ -47,8 +50,13 @@ def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's stops, routes and pairs of them, to spot months that were cut short."""
+def _distinct_count(sketches: str) -> Column:
+    """Aggregate. A sketch's estimate depends on the order of rows until it is merged with another."""
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
+def monthly_coverage(ridership: DataFrame) -> DataFrame:
     stop, route = F.col("stops_id"), F.col("rte_no")
     # Codes are hashed because a sketch skips empty texts.
     counted = {
@@ -57,10 +65,9 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "pair_count": F.when(stop.isNotNull() & route.isNotNull(), F.xxhash64(stop, route)),
     }
     sketches = (F.hll_sketch_agg(code, HLL_BITS).alias(name) for name, code in counted.items())
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    estimates = (_distinct_count(name).alias(name) for name in counted)
     return (
-        read_table(spark, data_dir, "ridership")
-        .where(is_month("use_ym"))
+        ridership.where(is_month("use_ym"))
         .groupBy(F.col("use_ym").alias("month_key"))
         .agg(F.count("*").alias("row_count"), *sketches)
         .rollup("month_key")
@@ -69,11 +76,21 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's distinct stops, routes and pairs of both, to about 1%.
+
+    A month that falls well below the others was probably not delivered in full.
+    """
+    return monthly_coverage(read_table(spark, data_dir, "ridership"))
+
+
 def approx_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hubs that carry a thousandth or more of all passengers. Negative counts add nothing."""
+    """Pick out the stops with a thousandth or more of all passengers, without grouping by every stop.
+
+    Totals are too low by at most 0.025% of all passengers. Negative counts add nothing.
+    """
     ridership = read_table(spark, data_dir, "ridership")
-    passengers = sum_across(hour_columns(ridership), "greatest({}, 0)").cast("long")
-    rows = ridership.select("stops_id", passengers.alias("passengers"))
+    rows = ridership.select("stops_id", positive_total(ridership).alias("passengers"))
     return heavy_hitters(rows, "stops_id", "passengers", HUB_SHARE, HUB_ERROR)
 
 
@@ -99,5 +116,8 @@ def sample_bands(access: DataFrame, size: int = STOPS_PER_BAND, seed: int = 0) -
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of 50 stops from every distance band, for scatter plots."""
+    """Thin the stops out for plotting: 50 per distance band, the same ones in every run.
+
+    ``sample_weight`` says how many stops each drawn one stands for.
+    """
     return sample_bands(load_access(spark, data_dir))

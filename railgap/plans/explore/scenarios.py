@@ -137,7 +137,10 @@ def load_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ranking with qualified headers, as SQL clients do, and load it for exploration."""
+    """Round-trip the ranking through CSV with table-qualified headers, as SQL clients export it.
+
+    Rows that cannot be drawn are dropped on loading, and the others keep their percentiles.
+    """
     path = f"{output_folder(spark, out_dir)}/qualified_ranking"
     ranking = rank_candidates(load_access(spark, data_dir))
     headers = {name: HEADER_QUALIFIER + name for name in ranking.columns if name != "robust_score"}
@@ -171,24 +174,30 @@ def scenario_export(
 
 
 def scenario_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make each scenario's ranked display table, with six relabelled columns."""
+    """Give each scenario's stops in order, under the column labels that readers see."""
     return ranked_listing(load_map_points(spark, data_dir))
 
 
 def scenario_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the report stops and candidates that each scenario keeps, and flag empty views."""
+    """Tell how much each zone choice leaves of the report and of all candidates.
+
+    Only stops with known demand count. ``show_views`` is false where there would be nothing to draw.
+    """
     access, scenarios = load_access(spark, data_dir), read_table(spark, data_dir, "weight_scenarios")
     report = top_report(rank_candidates(access))
     return count_candidates(report, filter_underserved(access), scenarios)
 
 
 def report_zone_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the report's zone names in order, as the choices for a zone filter."""
+    """Offer the zone names that occur in the report, numbered in order, for choosing among them."""
     return distinct_zones(load_report(spark, data_dir))
 
 
 def scenario_full_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each scenario's top stops among all candidates, not only those of the report."""
+    """Apply each scenario to all candidates, since other weights may favour stops that missed the report.
+
+    ``report_place`` is null for such newcomers.
+    """
     ranking = load_ranking(spark, data_dir)
     published = top_report(ranking).select("stops_no", F.col("place").alias("report_place"))
     best = sort_by_score(rescore(ranking, read_table(spark, data_dir, "weight_scenarios")))

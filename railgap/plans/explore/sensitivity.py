@@ -44,7 +44,11 @@ def compare_thresholds(access: DataFrame, thresholds_m: Sequence[int] = THRESHOL
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the report for several distance thresholds, and mark the stops of the usual one."""
+    """Show what the report would be if "underserved" began at 500 m, 750 m, 1.5 km or 2 km.
+
+    Each threshold has its own candidates and so its own percentiles. ``in_report`` marks the stops of
+    the usual 1 km.
+    """
     return compare_thresholds(load_access(spark, data_dir))
 
 
@@ -91,11 +95,18 @@ def count_top_places(
 
 
 def weight_grid_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each stop under how many of the 1,330 allowed weightings it makes the report."""
+    """Count for each stop under how many of 1,330 weightings it makes the report.
+
+    The weightings are all triples of whole numbers from 0 to 10. They are applied to whole-number
+    ranks, so no rounding decides a place.
+    """
     return count_top_places(count_smaller(load_underserved(spark, data_dir)))
 
 
 def pareto_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shortlist, without any weights, the underserved stops that no other beats on every measure."""
+    """Keep the Pareto front of the candidates: those that are nobody's inferior in all three measures.
+
+    Whatever positive weights are chosen, the first stop is one of these.
+    """
     best = skyline(count_smaller(load_underserved(spark, data_dir)), "d_rank", "p_rank", "b_rank")
     return best.select("stops_no", "adstrd_cd", *PERCENTILES)

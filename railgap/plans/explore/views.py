@@ -42,15 +42,25 @@ def fit_line(points: DataFrame, x: str, y: str = "daily_total_on") -> DataFrame:
 
 
 def zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll each scenario's stops up by stop name and zone name, with a demand-weighted score."""
+    """Give the levels of a treemap for each scenario: everything, each zone name, each stop name.
+
+    Size is demand and colour is the demand-weighted score. Distance and population appear only where
+    all stops of a group agree.
+    """
     return roll_up(load_map_points(spark, data_dir))
 
 
 def distance_demand_relation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask whether demand rises with distance from the subway among each scenario's stops."""
+    """Fit a line of demand against station distance through each scenario's stops.
+
+    A positive slope means that buses are busier where the subway is farther away.
+    """
     return fit_line(load_map_points(spark, data_dir), "distance_km")
 
 
 def population_demand_relation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask whether demand rises with zone population among each scenario's stops."""
+    """Fit a line of demand against zone population through each scenario's stops.
+
+    Stops of unknown population are left out.
+    """
     return fit_line(load_map_points(spark, data_dir), "total_living_pop")

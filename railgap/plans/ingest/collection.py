@@ -70,7 +70,10 @@ def fetch_year(
 
 
 def page_manifest(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """List the planned requests of a year, and how often each has been made."""
+    """Show the progress of a collection: each request planned for the year, and how often it was made.
+
+    Ridership has no planned size, so only the first page of each month is listed.
+    """
     request = ["service_name", "period_key", "start_idx", "end_idx"]
     plan = plan_requests(year_pulls(spark, year)).select("request_path", *request)
     made = read_table(spark, data_dir, "api_pages").select("page_id", *request)
@@ -84,6 +87,10 @@ def page_manifest(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataF
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages to ask for again: those never asked for, failed, or answered in part."""
+    """Work out the holes in the request log, as the pages that a repair run has to fetch.
+
+    A page within its pull's announced total is ``never_asked``, ``failed``, or ``partial`` if it has
+    too few records.
+    """
     recorded = materialize(pages.summarize_pages(read_table(spark, data_dir, "api_pages")))
     return pages.missing_pages(pages.recorded_pulls(recorded), recorded).drop("page_size")

@@ -34,13 +34,21 @@ def land_exports(files: DataFrame, dataset: str, out_dir: str) -> DataFrame:
 
 
 def read_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the exports of the stop register as one typed table, setting malformed records aside."""
+    """Merge the exports of the stop register, whatever their column order, into one typed table.
+
+    Absent columns, empty fields and unparsable coordinates are null. Records of the wrong length are
+    quarantined.
+    """
     stops = land_exports(read_exports(spark, data_dir), "bus_stops", output_folder(spark, out_dir))
     return conform(stops, T.StructType([FILE_ID, *schemas.TABLES["bus_stops"]]))
 
 
 def convert_zone_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the exported zones with centres in degrees, without stray headers or unusable rows."""
+    """Store the exported zones with their centres in degrees.
+
+    Header lines left over from joining files are dropped, and so are zones without two numeric
+    coordinates.
+    """
     out_dir = output_folder(spark, out_dir)
     zones = land_exports(read_exports(spark, data_dir), "zone_areas", out_dir)
     zones = drop_header_rows(zones, "xcnts_value", header="XCNTS_VALUE")
@@ -71,5 +79,8 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each export's column types, and flag codes that would lose their leading zeros."""
+    """Show what type inference would make of each export's columns, before anyone relies on it.
+
+    ``loses_zeros`` warns of codes such as ``01001`` that would be read as numbers.
+    """
     return infer_column_types(split_records(read_exports(spark, data_dir)))

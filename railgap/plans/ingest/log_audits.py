@@ -11,7 +11,11 @@ from railgap.workspace import materialize
 
 
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of each page's last attempt whether it was full, short, past the end or an error."""
+    """Classify each page by its last answer: ``full``, ``short``, past the ``end``, or an ``error``.
+
+    The body decides, not the HTTP status, because the service reports errors inside successful
+    answers.
+    """
     pages = summarize_pages(read_table(spark, data_dir, "api_pages"))
     return pages.select(*PAGE_KEY, "page_id", "service_name", "attempts", "outcome", "record_count")
 
@@ -33,7 +37,10 @@ def audit_pulls(pages: DataFrame) -> DataFrame:
 
 
 def pull_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the records that each pull announced, received and kept, to expose silent losses."""
+    """Reconcile each pull: the records it announced, those that came, and those that ingestion uses.
+
+    A pull is complete only if the first and the last of these figures agree.
+    """
     return audit_pulls(materialize(summarize_pages(read_table(spark, data_dir, "api_pages"))))
 
 
@@ -72,7 +79,10 @@ def count_fields(records: DataFrame) -> DataFrame:
 
 
 def record_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per service how many records have and fill each field, to reveal schema drift."""
+    """Take stock of the fields that the service really sends, and of how often they hold a value.
+
+    Nothing is expected in advance, so a renamed or newly added field shows up here first.
+    """
     return count_fields(load_received_records(spark, data_dir))
 
 

@@ -36,7 +36,10 @@ def classify_stops(ridership: DataFrame, types: int = STOP_TYPES) -> DataFrame:
 
 
 def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five types of stop, such as home and office stops, from the shape of their day."""
+    """Sort stops into five kinds by when their passengers board and alight, whatever their size.
+
+    ``centre_distance`` says how untypical a stop is of its kind.
+    """
     return classify_stops(read_table(spark, data_dir, "ridership"))
 
 
@@ -56,5 +59,8 @@ def demand_centres(candidates: DataFrame, regions: int = REGIONS) -> DataFrame:
 
 
 def station_site_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn 20 centres of underserved demand as regions for new stations, and assign each stop."""
+    """Divide underserved demand into 20 regions, each around the point where its passengers centre.
+
+    Stops more than 100 km from any station are taken to be misplaced and left out.
+    """
     return demand_centres(load_underserved(spark, data_dir))

@@ -104,7 +104,10 @@ def backtest_demand(ridership: DataFrame) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each stop's demand for the latest month from the months before, beside the truth."""
+    """Predict each stop's passengers in the latest month from the months before, beside the true figure.
+
+    Only the current version of each ridership figure is used.
+    """
     return backtest_demand(read_table(spark, data_dir, "ridership"))
 
 
@@ -148,5 +151,8 @@ def backtest_population(population: DataFrame) -> DataFrame:
 
 
 def population_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each zone's hourly population for the latest day from the days before."""
+    """Predict each zone's 24 hours on the latest day from the days before, beside the true figures.
+
+    :func:`predict_population` fills any other day in the same way.
+    """
     return backtest_population(read_table(spark, data_dir, "living_population"))

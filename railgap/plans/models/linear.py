@@ -46,7 +46,10 @@ def regress_demand(access: DataFrame, ridership: DataFrame) -> DataFrame:
 
 
 def demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit demand on distance, population and number of routes together, all as ln(1 + x)."""
+    """Explain stop demand by distance, population and number of routes, with ordinary least squares.
+
+    All four enter as ln(1 + x). There are no rows if the fit is not unique or demand is constant.
+    """
     return regress_demand(load_access(spark, data_dir), read_table(spark, data_dir, "ridership"))
 
 
@@ -64,5 +67,8 @@ def principal_weights(ranking: DataFrame) -> DataFrame:
 
 
 def learned_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive score weights from the first principal component of the three percentiles."""
+    """Let the data suggest weights: the squared loadings of the percentiles' first principal component.
+
+    There are no rows if the percentiles do not vary.
+    """
     return principal_weights(rank_candidates(load_access(spark, data_dir)))

@@ -29,7 +29,10 @@ def one_sided_codes(*sides: tuple[str, DataFrame]) -> DataFrame:
 
 
 def unmatched_keys_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes that the joins lose, and flag ridership that uses the wrong stop numbering."""
+    """List the stop and zone codes that have no partner in the table they are joined to.
+
+    ``is_node_id`` marks ridership that seems to use the register's second numbering.
+    """
     unmatched = union_batches(
         one_sided_codes(*((name, read_table(spark, data_dir, name).select(code)) for name, code in link))
         for link in CODE_LINKS
@@ -43,7 +46,10 @@ def unmatched_keys_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_null_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per stop the passengers lost because one empty hour discards a whole row."""
+    """Compare each stop's demand with what it would be if empty hours counted as 0.
+
+    The difference is what the analysis gives up by discarding incomplete rows.
+    """
     ridership = read_table(spark, data_dir, "ridership").dropna(subset=["stops_id"])
     totals = ridership.select(
         "stops_id",
@@ -125,6 +131,9 @@ def find_gaps(population: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def population_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of hours in which a zone has no reading, since they lower its total."""
+    """List each zone's spells without a reading, which make it look emptier than it is.
+
+    Readings are expected for every hour of every day that occurs in the table at all.
+    """
     population = read_table(spark, data_dir, "living_population")
     return find_gaps(population, read_table(spark, data_dir, "zone_areas"))

@@ -41,7 +41,10 @@ def audit_register(stops: DataFrame) -> DataFrame:
 
 
 def stop_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stop codes that are repeated, unlocated or implausibly placed."""
+    """Report the doubtful stop codes: entered twice, without a position, or off the globe or at (0, 0).
+
+    ``spread_km`` says how far apart a code's believable positions lie.
+    """
     return audit_register(read_table(spark, data_dir, "bus_stops"))
 
 
@@ -57,7 +60,11 @@ def compare_zones(access: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_assignment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which stops get a distant zone only because the nearest one has no population data."""
+    """Compare each stop's assigned zone with the zone that is really nearest.
+
+    They differ where population data is missing, and the stop is then scored with another zone's
+    people.
+    """
     return compare_zones(load_access(spark, data_dir), read_table(spark, data_dir, "zone_areas"))
 
 
@@ -79,5 +86,8 @@ def compare_with_great_circle(access: DataFrame, stations: DataFrame) -> DataFra
 
 
 def planar_distance_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the flat distance against the great circle, and flag stops that change sides by it."""
+    """Measure each stop's way to the subway on the sphere, as a check of the flat formula.
+
+    ``changes_side`` marks the stops that are underserved by one measure only.
+    """
     return compare_with_great_circle(load_access(spark, data_dir), load_stations(spark, data_dir))

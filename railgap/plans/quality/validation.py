@@ -29,19 +29,18 @@ def _mark_registered(rows: DataFrame, code: str, register: DataFrame, key: str)
 
 def judge_ridership(ridership: DataFrame, stops: DataFrame) -> DataFrame:
     """Add the first ``verdict`` that applies to each row. Of equal good rows, one is valid."""
-    verdict = (
+    fault = (
         F.when(F.col("stops_id").isNull() | F.col("rte_no").isNull(), "missing_key")
         .when(~is_month("use_ym"), "bad_month")
         .when(F.col("registered").isNull(), "unknown_stop")
         .when(row_total(ridership).isNull(), "missing_count")
         .when(F.least(F.lit(0), *hour_columns(ridership)) < 0, "negative_count")
-        .when(F.col("copy_no") > 0, "repeat")
-        .otherwise("valid")
     )
+    verdict = F.coalesce("fault", F.when(F.col("copy_no") > 0, "repeat").otherwise("valid"))
     # Copies are counted before the shuffle and made again after it, so they never meet in one task.
     distinct = ridership.groupBy(*ridership.columns).agg(F.count("*").alias("copies"))
     marked = _mark_registered(distinct, "stops_id", stops, "stops_no")
-    numbered = repeat_rows(marked, F.col("copies"), "copy_no")
+    numbered = repeat_rows(marked.withColumn("fault", fault), F.col("copies"), "copy_no")
     return numbered.select(*ridership.columns, verdict.alias("verdict"))
 
 
@@ -80,7 +79,11 @@ def store_judged(judged: DataFrame, path: str, period: str, accepted: Sequence[s
 def ridership_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the valid ridership rows by month, quarantine the others, and count the verdicts."""
+    """Sort ridership into accepted and quarantined rows, and count both by month and verdict.
+
+    Rows fail for a missing key, a malformed month, an unknown stop, an empty or negative count, or as
+    a copy.
+    """
     ridership = read_table(spark, data_dir, "ridership")
     judged = judge_ridership(ridership, read_table(spark, data_dir, "bus_stops")).withColumns(
         {"passengers": row_total(ridership, nulls="zero"), "month_key": month_partition("use_ym")}
@@ -96,9 +99,10 @@ def ridership_validation(
 def population_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the usable population readings by day, quarantine the others, and count the verdicts.
+    """Sort population readings into accepted and quarantined rows, and count both by day and verdict.
 
-    A reading with masked age bands is usable, since its total is still known.
+    Readings fail for a malformed time, an unknown zone, or a total that is missing, negative or at
+    odds with its age bands. One with masked bands is accepted, since its total is still known.
     """
     judged = judge_population(
         read_table(spark, data_dir, "living_population"), read_table(spark, data_dir, "zone_areas")

@@ -36,12 +36,15 @@ def rank_stations(stops: DataFrame, stations: DataFrame, k: int = NEAREST_COUNT)
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three nearest stations of every stop, however far away they are."""
+    """Rank the three closest stations for each stop code, with no limit on distance.
+
+    The lines of a transfer station count as separate stations, in order of code.
+    """
     return rank_stations(load_stop_positions(spark, data_dir), load_stations(spark, data_dir))
 
 
 def stop_station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the walkable transfers: every stop and station that are less than 1 km apart."""
+    """Find where passengers can change on foot: all stops and stations under 1 km apart."""
     stops, stations = load_stop_positions(spark, data_dir), load_stations(spark, data_dir)
     pairs = radius_join(stops, stations, STOP_TO_STATION, "station_km", WALKING_KM)
     return _closest_per_pair(pairs, "line_nm")
@@ -59,7 +62,11 @@ def catchment_load(access: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def station_catchment_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the demand that falls to each station as the nearest, and the part beyond walking."""
+    """Assign each stop to its closest station, and sum the stops and passengers per station.
+
+    The part that lies beyond walking distance is shown separately. Stations that attract no stop are
+    listed with zeros.
+    """
     return catchment_load(load_access(spark, data_dir), load_stations(spark, data_dir))
 
 
@@ -83,5 +90,5 @@ def line_reach(access: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def line_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stops and passengers that each line brings within reach, and those it alone does."""
+    """Estimate what closing a line would cost: the stops in walking distance of it, and of no other line."""
     return line_reach(load_access(spark, data_dir), load_stations(spark, data_dir))

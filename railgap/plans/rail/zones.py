@@ -50,7 +50,7 @@ def density_and_gap(zones: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def zone_station_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each zone's population density against its distance from the subway."""
+    """Give each zone's people per km², its closest station and the number of stations within walking."""
     zones = materialize(load_zone_means(spark, data_dir, ["tot_lvpop_co"]))
     return density_and_gap(zones, load_stations(spark, data_dir))
 
@@ -69,6 +69,9 @@ def remote_people(zones: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def age_groups_beyond_rail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate by sex and age how many people are in zones that lie beyond walking distance."""
+    """Work out which share of each sex and age band is in zones that have no station within walking.
+
+    A zone counts with its mean over all readings, and is located at its centre.
+    """
     zones = load_zone_means(spark, data_dir, list(BAND_COLUMNS))
     return remote_people(zones, read_table(spark, data_dir, "subway_stations"))

@@ -36,7 +36,10 @@ def unfold_hours(ridership: DataFrame) -> DataFrame:
 
 
 def stop_hourly_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the boardings and alightings of every stop with one row per hour of the day."""
+    """Store each stop's day as 24 rows: boardings, alightings and the hour's share of the day.
+
+    An empty hour counts as 0 here and does not affect the others.
+    """
     path = f"{output_folder(spark, out_dir)}/stop_hourly_profile"
     profile = unfold_hours(read_table(spark, data_dir, "ridership"))
     profile.write.parquet(path, mode="overwrite")
@@ -61,7 +64,10 @@ def peak_hours(stops: DataFrame, ridership: DataFrame) -> DataFrame:
 
 
 def underserved_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each underserved stop is most crowded, and its share of commuting hours."""
+    """Give each candidate's busiest hours for boarding and alighting, and its rush-hour share.
+
+    Of equally busy hours, the earliest is named.
+    """
     return peak_hours(load_underserved(spark, data_dir), read_table(spark, data_dir, "ridership"))
 
 
@@ -78,7 +84,10 @@ def boardings_per_person(access: DataFrame, ridership: DataFrame, population: Da
 
 
 def hourly_boardings_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set actual against potential demand: boardings per person present, by zone and hour."""
+    """Divide each zone's boardings in an hour of the day by the people usually present then.
+
+    Boardings cover the whole period, so the figure compares zones and hours but is no daily rate.
+    """
     return boardings_per_person(
         load_access(spark, data_dir),
         read_table(spark, data_dir, "ridership"),
@@ -87,7 +96,10 @@ def hourly_boardings_per_person(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def zone_day_night_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each zone's population by day and by night, which tells visitors from residents."""
+    """Tell working from residential zones by their mean population at 9-17 h and at 0-5 h.
+
+    Weekdays and weekends are kept apart.
+    """
     day_type = F.when(is_weekend("reading_date"), "weekend").otherwise("weekday")
     day, night = (
         exact_mean(F.when(F.col("hour_of_day").between(*hours), F.col("tot_lvpop_co")))

@@ -38,7 +38,10 @@ def demand_trend(ridership: DataFrame) -> DataFrame:
 
 
 def monthly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each stop's demand by month, with its change and its running total for the year."""
+    """Give each stop's passengers per month, against the month before and summed since January.
+
+    There is no comparison after a month without rows.
+    """
     return demand_trend(read_table(spark, data_dir, "ridership"))
 
 
@@ -58,7 +61,10 @@ def monthly_reports(underserved: DataFrame, ridership: DataFrame) -> DataFrame:
 def monthly_underserved_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a report for every month of ridership, to tell lasting from seasonal need."""
+    """Store a separate report for each month's ridership.
+
+    ``months_listed`` separates the stops that are always in need from those that are so for a season.
+    """
     path = f"{output_folder(spark, out_dir)}/monthly_reports"
     ridership = read_table(spark, data_dir, "ridership")
     reports = monthly_reports(load_underserved(spark, data_dir), ridership)
@@ -88,5 +94,5 @@ def route_shares(access: DataFrame, ridership: DataFrame) -> DataFrame:
 
 
 def route_underserved_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which routes carry the demand of underserved stops, and how close each comes to rail."""
+    """Give each bus route's share of passengers at underserved stops, and its closest approach to rail."""
     return route_shares(load_access(spark, data_dir), read_table(spark, data_dir, "ridership"))

@@ -56,7 +56,11 @@ def density_clusters(
 
 
 def underserved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group underserved stops into contiguous blind spots by density, regardless of zones."""
+    """Find whole areas without rail by running DBSCAN over the candidates.
+
+    A ``core`` stop has four candidates within 500 m, itself included; a ``border`` stop is that near
+    to a core stop; the rest is ``noise``. A cluster is named after its lowest core stop.
+    """
     return density_clusters(load_underserved(spark, data_dir))
 
 
@@ -86,5 +90,8 @@ def merge_namesakes(stops: DataFrame, radius_km: float = COMPLEX_KM) -> DataFram
 
 
 def stop_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge nearby stops of one name into one place, without merging distant namesakes."""
+    """Treat stops of the same name that are chained within 100 m as one place, and sum its demand.
+
+    Names are compared regardless of Unicode form, outer spaces and the case of A to Z.
+    """
     return merge_namesakes(load_access(spark, data_dir))

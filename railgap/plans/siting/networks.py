@@ -30,7 +30,11 @@ def count_rides(access: DataFrame, ridership: DataFrame) -> DataFrame:
 
 
 def rides_to_rail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fewest bus rides from each stop to one within walking distance of the subway."""
+    """Tell how many buses it takes from each stop to get within walking distance of a station.
+
+    Passengers change only at one and the same stop. The count is null where no chain of routes leads
+    there.
+    """
     return count_rides(load_access(spark, data_dir), read_table(spark, data_dir, "ridership"))
 
 
@@ -63,6 +67,9 @@ def spanning_tree(candidates: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def branch_line_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch the shortest network of branch lines that ties every underserved stop to the subway."""
+    """Connect all candidates to the subway with the least total length of straight track.
+
+    The whole existing subway is the single node ``rail``, so there is one link per candidate.
+    """
     stations = read_table(spark, data_dir, "subway_stations")
     return spanning_tree(load_underserved(spark, data_dir), stations)

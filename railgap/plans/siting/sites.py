@@ -44,7 +44,11 @@ def site_gains(candidates: DataFrame) -> DataFrame:
 
 
 def station_site_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assess each underserved stop as a station site, by the demand it would bring within reach."""
+    """Work out for each candidate what a station built right there would achieve.
+
+    That is the candidates and passengers under 1 km away, and the passenger-km that they would no
+    longer travel. Sites are judged one by one, so their gains overlap.
+    """
     return site_gains(load_underserved(spark, data_dir))
 
 
@@ -117,7 +121,10 @@ def pick_sites(candidates: DataFrame, count: int = NEW_STATIONS) -> DataFrame:
 
 
 def greedy_station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose up to 20 station sites in turn, each adding the most demand that is still uncovered."""
+    """Plan up to 20 new stations so that each reaches as many as possible of the passengers still left.
+
+    Any candidate can be a site, and equal gains go to the lower stop code.
+    """
     return pick_sites(load_underserved(spark, data_dir))
 
 
@@ -130,5 +137,8 @@ def place_hubs(candidates: DataFrame) -> DataFrame:
 
 
 def zone_hub_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place one hub per zone where its underserved passengers have the shortest mean way."""
+    """Find the point in each zone that its underserved passengers are closest to on average.
+
+    Its mean distance is proven to be within 0.1% plus a metre of the best possible.
+    """
     return place_hubs(load_underserved(spark, data_dir))

@@ -61,7 +61,10 @@ def demand_by_band(access: DataFrame) -> DataFrame:
 
 
 def distance_band_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how demand per stop changes with distance from the subway, over all stops."""
+    """Give the mean, median and 90th percentile of stop demand for every 250 m from the subway.
+
+    All stops with known demand count. The last band is open-ended, from 3 km.
+    """
     return demand_by_band(load_access(spark, data_dir))
 
 
@@ -85,7 +88,10 @@ def rank_correlations(access: DataFrame) -> DataFrame:
 
 
 def measure_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate distance, population and demand by Spearman's rho, which outliers cannot dominate."""
+    """Compute Spearman's rho between the three measures, over all stops and over the candidates.
+
+    Ranks are used because one interchange or misplaced stop would dominate an ordinary correlation.
+    """
     return rank_correlations(load_access(spark, data_dir))
 
 
@@ -109,7 +115,7 @@ def doubling_histograms(access: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count all stops, the candidates and the report's stops in doubling bins of each measure."""
+    """Count all stops, the candidates and the report's stops between powers of two of each measure."""
     access = load_access(spark, data_dir)
     return doubling_histograms(access, top_report(rank_candidates(access)))
 
@@ -133,7 +139,10 @@ def concentration(amounts: DataFrame) -> DataFrame:
 
 
 def demand_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how unevenly demand and population are spread: the case for percentile scores."""
+    """Give the Gini coefficient and the top 1% and 10% shares of stop demand and zone population.
+
+    The higher these are, the less a score could be built from raw values instead of percentiles.
+    """
     totals = {
         "demand": demand_by_stop(read_table(spark, data_dir, "ridership")),
         "population": population_by_zone(read_table(spark, data_dir, "living_population")),

@@ -33,7 +33,7 @@ def summarize_zones(access: DataFrame, ranking: DataFrame) -> DataFrame:
 
 
 def zone_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise subway access per zone over all its stops, and name its most underserved stop."""
+    """Profile each zone: its stops and passengers, their mean way to the subway, and its worst stop."""
     access = load_access(spark, data_dir)
     return summarize_zones(access, rank_candidates(access))
 
@@ -58,7 +58,10 @@ def zone_shares(report: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def report_zone_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly the report concentrates in a few zones, compared with all candidates."""
+    """Rank the zones by their number of report stops.
+
+    ``lift`` is above 1 where a zone has more of them than its share of the candidates would suggest.
+    """
     access = load_access(spark, data_dir)
     return zone_shares(top_report(rank_candidates(access)), filter_underserved(access))
 
@@ -85,7 +88,7 @@ def map_tiles(
 
 
 def demand_heatmap_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum stops into square cells at three zoom levels, for maps with too many stops to draw."""
+    """Sum stops, demand and scores into map squares of 1, 4 and 16 km."""
     access = load_access(spark, data_dir)
     return map_tiles(access, rank_candidates(access))
 
@@ -130,5 +133,8 @@ def morans_i(ranking: DataFrame, radii_m: Sequence[int] = NEIGHBOURHOODS_M) -> D
 
 
 def score_spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test by Moran's I, at three neighbourhood sizes, whether high scores cluster in space."""
+    """Compute Moran's I of the score among neighbours within 500 m, 1 km and 2 km.
+
+    Values well above 0 mean that need comes in patches, not in single stops.
+    """
     return morans_i(load_ranking(spark, data_dir))

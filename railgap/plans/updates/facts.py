@@ -52,7 +52,7 @@ def split_by_publication(ridership: DataFrame, parts: int) -> list[DataFrame]:
 def ridership_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Merge ridership, a delivery at a time, into a table of one row per month, route and stop.
+    """Load ridership a delivery at a time, keeping only the latest figures for each month, route and stop.
 
     The latest publication wins whatever the order of arrival, so a rerun finishes a stopped load.
     """
@@ -86,7 +86,10 @@ def refresh_readings(table: StoredTable, log: DataFrame) -> None:
 def population_day_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the population by day, apply the newly pulled readings, and total each day and zone."""
+    """Store the population by day, let the request log's readings supersede it, and total the outcome.
+
+    A new reading replaces all stored rows of its day, hour and zone, even if its total is null.
+    """
     folder = f"{output_folder(spark, out_dir)}/current_population"
     table = store_readings(read_table(spark, data_dir, "living_population"), folder)
     refresh_readings(table, read_table(spark, data_dir, "api_pages"))

@@ -51,7 +51,10 @@ def upsert_stops(table: StoredTable, edition: DataFrame) -> DataFrame:
 
 
 def stop_register_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the newly pulled stop register into the stored one, and report on every stop."""
+    """Bring the stored stop register up to the edition in the request log.
+
+    Every stop is reported as ``inserted``, ``updated``, ``unchanged`` or ``not_pulled``.
+    """
     folder = f"{output_folder(spark, out_dir)}/stop_register"
     table = store_register(read_table(spark, data_dir, "bus_stops"), folder)
     log = read_table(spark, data_dir, "api_pages")
@@ -78,7 +81,11 @@ def compare_reports(access: DataFrame, new_stations: DataFrame) -> DataFrame:
 
 
 def report_after_station_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which stops enter, leave or stay in the report once stations have opened or moved."""
+    """Compare the report before and after the station changes that the request log holds.
+
+    Each stop of either report has ``entered``, ``left`` or ``stayed``, and is shown with both
+    distances.
+    """
     log = read_table(spark, data_dir, "api_pages")
     updates = latest_edition(log, "subway_stations", ["bldn_id"], usable=is_finite(*STATION))
     stored = read_table(spark, data_dir, "subway_stations")

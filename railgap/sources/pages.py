@@ -27,14 +27,17 @@ PAGE_KEY = ["pull_id", "start_idx"]
 
 def _open_envelopes(attempts: DataFrame) -> DataFrame:
     """Add the body's top-level ``members``, null unless it is an object, and its ``envelope``."""
-    # The parser ignores whatever follows a complete value. Inside a list, such a tail is an error.
-    document = F.try_parse_json(F.concat(F.lit("["), "body_text", F.lit("]")))
+    # The parser ignores whatever follows a complete value, so a mark is put where the body must end.
+    document = F.try_parse_json(F.concat(F.lit("["), "body_text", F.lit(',"end"]')))
+    is_whole = F.try_variant_get("document", "$[1]", "string") == "end"
     first_name = F.get(F.json_object_keys("body_text"), 0)
     service = F.col("service_name")
     name = F.when(service.isin(*TIME_SERIES), service).otherwise(first_name)
-    members = F.try_variant_get(document, "$[0]", "map<string, variant>")
-    return attempts.withColumn("members", members).withColumn(
-        "envelope", F.try_element_at("members", name)
+    members = F.when(is_whole, F.try_variant_get("document", "$[0]", "map<string, variant>"))
+    return (
+        attempts.withColumn("document", document)
+        .withColumn("members", members)
+        .withColumn("envelope", F.try_element_at("members", name))
     )
 
 
@@ -50,6 +53,7 @@ def judge_attempts(attempts: DataFrame) -> DataFrame:
     )
     # Records do not cast to booleans, so this counts them without decoding them.
     length = F.array_size(F.try_variant_get("envelope", "$.row", "array<boolean>"))
+    total = F.try_variant_get("envelope", "$.list_total_count", "long")
     return (
         _open_envelopes(attempts)
         .withColumn("rows", length)
@@ -61,8 +65,7 @@ def judge_attempts(attempts: DataFrame) -> DataFrame:
             "end_idx",
             outcome.alias("outcome"),
             F.coalesce(rows, F.lit(0)).alias("record_count"),
-            F.when(rows.isNotNull(), F.try_variant_get("envelope", "$.list_total_count", "long"))
-            .alias("announced"),
+            F.when(rows.isNotNull(), total).alias("announced"),
         )
     )
 

@@ -45,7 +45,11 @@ def numbered_records(attempts: DataFrame) -> DataFrame:
 def stream_page_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep a table of all records received, in which a retry neither doubles nor erases any."""
+    """Follow the request log and maintain a table of every record received so far.
+
+    For each position in a pull, the latest answer that held a record wins, so a failed retry takes
+    nothing away.
+    """
     folder = f"{output_folder(spark, out_dir)}/received_records"
     records = numbered_records(read_stream(spark, data_dir, "api_pages", files_per_batch))
     table = StoredTable(spark, folder, records.schema, "pull_folder")
@@ -91,7 +95,10 @@ def chain_outages(slots: DataFrame) -> DataFrame:
 def stream_fetch_outages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Group each service's failed requests into outages. A late row may merge two of them."""
+    """Follow the request log and report when each service was down.
+
+    Failures up to ten minutes apart are one outage, so a late row may join two outages.
+    """
     folder = f"{output_folder(spark, out_dir)}/failure_slots"
     slots = failures_by_slot(read_stream(spark, data_dir, "api_pages", files_per_batch))
     table = StoredTable(spark, folder, slots.schema)

@@ -36,7 +36,7 @@ def _by_stop_and_month(figures: DataFrame) -> DataFrame:
 def stream_stop_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each stop's demand current, with corrections replacing the figures they correct.
+    """Follow ridership and maintain each stop's total, counting only the latest version of a figure.
 
     A batch recounts only the months that it touches, and then the stops that it touches.
     """
@@ -74,7 +74,10 @@ def daily_figures(readings: DataFrame) -> DataFrame:
 def stream_zone_daily_population(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep daily population figures per zone, in which repeats count once and late rows count."""
+    """Follow population readings and maintain each zone's daily sum, coverage and peak.
+
+    A reading that arrives twice counts once, and one that arrives late still counts.
+    """
     folder = f"{output_folder(spark, out_dir)}/daily_population"
     rows = dated_readings(read_stream(spark, data_dir, "living_population", files_per_batch))
     readings = StoredTable(spark, f"{folder}/readings", rows.schema, "reading_date")
@@ -120,7 +123,11 @@ def report_from_amounts(amounts: DataFrame, data_dir: str) -> DataFrame:
 def stream_underserved_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Publish the report anew after every batch of ridership and population rows."""
+    """Follow ridership and population, and publish the report anew after every batch.
+
+    The facts are summed incrementally. Zones and percentiles are worked out afresh, as one row can
+    change them all.
+    """
     folder = f"{output_folder(spark, out_dir)}/running_report"
     amounts = running_amounts(
         read_stream(spark, data_dir, "ridership", files_per_batch),

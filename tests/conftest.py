@@ -5,6 +5,10 @@ from tests.support import data_folder, write_tables
 from tests.town import town_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--city", default="sf0.01", help="the folder in TEST_DATA_DIR to check the jobs on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -48,8 +52,9 @@ def nowhere(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def city() -> str:
-    return data_folder("sf0.01")
+def city(request) -> str:
+    """A data folder of sample tables."""
+    return data_folder(request.config.getoption("city", "sf0.01"))
 
 
 @pytest.fixture(params=["town", "city"])

@@ -41,7 +41,8 @@ def test_running_max_equals_the_window_function(spark):
 
 
 def test_top_lists_break_ties_and_may_be_short(spark):
-    table = spark.createDataFrame([("a", 3, 1), ("a", 2, 1), ("a", 1, 0), ("b", 4, 1)], "g string, id int, v int")
+    rows = [("a", 3, 1), ("a", 2, 1), ("a", 1, 0), ("b", 4, 1)]
+    table = spark.createDataFrame(rows, "g string, id int, v int")
     order = [F.desc("v"), "id"]
     assert top_k(table, order, 2).select("place", "id").collect() == [(1, 2), (2, 3)]
     assert top_k(table, order, 9).count() == 4
@@ -52,7 +53,9 @@ def test_top_lists_break_ties_and_may_be_short(spark):
 def test_skyline_equals_brute_force(spark, shape):
     draw = random.Random(shape)
     pairs = [(draw.randrange(1 if shape == "flat" else 37), draw.randrange(20)) for _ in range(600)]
-    rows = [(x, y, 60 - x - y + draw.randrange(2) if shape == "opposed" else draw.randrange(30)) for x, y in pairs]
+    rows = [
+        (x, y, 60 - x - y + draw.randrange(2) if shape == "opposed" else draw.randrange(30)) for x, y in pairs
+    ]
     expected = [p for p in rows if not any(q != p and all(b >= a for a, b in zip(p, q)) for q in rows)]
     assert_rows(skyline(spark.createDataFrame(rows, "x long, y long, z long"), "x", "y", "z"), expected)
 

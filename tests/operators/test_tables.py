@@ -57,7 +57,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, configure, how)
 
 
 def test_one_large_count_is_repeated_by_many_tasks(spark):
-    counts = spark.createDataFrame([("many", 1001), ("one", 1), ("none", 0), ("null", None)], "k string, n long")
+    rows = [("many", 1001), ("one", 1), ("none", 0), ("null", None)]
+    counts = spark.createDataFrame(rows, "k string, n long")
     copies = repeat_rows(counts, F.col("n"), "i", block=100)
     assert_rows(copies.select("k", "i"), [("one", 0), *(("many", i) for i in range(1001))])
     assert copies.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 300

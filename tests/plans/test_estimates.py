@@ -50,6 +50,15 @@ def test_distinct_counts(spark, folder):
         assert row[2:] == pytest.approx(truth, rel=0.05, abs=2)
 
 
+def test_repeated_and_reordered_rows_change_no_distinct_count(spark):
+    rows = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "'202501' AS use_ym", "string(id) AS stops_id", "string(id % 900) AS rte_no"
+    )
+    variants = (rows, rows.sortWithinPartitions("rte_no"), rows.union(rows).repartition(7))
+    estimates = {row[2:] for table in variants for row in screening.monthly_coverage(table).collect()}
+    assert len(estimates) == 1 and estimates.pop() == pytest.approx((30_000, 900, 30_000), rel=0.05)
+
+
 def test_busiest_stops(spark, folder):
     truth = Counter()
     for row in defined_rows(folder, "ridership_totals"):

@@ -3,6 +3,7 @@
 import codecs
 import csv
 import io
+import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,6 +11,7 @@ import pytest
 
 from railgap import schemas
 from railgap.plans.ingest import files, landing
+from railgap.plans.ingest.log_audits import received_records
 from railgap.sources.pages import SERVICES
 from tests.support import (
     assert_matches_definition,
@@ -128,3 +130,20 @@ def test_a_folder_of_files_reads_like_the_table_of_them(spark, town, tmp_path, j
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["file_text"].encode())
     assert_rows(job(spark, str(tmp_path)).drop("file_id"), job(spark, town).drop("file_id").collect())
+
+
+def test_received_records_equal_the_standard_parser(spark, folder):
+    def comparable(record: dict) -> dict:
+        texts = {name: None if value is None else str(value) for name, value in record.items()}
+        return {name: float(text) if is_number(text) else text for name, text in texts.items()}
+
+    filled = {page["page_id"] for page in defined_rows(folder, "page_outcomes") if page["record_count"]}
+    expected = {
+        (page["page_id"], number): comparable(record)
+        for page in read_rows(folder, "api_pages")
+        if page["page_id"] in filled
+        for number, record in enumerate(next(iter(json.loads(page["body_text"]).values()))["row"], 1)
+    }
+    rows = received_records(spark, folder).collect()
+    assert len(rows) == len(expected)
+    assert {(row.page_id, row.record_no): comparable(json.loads(row.record)) for row in rows} == expected

@@ -129,8 +129,9 @@ def test_population_forecast_reports_the_observed_days(spark, folder):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_population_forecast_beats_the_zone_mean(spark, scale):
     rows = forecasts.population_forecast(spark, data_folder(scale)).toPandas().dropna()
-    error, naive = (abs(rows[n] - rows.actual_population).sum() for n in ("predicted_population", "zone_mean"))
-    assert error <= min(0.9 * naive, 0.05 * rows.actual_population.sum())
+    actual = rows.actual_population
+    error, naive = (abs(guess - actual).sum() for guess in (rows.predicted_population, rows.zone_mean))
+    assert error <= min(0.9 * naive, 0.05 * actual.sum())
 
 
 @pytest.mark.parametrize(

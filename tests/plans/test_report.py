@@ -111,4 +111,5 @@ def test_namesakes_merge_with_a_demand_weighted_score(spark):
         [(100, 0.2, 1.5), (300, 0.6, 2.5)], "daily_total_on long, dynamic_score double, distance_km double"
     ).withColumns(dict.fromkeys(["scenario_id", "adstrd_nm", "stops_nm", "total_living_pop"], F.lit(1)))
     leaves = roll_up(points).where("depth = 2")
-    assert_rows(leaves.select("demand", "mean_score", "distance_km", "total_living_pop"), [(400, 0.5, None, 1)])
+    figures = leaves.select("demand", "mean_score", "distance_km", "total_living_pop")
+    assert_rows(figures, [(400, 0.5, None, 1)])

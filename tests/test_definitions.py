@@ -1,14 +1,16 @@
 """Every job that has an SQL definition gives the rows and types that DuckDB gives for it."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from railgap.definitions import has_definition
 from railgap.jobs import all_jobs
-from tests.support import assert_matches_definition, write_tables
+from tests.support import assert_matches_definition, executed_plan, write_tables
 from tests.town import town_tables
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -16,9 +18,24 @@ def test_job_matches_its_definition(spark, folder, name):
     assert_matches_definition(JOBS[name](spark, folder), folder, name)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written during the test, intermediate ones included."""
+    plans, initialise = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        plans.append(executed_plan(df))
+        initialise(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, nowhere, name):
+def test_job_accepts_empty_tables_and_has_scalable_plans(spark, nowhere, written_plans, name):
     result = JOBS[name](spark, nowhere)
+    for plan in [*written_plans, executed_plan(result)]:
+        assert not [operator for operator in UNSCALABLE if operator in plan]
     if has_definition(name):
         assert_matches_definition(result, nowhere, name)
     else:
