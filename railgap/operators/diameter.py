@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgap.functions.geo import KM_PER_LAT, KM_PER_LON
-from railgap.operators.skew import lookup_join, slice_counts, to_one_slice
+from railgap.operators.skew import Salting
 from railgap.workspace import materialize
 
 SLICE_POINTS = 50_000
@@ -73,20 +73,20 @@ def diameters(
     df: DataFrame, key: str, point: tuple[str, str], name: str, slice_points: int = SLICE_POINTS
 ) -> DataFrame:
     """Per ``key``, the greatest flat distance in km between its finite ``(lon, lat)`` points."""
-    points = df.select(key, *point).distinct().select(key, F.array(*point).alias("_point"))
+    points = materialize(df.select(key, F.array(*point).alias("_point")).distinct())
     corners = materialize(
-        to_one_slice(points, slice_counts(points, [key], slice_points), ["_point"])
+        Salting.by_size(points, [key], slice_points)
+        .to_one_slice(points, ["_point"])
         .groupBy(key, "_slice")
         .agg(_over_slice(_corners, "array<array<double>>").alias("_corners"))
         .select(key, F.explode_outer("_corners").alias("_point"))
     )
 
     # Only points along a curve leave more corners than one slice holds. Then every two slices meet.
-    own, other = F.pmod(F.xxhash64("_point"), "_slices"), F.col("_other")
+    salting = Salting.by_size(corners, [key], slice_points)
     return (
-        lookup_join(corners, slice_counts(corners, [key], slice_points), [key])
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-        .groupBy(key, F.least(own, other), F.greatest(own, other))
+        salting.to_every_slice(salting.to_one_slice(corners, ["_point"], "_own"), "_other")
+        .groupBy(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
         .agg(_over_slice(_diameter_km, "double").alias(name))
         .groupBy(key)
         .agg(F.max(name).alias(name))

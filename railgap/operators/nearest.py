@@ -24,7 +24,7 @@ from railgap.functions.numbers import is_finite
 from railgap.operators import box_tree
 from railgap.operators.box_tree import BoxTree, Matches
 from railgap.operators.ranking import first_per_group, top_per_group
-from railgap.operators.skew import deal_out, lookup_join, slice_counts, to_every_slice, to_one_slice
+from railgap.operators.skew import Salting, deal_out, lookup_join, sliced_key
 from railgap.workspace import materialize
 
 # An index of this many positions takes about 17 MB in two dimensions and 24 MB in three.
@@ -89,13 +89,16 @@ def nearest_positions(
     so are points without a match unless ``how`` is "left".
     """
     points = points.where(is_finite(*on))
-    positions = sites.where(is_finite(*on.values())).select(*on.values()).distinct()
+    positions = sites.where(is_finite(*on.values())).select(*on.values())
     head = positions.limit(search.index_limit + 1).toArrow()
+    if head.num_rows > search.index_limit:
+        positions = materialize(positions.distinct())
+        head = positions.limit(search.index_limit + 1).toArrow()
     if head.num_rows <= search.index_limit:
         find = _index_lookup(points.sparkSession, head, distance, search)
         return points.select("*", (F.inline if how == "inner" else F.inline_outer)(find(*on)))
     points = materialize(points)
-    found = _search_tiles(points.select(*on).distinct(), materialize(positions), distance, search)
+    found = _search_tiles(points.select(*on).distinct(), positions, distance, search)
     return lookup_join(points, found, list(on), how)
 
 
@@ -155,17 +158,16 @@ def _lists(owner: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _sorted_positions(table: pa.Table) -> np.ndarray:
-    """Sorting makes the choice among equally near positions independent of the order of rows."""
-    positions = _coordinates(table.columns)
-    return positions[:, np.lexsort(positions)]
+def _distinct_positions(table: pa.Table) -> np.ndarray:
+    """They come sorted, so the choice among equally near ones does not depend on the order of rows."""
+    return np.ascontiguousarray(np.unique(_coordinates(table.columns), axis=1))
 
 
 def _index_lookup(
     spark: SparkSession, sites: pa.Table, distance: str, search: Search
 ) -> Callable[..., Column]:
     """Broadcast an index of ``sites`` and return a column function that lists a point's matches."""
-    positions = _sorted_positions(sites)
+    positions = _distinct_positions(sites)
     shared = spark.sparkContext.broadcast((positions, tuple(search.index(positions))))
     fields = [*sites.column_names, distance]
 
@@ -190,11 +192,11 @@ def _search_tiles(
     pivots = sample[:, : math.ceil(count / tile_size)]
     tiles = materialize(_assign_tiles(positions, pivots, search))
     routed = materialize(_route_queries(deal_out(queries, *query_axes), tiles, sample, search))
-    slices = slice_counts(routed, ["_tile"], tile_size)
+    salting = Salting.by_size(routed, ["_tile"], tile_size)
     fields = [*query_axes, *site_axes, distance]
 
     def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
-        known = _sorted_positions(held.select(site_axes))
+        known = _distinct_positions(held.select(site_axes))
         tree, parts = search.index(known), []
         points = _coordinates(asked.select(query_axes).columns)
         for origins in np.array_split(points, 1 + asked.num_rows // SEARCH_BATCH, axis=1):
@@ -204,8 +206,8 @@ def _search_tiles(
         return pa.concat_tables(parts)
 
     asking, holding = (
-        deal_out(side, "_tile", "_slice").groupBy("_tile", "_slice")
-        for side in (to_one_slice(routed, slices, query_axes), to_every_slice(tiles, slices))
+        deal_out(side.withColumn("_task", sliced_key("_tile", "_slice")), "_task").groupBy("_task")
+        for side in (salting.to_one_slice(routed, query_axes), salting.to_every_slice(tiles))
     )
     schema = "".join(f"{name} double, " for name in fields) + "_direction long"
     per_tile = asking.cogroup(holding).applyInArrow(search_tile, schema)

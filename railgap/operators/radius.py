@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from railgap.functions.geo import grid_cell, planar_distance_km
 from railgap.functions.numbers import is_finite
-from railgap.operators.skew import deal_out, slice_counts, to_every_slice, to_one_slice
+from railgap.operators.skew import Salting, deal_out, sliced_key
 from railgap.workspace import materialize
 
 # Cells are a little wider than the radius, so rounding never puts partners two cells apart. That
@@ -48,18 +48,14 @@ def radius_join(
     visits = visits.select(*right.columns, F.expr(f"inline(array({_BLOCK}))"))
 
     # With the square root of the crowding on each side, pairs of slices grow as the rows do.
-    home_slices, visit_slices = (
-        slice_counts(side, _CELL, crowded).withColumn("_slices", F.ceil(F.sqrt("_slices")))
-        for side in (homes, visits)
-    )
-    homes = to_one_slice(homes, home_slices, left.columns).withColumnRenamed("_slice", "_home")
-    homes = to_every_slice(homes, visit_slices)
-    visits = to_every_slice(visits, home_slices).withColumnRenamed("_slice", "_home")
-    visits = to_one_slice(visits, visit_slices, right.columns)
-
-    keys = [*_CELL, "_home", "_slice"]
-    pairs = deal_out(homes, *keys).join(deal_out(visits, *keys).hint("merge"), keys)
-    pairs = pairs.select(*left.columns, *right.columns)
+    slices = F.sqrt(F.count("*") / crowded)
+    by_homes, by_visits = Salting(homes, _CELL, slices), Salting(visits, _CELL, slices)
+    homes = by_visits.to_every_slice(by_homes.to_one_slice(homes, left.columns, "_home"), "_visit")
+    visits = by_homes.to_every_slice(by_visits.to_one_slice(visits, right.columns, "_visit"), "_home")
+
+    keys = dict(zip(_CELL, map(sliced_key, _CELL, ("_home", "_visit"))))
+    homes, visits = (deal_out(side.withColumns(keys), *_CELL) for side in (homes, visits))
+    pairs = homes.join(visits.hint("merge"), _CELL).select(*left.columns, *right.columns)
     return _keep_close(pairs, on, distance, radius_km, inclusive)
 
 
@@ -103,7 +99,8 @@ def _bundle(df: DataFrame, axes: tuple[str, str], side_km: float) -> DataFrame:
     merged.update(zip(axes, (first + (last - first) / 2 for first, last in zip(low, high))))
     cells = df.where(is_finite(*axes)).withColumns(dict(zip(_CELL, grid_cell(axes, side_km))))
     return (
-        to_one_slice(cells, slice_counts(cells, _CELL, BUNDLE_ROWS), df.columns)
+        Salting.by_size(cells, _CELL, BUNDLE_ROWS)
+        .to_one_slice(cells, axes)
         .groupBy(*_CELL, "_slice")
         .agg(
             *(column.alias(name) for name, column in merged.items()),

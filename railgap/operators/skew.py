@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 10_000
+BROADCAST_HOT_KEYS = 100_000
 
 
 def lookup_join(
@@ -57,19 +58,43 @@ def repeat_rows(df: DataFrame, times: Column, index: str, block: int = BLOCK_ROW
     )
 
 
-def slice_counts(df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """Per key, the number of ``_slices`` that cut its rows down to about ``rows_per_slice``."""
-    return df.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+def sliced_key(key: str, slice_number: str) -> Column:
+    """An integer key and its slice as one number.
+
+    Spark drops a constant slice from a join's keys, and would then shuffle dealt-out rows once more.
+    """
+    return F.shiftleft(F.col(key).cast("long"), 32) + F.col(slice_number)
 
 
-def to_one_slice(df: DataFrame, slices: DataFrame, salt: Sequence[str]) -> DataFrame:
-    """Put each row into one ``_slice`` of its key, by a hash of the ``salt`` columns."""
-    sliced = lookup_join(df, slices, slices.columns[:-1])
-    return sliced.withColumn("_slice", F.pmod(F.xxhash64(*salt), "_slices")).drop("_slices")
+class Salting:
+    """Cuts the hot keys of a table into numbered slices, and leaves all other keys in slice 0.
 
+    Creating one counts the table's keys. The hot ones are broadcast if they are few, and joined with
+    a shuffle otherwise; without any, salting is free.
+    """
 
-def to_every_slice(df: DataFrame, slices: DataFrame) -> DataFrame:
-    """Copy each row to every ``_slice`` of its key. Rows of other keys are dropped."""
-    sliced = lookup_join(df, slices, slices.columns[:-1])
-    every = F.sequence(F.lit(0), F.col("_slices") - 1)
-    return sliced.withColumn("_slice", F.explode(every)).drop("_slices")
+    def __init__(self, df: DataFrame, keys: Sequence[str], slices: Column):
+        """``slices`` is the aggregate that says how many slices a key needs."""
+        hot = df.groupBy(*keys).agg(F.ceil(slices).alias("_slices")).where("_slices > 1")
+        head = hot.limit(BROADCAST_HOT_KEYS + 1).toArrow()
+        if 0 < head.num_rows <= BROADCAST_HOT_KEYS:
+            hot = F.broadcast(df.sparkSession.createDataFrame(head))
+        self._keys, self._hot = keys, hot if head.num_rows else None
+
+    @classmethod
+    def by_size(cls, df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> "Salting":
+        return cls(df, keys, F.count("*") / rows_per_slice)
+
+    def to_one_slice(self, df: DataFrame, salt: Sequence[str], name: str = "_slice") -> DataFrame:
+        """Put each row into one slice of its key, by a hash of the ``salt`` columns."""
+        return self._with_slice(df, name, F.pmod(F.xxhash64(*salt), "_slices"))
+
+    def to_every_slice(self, df: DataFrame, name: str = "_slice") -> DataFrame:
+        """Copy each row to all slices of its key."""
+        return self._with_slice(df, name, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+
+    def _with_slice(self, df: DataFrame, name: str, number: Column) -> DataFrame:
+        if self._hot is None:
+            return df.withColumn(name, F.lit(0).cast("long"))
+        counted = lookup_join(df, self._hot, self._keys, "left").fillna({"_slices": 1})
+        return counted.withColumn(name, number).drop("_slices")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgap.operators.ranking import percentile_normalize, top_k
+from railgap.operators.cleaning import union_batches
+from railgap.operators.ranking import percentile_normalize, top_k, top_per_group
 from railgap.plans.access.distances import WALKING_KM, is_underserved
 
 PERCENTILES = {"total_living_pop": "p_norm", "daily_total_on": "b_norm", "distance_km": "d_norm"}
@@ -47,3 +48,18 @@ def rank_candidates(
 def top_report(ranking: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
     """The highest-scoring candidates, numbered by ``place``."""
     return top_k(ranking, best_first(), size)
+
+
+def compare_rankings(old: DataFrame, new: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
+    """Rank two stored sets of candidates in one pass, and say how the stops of either top moved."""
+    runs = union_batches(
+        candidates.select("stops_no", *PERCENTILES, F.lit(run).alias("run"))
+        for run, candidates in enumerate([old, new])
+    )
+    before, after = (F.max(F.when(F.col("run") == run, F.col("place"))) for run in (0, 1))
+    movement = F.when(before.isNull(), "entered").when(after.isNull(), "left").otherwise("stayed")
+    return (
+        top_per_group(score_stops(runs, by=["run"]), ["run"], best_first(), size)
+        .groupBy("stops_no")
+        .agg(before.alias("old_place"), after.alias("new_place"), movement.alias("movement"))
+    )

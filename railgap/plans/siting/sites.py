@@ -15,7 +15,7 @@ from railgap.plans.access.inputs import load_underserved
 from railgap.workspace import materialize
 
 NEW_STATIONS = 20
-SHORTLIST = 2000
+SHORTLIST = 1000
 
 # Two sites farther apart than this cover no stop in common. The margin absorbs rounding.
 RIVALRY_KM = 2 * WALKING_KM + 1e-6

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgap.functions.numbers import is_finite
-from railgap.operators.ranking import first_per_group, top_per_group
+from railgap.operators.ranking import first_per_group
 from railgap.plans.access.distances import STATION, nearest_station_distance, round_distance
 from railgap.plans.access.inputs import load_access
-from railgap.plans.access.scoring import REPORT_SIZE, best_first, filter_underserved, score_stops
+from railgap.plans.access.scoring import compare_rankings, filter_underserved
 from railgap.plans.access.totals import project_stops
 from railgap.sources.landings import latest_edition
 from railgap.sources.stored_table import StoredTable, replace_keys
@@ -61,23 +61,15 @@ def stop_register_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     return upsert_stops(table, latest_edition(log, "bus_stops", ["stops_no"]))
 
 
-def compare_reports(access: DataFrame, new_stations: DataFrame) -> DataFrame:
-    """Rank the stops by their present and their new distances, both in one pass."""
+def compare_networks(access: DataFrame, new_stations: DataFrame) -> DataFrame:
     stops = materialize(
         nearest_station_distance(access, new_stations)
         .withColumnRenamed("distance_km", "old_km")
         .withColumn("new_km", round_distance("station_km"))
     )
-    runs = stops.select("*", F.posexplode(F.array("old_km", "new_km")).alias("run", "distance_km"))
-    scored = score_stops(filter_underserved(runs), by=["run"])
-    old, new = (F.max(F.when(F.col("run") == run, F.col("place"))) for run in (0, 1))
-    movement = F.when(old.isNull(), "entered").when(new.isNull(), "left").otherwise("stayed")
-    return (
-        top_per_group(scored, ["run"], best_first(), REPORT_SIZE)
-        .groupBy("stops_no", "old_km", "new_km")
-        .agg(old.alias("old_place"), new.alias("new_place"), movement.alias("movement"))
-        .select("stops_no", "old_place", "new_place", "old_km", "new_km", "movement")
-    )
+    old, new = (filter_underserved(stops.withColumnRenamed(km, "distance_km")) for km in ("old_km", "new_km"))
+    moves = compare_rankings(old, new).join(stops, "stops_no")
+    return moves.select("stops_no", "old_place", "new_place", "old_km", "new_km", "movement")
 
 
 def report_after_station_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +82,4 @@ def report_after_station_update(spark: SparkSession, data_dir: str) -> DataFrame
     updates = latest_edition(log, "subway_stations", ["bldn_id"], usable=is_finite(*STATION))
     stored = read_table(spark, data_dir, "subway_stations")
     stations = replace_keys(["bldn_id"])(stored, materialize(updates))
-    return compare_reports(load_access(spark, data_dir), stations)
+    return compare_networks(load_access(spark, data_dir), stations)

@@ -1,5 +1,10 @@
+import functools
+import inspect
+
 import pytest
 
+from railgap.jobs import all_jobs
+from railgap.plans.access import inputs
 from railgap.session import build_session
 from tests.support import data_folder, write_tables
 from tests.town import town_tables
@@ -11,7 +16,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
+    return build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
@@ -20,8 +25,17 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
-    yield session
-    session.stop()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def shared_access_tables():
+    """Half of the jobs start from the access table, so the tests compute it once per data folder."""
+    cached = functools.cache(inputs.load_access)
+    with pytest.MonkeyPatch.context() as patch:
+        for module in {inputs, *map(inspect.getmodule, all_jobs().values())}:
+            if hasattr(module, "load_access"):
+                patch.setattr(module, "load_access", cached)
+        yield
 
 
 @pytest.fixture

@@ -115,6 +115,13 @@ def test_left_join_keeps_points_without_a_match(spark, landscape, index_limit):
     assert_rows(nearest_distance(*frames(spark, *landscape), ON, "km", search, "left"), expected)
 
 
+@pytest.mark.parametrize("points", [[], [(0.0, 0.0)]])
+def test_tiles_that_no_point_visits(spark, landscape, points):
+    sites = landscape[1]
+    found = nearest_distance(*frames(spark, points, sites), ON, "km", Search(index_limit=40))
+    assert_rows(found, [(*p, min(km(p, s) for s in sites)) for p in points])
+
+
 def test_ties_go_to_the_lower_site_key(spark):
     points = spark.createDataFrame([("p", 0.0, 0.0), ("p", 9.0, 9.0)], "id string, x double, y double")
     rows = [("c", 1.0, 0.0), ("b", -1.0, 0.0), ("d", -1.0, 0.0), ("a", 0.0, 1.0)]

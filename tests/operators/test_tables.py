@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from railgap.operators import cleaning
+from railgap.operators import cleaning, skew
 from railgap.operators.skew import lookup_join, repeat_rows
 from tests.support import assert_rows, executed_plan
 
@@ -56,6 +56,17 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, configure, how)
     assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize("broadcast_limit", [10, 1])
+def test_salting_slices_only_hot_keys_and_loses_no_match(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "BROADCAST_HOT_KEYS", broadcast_limit)
+    rows = spark.range(3000).selectExpr("if(id % 3 < 2, id % 3, id) AS k", "id")
+    salting = skew.Salting.by_size(rows, ["k"], rows_per_slice=100)
+    sliced, copies = salting.to_one_slice(rows, ["id"]), salting.to_every_slice(rows.select("k").distinct())
+    assert sliced.groupBy("k", "_slice").count().agg(F.max("count")).first()[0] < 150
+    assert copies.count() == 1000 + 2 * 10
+    assert sliced.join(copies, ["k", "_slice"]).count() == 3000
+
+
 def test_one_large_count_is_repeated_by_many_tasks(spark):
     rows = [("many", 1001), ("one", 1), ("none", 0), ("null", None)]
     counts = spark.createDataFrame(rows, "k string, n long")
