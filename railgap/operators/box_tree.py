@@ -12,6 +12,9 @@ import numpy as np
 
 FANOUT = 4
 
+# A query far from all points keeps many boxes open, so small batches are what bounds the memory.
+BATCH = 1024
+
 # An eighth of the plane: the axis that it lies along, and its direction on both axes.
 Octant = tuple[int, int, int]
 OCTANTS: list[Octant] = list(itertools.product((0, 1), (1, -1), (1, -1)))
@@ -109,6 +112,17 @@ def nearest(
     slack: float = 0.0,
 ) -> tuple[Matches, np.ndarray]:
     """Each query's ``k`` nearest points, and its distance to the k-th or else ``radius``."""
+    parts, reaches = [], []
+    for start in range(0, max(queries.shape[1], 1), BATCH):
+        found, reach = _search(tree, queries[:, start : start + BATCH], k, radius, octant, ties, slack)
+        parts.append(Matches(found.query + start, tree.items[found.item], found.distance))
+        reaches.append(reach)
+    return Matches.joined(parts), np.concatenate(reaches)
+
+
+def _search(
+    tree: BoxTree, queries: np.ndarray, k: int, radius: float, octant: Octant | None, ties: bool, slack: float
+) -> tuple[Matches, np.ndarray]:
     count, boxes, seen = len(tree.items), _root(queries), []
     reach = np.full(queries.shape[1], radius, dtype=float)
     for level in reversed(range(len(tree.levels))):
@@ -128,5 +142,4 @@ def nearest(
     place = np.arange(len(found.query)) - np.searchsorted(found.query, found.query)
     last = found.take(place == k - 1)
     reach[last.query] = last.distance
-    found = found.within(reach) if ties else found.take(place < k)
-    return found._replace(item=tree.items[found.item]), reach
+    return found.within(reach) if ties else found.take(place < k), reach

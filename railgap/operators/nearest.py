@@ -30,7 +30,6 @@ from railgap.workspace import materialize
 # An index of this many positions takes about 17 MB in two dimensions and 24 MB in three.
 INDEX_LIMIT = 250_000
 TILES_PER_INDEX = 5
-SEARCH_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -197,13 +196,10 @@ def _search_tiles(
 
     def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
         known = _distinct_positions(held.select(site_axes))
-        tree, parts = search.index(known), []
-        points = _coordinates(asked.select(query_axes).columns)
-        for origins in np.array_split(points, 1 + asked.num_rows // SEARCH_BATCH, axis=1):
-            found, direction = search.run(tree, origins)
-            columns = [*origins.take(found.query, 1), *known.take(found.item, 1), found.distance]
-            parts.append(pa.table([*columns, direction], [*fields, "_direction"]))
-        return pa.concat_tables(parts)
+        origins = _coordinates(asked.select(query_axes).columns)
+        found, direction = search.run(search.index(known), origins)
+        columns = [*origins.take(found.query, 1), *known.take(found.item, 1), found.distance]
+        return pa.table([*columns, direction], [*fields, "_direction"])
 
     asking, holding = (
         deal_out(side.withColumn("_task", sliced_key("_tile", "_slice")), "_task").groupBy("_task")

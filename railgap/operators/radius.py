@@ -66,16 +66,17 @@ def radius_join_summed(
     distance: str,
     radii_km: Sequence[float],
     inclusive: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`radius_join` for callers that only sum the right side's other columns, per radius.
 
     Right rows are bundled in small cells. A bundle that none of the circles around a left point
     cuts through comes as one row with its sums, so a dense crowd is not paired point by point.
-    ``right`` must have one row per position.
+    ``right`` must have one row per position and value of ``by``, whose columns are kept apart.
     """
     side_km = min(radii_km) / BUNDLES_PER_RADIUS
     # Stored, because slices are chosen by hashing sums and lists that a retry could order anew.
-    bundles = materialize(_bundle(right, tuple(on.values()), side_km))
+    bundles = materialize(_bundle(right, tuple(on.values()), side_km, by))
     near = radius_join(left, bundles, on, distance, max(radii_km) + side_km)
     to_circle = F.array_min(F.array(*(F.abs(F.col(distance) - radius) for radius in radii_km)))
     is_cut = to_circle <= F.col("_spread") + MARGIN
@@ -92,16 +93,16 @@ def _with_cells(df: DataFrame, axes: tuple[str, str], radius_km: float) -> DataF
     return df.where(is_finite(*axes)).withColumns(dict(zip(_CELL, cells)))
 
 
-def _bundle(df: DataFrame, axes: tuple[str, str], side_km: float) -> DataFrame:
+def _bundle(df: DataFrame, axes: tuple[str, str], side_km: float, by: Sequence[str]) -> DataFrame:
     """Bundles with their centre, their sums, their ``_members`` and how far these ``_spread``."""
     low, high = tuple(map(F.min, axes)), tuple(map(F.max, axes))
-    merged = {name: F.sum(name) for name in df.columns}
+    merged = {name: F.sum(name) for name in df.columns if name not in by}
     merged.update(zip(axes, (first + (last - first) / 2 for first, last in zip(low, high))))
     cells = df.where(is_finite(*axes)).withColumns(dict(zip(_CELL, grid_cell(axes, side_km))))
     return (
-        Salting.by_size(cells, _CELL, BUNDLE_ROWS)
+        Salting.by_size(cells, [*by, *_CELL], BUNDLE_ROWS)
         .to_one_slice(cells, axes)
-        .groupBy(*_CELL, "_slice")
+        .groupBy(*by, *_CELL, "_slice")
         .agg(
             *(column.alias(name) for name, column in merged.items()),
             (planar_distance_km(low, high) / 2).alias("_spread"),

@@ -35,8 +35,8 @@ def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNa
 
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, place: str = "place") -> DataFrame:
     """The first ``k`` rows of a table, with their number from 1 as the first column."""
-    number = F.row_number().over(Window.orderBy(*order))
-    return df.orderBy(*order).limit(k).select(number.alias(place), "*")
+    top = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return top.select((F.monotonically_increasing_id() + 1).cast("int").alias(place), "*")
 
 
 def _bucket(order: str) -> Column:

@@ -64,8 +64,11 @@ def _top_under(ranks: DataFrame, floors: dict[Setting, int], size: int) -> DataF
         [(*setting, floor) for setting, floor in floors.items()],
         {"i": "int", "j": "int", "k": "int", "floor": "long"},
     )
+    # A weighted mean of a stop's ranks is at most the highest, which rules most stops out at once.
+    needed_rank = min(floor // sum(setting) for setting, floor in floors.items())
     contenders = (
-        ranks.select("stops_no", *RANKS.values(), F.inline(settings))
+        ranks.where(F.greatest(*RANKS.values()) >= needed_rank)
+        .select("stops_no", *RANKS.values(), F.inline(settings))
         .withColumn("points", F.expr("i * p_rank + j * b_rank + k * d_rank"))
         .where("points >= floor")
     )

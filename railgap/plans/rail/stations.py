@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railgap.functions.numbers import is_finite, sum_or_zero
 from railgap.operators.nearest import nearest_join, nearest_sites
-from railgap.operators.radius import radius_join
+from railgap.operators.radius import radius_join, radius_join_summed
 from railgap.operators.ranking import top_per_group
 from railgap.operators.skew import lookup_join
 from railgap.plans.access.distances import STATION, STOP, STOP_TO_STATION, WALKING_KM, demand_figures
@@ -73,7 +73,7 @@ def station_catchment_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_reach(access: DataFrame, stations: DataFrame) -> DataFrame:
     platforms = stations.select("line_nm", *STATION).dropna().distinct()
     stops = access.select("stops_no", *STOP, "daily_total_on")
-    near = radius_join(stops, platforms, STOP_TO_STATION, "station_km", WALKING_KM)
+    near = radius_join_summed(stops, platforms, STOP_TO_STATION, "km", [WALKING_KM], by=["line_nm"])
     reached = materialize(near.select("stops_no", "daily_total_on", "line_nm").distinct())
     choices = reached.groupBy("stops_no").agg((F.count("*") == 1).alias("is_sole"))
     per_line = (

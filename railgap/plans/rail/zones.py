@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railgap.functions.numbers import exact_mean, ratio
 from railgap.operators.nearest import Search, nearest_distance, nearest_join
-from railgap.operators.radius import radius_join
+from railgap.operators.radius import radius_join_summed
 from railgap.plans.access.distances import STATION, WALKING_KM, ZONE_TO_STATION
 from railgap.plans.access.inputs import load_stations
 from railgap.plans.access.totals import ZONE_CENTRE, join_zone_population, locate_zones
@@ -29,8 +29,9 @@ def load_zone_means(spark: SparkSession, data_dir: str, columns: list[str]) -> D
 def density_and_gap(zones: DataFrame, stations: DataFrame) -> DataFrame:
     centres, sites = zones.select("adstrd_cd", *ZONE_CENTRE), stations.select("bldn_id", *STATION)
     nearest = nearest_join(centres, sites, ZONE_TO_STATION, "station_km", "adstrd_cd", "bldn_id")
+    platforms = sites.groupBy(*STATION).count()
     in_reach = (
-        radius_join(centres, sites.groupBy(*STATION).count(), ZONE_TO_STATION, "km", WALKING_KM)
+        radius_join_summed(centres, platforms, ZONE_TO_STATION, "km", [WALKING_KM])
         .groupBy("adstrd_cd")
         .agg(F.sum("count").alias("stations_in_reach"))
     )

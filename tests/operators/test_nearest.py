@@ -66,6 +66,12 @@ def test_slack_bounds_the_detour(points, sites):
         assert distance <= 1.5 * min(km(point, site) for site in sites) * (1 + 1e-12)
 
 
+def test_more_queries_than_one_batch_holds():
+    grid = [(float(x), float(y)) for x in range(50) for y in range(50)]
+    found, reach = box_tree.nearest(index(grid), as_array(grid))
+    assert list(found.query) == list(found.item) == list(range(len(grid))) and not reach.any()
+
+
 @pytest.fixture(scope="module")
 def landscape():
     """A lattice full of ties, a dense knot, a crowded spot and two far outliers."""
