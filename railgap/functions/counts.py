@@ -37,12 +37,3 @@ def row_total(df: DataFrame, nulls: NullRule = "discard", prefix: str = HOUR_PRE
     """
     term = {"discard": "{}", "zero": "coalesce({}, 0)"}[nulls]
     return sum_across(hour_columns(df, prefix), term).try_cast("long")
-
-
-def positive_total(df: DataFrame) -> Column:
-    """The sum of a row's positive hourly counts."""
-    counts = ", ".join(map(quoted, hour_columns(df)))
-    # Clipping every count inline makes a method too long for the JVM to compile, and a loop over an
-    # array is slow too. So only the rare rows with a negative count take the loop.
-    clipped = F.expr(f"aggregate(array({counts}), 0D, (total, count) -> total + greatest(count, 0))")
-    return F.when(F.expr(f"least(0, {counts}) < 0"), clipped.cast("long")).otherwise(row_total(df, "zero"))

@@ -1,15 +1,12 @@
-"""Summaries of fixed size, for when an exact ranking or grouping costs too much."""
+"""Percentiles from a summary of fixed size, for when an exact ranking costs too much."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgap.functions import literal_rows
-from railgap.workspace import materialize
 
 SEARCH_STEPS = 9
 CUT_POINTS = 2**SEARCH_STEPS - 1
@@ -40,30 +37,3 @@ def _cuts_below(value: Column, quantiles: list[float]) -> Column:
         return F.when(F.get(cuts, passed + step - 1) < value, passed + step).otherwise(passed)
 
     return F.aggregate(F.lit([2**n for n in reversed(range(SEARCH_STEPS))]), F.lit(0), advance)
-
-
-def heavy_hitters(df: DataFrame, key: str, amount: str, share: float, error: float) -> DataFrame:
-    """The keys that hold at least ``share`` of the summed whole ``amount``, which is not negative.
-
-    Amounts are too low by at most ``error`` of the sum, and no key below ``share - error`` appears.
-    Each task keeps a Misra-Gries summary of ``1 / error`` keys, and only these are shuffled.
-    """
-    capacity = math.ceil(1 / error)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept, forgotten = None, 0
-        for batch in batches:
-            kept = pd.concat([kept, batch]).groupby(key, as_index=False, sort=False).sum()
-            if len(kept) > capacity:
-                toll = np.partition(kept[amount], -capacity - 1)[-capacity - 1]
-                forgotten += kept[amount].clip(upper=toll).sum()
-                kept = kept.assign(**{amount: kept[amount] - toll})[kept[amount] > toll]
-        if kept is not None:
-            yield kept
-            yield pd.DataFrame({key: [None], amount: [forgotten]})
-
-    rows = df.select(key, amount).dropna()
-    merged = rows.mapInPandas(summarise, rows.schema).groupBy(key).agg(F.sum(amount).alias(amount))
-    merged = materialize(merged)
-    total = merged.agg(F.sum(amount)).scalar()
-    return merged.dropna().where((F.col(amount) >= total * (share - error)) & (F.col(amount) > 0))

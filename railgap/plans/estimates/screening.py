@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgap.functions.counts import positive_total
+from railgap.functions.counts import hour_columns, sum_across
 from railgap.functions.periods import is_month, parse_hour
 from railgap.operators.nearest import Search, nearest_positions
 from railgap.operators.ranking import top_per_group
-from railgap.operators.sketches import SKETCH_ACCURACY, approx_percentile_normalize, heavy_hitters
+from railgap.operators.sketches import SKETCH_ACCURACY, approx_percentile_normalize
 from railgap.operators.skew import lookup_join
 from railgap.plans.access.distances import STATION, STOP, STOP_TO_STATION
 from railgap.plans.access.inputs import load_access, load_underserved
@@ -15,6 +15,7 @@ from railgap.plans.access.scoring import PERCENTILES, weighted_score
 from railgap.plans.rail.stations import load_stop_positions
 from railgap.plans.statistics.distributions import with_distance_band
 from railgap.sources.tables import read_table
+from railgap.workspace import materialize
 
 OVERALL = "all"
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -22,8 +23,7 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_BITS = 14
 
-HUB_SHARE = 0.001
-HUB_ERROR = 0.00025
+HUB_ONE_IN = 1000
 DISTANCE_SLACK = 0.1
 STOPS_PER_BAND = 50
 
@@ -84,14 +84,22 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_coverage(read_table(spark, data_dir, "ridership"))
 
 
+def busiest_stops(ridership: DataFrame, one_in: int = HUB_ONE_IN) -> DataFrame:
+    hours, passengers = hour_columns(ridership), F.col("passengers")
+    # A single sum over all clipped columns would make a method too long for the JVM to compile.
+    parts = (sum_across(hours[first : first + 12], "greatest({}, 0)") for first in range(0, len(hours), 12))
+    total = sum(map(F.sum, parts)).cast("long").alias("passengers")
+    stops = materialize(ridership.dropna(subset=["stops_id"]).groupBy("stops_id").agg(total))
+    return stops.where((passengers > 0) & (passengers * one_in >= stops.agg(F.sum(passengers)).scalar()))
+
+
 def approx_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick out the stops with a thousandth or more of all passengers, without grouping by every stop.
+    """Pick out the stops that have a thousandth or more of all passengers.
 
-    Totals are too low by at most 0.025% of all passengers. Negative counts add nothing.
+    Negative counts add nothing. An estimate would do, but the totals are exact: summing within each
+    task is cheaper than keeping a heavy-hitter sketch in Python.
     """
-    ridership = read_table(spark, data_dir, "ridership")
-    rows = ridership.select("stops_id", positive_total(ridership).alias("passengers"))
-    return heavy_hitters(rows, "stops_id", "passengers", HUB_SHARE, HUB_ERROR)
+    return busiest_stops(read_table(spark, data_dir, "ridership"))
 
 
 def approx_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:

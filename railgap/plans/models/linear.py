@@ -20,7 +20,7 @@ COLLINEARITY = 1e-12
 def least_squares(summary: Moments) -> tuple[np.ndarray, float] | None:
     """Fit the last column on the others: the intercept and slopes, and R². None if not unique."""
     spread = np.sqrt(np.diag(summary.covariance))
-    if not spread.all():
+    if not (spread.all() and np.isfinite(spread).all()):
         return None
     correlation = summary.covariance / np.outer(spread, spread)
     among, with_target = correlation[:-1, :-1], correlation[:-1, -1]

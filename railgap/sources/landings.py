@@ -61,7 +61,8 @@ def _tabulate(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Turn JSON records into text columns. One parse is much faster than a map lookup per field."""
     layout = T.StructType([T.StructField(field, schemas.TEXT) for field in fields])
     lineage = [field.name for field in LINEAGE]
-    table = records.withColumn("record", F.from_json("record", layout)).select("record.*", *lineage)
+    # Behind a generator, the parse is not repeated for each later filter on a field.
+    table = records.select(F.inline_outer(F.array(F.from_json("record", layout))), *lineage)
     return table.toDF(*_distinct_headers(fields, taken=lineage), *lineage)
 
 

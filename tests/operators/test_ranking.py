@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from railgap.operators.ranking import percentile_normalize, running_max, top_k, top_per_group
-from railgap.operators.sketches import approx_percentile_normalize, heavy_hitters
+from railgap.operators.sketches import approx_percentile_normalize
 from railgap.operators.skyline import skyline
 from tests.support import assert_rows
 
@@ -68,17 +68,3 @@ def test_sketched_percentiles_are_close_and_never_fall(spark, count):
     assert all(abs(row.p - row.exact) <= 0.005 for row in rows)
     assert [row.p for row in rows] == sorted(row.p for row in rows)
     assert all(row.p == 0 for row in rows if row.v is None)
-
-
-def test_heavy_hitters_among_more_keys_than_a_summary_holds(spark):
-    rows = spark.range(0, 120_000, numPartitions=3).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 'hub' WHEN id % 101 = 0 THEN NULL"
-        " WHEN id % 4 = 0 THEN string(floor(sqrt(id % 997))) ELSE string(-id) END AS stop",
-        "id % 7 AS riders",
-    )
-    truth = dict(rows.dropna().groupBy("stop").sum("riders").collect())
-    total = sum(truth.values())
-    found = dict(heavy_hitters(rows, "stop", "riders", share=0.006, error=0.002).collect())
-    assert {stop for stop, riders in truth.items() if riders >= 0.006 * total} <= found.keys()
-    assert all(truth[stop] >= 0.004 * total for stop in found)
-    assert all(0 < truth[stop] - riders <= 0.002 * total for stop, riders in found.items())
