@@ -48,6 +48,14 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--endpoint", required=True, help="address of the service, without the key")
     fetch.add_argument("--year", type=int, default=YEAR)
     fetch.add_argument("--connections", type=int, default=PagedService.connections)
+    fetch.add_argument(
+        "--alias",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="TABLE=NAME",
+        help="the publisher's name for one of the five tables",
+    )
     return parser
 
 
@@ -75,7 +83,7 @@ def _run(args: argparse.Namespace) -> None:
 def _fetch(args: argparse.Namespace) -> None:
     if not os.environ.get(KEY_VARIABLE):
         raise SystemExit(f"set {KEY_VARIABLE} to the service's access key")
-    service = PagedService(os.environ[KEY_VARIABLE], args.connections)
+    service = PagedService(os.environ[KEY_VARIABLE], args.connections, aliases=dict(args.alias))
     log = fetch_year(build_session(), args.data, args.endpoint, service, args.year)
     print(f"{log.count()} requests are in the log")
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgap.functions.counts import count_present, row_total
+from railgap.functions.counts import count_present, hour_columns, row_total
 from railgap.operators.cleaning import union_batches
 from railgap.plans.access.jobs import underserved_report
-from railgap.schemas import BAND_COLUMNS, HOUR_COLUMNS
+from railgap.schemas import BAND_COLUMNS
 from railgap.sources.landings import land_services, read_landing
 from railgap.sources.pages import REGISTERS, SERVICES
 from railgap.sources.tables import read_table
@@ -58,7 +58,7 @@ def ingest_monthly_ridership(
         "rte_nm",
         "stops_id",
         "reg_ymd",
-        count_present(HOUR_COLUMNS).alias("counts_present"),
+        count_present(hour_columns(records)).alias("counts_present"),
         row_total(records).alias("row_total"),
     )
 

@@ -26,6 +26,12 @@ def _schema(*inherited: T.StructField, **fields: T.DataType) -> T.StructType:
     return T.StructType([*inherited, *(T.StructField(name, kind) for name, kind in fields.items())])
 
 
+def ridership_schema(hours: list[str]) -> T.StructType:
+    """Publishers name the hourly columns in their own ways; only the prefix is common to all."""
+    counts = dict.fromkeys(hours, REAL)
+    return _schema(stops_id=TEXT, use_ym=TEXT, rte_no=TEXT, rte_nm=TEXT, **counts, reg_ymd=TEXT)
+
+
 TABLES = {
     "bus_stops": _schema(
         stops_no=TEXT, stops_nm=TEXT, xcrd=REAL, ycrd=REAL, node_id=TEXT, stops_type=TEXT
@@ -34,14 +40,7 @@ TABLES = {
     "zone_areas": _schema(
         adstrd_cd=TEXT, adstrd_nm=TEXT, xcnts_value=REAL, ydnts_value=REAL, relm_ar=REAL
     ),
-    "ridership": _schema(
-        stops_id=TEXT,
-        use_ym=TEXT,
-        rte_no=TEXT,
-        rte_nm=TEXT,
-        **dict.fromkeys(HOUR_COLUMNS, REAL),
-        reg_ymd=TEXT,
-    ),
+    "ridership": ridership_schema(HOUR_COLUMNS),
     "living_population": _schema(
         stdr_de_id=TEXT,
         tmzon_pd_se=TEXT,

@@ -57,6 +57,7 @@ class PagedService:
         api_key: the secret that goes into each URL. It is never put into a column.
         connections: how many requests may be under way at once.
         pauses: per service, the seconds that a connection waits after each request.
+        aliases: the names that the publisher has for our tables. The log uses ours throughout.
         requests_per_commit: about how many answers a stop can lose.
         transport: turns a URL into an answer.
     """
@@ -64,6 +65,7 @@ class PagedService:
     api_key: str = field(repr=False)
     connections: int = 4
     pauses: Mapping[str, float] = field(default_factory=PAUSES.copy)
+    aliases: Mapping[str, str] = field(default_factory=dict)
     requests_per_commit: int = 10_000
     transport: Callable[[str], Answer] = http_get
 
@@ -90,13 +92,15 @@ class PagedService:
 
     def _ask(self, request: dict) -> dict:
         key = urllib.parse.quote(self.api_key, safe="")
-        status, body = self.transport(f"{request['endpoint']}/{key}/{request['request_path']}")
-        return {
-            "fetched_at": datetime.datetime.now(datetime.UTC),
-            "http_status": status,
+        ours = request["service_name"]
+        theirs = self.aliases.get(ours, ours)
+        path = request["request_path"].replace(ours, theirs, 1)
+        status, body = self.transport(f"{request['endpoint']}/{key}/{path}")
+        if body:
             # Error pages often repeat the address that was asked for.
-            "body_text": body and body.replace(key, "[key]").replace(self.api_key, "[key]"),
-        }
+            body = body.replace(key, "[key]").replace(self.api_key, "[key]")
+            body = body.replace(f'"{theirs}"', f'"{ours}"', 1)
+        return {"fetched_at": datetime.datetime.now(datetime.UTC), "http_status": status, "body_text": body}
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:

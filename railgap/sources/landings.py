@@ -30,15 +30,16 @@ def land_services(log: DataFrame, services: Sequence[str], landing_dir: str) ->
     if len(sent) > MAX_FIELDS:
         raise ValueError(f"the records have more than {MAX_FIELDS} different field names")
     for service in services:
-        declared = _declared_fields(service)
-        extra = {row.field for row in sent if row.service_name == service}.difference(declared)
+        fields = sorted(row.field for row in sent if row.service_name == service)
+        columns = list(dict.fromkeys([*_field_names(_schema_of(service, fields)), *fields]))
         own = records.where(F.col("service_name") == service)
-        sink_csv_bom(_tabulate(own, [*declared, *sorted(extra)]), landing_path(landing_dir, service))
+        sink_csv_bom(_tabulate(own, columns), landing_path(landing_dir, service))
 
 
 def read_landing(spark: SparkSession, landing_dir: str, service: str) -> DataFrame:
     """A landing with its table's declared columns and types, and each record's origin."""
-    return conform(scan_csv(spark, landing_path(landing_dir, service)), _with_lineage(service))
+    raw = scan_csv(spark, landing_path(landing_dir, service))
+    return conform(raw, T.StructType([*LINEAGE, *_schema_of(service, raw.columns)]))
 
 
 def latest_edition(
@@ -47,14 +48,22 @@ def latest_edition(
     """A service's table straight from the log: per ``key``, the last ``usable`` record received."""
     table = schemas.TABLES[service]
     records = kept_records(log.where(F.col("service_name") == service))
-    texts = _tabulate(records.withColumn("record", F.to_json("record")), _declared_fields(service))
-    typed = conform(texts, _with_lineage(service)).replace("", None)
+    texts = _tabulate(records.withColumn("record", F.to_json("record")), _field_names(table))
+    typed = conform(texts, T.StructType([*LINEAGE, *table])).replace("", None)
     typed = typed.dropna(subset=list(key)).where(F.lit(True) if usable is None else usable)
     return first_per_group(typed, key, [F.desc("page_id"), F.desc("record_no")]).select(*table.names)
 
 
-def _declared_fields(service: str) -> list[str]:
-    return [name.upper() for name in schemas.TABLES[service].names]
+def _schema_of(service: str, fields: Iterable[str]) -> T.StructType:
+    """A service's declared schema, with its own hourly fields if it sends none of the usual ones."""
+    hours = [field.lower() for field in fields if field.startswith(schemas.HOUR_PREFIX.upper())]
+    if service == "ridership" and hours and set(hours).isdisjoint(schemas.HOUR_COLUMNS):
+        return schemas.ridership_schema(hours)
+    return schemas.TABLES[service]
+
+
+def _field_names(schema: T.StructType) -> list[str]:
+    return [name.upper() for name in schema.names]
 
 
 def _tabulate(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -66,10 +75,6 @@ def _tabulate(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return table.toDF(*_distinct_headers(fields, taken=lineage), *lineage)
 
 
-def _with_lineage(service: str) -> T.StructType:
-    return T.StructType([*LINEAGE, *schemas.TABLES[service]])
-
-
 def _distinct_headers(fields: Iterable[str], taken: Iterable[str]) -> list[str]:
     """Spark ignores case in column names, so a field that would clash gets a leading underscore."""
     headers, seen = [], {"", *taken}

@@ -19,7 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raw = spark.read.parquet(parquet)
     else:
         raw = scan_csv(spark, landing_path(data_dir, name))
-    return conform(raw, _ridership_schema(raw) if name == "ridership" else schemas.TABLES[name])
+    if name == "ridership":
+        return conform(raw, schemas.ridership_schema(hour_columns(_lower_case(raw))))
+    return conform(raw, schemas.TABLES[name])
 
 
 def landing_path(data_dir: str, name: str) -> str:
@@ -43,15 +45,6 @@ def _lower_case(df: DataFrame) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
-def _ridership_schema(raw: DataFrame) -> T.StructType:
-    """Publishers name the hourly columns differently, so the table's own names are used."""
-    schema, hours = schemas.TABLES["ridership"], hour_columns(_lower_case(raw))
-    if hours == schemas.HOUR_COLUMNS:
-        return schema
-    others = [field for field in schema if field.name not in schemas.HOUR_COLUMNS]
-    return T.StructType([*others, *(T.StructField(name, schemas.REAL) for name in hours)])
-
-
 def _as_declared(field: T.StructField, found: T.DataType | None) -> Column | str:
     name, declared = quoted(field.name), field.dataType
     if found == declared:

@@ -7,6 +7,7 @@ import urllib.request
 import pytest
 
 from railgap.plans.ingest.collection import fetch_year
+from railgap.plans.ingest.landing import ingest_monthly_ridership
 from railgap.sources.fetch import IncompleteCollection, PagedService, collect_pages, http_get, scan_paged
 
 # Made up for the test; it opens nothing.
@@ -61,6 +62,17 @@ def test_a_failed_page_ends_a_pull_except_for_population(pulls, tmp_path):
     assert {row.record["PERIOD"] for row in rows} == {"", "202501", "20250101"}
 
 
+def test_a_publishers_own_names_for_tables_and_hours(spark, pulls, tmp_path):
+    def transport(url: str):
+        record = {"STOPS_ID": "01", "HR_4_GET_ON": 3, "HR_4_GET_OFF": "4"}
+        return 200, json.dumps({"Taps": {"row": [record]}} if "/json/Taps/1/5/" in url else {})
+
+    publisher = PagedService(KEY, pauses={}, aliases={"ridership": "Taps"}, transport=transport)
+    collect_pages(pulls.where("pull_id = 2"), publisher, f"{tmp_path}/api_pages.parquet")
+    landed = ingest_monthly_ridership(spark, str(tmp_path))
+    assert landed.select("stops_id", "counts_present", "row_total").collect() == [("01", 2, 7)]
+
+
 def test_a_connection_pauses_between_requests(pulls, tmp_path):
     slow = service(20, connections=1, pauses={"ridership": 0.2})
     log = collect_pages(pulls.where("pull_id = 2"), slow, f"{tmp_path}/log")
