@@ -1,15 +1,12 @@
-"""Audits of the codes, counts and hours that drop out of the totals unnoticed."""
+"""Audits of the codes and counts that drop out of the totals unnoticed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgap.functions.counts import row_total
 from railgap.functions.numbers import sum_or_zero
-from railgap.functions.periods import parse_day, parse_hour
 from railgap.operators.cleaning import union_batches
-from railgap.operators.skew import lookup_join
 from railgap.sources.tables import read_table
-from railgap.workspace import materialize
 
 # Each fact table and its code, beside the register and code that it should match.
 CODE_LINKS = [
@@ -63,77 +60,3 @@ def demand_null_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("lenient").alias("lenient_demand"),
         (F.sum("lenient") - sum_or_zero("strict")).alias("lost_passengers"),
     )
-
-
-def _stretches(days: DataFrame) -> DataFrame:
-    """Number the runs of consecutive days, with their first and last slot (hours since 1970).
-
-    The windows see one row per calendar day, however large the table is.
-    """
-    in_order = Window.orderBy("day")
-    runs = days.groupBy("day").agg((F.col("day") - F.row_number().over(in_order)).alias("run"))
-    return runs.groupBy("run").agg(
-        F.row_number().over(Window.orderBy("run")).alias("stretch"),
-        (F.min("day") * 24).alias("opens"),
-        (F.max("day") * 24 + 23).alias("closes"),
-    )
-
-
-def _slot_key(slot: Column) -> Column:
-    day = F.date_from_unix_date(F.floor(slot / 24).cast("int"))
-    return F.format_string("%s%02d", F.date_format(day, "yyyyMMdd"), F.pmod(slot, F.lit(24)))
-
-
-def find_gaps(population: DataFrame, zones: DataFrame) -> DataFrame:
-    """The runs of hours without a reading, per zone, on the days that occur in the table.
-
-    Readings are folded into one 24-bit mask per zone and day. A gap is what lies between two
-    covered hours of a zone, cut to the stretches of expected days, so no zone is ever paired with
-    every hour.
-    """
-    covered = F.when(F.col("tot_lvpop_co").isNotNull(), F.expr("shiftleft(1, hour)"))
-    masks = materialize(
-        population.withColumn("hour", parse_hour("tmzon_pd_se"))
-        .groupBy(F.col("adstrd_code_se").alias("adstrd_cd"), "stdr_de_id")
-        .agg(F.bit_or(covered).alias("mask"))
-        .select("adstrd_cd", F.unix_date(parse_day("stdr_de_id")).alias("day"), "mask")
-    ).dropna(subset=["day"])
-    stretches = materialize(_stretches(masks.select("day")))
-    last_stretch = stretches.count()
-
-    days = stretches.selectExpr("stretch", "explode(sequence(opens, closes, 24)) AS midnight")
-    slots = (
-        lookup_join(masks.withColumn("midnight", F.col("day") * 24), days, ["midnight"])
-        .unionByName(zones.select("adstrd_cd", F.lit(last_stretch).alias("stretch")), True)
-        .repartition("adstrd_cd")
-        .join(zones, "adstrd_cd", "left_semi")
-        .withColumn("hour", F.expr("explode_outer(filter(sequence(0, 23), h -> getbit(mask, h) = 1))"))
-        .where("hour IS NOT NULL OR day IS NULL")
-        .withColumn("slot", F.col("midnight") + F.col("hour"))
-    )
-    # Each zone ends with a row without a slot, which closes its last gap.
-    in_time = Window.partitionBy("adstrd_cd").orderBy(F.asc_nulls_last("slot"))
-    breaks = slots.withColumns(
-        {"previous": F.lag("slot").over(in_time), "since": F.lag("stretch", default=1).over(in_time)}
-    ).where("NOT (slot - previous <=> 1)")
-    spanned = breaks.withColumn("stretch", F.explode(F.sequence("since", "stretch")))
-    first, last = F.greatest(F.col("previous") + 1, "opens"), F.least(F.col("slot") - 1, "closes")
-    return (
-        lookup_join(spanned, stretches, ["stretch"])
-        .where(first <= last)
-        .select(
-            "adstrd_cd",
-            _slot_key(first).alias("first_slot"),
-            _slot_key(last).alias("last_slot"),
-            (last - first + 1).alias("hours_missing"),
-        )
-    )
-
-
-def population_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each zone's spells without a reading, which make it look emptier than it is.
-
-    Readings are expected for every hour of every day that occurs in the table at all.
-    """
-    population = read_table(spark, data_dir, "living_population")
-    return find_gaps(population, read_table(spark, data_dir, "zone_areas"))

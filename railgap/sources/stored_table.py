@@ -1,6 +1,5 @@
 """A Parquet table that batches of changes are merged into."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 from railgap.functions import ColumnOrName
 from railgap.operators.ranking import first_per_group
 from railgap.operators.skew import lookup_join
-from railgap.workspace import SharedPath
+from railgap.workspace import FreshPath, SharedPath
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -83,20 +82,22 @@ class StoredTable:
         """Apply ``batch``, which is read more than once, by the rule ``combine``."""
         self._finish_interrupted_merge()
         if not self._exists():
+            # There is nothing yet that a stop could lose.
             self._write(combine(self.read(), batch), "dynamic")
             return
-        staged = f"{self.folder}/pending/{uuid.uuid4().hex}"
-        ready = SharedPath(self.spark, f"{staged}.ready")
-        combine(self.touched_by(batch), batch).write.parquet(staged, mode="errorifexists")
+        staged = FreshPath(self.spark, f"{self.folder}/pending")
+        ready = FreshPath(self.spark, f"{staged.path}/_ready")
+        combine(self.touched_by(batch), batch).write.parquet(staged.path, mode="errorifexists")
         ready.touch()
-        self._write(self._scan(staged), "dynamic")
+        self._write(self._scan(staged.path), "dynamic")
+        # The marker goes first, so that a half-discarded copy is never taken for a pending one.
         ready.discard()
-        SharedPath(self.spark, staged).discard()
+        staged.discard()
 
     def _finish_interrupted_merge(self) -> None:
-        for marker in SharedPath(self.spark, f"{self.folder}/pending/*.ready").matches():
-            staged = f"{self.folder}/pending/{marker.removesuffix('.ready')}"
-            done = SharedPath(self.spark, f"{staged}.done")
+        for marker in SharedPath(self.spark, f"{self.folder}/pending/*/_ready/*").matches():
+            staged = marker.rpartition("/_ready/")[0]
+            done = SharedPath(self.spark, f"{staged}/_done")
             if not done.exists():
                 self._write(self._scan(staged), "dynamic")
                 done.touch()

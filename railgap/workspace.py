@@ -18,24 +18,32 @@ class SharedPath:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path
+        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self._files.exists(self._handle)
 
     def matches(self) -> list[str]:
-        """The names of the entries that this path matches as a glob pattern."""
-        return [entry.getPath().getName() for entry in self._files.globStatus(self._path) or []]
+        """The paths that this one matches as a glob pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._handle) or []]
 
     def touch(self) -> None:
-        self._files.createNewFile(self._path)
+        self._files.createNewFile(self._handle)
+
+
+class FreshPath(SharedPath):
+    """A new, randomly named path in ``parent``. Only such a path can be discarded."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
     def discard(self) -> None:
-        self._files.delete(self._path, True)
+        self._files.delete(self._handle, True)
 
     def discard_on_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+        self._files.deleteOnExit(self._handle)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir`` if the caller chose one, else a new folder under the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/railgap/outputs/{uuid.uuid4().hex}"
+    return out_dir or FreshPath(spark, f"{shared_folder(spark)}/railgap/outputs").path
 
 
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -61,22 +69,22 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage, and gives the planner the table's true size to choose joins by.
     The table is discarded when the application ends.
     """
-    spark, path = df.sparkSession, _write_scratch(df, partition_by)
-    SharedPath(spark, path).discard_on_exit()
-    return spark.read.schema(df.schema).parquet(path)
+    table = _write_scratch(df, partition_by)
+    table.discard_on_exit()
+    return df.sparkSession.read.schema(df.schema).parquet(table.path)
 
 
 @contextmanager
 def scratch_table(df: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but read by the session ``reader`` and discarded after the block."""
-    path = _write_scratch(df)
+    table = _write_scratch(df)
     try:
-        yield reader.read.schema(df.schema).parquet(path)
+        yield reader.read.schema(df.schema).parquet(table.path)
     finally:
-        SharedPath(reader, path).discard()
+        table.discard()
 
 
-def _write_scratch(df: DataFrame, partition_by: str | None = None) -> str:
-    path = f"{shared_folder(df.sparkSession)}/railgap/scratch/{uuid.uuid4().hex}"
-    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    return path
+def _write_scratch(df: DataFrame, partition_by: str | None = None) -> FreshPath:
+    table = FreshPath(df.sparkSession, f"{shared_folder(df.sparkSession)}/railgap/scratch")
+    df.write.parquet(table.path, mode="errorifexists", partitionBy=partition_by)
+    return table
