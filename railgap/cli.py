@@ -7,6 +7,7 @@ import os
 from collections.abc import Sequence
 
 from railgap.jobs import all_jobs, summary
+from railgap.plans.access.inputs import PUBLISHED_ACCESS_SETTING
 from railgap.plans.ingest.collection import YEAR, fetch_year
 from railgap.session import build_session
 from railgap.sources.fetch import PagedService
@@ -32,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from 'list'")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for what the job stores, and for results/JOB")
+    run.add_argument("--access", help="a published stop_access folder to use instead of computing it")
     run.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     run.add_argument(
         "--set",
@@ -71,7 +73,7 @@ def _run(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.job} has no option {unknown[0]!r}; its options are {accepted}")
     if "out_dir" in accepted:
         options.setdefault("out_dir", args.out)
-    spark = build_session()
+    spark = build_session(settings={PUBLISHED_ACCESS_SETTING: args.access} if args.access else None)
     result = job(spark, args.data, **options)
     if args.out:
         path = f"{args.out}/results/{args.job}"

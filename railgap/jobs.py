@@ -20,6 +20,7 @@ def _is_job(function: Callable) -> bool:
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job in the packages ``plans`` and ``streaming``."""
     modules = (
         importlib.import_module(found.name)
         for package in (plans, streaming)

@@ -74,6 +74,7 @@ def nearest_centre(vector: ColumnOrName, centres: np.ndarray) -> Column:
 
 
 def centre_of(number: ColumnOrName, centres: np.ndarray) -> Column:
+    """The coordinates of the centre with a given number, as an array."""
     listed = literal_rows(([centre] for centre in centres.tolist()), {"at": "array<double>"})
     return F.get(listed, number)["at"]
 

@@ -12,6 +12,8 @@ from railgap.functions.numbers import varies
 
 
 class Moments(NamedTuple):
+    """The number of rows, each column's mean, and the population covariance matrix."""
+
     rows: int
     means: np.ndarray
     covariance: np.ndarray

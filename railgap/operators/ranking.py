@@ -30,6 +30,7 @@ def top_per_group(
 
 
 def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Each group's first row in ``order``."""
     return top_per_group(df, by, order, 1, "_first").drop("_first")
 
 

@@ -27,6 +27,7 @@ def round_distance(km: ColumnOrName) -> Column:
 
 
 def is_underserved(min_km: float = WALKING_KM) -> Column:
+    """Whether a row of the access table is at least ``min_km`` from every station."""
     return F.col("distance_km") >= min_km
 
 

@@ -1,13 +1,19 @@
 """The stages of the core analysis as inputs for other jobs, computed without publishing them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railgap import schemas
 from railgap.plans.access import totals
 from railgap.plans.access.distances import located_stations, measure_access
 from railgap.plans.access.scoring import filter_underserved, rank_candidates, top_report
+from railgap.sources.csv import scan_csv
 from railgap.sources.tables import read_table
 from railgap.workspace import materialize
 
+# Names a ``stop_access`` folder of an earlier run, for jobs to start from instead of the fact tables.
+PUBLISHED_ACCESS_SETTING = "spark.railgap.publishedAccess"
+
 
 def load_stop_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     demand = totals.demand_by_stop(read_table(spark, data_dir, "ridership"))
@@ -24,16 +30,28 @@ def load_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station code that has a position."""
     return located_stations(read_table(spark, data_dir, "subway_stations"))
 
 
-def load_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The access table, stored so that reading it again does not scan the fact tables again."""
-    stops, zones = load_stop_demand(spark, data_dir), load_zone_points(spark, data_dir)
-    return materialize(measure_access(stops, zones, read_table(spark, data_dir, "subway_stations")))
+def load_access(spark: SparkSession, data_dir: str, subtotals: DataFrame | None = None) -> DataFrame:
+    """The access table, stored so that reading it again does not scan the fact tables again.
+
+    A job that has summed ridership for its own ends passes these ``subtotals`` to save a second scan.
+    """
+    if published := spark.conf.get(PUBLISHED_ACCESS_SETTING, None):
+        return materialize(scan_csv(spark, published, schemas.STOP_ACCESS))
+    if subtotals is None:
+        stops = load_stop_demand(spark, data_dir)
+    else:
+        demand = subtotals.groupBy("stops_no").agg(F.sum("total_passengers").alias("total_passengers"))
+        stops = totals.join_stop_demand(read_table(spark, data_dir, "bus_stops"), demand)
+    stations = read_table(spark, data_dir, "subway_stations")
+    return materialize(measure_access(stops, load_zone_points(spark, data_dir), stations))
 
 
 def load_underserved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the access table that are candidates."""
     return filter_underserved(load_access(spark, data_dir))
 
 
@@ -43,4 +61,5 @@ def load_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with the usual threshold, weights and length."""
     return top_report(rank_candidates(load_access(spark, data_dir)))

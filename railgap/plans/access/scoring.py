@@ -27,6 +27,7 @@ def weighted_score(weights: Sequence[float | Column] = DEFAULT_WEIGHTS) -> Colum
 
 
 def best_first(score: str = "robust_score") -> list[Column]:
+    """The order of every ranking: highest score first, and the lower stop code among equals."""
     return [F.desc_nulls_last(score), F.asc("stops_no")]
 
 

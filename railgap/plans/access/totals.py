@@ -3,7 +3,9 @@
 Both fact tables are summed before anything is joined, so a busy interchange costs one row per task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgap.functions.counts import NullRule, row_total
@@ -15,10 +17,15 @@ ZONE_GRID = ("xcnts_value", "ydnts_value")
 ZONE_CENTRE = ("dong_lon", "dong_lat")
 
 
-def demand_by_stop(ridership: DataFrame, nulls: NullRule = "discard") -> DataFrame:
-    """Boardings plus alightings per stop code, over all rows as they are."""
-    return ridership.groupBy(F.col("stops_id").alias("stops_no")).agg(
-        F.sum(row_total(ridership, nulls)).alias("total_passengers")
+def demand_by_stop(
+    ridership: DataFrame, nulls: NullRule = "discard", by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Boardings plus alightings per stop code, over all rows as they are.
+
+    ``by`` splits the totals further and ``also`` adds other aggregates, so that one scan serves both.
+    """
+    return ridership.groupBy(F.col("stops_id").alias("stops_no"), *by).agg(
+        F.sum(row_total(ridership, nulls)).alias("total_passengers"), *also
     )
 
 

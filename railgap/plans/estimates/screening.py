@@ -57,6 +57,7 @@ def _distinct_count(sketches: str) -> Column:
 
 
 def monthly_coverage(ridership: DataFrame) -> DataFrame:
+    """Sketch each month once; the row for ``all`` merges these sketches."""
     stop, route = F.col("stops_id"), F.col("rte_no")
     # Codes are hashed because a sketch skips empty texts.
     counted = {
@@ -85,6 +86,7 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_stops(ridership: DataFrame, one_in: int = HUB_ONE_IN) -> DataFrame:
+    """The stops that have at least one in ``one_in`` of all passengers."""
     hours, passengers = hour_columns(ridership), F.col("passengers")
     # A single sum over all clipped columns would make a method too long for the JVM to compile.
     parts = (sum_across(hours[first : first + 12], "greatest({}, 0)") for first in range(0, len(hours), 12))

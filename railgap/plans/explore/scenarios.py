@@ -95,11 +95,13 @@ def map_points(report: DataFrame, scenarios: DataFrame, size: int = REPORT_SIZE)
 
 
 def ranked_listing(points: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
+    """The first ``size`` map points of each scenario, under their display labels."""
     listed = points.where(F.col("place") <= size).select("scenario_id", "place", *LISTING_LABELS)
     return listed.withColumnsRenamed(LISTING_LABELS)
 
 
 def distinct_zones(report: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
+    """The zone names of a report of up to ``size`` rows, numbered in code point order."""
     names = viewable(report).select("adstrd_nm").dropna().distinct()
     return top_k(names, ["adstrd_nm"], size, place="option_no")
 

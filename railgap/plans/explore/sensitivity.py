@@ -30,6 +30,7 @@ def count_smaller(candidates: DataFrame) -> DataFrame:
 
 
 def compare_thresholds(access: DataFrame, thresholds_m: Sequence[int] = THRESHOLDS_M) -> DataFrame:
+    """One report per threshold. Each stop is copied to the thresholds it meets, and all are ranked at once."""
     threshold = F.col("threshold_m")
     candidates = access.select(
         "stops_no", *PERCENTILES, F.explode(F.lit(list(thresholds_m))).alias("threshold_m")

@@ -57,6 +57,7 @@ def convert_zone_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
+    """Per file and column, the narrowest type that fits all filled fields of well-formed records."""
     value = F.col("value")
     cells = records.select(
         "file_id",

@@ -21,6 +21,7 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_pulls(pages: DataFrame) -> DataFrame:
+    """One row per pull, from a stored table of page summaries."""
     totals = (
         mark_kept(pages)
         .groupBy("pull_id")
@@ -52,6 +53,7 @@ def load_received_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_fields(records: DataFrame) -> DataFrame:
+    """Per service and field name, how many records have the field and how many fill it."""
     members = records.select(
         "service_name",
         "page_id",

@@ -44,6 +44,7 @@ def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_centres(candidates: DataFrame, regions: int = REGIONS) -> DataFrame:
+    """Weighted k-means of the stops' positions in km, with each stop assigned to its nearest centre."""
     stops = candidates.where((F.col("daily_total_on") > 0) & (F.col("distance_km") <= MISPLACED_KM))
     position = F.array(*(F.col(axis) * km for axis, km in zip(STOP, KM_PER_DEGREE)))
     centres = fit_kmeans(stops, position, F.col("daily_total_on"), regions).centres

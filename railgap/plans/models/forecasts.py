@@ -85,6 +85,7 @@ def predict_demand(history: DataFrame, month: int) -> DataFrame:
 
 
 def backtest_demand(ridership: DataFrame) -> DataFrame:
+    """Hold out the latest month, and predict it for the stops that ran in the month before."""
     month = F.col("month")
     figures = materialize(
         current_figures(keyed_ridership(ridership.where(is_month("use_ym")))).select(
@@ -135,6 +136,7 @@ def predict_population(history: DataFrame, day: datetime.date) -> DataFrame:
 
 
 def backtest_population(population: DataFrame) -> DataFrame:
+    """Hold out the latest day, and predict it for the zones that have earlier readings."""
     day, slot = F.col("reading_date"), ["adstrd_code_se", "hour_of_day"]
     sums = materialize(
         dated_readings(population.where("tot_lvpop_co >= 0"))

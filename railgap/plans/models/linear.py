@@ -33,6 +33,7 @@ def least_squares(summary: Moments) -> tuple[np.ndarray, float] | None:
 
 
 def regress_demand(access: DataFrame, ridership: DataFrame) -> DataFrame:
+    """One row per term of the model. Stops with unknown or negative measures take no part."""
     routes = ridership.groupBy(F.col("stops_id").alias("stops_no")).agg(
         F.count_distinct("rte_no").alias("route_count")
     )
@@ -54,6 +55,7 @@ def demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def principal_weights(ranking: DataFrame) -> DataFrame:
+    """One row per measure. The component is signed so that its largest loading is positive."""
     covariance = moments(ranking, list(PERCENTILES.values())).covariance
     rows = []
     if covariance.any():

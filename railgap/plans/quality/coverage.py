@@ -59,6 +59,7 @@ def _slot_key(slot: Column) -> Column:
 
 
 def find_gaps(population: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per zone and unbroken run of expected hours that it does not cover."""
     masks = materialize(_daily_masks(population)).dropna(subset=["midnight"])
     stretches = materialize(_stretches(masks))
     spells = _covered_spells(masks.join(zones, "adstrd_cd", "left_semi"), stretches)

@@ -23,6 +23,7 @@ from railgap.workspace import materialize
 
 
 def audit_register(stops: DataFrame) -> DataFrame:
+    """One row per doubtful code. Only these codes have their spread measured."""
     lon, lat = map(F.col, STOP)
     located = is_finite(*STOP)
     plausible = located & lon.between(-180, 180) & lat.between(-90, 90) & ((lon != 0) | (lat != 0))
@@ -49,6 +50,7 @@ def stop_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_zones(access: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each stop with its assigned zone and the nearest of all located ``zones``."""
     centres = locate_zones(zones).select("adstrd_cd", *ZONE_CENTRE)
     assigned = lookup_join(access, centres, ["adstrd_cd"]).select(
         "stops_no", "adstrd_cd", *STOP, planar_distance_km(STOP, ZONE_CENTRE).alias("zone_km")
@@ -69,6 +71,7 @@ def zone_assignment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_with_great_circle(access: DataFrame, stations: DataFrame) -> DataFrame:
+    """Search on the unit sphere, so the result holds across the poles and the date line."""
     on = {f"stop_{axis}": f"station_{axis}" for axis in "xyz"}
     stops = access.where(F.col("ycrd").between(-90, 90))
     stations = stations.where(F.col("lat").between(-90, 90))

@@ -25,6 +25,7 @@ def _spellings(df: DataFrame, code: str, second_code: str) -> DataFrame:
 
 
 def suggest_codes(ridership: DataFrame, stops: DataFrame) -> DataFrame:
+    """One row per unknown code, with the most certain repair that points to a single stop."""
     registered = stops.select("stops_no").distinct()
     lost = demand_by_stop(ridership, nulls="zero").join(registered, "stops_no", "left_anti")
     lost = materialize(lost.toDF("stops_id", "passengers").dropna())
@@ -49,6 +50,7 @@ def stop_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_revisions(ridership: DataFrame) -> DataFrame:
+    """One row per well-formed month. A *figure* is a route and stop in that month."""
     figures = (
         keyed_ridership(ridership.where(is_month("use_ym")))
         .groupBy(*RIDERSHIP_KEY)
@@ -77,6 +79,7 @@ def ridership_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_with_cleaned(candidates: DataFrame, ridership: DataFrame, population: DataFrame) -> DataFrame:
+    """Candidates, zones and distances stay as they are; only demand and population are replaced."""
     demand = (
         current_figures(keyed_ridership(ridership))
         .groupBy(F.col("stops_id").alias("stops_no"))

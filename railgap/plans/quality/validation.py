@@ -68,6 +68,7 @@ def judge_population(population: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def store_judged(judged: DataFrame, path: str, period: str, accepted: Sequence[str]) -> DataFrame:
+    """Write all rows by standing and ``period``, and return them as stored."""
     standing = F.when(F.col("verdict").isin(*accepted), "accepted").otherwise("quarantined")
     rows = judged.withColumn("standing", standing)
     rows.write.option("partitionOverwriteMode", "static").parquet(

@@ -29,6 +29,7 @@ def _closest_per_pair(pairs: DataFrame, *station_columns: str) -> DataFrame:
 
 
 def rank_stations(stops: DataFrame, stations: DataFrame, k: int = NEAREST_COUNT) -> DataFrame:
+    """The ``k`` nearest stations of each stop code, numbered by ``nearness``."""
     shortlist = nearest_sites(stops, stations, STOP_TO_STATION, "station_km", ["bldn_id"], k)
     pairs = _closest_per_pair(shortlist, "bldn_nm", "line_nm")
     ranked = top_per_group(pairs, ["stops_no"], ["station_km", "bldn_id"], k, "nearness")
@@ -51,6 +52,7 @@ def stop_station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catchment_load(access: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per station. Of equally near stations, the lowest code gets the stop."""
     sites = stations.select("bldn_id", *STATION)
     assigned = nearest_join(access, sites, STOP_TO_STATION, "station_km", "stops_no", "bldn_id")
     figures = demand_figures()
@@ -71,6 +73,7 @@ def station_catchment_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_reach(access: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per named line. A stop counts once per line, however many of its stations are near."""
     platforms = stations.select("line_nm", *STATION).dropna().distinct()
     stops = access.select("stops_no", *STOP, "daily_total_on")
     near = radius_join_summed(stops, platforms, STOP_TO_STATION, "km", [WALKING_KM], by=["line_nm"])

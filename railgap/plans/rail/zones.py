@@ -27,6 +27,7 @@ def load_zone_means(spark: SparkSession, data_dir: str, columns: list[str]) -> D
 
 
 def density_and_gap(zones: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per zone of a stored table of zone means, also if there are no stations."""
     centres, sites = zones.select("adstrd_cd", *ZONE_CENTRE), stations.select("bldn_id", *STATION)
     nearest = nearest_join(centres, sites, ZONE_TO_STATION, "station_km", "adstrd_cd", "bldn_id")
     platforms = sites.groupBy(*STATION).count()
@@ -57,6 +58,7 @@ def zone_station_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remote_people(zones: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per sex and age band, from the zones' means of the band columns."""
     search = Search(radius=WALKING_KM)
     measured = nearest_distance(zones, stations, ZONE_TO_STATION, "km", search, how="left")
     is_remote = F.col("km").isNull() | (F.col("km") >= WALKING_KM)

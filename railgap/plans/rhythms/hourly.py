@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from railgap.functions.counts import sum_across
 from railgap.functions.numbers import exact_mean, ratio
 from railgap.functions.periods import dated_readings, is_weekend, parse_hour
-from railgap.plans.access.inputs import load_access, load_underserved
+from railgap.plans.access.inputs import load_access
+from railgap.plans.access.scoring import filter_underserved
+from railgap.plans.access.totals import demand_by_stop
 from railgap.schemas import HOUR_COLUMNS, HOURS
 from railgap.sources.tables import read_table
-from railgap.workspace import output_folder
+from railgap.workspace import materialize, output_folder
 
 BOARDINGS, ALIGHTINGS = HOUR_COLUMNS[0::2], HOUR_COLUMNS[1::2]
 
@@ -18,13 +20,17 @@ DAYTIME = (9, 17)
 NIGHT = (0, 5)
 
 
+def _hour_totals(columns: list[str]) -> list[Column]:
+    return [F.expr(f"bigint(coalesce(sum({name}), 0)) AS {name}") for name in columns]
+
+
 def hourly_sums(rows: DataFrame, key: str, columns: list[str] = HOUR_COLUMNS) -> DataFrame:
     """Per non-null ``key``, the sum of each hourly column. An empty hour counts as 0."""
-    sums = (F.expr(f"bigint(coalesce(sum({name}), 0)) AS {name}") for name in columns)
-    return rows.dropna(subset=[key]).groupBy(key).agg(*sums)
+    return rows.dropna(subset=[key]).groupBy(key).agg(*_hour_totals(columns))
 
 
 def unfold_hours(ridership: DataFrame) -> DataFrame:
+    """24 rows per stop code. ``share_of_day`` is null for a stop without passengers."""
     hours = ", ".join(f"{hour}, {BOARDINGS[hour]}, {ALIGHTINGS[hour]}" for hour in HOURS)
     return (
         hourly_sums(ridership, "stops_id")
@@ -52,9 +58,9 @@ def _peak(columns: list[str], hour_name: str, count_name: str) -> list[Column]:
     return [earliest.alias(hour_name), F.array_max(counts).alias(count_name)]
 
 
-def peak_hours(stops: DataFrame, ridership: DataFrame) -> DataFrame:
+def peak_hours(stops: DataFrame, sums: DataFrame) -> DataFrame:
+    """The peaks and rush-hour share of ``stops``, from the hourly ``sums`` of all stops."""
     rush = sum_across(way[hour] for way in (BOARDINGS, ALIGHTINGS) for hour in RUSH_HOURS)
-    sums = hourly_sums(ridership, "stops_id").withColumnRenamed("stops_id", "stops_no")
     return sums.join(stops, "stops_no", "left_semi").select(
         "stops_no",
         *_peak(BOARDINGS, "peak_on_hour", "peak_boardings"),
@@ -68,12 +74,14 @@ def underserved_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of equally busy hours, the earliest is named.
     """
-    return peak_hours(load_underserved(spark, data_dir), read_table(spark, data_dir, "ridership"))
+    ridership = read_table(spark, data_dir, "ridership")
+    sums = materialize(demand_by_stop(ridership, also=_hour_totals(HOUR_COLUMNS)))
+    return peak_hours(filter_underserved(load_access(spark, data_dir, sums)), sums)
 
 
-def boardings_per_person(access: DataFrame, ridership: DataFrame, population: DataFrame) -> DataFrame:
-    per_stop = hourly_sums(ridership, "stops_id", BOARDINGS).withColumnRenamed("stops_id", "stops_no")
-    boardings = hourly_sums(per_stop.join(access, "stops_no"), "adstrd_cd", BOARDINGS).select(
+def boardings_per_person(access: DataFrame, sums: DataFrame, population: DataFrame) -> DataFrame:
+    """24 rows per zone, from the hourly ``sums`` of its stops' boardings and its readings."""
+    boardings = hourly_sums(sums.join(access, "stops_no"), "adstrd_cd", BOARDINGS).select(
         "adstrd_cd", F.posexplode(F.array(*BOARDINGS)).alias("hour_of_day", "boardings")
     )
     people = population.groupBy(
@@ -88,11 +96,10 @@ def hourly_boardings_per_person(spark: SparkSession, data_dir: str) -> DataFrame
 
     Boardings cover the whole period, so the figure compares zones and hours but is no daily rate.
     """
-    return boardings_per_person(
-        load_access(spark, data_dir),
-        read_table(spark, data_dir, "ridership"),
-        read_table(spark, data_dir, "living_population"),
-    )
+    ridership = read_table(spark, data_dir, "ridership")
+    sums = materialize(demand_by_stop(ridership, also=_hour_totals(BOARDINGS)))
+    population = read_table(spark, data_dir, "living_population")
+    return boardings_per_person(load_access(spark, data_dir, sums), sums, population)
 
 
 def zone_day_night_population(spark: SparkSession, data_dir: str) -> DataFrame:

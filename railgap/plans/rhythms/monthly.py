@@ -3,34 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railgap.functions.counts import NullRule, row_total
+from railgap.functions.counts import row_total
 from railgap.functions.numbers import ratio, sum_or_zero
 from railgap.functions.periods import is_month, month_number
 from railgap.operators.ranking import top_per_group
 from railgap.operators.skew import lookup_join
 from railgap.plans.access.distances import is_underserved
-from railgap.plans.access.inputs import load_access, load_underserved
-from railgap.plans.access.scoring import REPORT_SIZE, best_first, score_stops
+from railgap.plans.access.inputs import load_access
+from railgap.plans.access.scoring import REPORT_SIZE, best_first, filter_underserved, score_stops
+from railgap.plans.access.totals import demand_by_stop
 from railgap.sources.stored_table import write_partitioned
 from railgap.sources.tables import read_table
 from railgap.workspace import materialize, output_folder
 
 
-def monthly_demand(ridership: DataFrame, nulls: NullRule) -> DataFrame:
-    """The ``passengers`` of each stop code in each well-formed month."""
-    return (
-        ridership.where(F.col("stops_id").isNotNull() & is_month("use_ym"))
-        .groupBy("stops_id", "use_ym")
-        .agg(F.sum(row_total(ridership, nulls)).alias("passengers"))
-    )
-
-
 def demand_trend(ridership: DataFrame) -> DataFrame:
+    """One row per stop code and well-formed month, with empty hours counting as 0."""
     month = month_number("use_ym")
     month_before = Window.partitionBy("stops_id").orderBy(month).rangeBetween(-1, -1)
     this_year = Window.partitionBy("stops_id", F.substring("use_ym", 1, 4)).orderBy(month)
     return (
-        monthly_demand(ridership, nulls="zero")
+        ridership.where(F.col("stops_id").isNotNull() & is_month("use_ym"))
+        .groupBy("stops_id", "use_ym")
+        .agg(F.sum(row_total(ridership, nulls="zero")).alias("passengers"))
         .withColumn("previous_passengers", F.sum("passengers").over(month_before))
         .withColumn("growth_factor", ratio("passengers", "previous_passengers"))
         .withColumn("year_to_date", F.sum("passengers").over(this_year))
@@ -45,9 +40,9 @@ def monthly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_trend(read_table(spark, data_dir, "ridership"))
 
 
-def monthly_reports(underserved: DataFrame, ridership: DataFrame) -> DataFrame:
+def monthly_reports(underserved: DataFrame, months: DataFrame) -> DataFrame:
     """All months are ranked in one pass. Zones and distances do not depend on the month."""
-    demand = monthly_demand(ridership, nulls="discard").toDF("stops_no", "use_ym", "daily_total_on")
+    demand = months.where(is_month("use_ym")).withColumnRenamed("total_passengers", "daily_total_on")
     stops = underserved.select("stops_no", "total_living_pop", "distance_km")
     scored = score_stops(materialize(demand.join(stops, "stops_no")), by=["use_ym"])
     months_listed = F.count("*").over(Window.partitionBy("stops_no")).cast("int")
@@ -66,21 +61,17 @@ def monthly_underserved_report(
     ``months_listed`` separates the stops that are always in need from those that are so for a season.
     """
     path = f"{output_folder(spark, out_dir)}/monthly_reports"
-    ridership = read_table(spark, data_dir, "ridership")
-    reports = monthly_reports(load_underserved(spark, data_dir), ridership)
+    months = materialize(demand_by_stop(read_table(spark, data_dir, "ridership"), by=["use_ym"]))
+    reports = monthly_reports(filter_underserved(load_access(spark, data_dir, months)), months)
     write_partitioned(reports, path, ["use_ym"])
     return spark.read.schema(reports.schema).parquet(path).select(*reports.columns)
 
 
-def route_shares(access: DataFrame, ridership: DataFrame) -> DataFrame:
-    served = (
-        ridership.dropna(subset=["rte_no"])
-        .groupBy("rte_no", F.col("stops_id").alias("stops_no"))
-        .agg(F.sum(row_total(ridership, nulls="zero")).alias("passengers"))
-    )
+def route_shares(access: DataFrame, served: DataFrame) -> DataFrame:
+    """One row per route, from the ``passengers`` that it ``served`` at each stop."""
     underserved = sum_or_zero("passengers", where=is_underserved())
     return (
-        lookup_join(served, access, ["stops_no"])
+        lookup_join(served.dropna(subset=["rte_no"]), access, ["stops_no"])
         .groupBy("rte_no")
         .agg(
             F.count("*").alias("stop_count"),
@@ -95,4 +86,7 @@ def route_shares(access: DataFrame, ridership: DataFrame) -> DataFrame:
 
 def route_underserved_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each bus route's share of passengers at underserved stops, and its closest approach to rail."""
-    return route_shares(load_access(spark, data_dir), read_table(spark, data_dir, "ridership"))
+    ridership = read_table(spark, data_dir, "ridership")
+    passengers = F.sum(row_total(ridership, nulls="zero")).alias("passengers")
+    served = materialize(demand_by_stop(ridership, by=["rte_no"], also=[passengers]))
+    return route_shares(load_access(spark, data_dir, served), served)

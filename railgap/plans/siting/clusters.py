@@ -76,6 +76,7 @@ def comparable_name(name: str) -> Column:
 
 
 def merge_namesakes(stops: DataFrame, radius_km: float = COMPLEX_KM) -> DataFrame:
+    """Give each stop its complex, named after the lowest code. A stop without a name stays alone."""
     name = comparable_name("stops_nm").alias("name")
     named = materialize(stops.select("stops_no", *STOP, "daily_total_on", name))
     figures = [

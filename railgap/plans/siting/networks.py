@@ -22,6 +22,7 @@ RAIL_NODE = "rail"
 
 
 def count_rides(access: DataFrame, ridership: DataFrame) -> DataFrame:
+    """A breadth-first search from the stops near rail, in which a whole route is one step."""
     served = ridership.select("rte_no", F.col("stops_id").alias("stops_no")).dropna().distinct()
     served = materialize(lookup_join(served, access, ["stops_no"], "left_semi"))
     near_rail = access.where(~is_underserved()).select("stops_no")

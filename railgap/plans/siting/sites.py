@@ -129,6 +129,7 @@ def greedy_station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_hubs(candidates: DataFrame) -> DataFrame:
+    """One hub per zone, weighted by the stops that have passengers."""
     stops = candidates.where("daily_total_on > 0")
     zones = stops.groupBy("adstrd_cd").agg(
         F.count("*").alias("stop_count"), F.sum("daily_total_on").alias("demand")

@@ -46,6 +46,7 @@ def _quantile(value: str, level: float) -> Column:
 
 
 def demand_by_band(access: DataFrame) -> DataFrame:
+    """One row per distance band that holds a stop."""
     stops, demand = F.sum("ties"), F.sum(F.col("ties") * F.col("daily_total_on"))
     return (
         value_ranks(with_distance_band(access), "daily_total_on", by=["band_m"])
@@ -69,6 +70,7 @@ def distance_band_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_correlations(access: DataFrame) -> DataFrame:
+    """Always six rows. Tied values share the mean of their ranks."""
     sets = F.when(is_underserved(), F.lit(STOP_SETS)).otherwise(F.lit(STOP_SETS[:1]))
     stops = access.select("stops_no", *MEASURE_NAMES, F.explode(sets).alias("stop_set")).dropna()
     mean_rank = F.expr("below + (ties + 1) / 2")
@@ -96,6 +98,7 @@ def measure_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doubling_histograms(access: DataFrame, report: DataFrame) -> DataFrame:
+    """``bin_low`` is the greatest power of two up to a value, or 0 below 1. Distance is in metres."""
     measures = F.expr(
         "map('population', total_living_pop, 'demand', daily_total_on,"
         " 'distance_m', floor(1000 * distance_km + 0.5D))"

@@ -20,6 +20,7 @@ NEIGHBOURHOODS_M = (500, 1000, 2000)
 
 
 def summarize_zones(access: DataFrame, ranking: DataFrame) -> DataFrame:
+    """One row per zone code that has stops."""
     figures = demand_figures()
     passenger_km = F.sum(F.col("daily_total_on") * F.col("distance_km"))
     figures["passenger_mean_km"] = ratio(passenger_km, figures["demand"])
@@ -39,6 +40,7 @@ def zone_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_shares(report: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per zone code in the report, with its share of the report and the running total of these."""
     listed = report.groupBy("adstrd_cd", "adstrd_nm").agg(F.count("*").alias("report_stops"))
     eligible = candidates.groupBy("adstrd_cd").agg(F.count("*").alias("candidate_stops"))
     # These windows see no more rows than the report has.
@@ -69,6 +71,7 @@ def report_zone_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_tiles(
     access: DataFrame, ranking: DataFrame, sizes_km: Sequence[int] = CELL_SIZES_KM
 ) -> DataFrame:
+    """One row per cell size and square that holds a stop."""
     size = F.col("cell_km")
     return (
         access.join(ranking.select("stops_no", "robust_score"), "stops_no", "left")

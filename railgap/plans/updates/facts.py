@@ -71,6 +71,7 @@ def _storable_readings(readings: DataFrame, is_refreshed: bool) -> DataFrame:
 
 
 def store_readings(population: DataFrame, folder: str) -> StoredTable:
+    """Start a table in ``folder`` from all readings that have a whole key, repeats included."""
     readings = _storable_readings(population, is_refreshed=False)
     table = StoredTable(population.sparkSession, folder, readings.schema, "day_key")
     table.load(readings)

@@ -62,6 +62,7 @@ def stop_register_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def compare_networks(access: DataFrame, new_stations: DataFrame) -> DataFrame:
+    """Measure the stops against ``new_stations``, and rank them by both distances."""
     stops = materialize(
         nearest_station_distance(access, new_stations)
         .withColumnRenamed("distance_km", "old_km")

@@ -62,6 +62,7 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def is_well_formed() -> Column:
+    """Whether a record has as many fields as its file's header."""
     return F.size("fields") == F.size("header")
 
 

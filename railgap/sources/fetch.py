@@ -104,6 +104,7 @@ class PagedService:
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The request log, which is empty before the first request."""
     if SharedPath(spark, log_path).exists():
         return spark.read.schema(LOG_SCHEMA).parquet(log_path)
     return spark.createDataFrame([], LOG_SCHEMA).limit(0)

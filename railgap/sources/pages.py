@@ -85,6 +85,7 @@ def latest_attempts(judged: DataFrame) -> DataFrame:
 
 
 def summarize_pages(log: DataFrame) -> DataFrame:
+    """One row per page with the outcome of its last attempt, and without its body."""
     return latest_attempts(judge_attempts(spread(log)))
 
 

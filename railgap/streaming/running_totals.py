@@ -105,6 +105,7 @@ def running_amounts(ridership: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def report_from_amounts(amounts: DataFrame, data_dir: str) -> DataFrame:
+    """The report for the totals so far, against the fixed registers in ``data_dir``."""
     spark = amounts.sparkSession
     demand = amounts.where("kind = 'stop'").selectExpr(
         "code AS stops_no", "bigint(amount) AS total_passengers"

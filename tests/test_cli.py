@@ -4,6 +4,8 @@ import pytest
 
 from railgap.cli import KEY_VARIABLE, main
 from railgap.jobs import all_jobs
+from railgap.plans.access.inputs import PUBLISHED_ACCESS_SETTING
+from tests.support import assert_matches_definition, write_tables
 
 
 def test_list_describes_every_job(capsys):
@@ -24,6 +26,18 @@ def test_run_passes_options_and_stores_the_result(spark, town, tmp_path, capsys)
     assert (tmp_path / "report").exists() and "robust_score" in capsys.readouterr().out
 
 
+def test_a_published_access_table_stands_in_for_the_facts(spark, town, tmp_path):
+    main(["run", "stop_access", "--data", town, "--out", str(tmp_path)])
+    empty = write_tables(tmp_path / "empty")
+    options = ["--data", empty, "--out", str(tmp_path), "--access", f"{tmp_path}/stop_access"]
+    try:
+        main(["run", "zone_access_summary", *options])
+    finally:
+        spark.conf.unset(PUBLISHED_ACCESS_SETTING)
+    result = spark.read.parquet(f"{tmp_path}/results/zone_access_summary")
+    assert_matches_definition(result, town, "zone_access_summary")
+
+
 def test_an_unknown_option_is_refused_before_any_work():
     with pytest.raises(SystemExit, match="no option 'radius'"):
         main(["run", "stop_access", "--data", "unused", "--set", "radius=2"])
