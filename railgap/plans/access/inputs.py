@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgap import schemas
+from railgap.functions.counts import NullRule
 from railgap.plans.access import totals
 from railgap.plans.access.distances import located_stations, measure_access
 from railgap.plans.access.scoring import filter_underserved, rank_candidates, top_report
@@ -15,9 +16,11 @@ from railgap.workspace import materialize
 PUBLISHED_ACCESS_SETTING = "spark.railgap.publishedAccess"
 
 
-def load_stop_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    demand = totals.demand_by_stop(read_table(spark, data_dir, "ridership"))
-    return totals.join_stop_demand(read_table(spark, data_dir, "bus_stops"), demand)
+def load_stop_demand(
+    spark: SparkSession, data_dir: str, nulls: NullRule = "discard", stop_code: str = "stops_no"
+) -> DataFrame:
+    demand = totals.demand_by_stop(read_table(spark, data_dir, "ridership"), nulls)
+    return totals.join_stop_demand(read_table(spark, data_dir, "bus_stops"), demand, stop_code)
 
 
 def load_zone_population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railgap import schemas
+from railgap.functions.counts import NullRule
 from railgap.plans.access.distances import WALKING_KM, measure_access
 from railgap.plans.access.inputs import load_access, load_stop_demand, load_zone_population
 from railgap.plans.access.scoring import DEFAULT_WEIGHTS, REPORT_SIZE, rank_candidates, top_report
@@ -22,14 +23,20 @@ CATALOG_SCHEMA = StructType(
 )
 
 
-def stop_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stop_demand(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    nulls: NullRule = "discard",
+    stop_code: str = "stops_no",
+) -> DataFrame:
     """Store the stop register with each stop's boardings plus alightings.
 
     Ridership counts as it is, repeats and corrections included. A row with an empty hour adds
     nothing, and a stop with only such rows has null demand. Stops without ridership are left out.
     """
     path = f"{output_folder(spark, out_dir)}/stop_demand"
-    return store_stage(load_stop_demand(spark, data_dir), path, schemas.STOP_DEMAND)
+    return store_stage(load_stop_demand(spark, data_dir, nulls, stop_code), path, schemas.STOP_DEMAND)
 
 
 def zone_population(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,14 +55,20 @@ def zone_points(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store_stage(located, f"{out_dir}/zone_points", schemas.ZONE_POINTS)
 
 
-def stop_access(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stop_access(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    nulls: NullRule = "discard",
+    stop_code: str = "stops_no",
+) -> DataFrame:
     """Store every stop with its nearest populated zone and its distance from the subway.
 
     A code with several positions is placed at the one nearest to a zone; equally near zones go by
     code. The inputs stay available to SQL as ``stop_demand``, ``zone_points`` and ``stations``.
     """
     out_dir = output_folder(spark, out_dir)
-    stops = stop_demand(spark, data_dir, out_dir)
+    stops = stop_demand(spark, data_dir, out_dir, nulls, stop_code)
     zones = zone_points(spark, data_dir, out_dir)
     stations = read_table(spark, data_dir, "subway_stations")
     sql_views({"stop_demand": stops, "zone_points": zones, "stations": stations})
@@ -81,14 +94,23 @@ def underserved_report(
     min_km: float = WALKING_KM,
     weights: Sequence[float] = DEFAULT_WEIGHTS,
     size: int = REPORT_SIZE,
+    nulls: NullRule = "discard",
+    stop_code: str = "stops_no",
 ) -> DataFrame:
     """Run the whole analysis and publish the stops that the subway serves worst.
 
     Every stage is stored as CSV on the way. A failing stage ends the run and leaves the last report
     in place.
+
+    Args:
+        min_km: the distance from the subway at which a stop becomes a candidate.
+        weights: of the percentiles of population, demand and distance.
+        size: how many stops are published.
+        nulls: whether an empty hour makes its row count for nothing ("discard") or counts as "zero".
+        stop_code: the column of the stop register that ridership refers to, "stops_no" or "node_id".
     """
     out_dir = output_folder(spark, out_dir)
-    access = materialize(stop_access(spark, data_dir, out_dir))
+    access = materialize(stop_access(spark, data_dir, out_dir, nulls, stop_code))
     return publish_report(top_report(rank_candidates(access, min_km, weights), size), out_dir)
 
 

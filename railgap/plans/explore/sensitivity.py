@@ -2,8 +2,7 @@
 
 import itertools
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def count_smaller(candidates: DataFrame) -> DataFrame:
 
 
 def compare_thresholds(access: DataFrame, thresholds_m: Sequence[int] = THRESHOLDS_M) -> DataFrame:
-    """One report per threshold. Each stop is copied to the thresholds it meets, and all are ranked at once."""
+    """One report per threshold. Stops are copied to the thresholds they meet, and ranked in one pass."""
     threshold = F.col("threshold_m")
     candidates = access.select(
         "stops_no", *PERCENTILES, F.explode(F.lit(list(thresholds_m))).alias("threshold_m")
@@ -53,13 +52,12 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_thresholds(load_access(spark, data_dir))
 
 
-def _weight_grid(steps: int) -> Counter[Setting]:
-    """The settings in lowest terms, each with the number of settings that are multiples of it."""
-    settings = filter(any, itertools.product(range(steps + 1), repeat=3))
-    return Counter(tuple(w // math.gcd(*setting) for w in setting) for setting in settings)
+def _weight_grid(steps: int) -> list[Setting]:
+    """The settings in lowest terms. Their multiples put the stops in the same order."""
+    return [setting for setting in itertools.product(range(steps + 1), repeat=3) if math.gcd(*setting) == 1]
 
 
-def _top_under(ranks: DataFrame, floors: dict[Setting, int], size: int) -> DataFrame:
+def _top_under(ranks: DataFrame, floors: Mapping[Setting, int], size: int) -> DataFrame:
     """Per setting, the best ``size`` stops of those whose ``points`` reach the setting's floor."""
     settings = literal_rows(
         [(*setting, floor) for setting, floor in floors.items()],

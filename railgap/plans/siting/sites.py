@@ -22,7 +22,7 @@ RIVALRY_KM = 2 * WALKING_KM + 1e-6
 
 
 def site_gains(candidates: DataFrame) -> DataFrame:
-    """Stops on one spot are summed first, and pairs of spots are summed as they are found."""
+    """One row per candidate. Stops on one spot are merged, and pairs are summed as they are found."""
     spots = materialize(
         candidates.groupBy(*STOP).agg(
             F.count("*").alias("stops"),

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from railgap.plans.access import jobs
 from railgap.plans.access.distances import round_distance
 from railgap.plans.access.scoring import filter_underserved, weighted_score
-from railgap.plans.access.totals import join_stop_demand
 from railgap.plans.explore.scenarios import filter_zones, read_ranking, scenario_export
 from railgap.plans.explore.views import roll_up
-from railgap.sources.tables import read_table
 from tests.support import assert_matches_definition, assert_rows, csv_parts, csv_records, write_tables
-from tests.town import reading, ride, station, stop, zone
+from tests.town import reading, ride, station, stop, town_tables, zone
 
 
 def test_a_stop_takes_the_nearest_zone_that_has_population(spark, tmp_path):
@@ -50,11 +48,12 @@ def test_scores_that_are_equal_on_paper_keep_their_last_bit(spark):
     assert [row[0] for row in scores.collect()] == list(known.values())
 
 
-def test_demand_can_be_joined_by_the_second_numbering(spark, town):
-    demand = spark.createDataFrame([("90001", 7)], "stops_no string, total_passengers long")
-    stops = read_table(spark, town, "bus_stops")
-    assert join_stop_demand(stops, demand).isEmpty()
-    assert join_stop_demand(stops, demand, code="node_id").first().total_passengers == 7
+def test_the_report_can_use_the_second_numbering_and_count_incomplete_rows(spark, tmp_path):
+    ridership = [ride("90001", hr_8_on=7.0, hr_9_on=None)]
+    folder = write_tables(tmp_path, **town_tables() | {"ridership": ridership})
+    assert jobs.stop_demand(spark, folder).isEmpty()
+    report = jobs.underserved_report(spark, folder, min_km=0, nulls="zero", stop_code="node_id")
+    assert report.select("stops_no", "daily_total_on").collect() == [("90001", 7)]
 
 
 def test_a_rerun_after_a_failure_replaces_every_output(spark, town, city, tmp_path, monkeypatch):
