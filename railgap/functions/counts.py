@@ -31,7 +31,7 @@ def count_present(names: Iterable[str]) -> Column:
 
 
 def row_total(df: DataFrame, nulls: NullRule = "discard", prefix: str = HOUR_PREFIX) -> Column:
-    """A row's boardings plus alightings over all hours.
+    """A row's boardings plus alightings over all hours, cut to a whole number.
 
     With ``nulls="discard"`` one empty hour makes the total null; with ``"zero"`` it counts as 0.
     """

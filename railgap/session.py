@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One run generates more classes than the default cache holds, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

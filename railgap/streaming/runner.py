@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from railgap import schemas
 from railgap.workspace import scratch_table
 
-BYTES_PER_BATCH = 256 * 2**30
-
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet file or folder of a table as a stream, with its declared schema."""
+    """The Parquet file or folder of a table as a stream, with its declared schema.
+
+    By default a batch takes all waiting files, so a backlog rewrites each stored partition only once.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A plain path would have to be a folder. As a pattern, it may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
