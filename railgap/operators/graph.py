@@ -18,40 +18,39 @@ from railgap.operators.skew import lookup_join
 from railgap.workspace import materialize
 
 TASK_EDGES = 250_000
+TASK_EDGES_SETTING = "spark.railgap.edgesPerTask"
 
 ENDS = ["a", "b"]
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """The ``component`` of every ``node`` in the columns ``a`` and ``b``, named after one member.
 
     In each pass, every node joins the one of its neighbours or itself that draws the lowest lot.
     """
     edges = materialize(edges.select(*ENDS))
-    if edges.count() <= task_edges:
+    if _is_small(edges):
         return _in_one_task(edges, _label_nodes, edges.toDF("node", "component").schema)
     offers = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, component)")
     lot = F.xxhash64("component", F.lit(seed))
     groups = materialize(offers.groupBy("node").agg(F.min_by("component", lot).alias("component")))
-    coarse = connected_components(_contract(edges, groups).distinct(), task_edges, seed + 1)
+    coarse = connected_components(_contract(edges, groups).distinct(), seed + 1)
     merged = lookup_join(groups, coarse.toDF("component", "outer"), ["component"], "left")
     return merged.select("node", F.coalesce("outer", "component").alias("component"))
 
 
-def minimum_spanning_forest(
-    edges: DataFrame, ends: tuple[str, str], order: Sequence[str], task_edges: int = TASK_EDGES
-) -> DataFrame:
+def minimum_spanning_forest(edges: DataFrame, ends: tuple[str, str], order: Sequence[str]) -> DataFrame:
     """The edges of the minimum spanning forest. No two edges may be equal in ``order``.
 
     In each pass, every component takes its lightest edge, as in Borůvka's algorithm.
     """
     live = materialize(edges.withColumns({end: F.col(name) for end, name in zip(ENDS, ends)}))
     taken = []
-    while live.count() > task_edges:
+    while not _is_small(live):
         from_both_ends = live.withColumn("node", F.explode(F.array(*ENDS)))
         lightest = first_per_group(from_both_ends, ["node"], order).drop("node").distinct()
         taken.append(materialize(lightest))
-        groups = materialize(connected_components(taken[-1], task_edges))
+        groups = materialize(connected_components(taken[-1]))
         live = materialize(first_per_group(_contract(live, groups), ENDS, order))
 
     def lightest_first(table: pd.DataFrame) -> pd.DataFrame:
@@ -81,6 +80,10 @@ def hops_through_groups(members: DataFrame, sources: DataFrame, group: str, name
         members = marked.where(F.col(name).isNull()).drop(name)
 
 
+def _is_small(edges: DataFrame) -> bool:
+    return edges.count() <= int(edges.sparkSession.conf.get(TASK_EDGES_SETTING, str(TASK_EDGES)))
+
+
 def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Move each end to its node's component, and drop the edges that lie inside one."""
     for end in ENDS:

@@ -3,7 +3,8 @@
 Spark has no spatial index, so the search inside a task is NumPy. Only coordinates cross into
 Python, and sites that share a position are one entry of the index.
 
-* Up to ``index_limit`` distinct positions, the index is broadcast and the points are not shuffled.
+* Up to ``spark.railgap.indexLimit`` distinct positions, the index is broadcast and the points are
+  not shuffled.
 * Beyond that, the positions are cut into tiles around sampled pivots, so tiles are equally full at
   any density. A point's distance to the sample bounds its true distance, and it is sent to the
   tiles within that bound. Tiles that attract many points are searched in several slices.
@@ -29,6 +30,7 @@ from railgap.workspace import materialize
 
 # An index of this many positions takes about 17 MB in two dimensions and 24 MB in three.
 INDEX_LIMIT = 250_000
+INDEX_LIMIT_SETTING = "spark.railgap.indexLimit"
 TILES_PER_INDEX = 5
 
 
@@ -43,7 +45,6 @@ class Search:
         per_octant: look in each of eight directions, leaving out the point's own position.
         slack: for k = 1 without ties, by what share a match may be farther than the nearest.
         scale: the length of one unit on each axis.
-        index_limit: the most positions that are broadcast. A tile holds about a fifth of it.
     """
 
     k: int = 1
@@ -52,7 +53,6 @@ class Search:
     per_octant: bool = False
     slack: float = 0.0
     scale: tuple[float, ...] = KM_PER_DEGREE
-    index_limit: int = INDEX_LIMIT
 
     @property
     def directions(self) -> Sequence[box_tree.Octant | None]:
@@ -87,17 +87,18 @@ def nearest_positions(
     sites' coordinates and ``distance`` are added. Rows without finite coordinates are left out, and
     so are points without a match unless ``how`` is "left".
     """
+    limit = int(points.sparkSession.conf.get(INDEX_LIMIT_SETTING, str(INDEX_LIMIT)))
     points = points.where(is_finite(*on))
     positions = sites.where(is_finite(*on.values())).select(*on.values())
-    head = positions.limit(search.index_limit + 1).toArrow()
-    if head.num_rows > search.index_limit:
+    head = positions.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
         positions = materialize(positions.distinct())
-        head = positions.limit(search.index_limit + 1).toArrow()
-    if head.num_rows <= search.index_limit:
+        head = positions.limit(limit + 1).toArrow()
+    if head.num_rows <= limit:
         find = _index_lookup(points.sparkSession, head, distance, search)
         return points.select("*", (F.inline if how == "inner" else F.inline_outer)(find(*on)))
     points = materialize(points)
-    found = _search_tiles(points.select(*on).distinct(), positions, distance, search)
+    found = _search_tiles(points.select(*on).distinct(), positions, distance, search, limit)
     return lookup_join(points, found, list(on), how)
 
 
@@ -181,13 +182,13 @@ def _index_lookup(
 
 
 def _search_tiles(
-    queries: DataFrame, positions: DataFrame, distance: str, search: Search
+    queries: DataFrame, positions: DataFrame, distance: str, search: Search, limit: int
 ) -> DataFrame:
-    """Match distinct query coordinates with more positions than one index may hold."""
+    """Match distinct query coordinates with more positions than the ``limit`` of one index."""
     query_axes, site_axes = queries.columns, positions.columns
     count = positions.count()
-    sample = _shuffled_sample(positions, count, search.index_limit)
-    tile_size = math.ceil(search.index_limit / TILES_PER_INDEX)
+    sample = _shuffled_sample(positions, count, limit)
+    tile_size = math.ceil(limit / TILES_PER_INDEX)
     pivots = sample[:, : math.ceil(count / tile_size)]
     tiles = materialize(_assign_tiles(positions, pivots, search))
     routed = materialize(_route_queries(deal_out(queries, *query_axes), tiles, sample, search))

@@ -18,6 +18,8 @@ WITH zone_means AS (
     QUALIFY new_place <= 100
 )
 SELECT stops_no, old_place, new_place,
-       CASE WHEN old_place IS NULL THEN 'entered' WHEN new_place IS NULL THEN 'left' ELSE 'stayed' END AS movement
+       CASE WHEN old_place IS NULL THEN 'entered'
+            WHEN new_place IS NULL THEN 'left'
+            ELSE 'stayed' END AS movement
 FROM (SELECT stops_no, place AS old_place FROM underserved_report)
 FULL JOIN cleaned_report USING (stops_no)

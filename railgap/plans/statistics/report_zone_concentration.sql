@@ -7,6 +7,7 @@ WITH listed AS (
     FROM ranked_candidates GROUP BY adstrd_cd
 )
 SELECT (row_number() OVER by_size)::INT AS zone_place, adstrd_cd, adstrd_nm, report_stops, candidate_stops,
-       report_share, report_share / candidate_share AS lift, sum(report_share) OVER by_size AS cumulative_share
+       report_share, report_share / candidate_share AS lift,
+       sum(report_share) OVER by_size AS cumulative_share
 FROM listed JOIN eligible USING (adstrd_cd)
 WINDOW by_size AS (ORDER BY report_stops DESC, adstrd_cd)

@@ -23,7 +23,9 @@ WITH updates AS (
     QUALIFY new_place <= 100
 )
 SELECT stops_no, old_place, new_place, old_km, new_km,
-       CASE WHEN old_place IS NULL THEN 'entered' WHEN new_place IS NULL THEN 'left' ELSE 'stayed' END AS movement
+       CASE WHEN old_place IS NULL THEN 'entered'
+            WHEN new_place IS NULL THEN 'left'
+            ELSE 'stayed' END AS movement
 FROM remeasured
 LEFT JOIN (SELECT stops_no, place AS old_place FROM underserved_report) USING (stops_no)
 LEFT JOIN new_report USING (stops_no)

@@ -3,20 +3,27 @@ import random
 
 import pytest
 
-from railgap.operators.graph import connected_components, hops_through_groups, minimum_spanning_forest
+from railgap.operators.graph import (
+    TASK_EDGES_SETTING,
+    connected_components,
+    hops_through_groups,
+    minimum_spanning_forest,
+)
 from tests.brute_force import components, kruskal
 from tests.support import assert_rows
 
-BOTH_STRATEGIES = pytest.mark.parametrize("task_edges", [10_000, 25], ids=["small", "contracted"])
 
+@pytest.fixture(params=[10_000, 25], ids=["small", "contracted"])
+def both_strategies(request, configure):
+    configure({TASK_EDGES_SETTING: request.param})
 
-@BOTH_STRATEGIES
-def test_components_of_a_chain_a_star_and_fragments(spark, task_edges):
+
+def test_components_of_a_chain_a_star_and_fragments(spark, both_strategies):
     draw = random.Random(1)
     links = [*itertools.pairwise(range(400)), *((1000, 1000 + n) for n in range(300))]
     links += [(draw.randrange(2000, 2400), draw.randrange(2000, 2400)) for _ in range(200)]
     edges = spark.createDataFrame(links + links[:9], "a long, b long")
-    rows = connected_components(edges, task_edges).orderBy("component").collect()
+    rows = connected_components(edges).orderBy("component").collect()
     found = {
         name: frozenset(row.node for row in group)
         for name, group in itertools.groupby(rows, lambda row: row.component)
@@ -26,14 +33,13 @@ def test_components_of_a_chain_a_star_and_fragments(spark, task_edges):
     assert all(name in members for name, members in found.items())
 
 
-@BOTH_STRATEGIES
-def test_spanning_forest_with_many_equal_weights(spark, task_edges):
+def test_spanning_forest_with_many_equal_weights(spark, both_strategies):
     draw = random.Random(2)
     nodes = [f"n{number}" for number in range(60)]
     pairs = draw.sample(list(itertools.combinations(nodes[:50], 2)), 200) + [(nodes[55], nodes[56])]
     links = sorted(((*pair, float(draw.randrange(4))) for pair in pairs), key=lambda e: (e[2], e))
     edges = spark.createDataFrame(draw.sample(links, len(links)), "u string, v string, w double")
-    forest = minimum_spanning_forest(edges, ("u", "v"), ["w", "u", "v"], task_edges)
+    forest = minimum_spanning_forest(edges, ("u", "v"), ["w", "u", "v"])
     assert_rows(forest, kruskal(nodes, links)[0])
 
 

@@ -7,11 +7,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railgap.operators import box_tree
-from railgap.operators.nearest import Search, nearest_distance, nearest_join, nearest_positions
+from railgap.operators.nearest import (
+    INDEX_LIMIT_SETTING,
+    Search,
+    nearest_distance,
+    nearest_join,
+    nearest_positions,
+)
 from tests.support import assert_rows, km
 
 ON = {"x": "sx", "y": "sy"}
-BOTH_STRATEGIES = pytest.mark.parametrize("index_limit", [10_000, 40], ids=["broadcast", "tiles"])
 
 coordinates = st.one_of(st.integers(-4, 4).map(float), st.floats(-1e6, 1e6))
 places = st.lists(st.tuples(coordinates, coordinates), max_size=70, unique=True)
@@ -82,6 +87,11 @@ def landscape():
     return points, lattice[120:] + knot[100:] + [(0.2, 0.2)] * 100
 
 
+@pytest.fixture(params=[10_000, 40], ids=["broadcast", "tiles"])
+def both_strategies(request, configure):
+    configure({INDEX_LIMIT_SETTING: request.param})
+
+
 def frames(spark, points, sites):
     broken = [(None, 0.0), (math.nan, 0.0), (0.0, math.inf)]
     return (
@@ -90,19 +100,17 @@ def frames(spark, points, sites):
     )
 
 
-@BOTH_STRATEGIES
 @pytest.mark.parametrize("k, radius", [(1, math.inf), (4, 2.0)])
-def test_positions_equal_brute_force(spark, landscape, index_limit, k, radius):
+def test_positions_equal_brute_force(spark, landscape, both_strategies, k, radius):
     points, sites = landscape
-    search = Search(k, radius, ties=True, index_limit=index_limit)
+    search = Search(k, radius, ties=True)
     expected = [(*p, *s, km(p, s)) for p in points for s in brute_force(p, set(sites), k, radius)]
     assert_rows(nearest_positions(*frames(spark, *landscape), ON, "km", search), expected)
 
 
-@BOTH_STRATEGIES
-def test_octants_equal_brute_force(spark, landscape, index_limit):
+def test_octants_equal_brute_force(spark, landscape, both_strategies):
     points, sites = landscape
-    search = Search(ties=True, per_octant=True, index_limit=index_limit)
+    search = Search(ties=True, per_octant=True)
     expected = [
         (*p, *s, km(p, s))
         for p in points
@@ -112,19 +120,18 @@ def test_octants_equal_brute_force(spark, landscape, index_limit):
     assert_rows(nearest_positions(*frames(spark, *landscape), ON, "km", search), expected)
 
 
-@BOTH_STRATEGIES
-def test_left_join_keeps_points_without_a_match(spark, landscape, index_limit):
+def test_left_join_keeps_points_without_a_match(spark, landscape, both_strategies):
     points, sites = landscape
-    search = Search(radius=1.0, index_limit=index_limit)
+    search = Search(radius=1.0)
     gaps = [min(km(p, s) for s in sites) for p in points]
     expected = [(*p, gap if gap <= 1 else None) for p, gap in zip(points, gaps)]
     assert_rows(nearest_distance(*frames(spark, *landscape), ON, "km", search, "left"), expected)
 
 
 @pytest.mark.parametrize("points", [[], [(0.0, 0.0)]])
-def test_tiles_that_no_point_visits(spark, landscape, points):
+def test_sites_that_no_point_visits(spark, landscape, both_strategies, points):
     sites = landscape[1]
-    found = nearest_distance(*frames(spark, points, sites), ON, "km", Search(index_limit=40))
+    found = nearest_distance(*frames(spark, points, sites), ON, "km")
     assert_rows(found, [(*p, min(km(p, s) for s in sites)) for p in points])
 
 
