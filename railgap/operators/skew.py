@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railgap.workspace import materialize
+
 BLOCK_ROWS = 10_000
 BROADCAST_HOT_KEYS = 100_000
 
@@ -30,6 +32,12 @@ def lookup_join(
     return rows.join(table, matches, how).drop(*keys.values())
 
 
+def broadcast_if_few(keys: DataFrame, limit: int) -> DataFrame:
+    """Store a narrow table, and mark it for broadcasting if it counts at most ``limit`` rows."""
+    stored = materialize(keys)
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
+
 def deal_out(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for a step with much work per byte, which Spark would give few tasks."""
     spark = df.sparkSession

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgap.functions.numbers import sum_or_zero
-from railgap.operators.skew import lookup_join, spread
-from railgap.sources.pages import PAGE_KEY, mark_kept, summarize_pages, unnest_json_rows
+from railgap.operators.skew import lookup_join
+from railgap.sources.pages import PAGE_KEY, latest_records, mark_kept, summarize_pages
 from railgap.sources.tables import read_table
 from railgap.workspace import materialize
 
@@ -45,13 +45,6 @@ def pull_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_pulls(materialize(summarize_pages(read_table(spark, data_dir, "api_pages"))))
 
 
-def load_received_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of each page's last attempt, under no stop rule."""
-    log = read_table(spark, data_dir, "api_pages")
-    latest = log.groupBy(*PAGE_KEY).agg(F.max("page_id").alias("page_id")).select("page_id")
-    return unnest_json_rows(spread(log).join(latest, "page_id", "left_semi"))
-
-
 def count_fields(records: DataFrame) -> DataFrame:
     """Per service and field name, how many records have the field and how many fill it."""
     members = records.select(
@@ -85,9 +78,9 @@ def record_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is expected in advance, so a renamed or newly added field shows up here first.
     """
-    return count_fields(load_received_records(spark, data_dir))
+    return count_fields(latest_records(read_table(spark, data_dir, "api_pages")))
 
 
 def received_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every received record as a JSON object of texts, also where a stop rule drops it."""
-    return load_received_records(spark, data_dir).withColumn("record", F.to_json("record"))
+    return latest_records(read_table(spark, data_dir, "api_pages")).withColumn("record", F.to_json("record"))

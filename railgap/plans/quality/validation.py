@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railgap.functions.counts import hour_columns, row_total, sum_across
 from railgap.functions.numbers import sum_or_zero
 from railgap.functions.periods import day_partition, is_month, month_partition, parse_day, parse_hour
-from railgap.operators.skew import lookup_join, repeat_rows
+from railgap.operators.skew import broadcast_if_few, lookup_join, repeat_rows
 from railgap.schemas import BAND_COLUMNS
 from railgap.sources.stored_table import write_partitioned
 from railgap.sources.tables import read_table
@@ -22,10 +22,18 @@ from railgap.workspace import output_folder
 # How far the sum of the age bands may be from the total, as each band is rounded on its own.
 BAND_TOLERANCE = Decimal("0.01")
 
+BROADCAST_CODES = 1_000_000
 
-def _mark_registered(rows: DataFrame, code: str, register: DataFrame, key: str) -> DataFrame:
-    known = register.select(F.col(key).alias(code), F.lit(True).alias("registered")).distinct()
-    return lookup_join(rows, known, [code], "left")
+
+def _mark_unknown(rows: DataFrame, code: str, register: DataFrame, key: str) -> DataFrame:
+    """Add ``is_unknown``, true where the code is null or not in the register.
+
+    The unknown codes are found first, as they are mostly few enough to spare the wide rows a shuffle.
+    """
+    known = register.select(F.col(key).alias(code)).distinct()
+    unknown = rows.select(code).distinct().join(known, code, "left_anti")
+    flags = broadcast_if_few(unknown.withColumn("is_unknown", F.lit(True)), BROADCAST_CODES)
+    return lookup_join(rows, flags, [code], "left", nulls_match=True)
 
 
 def judge_ridership(ridership: DataFrame, stops: DataFrame) -> DataFrame:
@@ -33,14 +41,14 @@ def judge_ridership(ridership: DataFrame, stops: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("stops_id").isNull() | F.col("rte_no").isNull(), "missing_key")
         .when(~is_month("use_ym"), "bad_month")
-        .when(F.col("registered").isNull(), "unknown_stop")
+        .when(F.col("is_unknown"), "unknown_stop")
         .when(row_total(ridership).isNull(), "missing_count")
         .when(F.least(F.lit(0), *hour_columns(ridership)) < 0, "negative_count")
     )
     verdict = F.coalesce("fault", F.when(F.col("copy_no") > 0, "repeat").otherwise("valid"))
     # Copies are counted before the shuffle and made again after it, so they never meet in one task.
     distinct = ridership.groupBy(*ridership.columns).agg(F.count("*").alias("copies"))
-    marked = _mark_registered(distinct, "stops_id", stops, "stops_no")
+    marked = _mark_unknown(distinct, "stops_id", stops, "stops_no")
     numbered = repeat_rows(marked.withColumn("fault", fault), F.col("copies"), "copy_no")
     return numbered.select(*ridership.columns, verdict.alias("verdict"))
 
@@ -50,7 +58,7 @@ def judge_population(population: DataFrame, zones: DataFrame) -> DataFrame:
     total, bands = F.col("tot_lvpop_co"), F.col("band_sum")
     verdict = (
         F.when(parse_day("stdr_de_id").isNull() | parse_hour("tmzon_pd_se").isNull(), "bad_time")
-        .when(F.col("registered").isNull(), "unknown_zone")
+        .when(F.col("is_unknown"), "unknown_zone")
         .when(total.isNull() | (total < 0), "bad_total")
         .when(bands.isNull(), "masked")
         .when(F.abs(bands - total) > BAND_TOLERANCE, "band_mismatch")
@@ -62,7 +70,7 @@ def judge_population(population: DataFrame, zones: DataFrame) -> DataFrame:
         for wanted in ("male", "female")
     )
     return (
-        _mark_registered(population, "adstrd_code_se", zones, "adstrd_cd")
+        _mark_unknown(population, "adstrd_code_se", zones, "adstrd_cd")
         .withColumn("band_sum", male + female)
         .select(*population.columns, verdict.alias("verdict"))
     )

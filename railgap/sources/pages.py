@@ -8,7 +8,7 @@ grouped.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgap.operators.skew import lookup_join, repeat_rows, spread
+from railgap.operators.skew import broadcast_if_few, lookup_join, repeat_rows, spread
 from railgap.workspace import materialize
 
 REGISTERS = ("bus_stops", "subway_stations", "zone_areas")
@@ -24,6 +24,9 @@ TIME_SERIES_ENDINGS = {
 
 PAGE_KEY = ["pull_id", "start_idx"]
 
+# About 200 MB as a hash table.
+BROADCAST_PAGE_IDS = 4_000_000
+
 
 def _open_envelopes(attempts: DataFrame) -> DataFrame:
     """Add the body's top-level ``members``, null unless it is an object, and its ``envelope``."""
@@ -117,11 +120,26 @@ def unnest_json_rows(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _records_except(log: DataFrame, unused: DataFrame) -> DataFrame:
+    """The records of all attempts but the ``unused`` ones.
+
+    These are far fewer than the used ones, so they can mostly be broadcast and no body is shuffled.
+    """
+    ids = broadcast_if_few(unused.select("page_id"), BROADCAST_PAGE_IDS)
+    return unnest_json_rows(spread(log).join(ids, "page_id", "left_anti"))
+
+
+def latest_records(log: DataFrame) -> DataFrame:
+    """The records of each page's last attempt, under no stop rule."""
+    latest = log.groupBy(*PAGE_KEY).agg(F.max("page_id").alias("page_id"))
+    return _records_except(log, log.join(latest, "page_id", "left_anti"))
+
+
 def kept_records(log: DataFrame) -> DataFrame:
     """The records of each page's last attempt, up to where the stop rule ends the pull."""
-    pages = mark_kept(materialize(summarize_pages(log)))
-    kept = materialize(pages.where("is_kept AND record_count > 0").select("page_id"))
-    return unnest_json_rows(spread(log).join(kept, "page_id", "left_semi"))
+    judged = materialize(judge_attempts(spread(log)))
+    kept = mark_kept(latest_attempts(judged)).where("is_kept")
+    return _records_except(log, judged.where("record_count > 0").join(kept, "page_id", "left_anti"))
 
 
 def recorded_pulls(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
+import pytest
+
 from railgap import schemas
 from railgap.plans.ingest.collection import plan_requests
-from railgap.sources.pages import judge_attempts
+from railgap.sources import pages
+from railgap.sources.tables import read_table
+from tests.support import assert_rows, defined_rows, executed_plan
 from tests.town import attempt
 
 # Made-up answers to a request for two records, with the outcome and record count of each.
@@ -25,10 +29,19 @@ ANSWERS = [
 
 def test_outcomes_of_odd_answers(spark):
     rows = [attempt(n, n, service, 1, 2, text) for n, (service, text, *_) in enumerate(ANSWERS)]
-    judged = judge_attempts(spark.createDataFrame(rows, schemas.TABLES["api_pages"])).orderBy("page_id")
+    judged = pages.judge_attempts(spark.createDataFrame(rows, schemas.TABLES["api_pages"])).sort("page_id")
     assert judged.select("outcome", "record_count").collect() == [answer[2:] for answer in ANSWERS]
 
 
+@pytest.mark.parametrize("limit, join", [(1000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_unused_pages_are_broadcast_only_while_they_are_few(spark, town, configure, monkeypatch, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(pages, "BROADCAST_PAGE_IDS", limit)
+    records = pages.kept_records(read_table(spark, town, "api_pages")).select("page_id", "record_no")
+    assert join in executed_plan(records)
+    assert_rows(records, [(row["page_id"], row["record_no"]) for row in defined_rows(town, "kept_records")])
+
+
 def test_planned_pages_start_strictly_below_the_limit(spark):
     pulls = spark.createDataFrame(
         [("zone_areas", None, 999), ("zone_areas", None, 998), ("ridership", "202501", 5)],
