@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,14 +64,43 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or FreshPath(spark, f"{shared_folder(spark)}/railgap/outputs").path
 
 
+class ScratchScope:
+    """A ``with`` block whose scratch tables are discarded when it ends. Blocks may be nested."""
+
+    def __enter__(self) -> "ScratchScope":
+        self.tables: list[FreshPath] = []
+        self._outer = _innermost_scope.get()
+        _innermost_scope.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _innermost_scope.set(self._outer)
+        for table in self.tables:
+            table.discard()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize ``df`` as a table that outlives this block."""
+        return _materialize_in(self._outer, df)
+
+
+_innermost_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a new scratch table and return a scan of it.
 
-    This cuts the lineage, and gives the planner the table's true size to choose joins by.
-    The table is discarded when the application ends.
+    This cuts the lineage, and gives the planner the table's true size to choose joins by. The table
+    is discarded when the enclosing :class:`ScratchScope` ends, or else with the application.
     """
+    return _materialize_in(_innermost_scope.get(), df, partition_by)
+
+
+def _materialize_in(scope: ScratchScope | None, df: DataFrame, partition_by: str | None = None) -> DataFrame:
     table = _write_scratch(df, partition_by)
-    table.discard_on_exit()
+    if scope is None:
+        table.discard_on_exit()
+    else:
+        scope.tables.append(table)
     return df.sparkSession.read.schema(df.schema).parquet(table.path)
 
 
