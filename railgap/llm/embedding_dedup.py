@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgap.llm.arrays import ArrowColumn, from_binary, offsets_of, row_numbers, scramble, to_binary, unite
-from railgap.llm.tables import with_components
-from railgap.operators.skew import deal_out, lookup_join
+from railgap.llm.tables import dealt_groups, with_components
+from railgap.operators.skew import lookup_join
 from railgap.workspace import ScratchScope, materialize
 
 TILE_ROWS = 8192
@@ -128,7 +128,7 @@ def _compare_tiles(nodes: DataFrame, dims: int, tiles: int, threshold: float) ->
     visits = placed.withColumn("other", F.explode(F.sequence("low", "high"))).selectExpr(
         "least(tile, other) AS left", "greatest(tile, other) AS right", "tile", "node", "copies", "vector"
     )
-    return deal_out(visits, "left", "right").groupBy("left", "right").applyInArrow(compare, LINKS)
+    return dealt_groups(visits, "left", "right").applyInArrow(compare, LINKS)
 
 
 @dataclass

@@ -69,7 +69,8 @@ class HuffmanCode:
 
         rows, starts, _ = cut_rows(sizes, self.block_ids)
         checkpoints = before[offsets[rows] + starts] - before[offsets[rows]]
-        return (words.astype(">u4").view(np.uint8), byte_offsets), (checkpoints, offsets_of(-(-sizes // self.block_ids)))
+        payload = words.astype(">u4").view(np.uint8)[: byte_offsets[-1]]
+        return (payload, byte_offsets), (checkpoints, offsets_of(-(-sizes // self.block_ids)))
 
     def decode(self, data: np.ndarray, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The ids of the blocks that start at the bit ``positions`` of ``data`` and hold ``sizes`` ids."""

@@ -3,18 +3,31 @@
 Each job applies one operator to a whole table, and reports digests in place of texts and ids.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgap.llm.embedding_dedup import link_vectors
 from railgap.llm.exact_dedup import build_index, deduplicate, fingerprint
+from railgap.llm.jaccard_join import jaccard_components
+from railgap.llm.language_id import identify_languages, train_language_model
+from railgap.llm.license_scan import scan_licenses, train_license_classifier
+from railgap.llm.mixing import Mixer, Name
 from railgap.llm.packing import pack_documents
+from railgap.llm.quota_flow import capped_targets
+from railgap.llm.repeated_passages import remove_repeats
 from railgap.llm.secret_scan import SHAPES, scan_secrets
 from railgap.llm.token_files import read_token_files, write_token_files
 from railgap.llm.tokenizer import Encoder
 from railgap.operators.skew import spread
 from railgap.workspace import output_folder
 
+# The standard mix: the weights that the sources get in turn, and its size relative to the corpus.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SIZE = 1.5
+MAX_REPEATS = 2
+
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
@@ -58,11 +71,64 @@ def stored_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out all 100-byte strings that occurred before, and report what each document loses."""
+    return remove_repeats(load_documents(spark, data_dir), window=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence families that each document cites, with the evidence for its weakest notice."""
+    docs = load_documents(spark, data_dir)
+    return scan_licenses(docs, train_license_classifier(docs)).selectExpr(
+        "doc_id",
+        "array_join(array_sort(array_distinct(notices.family)), ',') AS licenses",
+        "bigint(size(notices)) AS n_notices",
+        "round(array_min(notices.probability), 4) AS probability",
+        "array_min(notices.similarity) AS similarity",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the standard mix, and report the words taken from each document beside its source's target."""
+    mixer = Mixer(load_documents(spark, data_dir))
+    targets = standard_targets(mixer.source_sizes)
+    per_source = spark.createDataFrame(
+        [(name, size, targets[name]) for name, size in mixer.source_sizes.items()],
+        "source string, source_size long, target double",
+    )
+    planned = mixer.plan(targets, MAX_REPEATS).join(F.broadcast(per_source), F.expr("sources[0] <=> source"))
+    return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def standard_targets(sizes: dict[Name, int]) -> dict[Name, float]:
+    weights = dict(zip(sizes, itertools.cycle(SOURCE_WEIGHTS)))
+    return capped_targets(sizes, weights, MIX_SIZE * sum(sizes.values()), MAX_REPEATS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict them for all."""
+    docs = load_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% or more of their four-word shingles."""
+    return jaccard_components(load_documents(spark, data_dir), words=4, similarity=0.85).drop("content")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 1,024 tokens, and report where each piece lies."""
     return piece_report(pack_documents(load_documents(spark, data_dir), Encoder(), capacity=1024))
 
 
-def piece_report(pieces: DataFrame) -> DataFrame:
+def piece_report(pieces: DataFrame, *more: str) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more)

@@ -49,6 +49,8 @@ IDENTIFIERS = """
 
 CONTEXT_CHARS = 512
 COMPRESSION_LEVEL = 15
+# Without something that compresses well, a short context is stored raw, and every byte costs the same.
+LEAD_IN = b" " * 64
 FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "marginal_bytes": pa.int64()})
 SCHEMA = "doc_id long, findings array<struct<kind: string, start: long, end: long, marginal_bytes: long>>"
 
@@ -80,7 +82,7 @@ class _Scanner:
         candidate = document[start:end]
         around = document[max(0, start - CONTEXT_CHARS) : start] + document[end : end + CONTEXT_CHARS]
         # A key that is pasted twice must not explain itself.
-        context = around.replace(candidate, "").encode()
+        context = LEAD_IN + around.replace(candidate, "").encode()
         return len(self._compress(context + candidate.encode())) - len(self._compress(context))
 
 
@@ -92,7 +94,7 @@ def scan_secrets(
     docs: DataFrame,
     identifiers: Sequence[str] = IDENTIFIERS,
     least_bytes: float = 7.0,
-    bytes_per_char: float = 0.45,
+    bytes_per_char: float = 0.5,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``findings``, by start and then in the order of kinds.
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railgap.operators.graph import connected_components
-from railgap.operators.skew import lookup_join
+from railgap.operators.skew import deal_out, lookup_join
 from railgap.workspace import materialize
 
 
@@ -30,6 +30,11 @@ def task_count(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def dealt_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Groups that are spread over all tasks, however few bytes they have."""
+    return deal_out(df, *keys).groupBy(*keys)
+
+
 def take_rows(docs: DataFrame, chosen: DataFrame, content: Column) -> DataFrame:
     """The rows of ``docs`` that ``chosen`` names by ``doc_id`` and ``content``, ``copies`` times each.
 
@@ -42,7 +47,7 @@ def take_rows(docs: DataFrame, chosen: DataFrame, content: Column) -> DataFrame:
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
-def sum_before(value: str, window: Window) -> Column:
+def sum_before(value: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
