@@ -113,7 +113,9 @@ def parcels(records: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(targets)
     targets = targets[order].astype(np.int64)
     starts, counts = runs(targets)
-    return pa.record_batch({"target": targets[starts], "records": to_binary(records[order], offsets_of(counts))})
+    return pa.record_batch(
+        {"target": targets[starts], "records": to_binary(records[order], offsets_of(counts))}
+    )
 
 
 PARCELS = "target long, records binary"

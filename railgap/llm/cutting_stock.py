@@ -49,7 +49,9 @@ def solve_relaxation(
     return patterns, uses
 
 
-def whole_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
+def whole_patterns(
+    lengths: np.ndarray, demand: np.ndarray, capacity: int
+) -> Iterator[tuple[np.ndarray, int]]:
     """Patterns with whole numbers of uses that meet ``demand`` exactly.
 
     The uses of the relaxation are rounded down. What is left, at most one sequence per pattern, is

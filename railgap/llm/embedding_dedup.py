@@ -55,7 +55,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = TI
             _compare_tiles(nodes.where(F.col("dims") == dims), dims, -(-count // tile_rows), threshold)
             for dims, count in nodes.groupBy("dims").count().where("count > 1").collect()
         ]
-        links = materialize(functools.reduce(DataFrame.union, found or [rows.sparkSession.createDataFrame([], LINKS)]))
+        links = materialize(
+            functools.reduce(DataFrame.union, found or [rows.sparkSession.createDataFrame([], LINKS)])
+        )
         edges = links.where("node != root").selectExpr("node AS a", "root AS b")
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
         judged = with_components(nodes, edges, "first_id").join(degrees, "node", "left")
@@ -95,7 +97,9 @@ def _principal_axes(nodes: DataFrame, dims: int) -> tuple[np.ndarray, np.ndarray
             total += units.T @ units
         yield pa.record_batch({"cell": np.arange(total.size), "moment": total.ravel()})
 
-    cells = nodes.select("vector").mapInArrow(moments, "cell long, moment double").groupBy("cell").sum("moment")
+    cells = (
+        nodes.select("vector").mapInArrow(moments, "cell long, moment double").groupBy("cell").sum("moment")
+    )
     energy, axes = np.linalg.eigh(cells.toArrow().sort_by("cell")[1].to_numpy().reshape(dims, dims))
     return energy[::-1] / energy.sum(), np.ascontiguousarray(axes[:, ::-1])
 
@@ -114,14 +118,20 @@ def _compare_tiles(nodes: DataFrame, dims: int, tiles: int, threshold: float) ->
             noise = scramble(batch["node"].to_numpy().view(np.uint64)) * (SLACK / 2**65)
             lead = values @ first_axis / norms + noise
             low, tile, high = (np.searchsorted(borders, lead + shift) for shift in (-reach, 0, reach))
-            yield pa.record_batch([*batch.columns, lead, low, tile, high], [*batch.schema.names, "lead", "low", "tile", "high"])
+            yield pa.record_batch(
+                [*batch.columns, lead, low, tile, high], [*batch.schema.names, "lead", "low", "tile", "high"]
+            )
 
     def place(borders: list[float]) -> DataFrame:
         schema = "node long, copies long, vector binary, lead double, low long, tile long, high long"
-        return nodes.select("node", "copies", "vector").mapInArrow(lambda batches: project(batches, borders), schema)
+        return nodes.select("node", "copies", "vector").mapInArrow(
+            lambda batches: project(batches, borders), schema
+        )
 
     def compare(pair: tuple, members: pa.Table) -> pa.Table:
-        return _compare_pair(members.sort_by("tile"), pair[0].as_py(), pair[1].as_py(), axes, stops, threshold)
+        return _compare_pair(
+            members.sort_by("tile"), pair[0].as_py(), pair[1].as_py(), axes, stops, threshold
+        )
 
     shares = [tile / tiles for tile in range(1, tiles)]
     placed = place(place([]).approxQuantile("lead", shares, 0.05 / tiles) if shares else [])

@@ -49,7 +49,9 @@ def build_index(history: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """
     shards = max(task_count(history), -(-history.count() // shard_rows))
     entries = _winners(history).withColumn("shard", _shard(shards))
-    return materialize(entries.groupBy("shard").applyInArrow(_build_shard, INDEX).withColumn("shards", F.lit(shards)))
+    return materialize(
+        entries.groupBy("shard").applyInArrow(_build_shard, INDEX).withColumn("shards", F.lit(shards))
+    )
 
 
 def deduplicate(prints: DataFrame, index: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -85,7 +87,9 @@ def _shard(shards: int) -> Column:
 def _winners(prints: DataFrame) -> DataFrame:
     merit = F.struct("batch", -F.col("n_chars"), F.isnull("doc_id"), "doc_id", "row")
     groups = prints.groupBy("digest").agg(F.min(merit).alias("best"), F.count("*").alias("size"))
-    return groups.select("digest", F.struct("best.doc_id", "best.batch", "best.row", "size").cast(WINNER).alias("winner"))
+    return groups.select(
+        "digest", F.struct("best.doc_id", "best.batch", "best.row", "size").cast(WINNER).alias("winner")
+    )
 
 
 def _keys(digests: ArrowColumn) -> np.ndarray:
@@ -115,4 +119,6 @@ def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
     keys = _keys(probes["digest"])
     slots = PerfectHash(shard["level_sizes"][0].as_py(), shard["bits"][0].as_py()).slots(keys)
     absent = (slots < 0) | (_keys(shard["digests"])[slots] != keys).any(axis=1)
-    return probes.append_column("winner", pc.list_flatten(shard["winners"]).take(pa.array(slots, mask=absent)))
+    return probes.append_column(
+        "winner", pc.list_flatten(shard["winners"]).take(pa.array(slots, mask=absent))
+    )

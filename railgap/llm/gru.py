@@ -62,7 +62,9 @@ class _Direction:
         hidden = states.shape[-1]
         by_input = np.stack([*by_recalled[:2], by_state * through_candidate]).reshape(3, -1)
         cells = (windows.reshape(-1, 1).astype(np.intp) * hidden + np.arange(hidden)).ravel()
-        inputs = np.stack([np.bincount(cells, part, 256 * hidden) for part in by_input]).reshape(3, 256, hidden)
+        inputs = (
+            np.stack([np.bincount(cells, part, 256 * hidden) for part in by_input]).reshape(3, 256, hidden)
+        )
         inputs[:, PAD] = 0
         recurrent = before.reshape(-1, hidden).T @ by_recalled.reshape(3, -1, hidden)
         return [inputs, recurrent, (by_logit @ states).sum(axis=0)]
@@ -71,11 +73,15 @@ class _Direction:
 class ByteNetwork:
     def __init__(self, labels: int, hidden: int, seed: int = 0, dtype: type = np.float32):
         self._chance = np.random.default_rng(seed)
-        self._layers = [(_Direction(hidden, labels, self._chance, dtype), slice(None, None, way)) for way in (1, -1)]
+        self._layers = [
+            (_Direction(hidden, labels, self._chance, dtype), slice(None, None, way)) for way in (1, -1)
+        ]
 
     @property
     def weights(self) -> list[np.ndarray]:
-        return [weight for layer, _ in self._layers for weight in (layer.inputs, layer.recurrent, layer.outputs)]
+        return [
+            weight for layer, _ in self._layers for weight in (layer.inputs, layer.recurrent, layer.outputs)
+        ]
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """By position, label and window. They are 0 at padding."""
@@ -93,7 +99,9 @@ class ByteNetwork:
             for gradient in layer.gradients(windows[way], steps, by_logit[way])
         ]
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, steps: int, batch: int = 48, rate: float = 0.05) -> None:
+    def fit(
+        self, windows: np.ndarray, labels: np.ndarray, steps: int, batch: int = 48, rate: float = 0.05
+    ) -> None:
         """Train on random batches in which all labels are equally likely."""
         optimizer, weight = Adam(self.weights, rate, steps), 1 / np.bincount(labels)[labels]
         for chosen in self._chance.choice(len(labels), (steps, batch), p=weight / weight.sum()):

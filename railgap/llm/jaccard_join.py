@@ -35,7 +35,9 @@ STEP_CELLS = 1 << 20
 LOOSE = -1
 
 
-def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8, tile_sets: int = TILE_SETS) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, words: int = 5, similarity: float = 0.8, tile_sets: int = TILE_SETS
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``content``, ``n_shingles`` and ``component_id``.
 
     A document's set holds the distinct runs of ``words`` words, split at ASCII white space and with
@@ -58,7 +60,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8,
         named = with_components(nodes, _spanning_links(sets, threshold, tile_sets), "first_id")
         judged = lookup_join(profiles, named.select("digest", "component_id"), ["digest"], "left")
         return scope.keep(
-            judged.selectExpr("doc_id", "content", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id")
+            judged.selectExpr(
+                "doc_id", "content", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"
+            )
         )
 
 
@@ -78,42 +82,60 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
     """The prefix tokens that several sets have, each with the most typical of these sets as its ``pivot``."""
     # Edits make rare tokens, which sort first. So an original's prefix reaches further than its copies'.
     typical = sets.withColumn("reach", F.expr("tokens[prefix - 1] - pmod(xxhash64(digest), 1048576)"))
-    postings = typical.selectExpr("node", "size", "reach", "posexplode(slice(tokens, 1, prefix)) AS (position, token)")
-    lists = postings.groupBy("token").agg(F.max_by("node", "reach").alias("pivot"), F.count("*").alias("owners"))
+    postings = typical.selectExpr(
+        "node", "size", "reach", "posexplode(slice(tokens, 1, prefix)) AS (position, token)"
+    )
+    lists = postings.groupBy("token").agg(
+        F.max_by("node", "reach").alias("pivot"), F.count("*").alias("owners")
+    )
     return lookup_join(postings, lists.where("owners > 1"), ["token"]).drop("reach", "owners")
 
 
 def _follow_leaders(sets: DataFrame, postings: DataFrame, threshold: Threshold) -> DataFrame:
     """Compare each set with the pivot that it meets most, and follow that one if they mostly agree."""
     votes = postings.groupBy("node", "size", "pivot").count()
-    choices = materialize(votes.groupBy("node", "size").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("leader")))
+    choices = materialize(
+        votes.groupBy("node", "size").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("leader"))
+    )
     own = choices.where("node != leader").join(sets.select("node", "tokens"), "node")
     compared = lookup_join(own, sets.selectExpr("node AS leader", "tokens AS base"), ["leader"]).withColumns(
         {"added": F.array_except("tokens", "base"), "removed": F.array_except("base", "tokens")}
     )
     sizes = (F.col("size") - F.size("added"), F.col("size"), F.size("base"))
-    following = compared.withColumn("linked", threshold.reached(*sizes)).where(Threshold(1, 2).reached(*sizes))
-    members = choices.drop("leader").join(following.select("node", "leader", "added", "removed", "linked"), "node", "left")
-    members = members.withColumns({"leader": F.coalesce("leader", "node"), "linked": F.coalesce("linked", F.lit(True))})
+    following = compared.withColumn("linked", threshold.reached(*sizes)).where(
+        Threshold(1, 2).reached(*sizes)
+    )
+    members = choices.drop("leader").join(
+        following.select("node", "leader", "added", "removed", "linked"), "node", "left"
+    )
+    members = members.withColumns(
+        {"leader": F.coalesce("leader", "node"), "linked": F.coalesce("linked", F.lit(True))}
+    )
     return members.withColumn("party", F.expr("2 * leader + if(linked, 0, 1)"))
 
 
 def _probe_index(postings: DataFrame, threshold: Threshold) -> DataFrame:
-    """For each ``node`` and its ``party``, every ``other`` party that may hold a link which is still needed."""
+    """For each ``node`` and its ``party``, every ``other`` party that may hold a missing link."""
     total = postings.count()
     buckets = max(task_count(postings), total // BUCKET_POSTINGS)
     postings = postings.withColumn("bucket", F.col("token") % buckets)
-    index = postings.groupBy("bucket", "token", "size", "party", "group").agg(F.min("position").alias("position"))
+    index = postings.groupBy("bucket", "token", "size", "party", "group").agg(
+        F.min("position").alias("position")
+    )
     salting = Salting.by_size(postings, ["bucket"], 2 * (total // buckets + 64))
     probes = dealt_groups(salting.to_one_slice(postings, ["node"]), "bucket", "_slice")
     met = probes.cogroup(dealt_groups(salting.to_every_slice(index), "bucket", "_slice"))
-    found = met.applyInArrow(lambda asking, entries: _probe_lists(asking, entries, threshold), "node long, party long, other long")
+    found = met.applyInArrow(
+        lambda asking, entries: _probe_lists(asking, entries, threshold), "node long, party long, other long"
+    )
     return found.distinct()
 
 
 def _probe_lists(probes: pa.Table, index: pa.Table, threshold: Threshold) -> pa.Table:
     index = index.sort_by([(name, "ascending") for name in ("token", "size", "position")])
-    entry, probe = ({name: table[name].to_numpy() for name in table.column_names} for table in (index, probes))
+    entry, probe = (
+        {name: table[name].to_numpy() for name in table.column_names} for table in (index, probes)
+    )
     opens_list, opens_block = changes(entry["token"]), changes(entry["token"], entry["size"])
     block_starts = np.flatnonzero(opens_block)
     block_keys = ((np.cumsum(opens_list) - 1) << 32 | entry["size"])[opens_block]
@@ -133,8 +155,12 @@ def _probe_lists(probes: pa.Table, index: pa.Table, threshold: Threshold) -> pa.
         for part in light_slices(read, STEP_CELLS):
             asking, met = np.repeat(visitor[part], read[part]), ranges(block_starts[block[part]], read[part])
             apart = (probe["group"][asking] != entry["group"][met]) | (entry["group"][met] == LOOSE)
-            wanted = probes.select(["node", "party"]).take(asking[apart]).append_column("other", [entry["party"][met[apart]]])
-            found.append(wanted.group_by(wanted.column_names, use_threads=False).aggregate([]).cast(found[0].schema))
+            wanted = probes.select(["node", "party"]).take(asking[apart]).append_column(
+                "other", [entry["party"][met[apart]]]
+            )
+            found.append(
+                wanted.group_by(wanted.column_names, use_threads=False).aggregate([]).cast(found[0].schema)
+            )
     return pa.concat_tables(found)
 
 
@@ -144,8 +170,16 @@ def _compare_parties(
     """Bring together, in tiles of bounded size, the members of two parties that asked for each other."""
     sides = requests.groupBy("party", "other").agg(F.ceil(F.count("*") / tile_sets).alias("tiles"))
     meetings = materialize(sides.join(sides.toDF("other", "party", "other_tiles"), ["party", "other"]))
-    followers = lookup_join(requests.join(members.select("node", "size", "added", "removed"), "node"), meetings, ["party", "other"])
-    leaders = lookup_join(meetings.withColumn("leader", F.expr("party div 2")), sets.selectExpr("node AS leader", "tokens AS added"), ["leader"])
+    followers = lookup_join(
+        requests.join(members.select("node", "size", "added", "removed"), "node"),
+        meetings,
+        ["party", "other"],
+    )
+    leaders = lookup_join(
+        meetings.withColumn("leader", F.expr("party div 2")),
+        sets.selectExpr("node AS leader", "tokens AS added"),
+        ["leader"],
+    )
     tiled = followers.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")).unionByName(
         leaders.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")), allowMissingColumns=True
     )
@@ -156,7 +190,9 @@ def _compare_parties(
         (here >= there).alias("right"),
         *("node", "size", "added", "removed"),
     )
-    return dealt_groups(visits, "meeting").applyInArrow(lambda tiles: _derive_links(tiles, threshold), "a long, b long")
+    return dealt_groups(visits, "meeting").applyInArrow(
+        lambda tiles: _derive_links(tiles, threshold), "a long, b long"
+    )
 
 
 def _derive_links(tiles: pa.Table, threshold: Threshold) -> pa.Table:
@@ -174,14 +210,19 @@ def _derive_links(tiles: pa.Table, threshold: Threshold) -> pa.Table:
 
 
 def _signed_products(left: pa.Table, right: pa.Table) -> np.ndarray:
-    """The dot products of all rows, as vectors with 1 for each ``added`` and -1 for each ``removed`` token."""
+    """The dot products of all rows, with 1 for each ``added`` and -1 for each ``removed`` token."""
 
     def cells(side: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tokens = [pc.list_flatten(side[name]).to_numpy() for name in ("added", "removed")]
-        rows = [row_numbers(pc.list_value_length(side[name]).fill_null(0).to_numpy()) for name in ("added", "removed")]
+        rows = [
+            row_numbers(pc.list_value_length(side[name]).fill_null(0).to_numpy())
+            for name in ("added", "removed")
+        ]
         return np.concatenate(tokens), np.concatenate(rows), np.repeat([1, -1], list(map(len, tokens)))
 
-    def dense(side: pa.Table, tokens: np.ndarray, rows: np.ndarray, signs: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    def dense(
+        side: pa.Table, tokens: np.ndarray, rows: np.ndarray, signs: np.ndarray, columns: np.ndarray
+    ) -> np.ndarray:
         column = np.searchsorted(columns[:-1], tokens)
         held, matrix = columns[column] == tokens, np.zeros((len(side), len(columns)), np.float32)
         matrix[rows[held], column[held]] = signs[held]

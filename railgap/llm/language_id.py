@@ -45,7 +45,11 @@ class LanguageModel:
         totals = np.zeros((len(texts), len(self.languages)))
         for start in range(0, len(rows), LANES):
             lanes = slice(start, start + LANES)
-            np.add.at(totals, rows[lanes], self.network.probabilities(np.ascontiguousarray(windows[:, lanes])).sum(axis=0).T)
+            np.add.at(
+                totals,
+                rows[lanes],
+                self.network.probabilities(np.ascontiguousarray(windows[:, lanes])).sum(axis=0).T,
+            )
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 0.5)
 
 
@@ -59,10 +63,14 @@ def train_language_model(
     left out. If none remain, the model knows no language. Raise ``hidden`` and ``steps`` for more
     than a handful of languages.
     """
-    rows = labelled.select(F.col("lang").cast("string"), text()).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = labelled.select(F.col("lang").cast("string"), text()).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
     lot = F.xxhash64("text", F.lit(seed))
     start = F.pmod(lot, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int")
-    excerpts = rows.select("lang", lot.alias("lot"), F.substring("text", start + 1, EXCERPT_CHARS).alias("text"))
+    excerpts = rows.select(
+        "lang", lot.alias("lot"), F.substring("text", start + 1, EXCERPT_CHARS).alias("text")
+    )
     drawn = top_per_group(excerpts, ["lang"], ["lot"], sample_docs)
     sample = drawn.orderBy("place", "lang").limit(sample_docs).toArrow()
 
@@ -84,14 +92,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             pooled = model.pooled(batch["text"])
-            known = pc.and_(pc.match_substring_regex(batch["text"], r"\pL"), model.languages != [UNDETERMINED])
+            known = pc.and_(
+                pc.match_substring_regex(batch["text"], r"\pL"), model.languages != [UNDETERMINED]
+            )
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "content": batch["content"],
-                    "lang_pred": pc.if_else(known, pa.array(model.languages).take(pooled.argmax(axis=1)), UNDETERMINED),
+                    "lang_pred": pc.if_else(
+                        known, pa.array(model.languages).take(pooled.argmax(axis=1)), UNDETERMINED
+                    ),
                     "score": pc.if_else(known, pooled.max(axis=1), 0.0),
-                    "probabilities": to_lists(pooled.ravel(), offsets_of(np.full(len(batch), pooled.shape[1]))),
+                    "probabilities": to_lists(
+                        pooled.ravel(), offsets_of(np.full(len(batch), pooled.shape[1]))
+                    ),
                 }
             )
 

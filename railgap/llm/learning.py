@@ -16,7 +16,9 @@ class Adam:
         for (weight, mean, square), gradient in zip(self._state, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            weight -= rate * mean / (1 - 0.9**self._taken) / (np.sqrt(square / (1 - 0.99**self._taken)) + 1e-8)
+            weight -= rate * mean / (1 - 0.9**self._taken) / (
+                np.sqrt(square / (1 - 0.99**self._taken)) + 1e-8
+            )
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

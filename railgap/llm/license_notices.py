@@ -23,8 +23,8 @@ NOTICES = {
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-        "is hereby granted",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+        "fee is hereby granted",
         "under the ISC License",
         "SPDX-License-Identifier: ISC",
     ),
@@ -35,13 +35,17 @@ NOTICES = {
     ),
     **{
         family: (
-            f"you can redistribute it and/or modify it under the terms of the GNU {name} License as published "
-            "by the Free Software Foundation",
+            f"you can redistribute it and/or modify it under the terms of the GNU {name} License as "
+            "published by the Free Software Foundation",
             f"under the GNU {name} License, version 3",
             f"under the GNU {family}",
             f"SPDX-License-Identifier: {family}-3.0",
         )
-        for family, name in {"GPL": "General Public", "LGPL": "Lesser General Public", "AGPL": "Affero General Public"}.items()
+        for family, name in {
+            "GPL": "General Public",
+            "LGPL": "Lesser General Public",
+            "AGPL": "Affero General Public",
+        }.items()
     },
     **{
         family: (f"under a Creative Commons {name} 4.0 International License", f"under {family} 4.0")
@@ -65,7 +69,14 @@ NOTICES = {
 }
 
 # What comes before a wording that starts with "under".
-LEAD_INS = ("Licensed", "Released", "Distributed", "Available", "This work is licensed", "This software is published")
+LEAD_INS = (
+    "Licensed",
+    "Released",
+    "Distributed",
+    "Available",
+    "This work is licensed",
+    "This software is published",
+)
 
 # Grants of a licence of no known family, with a place for its name.
 OTHER_GRANTS = (

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from railgap.llm.arrays import changes, from_binary, runs, small_batches
 from railgap.llm.learning import Adam, sigmoid
@@ -26,9 +27,15 @@ UNKNOWN = "unknown"
 BATCH_BYTES = 1 << 20
 BACKGROUND_CHARS = 300
 NOTICE = pa.struct(
-    {"family": pa.string(), "probability": pa.float64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+    {
+        "family": pa.string(),
+        "probability": pa.float64(),
+        "similarity": pa.float64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+    }
 )
-SCHEMA = "doc_id long, notices array<struct<family: string, probability: double, similarity: double, start: long, end: long>>"
+SCHEMA = from_arrow_schema(pa.schema({"doc_id": pa.int64(), "notices": pa.list_(NOTICE)}))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,18 +68,28 @@ class _Features:
         pairs = np.unique(word[follows - 1] * self.first_pair + word[follows])
         self._pairs, self.count = pa.array(pairs), self.first_pair + len(pairs)
 
-    def _known_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _known_words(
+        self, data: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, starts = _words(data, offsets)
         word = pc.index_in(hashes, self._words).fill_null(-1).to_numpy()
         known = np.flatnonzero(word >= 0)
         row = np.searchsorted(offsets, starts[known], "right") - 1
-        return row, word[known].astype(np.int64), 1 + np.flatnonzero((np.diff(known) == 1) & (np.diff(row) == 0))
+        return row, word[known].astype(np.int64), 1 + np.flatnonzero(
+            (np.diff(known) == 1) & (np.diff(row) == 0)
+        )
 
     def sparse(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a paragraph and a feature that it has, in order."""
         row, word, follows = self._known_words(data, offsets)
-        pair = pc.index_in(word[follows - 1] * self.first_pair + word[follows], self._pairs).fill_null(-1).to_numpy()
-        cells = np.concatenate([row * self.count + word, (row[follows] * self.count + self.first_pair + pair)[pair >= 0]])
+        pair = (
+            pc.index_in(word[follows - 1] * self.first_pair + word[follows], self._pairs)
+            .fill_null(-1)
+            .to_numpy()
+        )
+        cells = np.concatenate(
+            [row * self.count + word, (row[follows] * self.count + self.first_pair + pair)[pair >= 0]]
+        )
         cells.sort()
         return np.divmod(cells[changes(cells)], self.count)
 
@@ -95,7 +112,9 @@ class LicenseClassifier:
         self.families = [*notices, UNKNOWN]
         templates = [wording for wordings in notices.values() for wording in wordings]
         leads = [f"{lead_in} under" for lead_in in LEAD_INS]
-        self._features = _Features([*templates, *(grant.format("x") for grant in OTHER_GRANTS), *leads, *DECOYS])
+        self._features = _Features(
+            [*templates, *(grant.format("x") for grant in OTHER_GRANTS), *leads, *DECOYS]
+        )
         self._templates = self._features.dense(templates)
         self._templates[:, : self._features.first_pair] = 0
         self._templates /= np.maximum(self._templates.sum(axis=1, keepdims=True), 1)
@@ -123,7 +142,9 @@ class LicenseClassifier:
             np.maximum.at(similarities, self._template_family, shares.astype(float).round(4))
             confirmed = [
                 (family, probability, similarity)
-                for family, probability, similarity in zip(self.families, probabilities[hit].tolist(), similarities)
+                for family, probability, similarity in zip(
+                    self.families, probabilities[hit].tolist(), similarities
+                )
                 if probability >= min_probability and similarity >= min_similarity
             ]
             start, end = bounds[paragraph[firsts[hit]] :][:2]
@@ -144,7 +165,9 @@ def _example(
         parts.append(chance.choice(DECOYS) if chance.random() < 0.3 else " etc ".join(stray_words))
     for family in families:
         name = "".join(chance.choices(string.ascii_lowercase, k=7))
-        words = (chance.choice(OTHER_GRANTS).format(name) if family == UNKNOWN else chance.choice(notices[family])).split()
+        words = (
+            chance.choice(OTHER_GRANTS).format(name) if family == UNKNOWN else chance.choice(notices[family])
+        ).split()
         if len(words) > 10:
             words = [word for word in words if not word.islower() or chance.random() > 0.08]
         parts.append(" ".join([chance.choice(LEAD_INS), *words] if words[0] == "under" else words))
@@ -152,10 +175,14 @@ def _example(
     return ". ".join(parts), families
 
 
-def _fit_calibrated(features: np.ndarray, labels: np.ndarray, steps: int = 800) -> tuple[np.ndarray, np.ndarray]:
+def _fit_calibrated(
+    features: np.ndarray, labels: np.ndarray, steps: int = 800
+) -> tuple[np.ndarray, np.ndarray]:
     """Fit on four fifths of the rows, and scale each class's logits to suit the held-out fifth."""
     split = len(labels) * 4 // 5
-    weights, bias = np.zeros((features.shape[1], labels.shape[1]), np.float32), np.full(labels.shape[1], -6, np.float32)
+    weights, bias = np.zeros((features.shape[1], labels.shape[1]), np.float32), np.full(
+        labels.shape[1], -6, np.float32
+    )
     optimizer = Adam([weights, bias], 0.1, steps)
     for rows in np.random.default_rng(0).integers(split, size=(steps, 128)):
         errors = (sigmoid(features[rows] @ weights + bias) - labels[rows]) / len(rows)
@@ -171,10 +198,16 @@ def _fit_calibrated(features: np.ndarray, labels: np.ndarray, steps: int = 800)
     return weights * best, bias * best
 
 
-def train_license_classifier(docs: DataFrame, background_docs: int = 2000, seed: int = 0) -> LicenseClassifier:
+def train_license_classifier(
+    docs: DataFrame, background_docs: int = 2000, seed: int = 0
+) -> LicenseClassifier:
     """Train against excerpts of at most ``background_docs`` documents, drawn by hash, as ordinary text."""
-    excerpts = docs.select(F.xxhash64(text(), F.lit(seed)).alias("lot"), F.left(text(), F.lit(BACKGROUND_CHARS)))
-    return LicenseClassifier(excerpts.orderBy("lot").limit(background_docs).toArrow()[1].to_pylist(), seed=seed)
+    excerpts = docs.select(
+        F.xxhash64(text(), F.lit(seed)).alias("lot"), F.left(text(), F.lit(BACKGROUND_CHARS))
+    )
+    return LicenseClassifier(
+        excerpts.orderBy("lot").limit(background_docs).toArrow()[1].to_pylist(), seed=seed
+    )
 
 
 def scan_licenses(

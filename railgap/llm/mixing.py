@@ -41,11 +41,17 @@ class Mixer:
         pattern = F.coalesce(F.to_json(F.array_sort(F.array_distinct(names))), F.lit("[]"))
         words = F.regexp_count(text(), F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
         self._docs, self._content = docs, content_key(pattern)
-        self._measured = materialize(docs.select(doc_id(), self._content, pattern.alias("pattern"), words.alias("size")))
-        totals = self._measured.groupBy("pattern").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        self._measured = materialize(
+            docs.select(doc_id(), self._content, pattern.alias("pattern"), words.alias("size"))
+        )
+        totals = self._measured.groupBy("pattern").agg(
+            F.sum("size").alias("size"), F.count("*").alias("rows")
+        )
         self._totals = totals.orderBy("pattern").limit(max_patterns + 1).collect()
         if len(self._totals) > max_patterns:
-            raise ValueError(f"there are more than {max_patterns} combinations of sources; group them or raise max_patterns")
+            raise ValueError(
+                f"over {max_patterns} combinations of sources; group them or raise max_patterns"
+            )
 
     @property
     def source_sizes(self) -> dict[Name, int]:
@@ -66,14 +72,23 @@ class Mixer:
         flow = cheapest_flow(sizes, {name: round(target) for name, target in targets.items()}, max_repeats)
         spark = self._docs.sparkSession
         rates = spark.sparkContext.broadcast(
-            {names: [words / max(1, sizes[names]) for words in given.values()] for names, given in flow.items()}
+            {
+                names: [words / max(1, sizes[names]) for words in given.values()]
+                for names, given in flow.items()
+            }
         )
         counts = spark.createDataFrame(
-            [(total.pattern, -(-total.rows // CELL_DOCS)) for total in self._totals], "pattern string, cells long"
+            [
+                (total.pattern, -(-total.rows // CELL_DOCS)) for total in self._totals
+            ], "pattern string, cells long"
         )
         lot = F.xxhash64("doc_id", "content", F.lit(seed))
-        dealt = self._measured.join(F.broadcast(counts), "pattern").withColumns({"lot": lot, "cell": F.pmod(lot, "cells")})
-        return dealt_groups(dealt, "pattern", "cell").applyInArrow(lambda cell: _fill(cell, rates.value, max_repeats), PLAN)
+        dealt = self._measured.join(F.broadcast(counts), "pattern").withColumns(
+            {"lot": lot, "cell": F.pmod(lot, "cells")}
+        )
+        return dealt_groups(dealt, "pattern", "cell").applyInArrow(
+            lambda cell: _fill(cell, rates.value, max_repeats), PLAN
+        )
 
     def take(self, plan: DataFrame) -> DataFrame:
         """The mix itself: all columns of the documents, each as often as ``plan`` says."""
@@ -96,7 +111,9 @@ def _fill(cell: pa.Table, rates: Mapping[tuple, list[float]], max_repeats: int)
             taken[chosen, source] += 1
             missing -= sizes[chosen].sum()
 
-    copies, places, labels = taken.sum(axis=1), np.tile(np.arange(len(names)), len(sizes)), pa.array(names, pa.string())
+    copies, places, labels = (
+        taken.sum(axis=1), np.tile(np.arange(len(names)), len(sizes)), pa.array(names, pa.string())
+    )
     return pa.table(
         {
             "doc_id": cell["doc_id"],
@@ -110,7 +127,7 @@ def _fill(cell: pa.Table, rates: Mapping[tuple, list[float]], max_repeats: int)
 
 
 def _nearest_sum(sizes: np.ndarray, wanted: int) -> np.ndarray:
-    """Choose, in order, every size that still fits. Then trade the last ones for a larger, if that is closer."""
+    """Choose, in order, all sizes that still fit. Trade the last ones for a larger if that is closer."""
     chosen = np.zeros(len(sizes), bool)
     while len(fitting := np.flatnonzero(~chosen & (sizes <= wanted))):
         fitting = fitting[np.cumsum(sizes[fitting]) <= wanted]

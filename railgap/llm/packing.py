@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgap.llm.arrays import cut_rows, from_binary, offsets_of, ranges, row_numbers, small_batches, to_binary
+from railgap.llm.arrays import (
+    cut_rows,
+    from_binary,
+    offsets_of,
+    ranges,
+    row_numbers,
+    small_batches,
+    to_binary,
+)
 from railgap.llm.cutting_stock import whole_patterns
 from railgap.llm.tables import doc_id, text, with_rank
 from railgap.llm.tokenizer import BATCH_BYTES, Encoder
@@ -36,7 +44,9 @@ class _Layout(NamedTuple):
         return self.first_position[run] + sequence * capacity + place * lengths
 
 
-def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 1024, max_padding: float = 0.02) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, encoder: Encoder, capacity: int = 1024, max_padding: float = 0.02
+) -> DataFrame:
     """One row per piece of a document, with its ``sequence_id`` and its ``offset`` there.
 
     A piece has ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start`` on, as little-endian
@@ -86,10 +96,14 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)
-    ids, length = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more)), F.col("n_tokens")
+    ids, length = (
+        F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more)), F.col("n_tokens")
+    )
     padded = F.when(F.bit_count(length) == 1, length).otherwise(capacity).cast("int")
     ids = F.call_function("rpad", ids, 4 * padded, F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
+    return sequences.select(
+        "sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), ids.alias("ids")
+    )
 
 
 def _cut(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:

@@ -40,7 +40,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        spans = F.transform(
+            findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"])
+        )
         return F.array_join(spans, ",")
 
     return scan_secrets(load_documents(spark, data_dir)).select(
@@ -68,7 +70,9 @@ def stored_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write the corpus as Huffman-coded token ids, and report what the files hold per document."""
     path = f"{output_folder(spark, out_dir)}/tokens"
     write_token_files(load_documents(spark, data_dir), path, Encoder())
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +107,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "source string, source_size long, target double",
     )
     planned = mixer.plan(targets, MAX_REPEATS).join(F.broadcast(per_source), F.expr("sources[0] <=> source"))
-    return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    return planned.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    )
 
 
 def standard_targets(sizes: dict[Name, int]) -> dict[Name, float]:
@@ -116,7 +122,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
-    return predicted.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+    return predicted.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

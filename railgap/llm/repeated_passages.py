@@ -82,12 +82,18 @@ def remove_repeats(docs: DataFrame, window: int = 100, block_bytes: int = BLOCK_
 def _find_marks(blocks: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     counters = max(task_count(blocks), blocks.count() // BLOCKS_PER_COUNTER)
     sightings = blocks.mapInArrow(lambda rows: _sight_anchors(rows, window, counters), SIGHTINGS)
-    routes = materialize(dealt_groups(sightings, "target").applyInArrow(lambda seen: _route(seen, shard_bytes), ROUTES))
+    routes = materialize(
+        dealt_groups(sightings, "target").applyInArrow(lambda seen: _route(seen, shard_bytes), ROUTES)
+    )
 
     shards = max(task_count(blocks), (routes.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes)
     routed = dealt_groups(blocks, "block").cogroup(dealt_groups(routes, "block"))
-    segments = routed.applyInArrow(lambda block, found: _cut_segments(_Block.of(block), found, window, shards), SEGMENTS)
-    marks = materialize(dealt_groups(segments, "target").applyInArrow(lambda shard: _mark_repeats(shard, window), MARKS))
+    segments = routed.applyInArrow(
+        lambda block, found: _cut_segments(_Block.of(block), found, window, shards), SEGMENTS
+    )
+    marks = materialize(
+        dealt_groups(segments, "target").applyInArrow(lambda shard: _mark_repeats(shard, window), MARKS)
+    )
 
     place = F.row_number().over(Window.partitionBy("content").orderBy("doc_id", "block", "start"))
     beaten = marks.where("content IS NOT NULL").withColumn("place", place).where("place > 1").drop("place")
@@ -114,7 +120,9 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
     for batch in small_batches(batches, "text", block_bytes):
         data, offsets = from_binary(batch["text"])
         doc_ids = to_lists(batch["doc_id"], np.array([0, len(batch)]))
-        yield pa.record_batch({"doc_ids": doc_ids, "offsets": [offsets.tobytes()], "texts": [zstandard.compress(data, 1)]})
+        yield pa.record_batch(
+            {"doc_ids": doc_ids, "offsets": [offsets.tobytes()], "texts": [zstandard.compress(data, 1)]}
+        )
 
 
 def _sight_anchors(batches: Iterator[pa.RecordBatch], window: int, counters: int) -> Iterator[pa.RecordBatch]:
@@ -124,7 +132,9 @@ def _sight_anchors(batches: Iterator[pa.RecordBatch], window: int, counters: int
         found = found.take(np.argsort(found.anchor))
         firsts, counts = runs(found.anchor)
         sizes = np.add.reduceat(found.windows + window - 1, firsts)
-        records = np.rec.fromarrays([found.anchor[firsts], sizes, (counts > 1) | found.recurring[firsts]], SIGHTING)
+        records = np.rec.fromarrays(
+            [found.anchor[firsts], sizes, (counts > 1) | found.recurring[firsts]], SIGHTING
+        )
         sent = parcels(records, scramble(found.anchor[firsts]) % counters)
         yield sent.append_column("block", pa.array(np.full(len(sent), block.number)))
 
@@ -138,7 +148,10 @@ def _route(sightings: pa.Table, shard_bytes: int) -> pa.Table:
     routes = np.rec.fromarrays([records["anchor"][wanted], salts[anchor[wanted]]], ROUTE)
     offsets = np.searchsorted(wanted, offsets)
     sizes = np.diff(offsets_of(records["bytes"][wanted].astype(np.int64))[offsets])
-    return pa.table({"block": sightings["block"], "records": to_binary(routes, offsets), "bytes": sizes}).filter(sizes > 0)
+    return (
+        pa.table({"block": sightings["block"], "records": to_binary(routes, offsets), "bytes": sizes})
+        .filter(sizes > 0)
+    )
 
 
 def _cut_segments(block: _Block, received: pa.Table, window: int, shards: int) -> pa.Table:
@@ -151,7 +164,9 @@ def _cut_segments(block: _Block, received: pa.Table, window: int, shards: int) -
 
     order = np.argsort(targets)
     found, (firsts, counts) = found.take(order), runs(targets[order])
-    doc_ids = block.doc_ids.fill_null(LAST_ID).to_numpy()[np.searchsorted(block.offsets, found.start, "right") - 1]
+    doc_ids = block.doc_ids.fill_null(LAST_ID).to_numpy()[
+        np.searchsorted(block.offsets, found.start, "right") - 1
+    ]
     records = np.rec.fromarrays([doc_ids, found.start, found.windows, salts[order] > 1], SEGMENT)
     texts = _slices(block.data, found.start, found.windows + window - 1)
     compress = zstandard.ZstdCompressor(1).compress
@@ -187,10 +202,20 @@ def _mark_repeats(received: pa.Table, window: int) -> pa.Table:
     suffixes = ranges(bounds[:-1], segments["windows"][new])
     repeated = _repeated_windows(data, suffixes, window)
 
-    def marks(segment: np.ndarray, skipped: np.ndarray, windows: np.ndarray, content: list | None = None) -> pa.Table:
-        numbers = [blocks[segment], segments["start"][segment] + skipped, windows, segments["doc_id"][segment]]
+    def marks(
+        segment: np.ndarray, skipped: np.ndarray, windows: np.ndarray, content: list | None = None
+    ) -> pa.Table:
+        numbers = [
+            blocks[segment],
+            segments["start"][segment] + skipped,
+            windows,
+            segments["doc_id"][segment],
+        ]
         last = pa.nulls(len(segment), pa.binary()) if content is None else pa.array(content, pa.binary())
-        return pa.table([*(column.astype(np.int64) for column in numbers), last], ["block", "start", "windows", "doc_id", "content"])
+        return pa.table(
+            [*(column.astype(np.int64) for column in numbers), last],
+            ["block", "start", "windows", "doc_id", "content"],
+        )
 
     def locate(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inside = np.searchsorted(bounds, positions, "right") - 1
@@ -229,7 +254,9 @@ def _cut_out(block: _Block, marks: pa.Table, window: int) -> pa.Table:
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(block.data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     spans_before = np.searchsorted(rows, np.arange(len(block.offsets)))
-    spans = pa.StructArray.from_arrays([starts - block.offsets[rows], ends - block.offsets[rows]], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [starts - block.offsets[rows], ends - block.offsets[rows]], ["start", "end"]
+    )
     return pa.table(
         {
             "doc_id": block.doc_ids,

@@ -19,14 +19,19 @@ from railgap.llm.tables import doc_id, text
 
 # Per kind: its pattern, whose last group is the secret, and the secret's least length.
 SHAPES = {
-    "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (
+        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        6,
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 NOVEL = "novel"
 
 # Sensitive places: after a telling name, the password of a URL, and the body of a private key.
-CUES = "auth|basic|bearer|cookie|credential|key|passphrase|passw|private|pwd|salt|secret|session|signature|token"
+CUES = (
+    "auth|basic|bearer|cookie|credential|key|passphrase|passw|private|pwd|salt|secret|session|signature|token"
+)
 SENSITIVE_PLACES = (
     rf"""(?i:{CUES})[\w-]{{0,24}}["'\]]{{0,2}}(?:\x20*(?:=>|:=|[:=(,>])\x20*|\x20is\x20|\x20)["']?"""
     r"([\w+/.=~!@#$%^&*-]{11,}[\w+/=])",
@@ -51,7 +56,9 @@ CONTEXT_CHARS = 512
 COMPRESSION_LEVEL = 15
 # Without something that compresses well, a short context is stored raw, and every byte costs the same.
 LEAD_IN = b" " * 64
-FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "marginal_bytes": pa.int64()})
+FINDING = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "marginal_bytes": pa.int64()}
+)
 SCHEMA = "doc_id long, findings array<struct<kind: string, start: long, end: long, marginal_bytes: long>>"
 
 
@@ -59,7 +66,9 @@ class _Scanner:
     def __init__(self, identifiers: Sequence[str], least_bytes: float, bytes_per_char: float):
         spellings = (spell(word) for spell in (str.upper, str.title, str.lower) for word in identifiers)
         primer = zstandard.ZstdCompressionDict("_".join(spellings).encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        self._compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL, primer, write_content_size=False).compress
+        self._compress = zstandard.ZstdCompressor(
+            COMPRESSION_LEVEL, primer, write_content_size=False
+        ).compress
         self._shapes = [(kind, re.compile(shape, re.ASCII), least) for kind, (shape, least) in SHAPES.items()]
         self._places = re.compile("|".join(SENSITIVE_PLACES), re.ASCII)
         self._least_bytes, self._bytes_per_char = least_bytes, bytes_per_char
@@ -104,7 +113,9 @@ def scan_secrets(
     byte per character. The secrets themselves are never returned. Null and empty texts have no
     findings, and repeated rows are each reported. Nothing is shuffled.
     """
-    anything = "|".join([*(shape for shape, _ in SHAPES.values()), *SENSITIVE_PLACES]).replace(r"\s+", r"[\s\v]+")
+    anything = (
+        "|".join([*(shape for shape, _ in SHAPES.values()), *SENSITIVE_PLACES]).replace(r"\s+", r"[\s\v]+")
+    )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _Scanner(identifiers, least_bytes, bytes_per_char)

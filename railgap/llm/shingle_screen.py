@@ -13,7 +13,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgap.llm.arrays import PARCELS, from_binary, offsets_of, parcels, ranges, runs, small_batches, to_binary, to_lists
+from railgap.llm.arrays import (
+    PARCELS,
+    from_binary,
+    offsets_of,
+    parcels,
+    ranges,
+    runs,
+    small_batches,
+    to_binary,
+    to_lists,
+)
 from railgap.llm.shingles import COUNTERS, Threshold, frequency_levels, rarest_first, shingle_sets
 from railgap.llm.tables import content_key, dealt_groups, doc_id, task_count, text
 from railgap.operators.skew import broadcast_if_few
@@ -23,6 +33,7 @@ POSTING_BATCH_BYTES = 8 << 20
 BUCKET_POSTINGS = 1 << 19
 STRIPES = 256
 BROADCAST_SUSPECTS = 500_000
+PROFILES = "doc_id long, content long, size long, digest binary, needed long, postings long, prefix binary"
 POSTING = np.dtype([("token", "<i8"), ("owner", "<i8")])
 # In place of an owner: the token has several. In place of a token: the owner has one that is shared.
 SHARED = -1
@@ -39,10 +50,12 @@ class ShingleScreen:
     def __init__(self, docs: DataFrame, words: int, threshold: Threshold):
         self._rows = docs.select(doc_id(), content_key(), text())
         self._words, self._threshold = words, threshold
-        self._levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(_count_shingles(self._rows, words)))
+        self._levels = docs.sparkSession.sparkContext.broadcast(
+            frequency_levels(_count_shingles(self._rows, words))
+        )
 
     def profiles(self) -> DataFrame:
-        """Per row: its set's ``size`` and ``digest``, and the longer ``prefix`` of which it must share ``needed``."""
+        """Per row: its set's ``size``, ``digest`` and longer ``prefix``, and the shared tokens ``needed``."""
         words, threshold, levels = self._words, self._threshold, self._levels
 
         def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,35 +76,48 @@ class ShingleScreen:
                     }
                 )
 
-        schema = "doc_id long, content long, size long, digest binary, needed long, postings long, prefix binary"
-        return self._rows.mapInArrow(profile, schema)
+        return self._rows.mapInArrow(profile, PROFILES)
 
     def suspects(self, profiles: DataFrame) -> DataFrame:
-        """The ``digest``, ``tokens`` and ``prefix`` length of the distinct sets that pass, from stored profiles."""
+        """The ``digest``, ``tokens`` and ``prefix`` length of the distinct stored profiles that pass."""
         words, threshold, levels = self._words, self._threshold, self._levels
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text", BATCH_BYTES):
                 shingles, offsets = shingle_sets(batch["text"], words)
                 tokens = to_lists(rarest_first(shingles, offsets, levels.value), offsets)
-                yield pa.record_batch({"digest": batch["digest"], "tokens": tokens, "prefix": threshold.prefix(np.diff(offsets))})
+                yield pa.record_batch(
+                    {
+                        "digest": batch["digest"],
+                        "tokens": tokens,
+                        "prefix": threshold.prefix(np.diff(offsets)),
+                    }
+                )
 
         owned = profiles.withColumns({"owner": F.xxhash64("digest"), "key": F.struct("doc_id", "content")})
-        buckets = max(task_count(profiles), (profiles.agg(F.sum("postings")).first()[0] or 0) // BUCKET_POSTINGS)
-        postings = owned.select("owner", "prefix").mapInArrow(lambda batches: _post(batches, buckets), PARCELS)
+        buckets = max(
+            task_count(profiles), (profiles.agg(F.sum("postings")).first()[0] or 0) // BUCKET_POSTINGS
+        )
+        postings = owned.select("owner", "prefix").mapInArrow(
+            lambda batches: _post(batches, buckets), PARCELS
+        )
         credits = dealt_groups(postings, "target").applyInArrow(_count_shared, "owner long, shared long")
         distinct = owned.groupBy("digest", "owner", "needed").agg(F.min("key").alias("key"))
         counted = distinct.join(credits.groupBy("owner").agg(F.sum("shared").alias("shared")), "owner")
         samples = counted.where("shared >= needed").select("digest", "key")
         texts = self._rows.select(F.struct("doc_id", "content").alias("key"), "text")
         chosen = texts.join(broadcast_if_few(samples, BROADCAST_SUSPECTS), "key").dropDuplicates(["digest"])
-        return chosen.select("digest", "text").mapInArrow(tokenize, "digest binary, tokens array<long>, prefix long")
+        return chosen.select("digest", "text").mapInArrow(
+            tokenize, "digest binary, tokens array<long>, prefix long"
+        )
 
 
 def _count_shingles(rows: DataFrame, words: int) -> np.ndarray:
     def stripes(numbers: np.ndarray, counters: np.ndarray) -> pa.RecordBatch:
         offsets = np.arange(len(numbers) + 1) * (COUNTERS // STRIPES)
-        return pa.record_batch({"stripe": numbers, "counters": to_binary(counters.astype(np.float32).ravel(), offsets)})
+        return pa.record_batch(
+            {"stripe": numbers, "counters": to_binary(counters.astype(np.float32).ravel(), offsets)}
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.int64)
@@ -122,15 +148,19 @@ def _has_two_owners(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     postings = postings[np.argsort(postings["token"])]
     firsts, counts = runs(postings["token"])
     owners = postings["owner"]
-    return postings, np.repeat(np.minimum.reduceat(owners, firsts) != np.maximum.reduceat(owners, firsts), counts)
+    return postings, np.repeat(
+        np.minimum.reduceat(owners, firsts) != np.maximum.reduceat(owners, firsts), counts
+    )
 
 
 def _post(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send each prefix token to its bucket. One that is shared within a batch, as hot ones are, goes only once."""
+    """Send each prefix token to its bucket. One that is shared within a batch, like a hot one, goes once."""
     for batch in small_batches(batches, "prefix", POSTING_BATCH_BYTES):
         owners, rows = np.unique(batch["owner"].to_numpy(), return_index=True)
         tokens, offsets = from_binary(batch["prefix"].take(rows), np.int64)
-        postings, shared = _has_two_owners(np.rec.fromarrays([tokens, np.repeat(owners, np.diff(offsets))], POSTING))
+        postings, shared = _has_two_owners(
+            np.rec.fromarrays([tokens, np.repeat(owners, np.diff(offsets))], POSTING)
+        )
         settled = np.unique(postings["token"][shared])
         targets = np.concatenate([np.where(shared, postings["owner"], postings["token"]), settled]) % buckets
         postings["token"][shared] = SHARED

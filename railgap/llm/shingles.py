@@ -56,7 +56,9 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     combined = sum(padded[place : place - words] * factor for place, factor in enumerate(factors))
 
     counts = np.maximum(counts - words + 1, counts > 0)
-    shingles, offsets = scramble(combined[ranges(firsts[:-1], counts)]) >> (64 - HASH_BITS), offsets_of(counts)
+    shingles, offsets = (
+        scramble(combined[ranges(firsts[:-1], counts)]) >> (64 - HASH_BITS), offsets_of(counts)
+    )
     is_new = changes(_sort_rows(shingles, offsets))
     is_new[offsets[:-1][counts > 0]] = True
     distinct = np.flatnonzero(is_new)
@@ -71,7 +73,9 @@ def frequency_levels(counters: np.ndarray) -> np.ndarray:
 
 def rarest_first(shingles: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The ragged shingles as tokens, ascending within each set."""
-    return _sort_rows(levels.take(shingles & (COUNTERS - 1)).astype(np.int64) << HASH_BITS | shingles, offsets)
+    return _sort_rows(
+        levels.take(shingles & (COUNTERS - 1)).astype(np.int64) << HASH_BITS | shingles, offsets
+    )
 
 
 def _sort_rows(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ def dealt_groups(df: DataFrame, *keys: str) -> GroupedData:
 def take_rows(docs: DataFrame, chosen: DataFrame, content: Column) -> DataFrame:
     """The rows of ``docs`` that ``chosen`` names by ``doc_id`` and ``content``, ``copies`` times each.
 
-    Rows that agree in both count as one document, and any one of them stands for it.
+    Rows that agree in both are interchangeable: their ``copies`` add up, and any one stands for all.
     """
     keys = ["doc_id", "content"]
     keyed = docs.select(F.struct(doc_id(), content).alias("key"), F.struct("*").alias("row"))
@@ -56,8 +56,12 @@ def with_rank(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     Rows are numbered inside sorted ranges. Only one count per range, and so per task, is broadcast.
     """
-    ranged = materialize(df.repartitionByRange(task_count(df), *order).withColumn("_range", F.spark_partition_id()))
-    firsts = ranged.groupBy("_range").count().withColumn("_first", sum_before("count", Window.orderBy("_range")))
+    ranged = materialize(
+        df.repartitionByRange(task_count(df), *order).withColumn("_range", F.spark_partition_id())
+    )
+    firsts = ranged.groupBy("_range").count().withColumn(
+        "_first", sum_before("count", Window.orderBy("_range"))
+    )
     numbered = ranged.withColumn(name, F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     return numbered.join(F.broadcast(firsts), "_range").select(
         *df.columns, (F.col("_first") + F.col(name) - 1).alias(name)

@@ -26,7 +26,9 @@ DECODE_BYTES = 512 << 10
 CODED = "doc_id long, n_tokens long, checkpoints array<long>, payload binary"
 
 
-def write_token_files(docs: DataFrame, path: str, encoder: Encoder, max_bits: int = 18, block_ids: int = 256) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, encoder: Encoder, max_bits: int = 18, block_ids: int = 256
+) -> None:
     """Tokenize every row once, fit one code to the counts of all ids, and write a new store at ``path``.
 
     A null or empty text is just the end id. Repeated rows are all stored; those with one ``doc_id``
@@ -40,7 +42,9 @@ def write_token_files(docs: DataFrame, path: str, encoder: Encoder, max_bits: in
             coded = plain.keep(_compress(tokens, lengths, block_ids, encoder.dtype))
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("payload"), F.col("row")]
         in_order = coded.repartitionByRange(task_count(docs), *order).sortWithinPartitions(*order).drop("row")
-        placed = in_order.mapInArrow(_add_offsets, f"{CODED}, offset long").withColumn("shard", F.spark_partition_id())
+        placed = in_order.mapInArrow(_add_offsets, f"{CODED}, offset long").withColumn(
+            "shard", F.spark_partition_id()
+        )
         placed.write.parquet(f"{path}/documents", compression="none")
 
     code = pa.table({"lengths": [lengths.tobytes()], "block_ids": [block_ids]})
@@ -62,10 +66,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             (data, byte_offsets), counts = from_binary(batch["payload"]), batch["n_tokens"].to_numpy()
             rows, _, sizes = cut_rows(counts, block_ids)
             ids = code.decode(data, 8 * byte_offsets[rows] + batch["checkpoints"].flatten().to_numpy(), sizes)
-            yield batch.select(["doc_id", "start", "n_tokens"]).append_column("ids", to_binary(ids, offsets_of(counts)))
+            yield batch.select(["doc_id", "start", "n_tokens"]).append_column(
+                "ids", to_binary(ids, offsets_of(counts))
+            )
 
     # There is one shard per task of the job that wrote the store.
-    stored = spark.read.parquet(f"{path}/documents").join(F.broadcast(spark.read.parquet(f"{path}/shards")), "shard")
+    stored = spark.read.parquet(f"{path}/documents").join(
+        F.broadcast(spark.read.parquet(f"{path}/shards")), "shard"
+    )
     located = stored.selectExpr("doc_id", "first + offset AS start", "n_tokens", "checkpoints", "payload")
     return located.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
@@ -75,7 +83,9 @@ def _tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": to_binary(*shared.value.encode(batch["text"]))})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "ids": to_binary(*shared.value.encode(batch["text"]))}
+            )
 
     return docs.select(doc_id(), text()).mapInArrow(encode, "doc_id long, ids binary")
 
@@ -87,7 +97,9 @@ def _count_ids(tokens: DataFrame, vocabulary: int, dtype: str) -> np.ndarray:
             seen += np.bincount(from_binary(batch["ids"], dtype)[0], minlength=vocabulary)
         yield pa.record_batch({"id": np.flatnonzero(seen), "count": seen[seen > 0]})
 
-    totals = tokens.select("ids").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
+    totals = (
+        tokens.select("ids").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
+    )
     counts = np.zeros(vocabulary, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return counts

@@ -67,7 +67,9 @@ class Encoder:
         for start in range(0, len(unknown), WORDS_PER_CALL):
             places = unknown[start : start + WORDS_PER_CALL]
             asked = [words[place].decode() for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
+            for place, encoding in zip(
+                places, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
+            ):
                 ids[place] = np.array(encoding.ids, self.dtype).tobytes()
                 if len(words[place]) <= REMEMBERED_WORD_BYTES:
                     self._known[words[place]] = ids[place]
@@ -76,7 +78,9 @@ class Encoder:
 
 def _encodes_words_apart(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    plain = not (definition.get("normalizer") or definition["model"].get("dropout") or splitter.get("add_prefix_space"))
+    plain = not (
+        definition.get("normalizer") or definition["model"].get("dropout") or splitter.get("add_prefix_space")
+    )
     return plain and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
 
 

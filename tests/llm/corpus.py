@@ -72,7 +72,10 @@ def write_documents(folder, rows: list[tuple]) -> str:
 
 
 def sample_rows(folder: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/documents.parquet", columns=COLUMNS.names).to_pylist()]
+    return [
+        tuple(row.values())
+        for row in pq.read_table(f"{folder}/documents.parquet", columns=COLUMNS.names).to_pylist()
+    ]
 
 
 def assert_same_rows(result, expected) -> None:

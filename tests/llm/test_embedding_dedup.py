@@ -16,10 +16,18 @@ def brute_force(rows, threshold):
 
     units = [unit(vector) for _, vector in rows]
     usable = [row for row, vector in enumerate(units) if vector is not None]
-    links = [(a, b) for a in usable for b in usable if a != b and len(units[a]) == len(units[b]) and units[a] @ units[b] >= threshold]
+    links = [
+        (a, b)
+        for a in usable
+        for b in usable
+        if a != b and len(units[a]) == len(units[b]) and units[a] @ units[b] >= threshold
+    ]
     degrees = np.bincount([a for a, _ in links], minlength=len(rows)).tolist()
     ids = [vec_id for vec_id, _ in rows]
-    return [(own, degree, first, own == first) for own, degree, first in zip(ids, degrees, smallest_reachable(ids, links))]
+    return [
+        (own, degree, first, own == first)
+        for own, degree, first in zip(ids, degrees, smallest_reachable(ids, links))
+    ]
 
 
 def check(spark, rows, threshold=0.9, **options):
@@ -27,24 +35,42 @@ def check(spark, rows, threshold=0.9, **options):
     assert_same_rows(link_vectors(vectors, threshold, **options), brute_force(rows, threshold))
 
 
-@pytest.mark.parametrize(("decay", "tile_rows", "threshold"), [(1.0, 10_000, 0.9), (0.7, 90, 0.9), (0.9, 300, 0.97)])
+@pytest.mark.parametrize(
+    ("decay", "tile_rows", "threshold"), [(1.0, 10_000, 0.9), (0.7, 90, 0.9), (0.9, 300, 0.97)]
+)
 def test_links_match_brute_force(spark, decay, tile_rows, threshold):
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(120, 32))
     members = centres[np.minimum(chance.integers(180, size=800), 119)]
-    vectors = (members + chance.normal(size=(800, 32)) * chance.uniform(0.05, 0.5, (800, 1))) * decay ** np.arange(32)
-    check(spark, list(zip(chance.permutation(800).tolist(), vectors.tolist())), threshold, tile_rows=tile_rows)
+    vectors = (
+        members + chance.normal(size=(800, 32)) * chance.uniform(0.05, 0.5, (800, 1))
+    ) * decay ** np.arange(32)
+    check(
+        spark, list(zip(chance.permutation(800).tolist(), vectors.tolist())), threshold, tile_rows=tile_rows
+    )
 
 
 def test_a_chain_is_one_component_and_the_threshold_is_sharp(spark):
     step = math.acos(0.9)
     angles = [0, step - 1e-9, 2 * step - 2e-9, 3 * step - 1e-9]
-    check(spark, [(9 - row, [math.cos(angle), math.sin(angle)]) for row, angle in enumerate(angles)], tile_rows=1)
+    check(
+        spark,
+        [(9 - row, [math.cos(angle), math.sin(angle)]) for row, angle in enumerate(angles)],
+        tile_rows=1,
+    )
 
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1.1e-300], [-1.0, -1.0], [1.0, 1.0, 0.0], [1.0, 1.0, 0.1], [5.0]]
+    usable = [
+        [1.0, 1.0],
+        [1e300, 1e300],
+        [1e-300, 1.1e-300],
+        [-1.0, -1.0],
+        [1.0, 1.0, 0.0],
+        [1.0, 1.0, 0.1],
+        [5.0],
+    ]
     rows = list(enumerate(unusable + usable + [[0.0, 3.0]] * 300))
     check(spark, [*rows, rows[12], (None, [2.0, 2.0]), (None, None)])
 

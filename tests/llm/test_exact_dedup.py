@@ -24,7 +24,14 @@ def test_repeated_keys_are_refused():
 
 
 def test_groups_match_their_definition(spark, city, tmp_path):
-    ties = [(2001, "a b"), (2000, "ab "), (2002, "ab"), (2003, "a b"), (2004, "\U0001f600"), (2005, "\U0001f600\n")]
+    ties = [
+        (2001, "a b"),
+        (2000, "ab "),
+        (2002, "ab"),
+        (2003, "a b"),
+        (2004, "\U0001f600"),
+        (2005, "\U0001f600\n"),
+    ]
     hot = [(5000 - number, "one  text" if number == 7 else "one text") for number in range(1500)]
     rows = ties + hot + odd_rows() + sample_rows(city)
     with duckdb.connect() as connection:
@@ -37,15 +44,24 @@ def test_a_stored_index_removes_repeats_and_leaves_strangers_to_group(spark, tmp
     history = fingerprint(as_documents(spark, [(number, f"old {number}") for number in range(500)]))
     build_index(history, shard_rows=40).write.parquet(str(tmp_path / "index"))
     fresh = [(1000 + number, f"new {number}") for number in range(500)]
-    batch = fingerprint(as_documents(spark, [(7, "old   7"), (2000, "old 8"), (2001, "new  0"), *fresh]), batch=1)
+    batch = fingerprint(
+        as_documents(spark, [(7, "old   7"), (2000, "old 8"), (2001, "new  0"), *fresh]), batch=1
+    )
 
     verdicts = deduplicate(batch, spark.read.parquet(str(tmp_path / "index")))
-    expected = [(7, 7, 1, False, True), (2000, 8, 1, False, True), (2001, 2001, 2, True, False), (1000, 2001, 2, False, False)]
+    expected = [
+        (7, 7, 1, False, True),
+        (2000, 8, 1, False, True),
+        (2001, 2001, 2, True, False),
+        (1000, 2001, 2, False, False),
+    ]
     expected += [(doc_id, doc_id, 1, True, False) for doc_id, _ in fresh[1:]]
     assert_same_rows(verdicts.select("doc_id", "keep_id", "group_size", "kept", "indexed"), expected)
 
     merged = deduplicate(batch, build_index(history.union(batch)))
-    assert_same_rows(merged.select("doc_id", "keep_id", "kept"), [(row[0], row[1], row[3]) for row in expected])
+    assert_same_rows(
+        merged.select("doc_id", "keep_id", "kept"), [(row[0], row[1], row[3]) for row in expected]
+    )
 
 
 def test_an_empty_history_knows_nothing(spark):

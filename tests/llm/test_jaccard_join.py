@@ -23,7 +23,12 @@ def brute_force(rows, size, percent):
     sets = []
     for row in rows:
         words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), row[1] or ""))
-        sets.append({" ".join(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))})
+        sets.append(
+            {
+                " ".join(words[start : start + size])
+                for start in range(max(len(words) - size + 1, bool(words)))
+            }
+        )
     links = [
         (a, b)
         for (a, ours), (b, theirs) in itertools.combinations(enumerate(sets), 2)
@@ -37,7 +42,14 @@ def test_components_match_brute_force(spark, city, tmp_path):
     words = [f"w{number}" for number in range(100)]
     at_threshold = [(2000, " ".join(words[:20])), (2001, " ".join(words[:23]))]
     just_below = [(2002, " ".join(words[50:69])), (2003, " ".join(words[50:72]))]
-    short = [(2004, "One  two"), (2005, "one\ntwo "), (2006, "one two three"), (2007, "É"), (2008, "é"), (2009, "onetwo")]
+    short = [
+        (2004, "One  two"),
+        (2005, "one\ntwo "),
+        (2006, "one two three"),
+        (2007, "É"),
+        (2008, "é"),
+        (2009, "onetwo"),
+    ]
     long_words = [(2010, "a" * 8 + "b" * 8 + "c" * 8), (2011, "a" * 8 + "c" * 8 + "b" * 8), (2012, "x\0")]
     rows = at_threshold + just_below + short + long_words + odd_rows() + sample_rows(city)[:700]
     assert_same_rows(near_copies(spark, write_documents(tmp_path, rows)), brute_force(rows, 4, 85))
@@ -51,10 +63,19 @@ def test_families_near_the_threshold_lose_no_link(spark, words, percent):
         for _ in range(200 if family == 0 else 25):
             parent = chance.choice(members).split()
             trimmed = " ".join(parent[chance.randrange(len(parent) // 12 + 1) :])
-            members.append(edited(trimmed, chance.random(), chance.randint(0, 1 + len(parent) * (100 - percent) // (170 * words))))
+            members.append(
+                edited(
+                    trimmed,
+                    chance.random(),
+                    chance.randint(0, 1 + len(parent) * (100 - percent) // (170 * words)),
+                )
+            )
         texts += chance.sample(members, len(members) * 3 // 4)
     chance.shuffle(texts)
     rows = list(enumerate(texts))
     expected = brute_force(rows, words, percent)
     assert 20 < len({row[2] for row in expected}) < len(rows) * 2 // 3
-    assert_same_rows(jaccard_components(as_documents(spark, rows), words, percent / 100, tile_sets=8).drop("content"), expected)
+    assert_same_rows(
+        jaccard_components(as_documents(spark, rows), words, percent / 100, tile_sets=8).drop("content"),
+        expected,
+    )

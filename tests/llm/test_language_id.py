@@ -6,7 +6,15 @@ import pytest
 from railgap.llm.gru import PAD, ByteNetwork
 from railgap.llm.language_id import identify_languages, train_language_model
 from railgap.llm.queries import document_languages
-from tests.llm.corpus import SYLLABLES, as_documents, assert_same_rows, odd_rows, prose, sample_rows, write_documents
+from tests.llm.corpus import (
+    SYLLABLES,
+    as_documents,
+    assert_same_rows,
+    odd_rows,
+    prose,
+    sample_rows,
+    write_documents,
+)
 
 
 def is_held_out(doc_id):
@@ -45,15 +53,28 @@ def test_padding_changes_no_prediction():
 def test_held_out_documents_are_told_apart_without_their_labels(spark, city, tmp_path):
     rows = sample_rows(city)
     masked = [(doc_id, text, "xx" if is_held_out(doc_id) else lang) for doc_id, text, lang, _ in rows]
-    predicted = {row.doc_id: row for row in document_languages(spark, write_documents(tmp_path, masked)).collect()}
-    assert all(row.held_out == is_held_out(row.doc_id) and row.lang_pred != "xx" and 0 <= row.score <= 1 for row in predicted.values())
-    assert np.mean([predicted[doc_id].lang_pred == lang for doc_id, text, lang, _ in rows if is_held_out(doc_id) and text and lang]) > 0.98
+    predicted = {
+        row.doc_id: row for row in document_languages(spark, write_documents(tmp_path, masked)).collect()
+    }
+    assert all(
+        row.held_out == is_held_out(row.doc_id) and row.lang_pred != "xx" and 0 <= row.score <= 1
+        for row in predicted.values()
+    )
+    assert np.mean(
+        [
+            predicted[doc_id].lang_pred == lang
+            for doc_id, text, lang, _ in rows
+            if is_held_out(doc_id) and text and lang
+        ]
+    ) > 0.98
 
 
 def test_every_position_counts(spark, model):
     mixed = f"{prose(1, 100, 'de')} {prose(2, 3000, 'en')}"
     labels = model.label_bytes(mixed)
-    assert len(labels) == len(mixed.encode()) and labels[:500].count("de") > 475 and labels[-500:].count("en") > 475
+    assert len(labels) == len(
+        mixed.encode()
+    ) and labels[:500].count("de") > 475 and labels[-500:].count("en") > 475
     (row,) = identify_languages(as_documents(spark, [(1, mixed, "de")]), model).collect()
     assert row.lang_pred == "en" and 0.85 < row.score < 0.99 and sum(row.probabilities) == pytest.approx(1)
 
@@ -68,4 +89,6 @@ def test_texts_without_letters_are_undetermined(spark, model):
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0.0)), ("en", ("en", 1.0))])
 def test_fewer_than_two_languages(spark, lang, expected):
     docs = as_documents(spark, [(1, "some words", lang)])
-    assert_same_rows(identify_languages(docs, train_language_model(docs)).select("lang_pred", "score"), [expected])
+    assert_same_rows(
+        identify_languages(docs, train_language_model(docs)).select("lang_pred", "score"), [expected]
+    )

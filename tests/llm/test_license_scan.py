@@ -3,10 +3,12 @@ from tests.llm.corpus import assert_same_rows, odd_rows, prose, sample_rows, wri
 
 # Wordings that are not among the templates. The names in them are made up.
 HELD_OUT = {
-    '// Licensed under the Apache License,\n// Version 2.0 (the "License"); you may not use this file': "Apache",
+    "// Licensed under the Apache License,\n"
+    '// Version 2.0 (the "License"); you may not use this file': "Apache",
     "Widgetry is open source software, made available under the MIT license.": "MIT",
     "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
-    "General Public License as published by\n# the Free Software Foundation, either version 2 of the License": "GPL",
+    "General Public License as published by\n"
+    "# the Free Software Foundation, either version 2 of the License": "GPL",
     "The library comes under the GNU Lesser General Public License, version 2.1 or later.": "LGPL",
     "Photos are shared under CC BY-SA 3.0.": "CC-BY-SA",
     "Text is available under CC BY 2.5.": "CC-BY",
@@ -18,11 +20,20 @@ HELD_OUT = {
     "He was fined for fishing without a license.": "",
     "Apache helicopters flew under the clouds.": "",
 }
-CITED = {"Apache License": "Apache", "CC BY-NC": "CC-BY-NC", "GNU General": "GPL", "MIT License": "MIT", "rights reserved": "proprietary"}
+CITED = {
+    "Apache License": "Apache",
+    "CC BY-NC": "CC-BY-NC",
+    "GNU General": "GPL",
+    "MIT License": "MIT",
+    "rights reserved": "proprietary",
+}
 
 
 def test_held_out_wordings_get_their_family(spark, tmp_path):
-    framed = [(f"{prose(number, 40)}.\n{wording}\n\n{prose(-number, 3000)}", family) for number, (wording, family) in enumerate(HELD_OUT.items())]
+    framed = [
+        (f"{prose(number, 40)}.\n{wording}\n\n{prose(-number, 3000)}", family)
+        for number, (wording, family) in enumerate(HELD_OUT.items())
+    ]
     cases = list(enumerate([*HELD_OUT.items(), *framed]))
     folder = write_documents(tmp_path, [(number, text) for number, (text, _) in cases] + odd_rows())
     expected = [(number, family) for number, (_, family) in cases] + [(row[0], "") for row in odd_rows()]
@@ -30,5 +41,8 @@ def test_held_out_wordings_get_their_family(spark, tmp_path):
 
 
 def test_all_notices_of_the_sample_are_found(spark, city):
-    expected = [(row[0], ",".join(family for words, family in CITED.items() if words in (row[1] or ""))) for row in sample_rows(city)]
+    expected = [
+        (row[0], ",".join(family for words, family in CITED.items() if words in (row[1] or "")))
+        for row in sample_rows(city)
+    ]
     assert_same_rows(document_licenses(spark, city).select("doc_id", "licenses"), expected)

@@ -18,7 +18,11 @@ def reshared_targets(sizes):
     weights, full = dict(zip(names, itertools.cycle((3, 1, 2)))), {}
     while True:
         left = 1.5 * sum(sizes.values()) - sum(full.values())
-        rest = {name: left * weights[name] / sum(weights[x] for x in names if x not in full) for name in names if name not in full}
+        rest = {
+            name: left * weights[name] / sum(weights[x] for x in names if x not in full)
+            for name in names
+            if name not in full
+        }
         if not (above := {name: 2.0 * sizes[name] for name in rest if rest[name] > 2 * sizes[name]}):
             return full | rest
         full |= above
@@ -32,7 +36,9 @@ def test_targets_stop_at_the_cap():
 @settings(deadline=None, max_examples=60)
 @given(st.tuples(*[st.integers(1, 4)] * 4), st.tuples(*[st.integers(0, 4)] * 3))
 def test_the_flow_is_largest_and_then_cheapest(pattern_sizes, wanted):
-    sizes, quotas = dict(zip([("a", "b"), ("b", "c"), ("a",), ("c",)], pattern_sizes)), dict(zip("abc", wanted))
+    sizes, quotas = (
+        dict(zip([("a", "b"), ("b", "c"), ("a",), ("c",)], pattern_sizes)), dict(zip("abc", wanted))
+    )
     arcs = [(pattern, source) for pattern in sizes for source in pattern]
 
     def merit(amounts):
@@ -51,14 +57,20 @@ def test_the_flow_is_largest_and_then_cheapest(pattern_sizes, wanted):
 
 def test_the_standard_mix_meets_its_targets(spark, city, tmp_path):
     hot = [(10_000 + number, "word " * (1 + number % 50), None, "Z hot") for number in range(5000)]
-    rows = hot + [(3000, "", None, "\U0001f600"), (3001, "a b c", None, "￮")] + odd_rows()[5:] + sample_rows(city)
+    rows = hot + [
+        (3000, "", None, "\U0001f600"),
+        (3001, "a b c", None, "￮"),
+    ] + odd_rows()[5:] + sample_rows(city)
     rows = [(*row, None, None)[:4] for row in rows]
     report = source_mix(spark, write_documents(tmp_path, rows))
     sizes, taken = Counter(), Counter()
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
     targets = reshared_targets(sizes)
-    assert_same_rows(report.select("doc_id", "size", "source_size"), [(r[0], len(words_of(r[1])), sizes[r[3]]) for r in rows])
+    assert_same_rows(
+        report.select("doc_id", "size", "source_size"),
+        [(r[0], len(words_of(r[1])), sizes[r[3]]) for r in rows],
+    )
     for row in (planned := report.collect()):
         assert row.target == pytest.approx(targets[row.source]) and row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
@@ -70,11 +82,15 @@ def test_the_standard_mix_meets_its_targets(spark, city, tmp_path):
 
 def test_shared_documents_go_where_they_save_repeats(spark):
     memberships = ["web"] * 100 + ["web,books"] * 50 + ["books"] * 10 + [None] * 5
-    docs = as_documents(spark, [(number, "ten words " * 5, None, names) for number, names in enumerate(memberships)])
+    docs = as_documents(
+        spark, [(number, "ten words " * 5, None, names) for number, names in enumerate(memberships)]
+    )
     mixer = Mixer(docs, F.split("source", ","))
     assert mixer.source_sizes == {"books": 600, "web": 1500}
     plan = mixer.plan({"web": 1000, "books": 600})
-    assert_same_rows(plan.select("doc_id", F.explode("credited")), [(n, "web" if n < 100 else "books") for n in range(160)])
+    assert_same_rows(
+        plan.select("doc_id", F.explode("credited")), [(n, "web" if n < 100 else "books") for n in range(160)]
+    )
 
     plans = [mixer.plan({"books": 900}, seed=seed) for seed in (1, 2)]
     mixes = [mixer.take(plan) for plan in plans]

@@ -22,9 +22,19 @@ DOCUMENT_JOBS = [
 
 
 def test_each_stage_removes_what_it_should_and_no_more(spark, tmp_path):
-    clean = [(number, prose(number, 150, lang), lang, f"s{number % 4}") for number, lang in enumerate(list(SYLLABLES) * 20)]
-    planted = [(100, clean[0][1].replace(" ", "\t")), (101, edited(clean[1][1], 0, 1)), (102, "1234 !!"), clean[2]]
-    folder = write_documents(tmp_path, clean + planted + [row for row in odd_rows() if row[0] not in (903, 905, 907)])
+    clean = [
+        (number, prose(number, 150, lang), lang, f"s{number % 4}")
+        for number, lang in enumerate(list(SYLLABLES) * 20)
+    ]
+    planted = [
+        (100, clean[0][1].replace(" ", "\t")),
+        (101, edited(clean[1][1], 0, 1)),
+        (102, "1234 !!"),
+        clean[2],
+    ]
+    folder = write_documents(
+        tmp_path, clean + planted + [row for row in odd_rows() if row[0] not in (903, 905, 907)]
+    )
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, ids, lost = docs.dtypes, Counter(row.doc_id for row in docs.collect()), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -32,14 +42,16 @@ def test_each_stage_removes_what_it_should_and_no_more(spark, tmp_path):
         assert docs.dtypes == columns
         before, ids = ids, Counter(row.doc_id for row in docs.collect())
         lost[name] = before - ids
-    assert lost["language_id"] == Counter([900, 901, 902, 906, None, 102, 2, 908])
-    assert lost["exact_dedup"] == Counter([100, None, 2**62])
+    assert lost["language_id"] == Counter([900, 901, 902, 906, None, 102])
+    assert lost["exact_dedup"] == Counter([100, None, 2**62, 2, 908])
     assert lost["jaccard_dedup"] == Counter([101])
     assert all(ids[number] == 2 for number in range(60))
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == ids
-    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
+    assert sum(piece.length for piece in pieces) == sum(
+        piece.doc_tokens for piece in pieces if piece.start == 0
+    )
 
 
 @pytest.mark.parametrize("job", DOCUMENT_JOBS, ids=lambda job: job.__name__)

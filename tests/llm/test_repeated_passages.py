@@ -10,7 +10,16 @@ from hypothesis import strategies as st
 from railgap.llm.queries import repeated_passages
 from railgap.llm.repeated_passages import remove_repeats
 from railgap.llm.suffix_sort import COVER, PERIOD, SuffixSorter
-from tests.llm.corpus import as_documents, assert_same_rows, edited, id_order, odd_rows, prose, sample_rows, write_documents
+from tests.llm.corpus import (
+    as_documents,
+    assert_same_rows,
+    edited,
+    id_order,
+    odd_rows,
+    prose,
+    sample_rows,
+    write_documents,
+)
 
 
 def brute_force(rows, window):
@@ -32,7 +41,11 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"\0" * 90, b"ab" * 70, b"a" * 200]), min_size=1, max_size=12))
+@given(
+    st.lists(
+        st.sampled_from([b"\0", b"a", b"\xff", b"\0" * 90, b"ab" * 70, b"a" * 200]), min_size=1, max_size=12
+    )
+)
 def test_buckets_make_up_the_suffix_array(parts):
     data = b"".join(parts)
     buckets = SuffixSorter(np.frombuffer(data, np.uint8)).buckets(np.arange(len(data)), size=50)
@@ -41,7 +54,13 @@ def test_buckets_make_up_the_suffix_array(parts):
 
 def test_report_matches_brute_force(spark, city, tmp_path):
     passage = prose("passage", 100)
-    edges = [(2000, passage), (2001, f"<{passage[:99]}>"), (2002, f"[{passage[:100]}]"), (2003, passage[200:250]), (2004, passage[250:330])]
+    edges = [
+        (2000, passage),
+        (2001, f"<{passage[:99]}>"),
+        (2002, f"[{passage[:100]}]"),
+        (2003, passage[200:250]),
+        (2004, passage[250:330]),
+    ]
     periodic = [(2005, "q" * 100), (2006, "r" * 101), (2007, "xyz" * 35), (2008, prose("inner", 30) * 2)]
     rows = edges + periodic + odd_rows() + sample_rows(city)[:400]
     expected = [
@@ -60,4 +79,6 @@ def test_hot_passages_are_salted_without_loss(spark, window):
     chance.shuffle(texts)
     rows = list(enumerate(texts))
     result = remove_repeats(as_documents(spark, rows), window, block_bytes=3000).collect()
-    assert sorted((r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result) == list(brute_force(rows, window))
+    assert sorted(
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result
+    ) == list(brute_force(rows, window))

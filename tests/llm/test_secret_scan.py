@@ -27,13 +27,24 @@ def base_report(doc_id, text):
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
-    listed = sorted((start, place, f"{kind}:{start}:{end}") for place, kind in enumerate(spans) for start, end in spans[kind])
-    return doc_id, *map(len, spans.values()), hashlib.sha256(",".join(x[2] for x in listed).encode()).hexdigest()
+    listed = sorted(
+        (start, place, f"{kind}:{start}:{end}")
+        for place, kind in enumerate(spans)
+        for start, end in spans[kind]
+    )
+    return (
+        doc_id, *map(len, spans.values()), hashlib.sha256(",".join(x[2] for x in listed).encode()).hexdigest()
+    )
 
 
 def novel_strings(spark, texts):
     rows = scan_secrets(as_documents(spark, list(enumerate(texts)))).collect()
-    return {texts[row.doc_id][found.start : found.end] for row in rows for found in row.findings if found.kind == "novel"}
+    return {
+        texts[row.doc_id][found.start : found.end]
+        for row in rows
+        for found in row.findings
+        if found.kind == "novel"
+    }
 
 
 def test_shapes_match_plain_patterns(spark, city, tmp_path):
@@ -46,8 +57,16 @@ def test_shapes_match_plain_patterns(spark, city, tmp_path):
 @pytest.mark.parametrize("context_words", [0, 200])
 def test_random_keys_in_sensitive_places_are_novel(spark, context_words):
     chance = random.Random(0)
-    places = ["Authorization: Bearer {}", "signingKey = '{}'", "postgres://app:{}@db/main", 'conf["auth"] => "{}"']
-    keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=size)) for size in (20, 32, 64, 400) * 4]
+    places = [
+        "Authorization: Bearer {}",
+        "signingKey = '{}'",
+        "postgres://app:{}@db/main",
+        'conf["auth"] => "{}"',
+    ]
+    keys = [
+        "".join(chance.choices(string.ascii_letters + string.digits, k=size))
+        for size in (20, 32, 64, 400) * 4
+    ]
     around = prose(2, context_words)
     texts = [f"{around} {places[number // 4].format(key)} {key} {around}" for number, key in enumerate(keys)]
     assert novel_strings(spark, texts) == set(keys)
@@ -62,4 +81,6 @@ def test_names_placeholders_and_harmless_places_are_left_alone(spark):
         "the build is called q8Zr3LmX0pWv7TbK2nYs",
     ]
     assert novel_strings(spark, texts) == set()
-    assert novel_strings(spark, ["session = zorblatt_quux_frobnicator_v2"]) == {"zorblatt_quux_frobnicator_v2"}
+    assert novel_strings(spark, ["session = zorblatt_quux_frobnicator_v2"]) == {
+        "zorblatt_quux_frobnicator_v2"
+    }

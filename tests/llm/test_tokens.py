@@ -22,7 +22,29 @@ from railgap.llm.queries import packed_pieces, stored_tokens
 from railgap.llm.tokenizer import Encoder
 from tests.llm.corpus import as_documents, id_order, odd_rows, prose, sample_rows, write_documents
 
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\x1c", " ", "\u0085", " ", "　", "'", "'s", "'ll", "s", "the", "É", "가", "7", ".", "<|endoftext|>", "\x00"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "\n",
+    "\r\n",
+    "\t",
+    "\x1c",
+    " ",
+    "\u0085",
+    " ",
+    "　",
+    "'",
+    "'s",
+    "'ll",
+    "s",
+    "the",
+    "É",
+    "가",
+    "7",
+    ".",
+    "<|endoftext|>",
+    "\x00",
+]
 
 
 @cache
@@ -75,29 +97,41 @@ def test_code_lengths_are_optimal():
 
 
 def test_codes_are_canonical():
-    (payload, _), _ = HuffmanCode(np.array([2, 1, 3, 0, 3]), 8).encode(np.array([1, 0, 2, 4]), np.array([0, 4]))
+    (payload, _), _ = HuffmanCode(np.array([2, 1, 3, 0, 3]), 8).encode(
+        np.array([1, 0, 2, 4]), np.array([0, 4])
+    )
     assert payload.tolist() == [0b0_10_110_11, 0b1_0000000]
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 29), min_size=1, max_size=60), min_size=1, max_size=5), st.integers(5, 16))
+@given(
+    st.lists(st.lists(st.integers(0, 29), min_size=1, max_size=60), min_size=1, max_size=5),
+    st.integers(5, 16),
+)
 def test_blocks_decode_in_any_order(documents, max_bits):
     code = HuffmanCode(code_lengths(2 ** np.arange(30), max_bits), block_ids=7)
     counts = np.array(list(map(len, documents)))
     (data, byte_offsets), (checkpoints, _) = code.encode(np.concatenate(documents), offsets_of(counts))
     rows, starts, sizes = cut_rows(counts, 7)
     backwards = code.decode(data, (8 * byte_offsets[rows] + checkpoints)[::-1], sizes[::-1])
-    assert backwards.tolist() == [x for row, start in zip(rows[::-1], starts[::-1]) for x in documents[row][start : start + 7]]
+    assert backwards.tolist() == [
+        x for row, start in zip(rows[::-1], starts[::-1]) for x in documents[row][start : start + 7]
+    ]
 
 
 def test_token_files_hold_every_id_in_order(spark, city, tmp_path):
     rows = odd_rows() + sample_rows(city)[:300]
-    report = sorted(stored_tokens(spark, write_documents(tmp_path, rows), str(tmp_path)).collect(), key=lambda row: row.start)
+    report = sorted(
+        stored_tokens(spark, write_documents(tmp_path, rows), str(tmp_path)).collect(),
+        key=lambda row: row.start,
+    )
     in_order = sorted((row[0] for row in rows), key=id_order)
     assert [row.doc_id for row in report] == in_order
     assert [row.start for row in report] == offsets_of([row.n_tokens for row in report])[:-1].tolist()
     expected = [(row[0], len(plain_ids(row[1])), checksum(plain_ids(row[1]))) for row in rows]
-    assert sorted(((row.doc_id, row.n_tokens, row.ids_crc32) for row in report), key=repr) == sorted(expected, key=repr)
+    assert sorted(
+        ((row.doc_id, row.n_tokens, row.ids_crc32) for row in report), key=repr
+    ) == sorted(expected, key=repr)
 
     files = pa.concat_tables(map(pq.read_table, sorted((tmp_path / "tokens/documents").glob("part-*"))))
     assert files["doc_id"].to_pylist() == in_order
@@ -146,7 +180,9 @@ def test_pieces_cover_every_document_and_fill_the_sequences(spark, city, tmp_pat
 @pytest.mark.parametrize(("max_padding", "lengths"), [(1, [9] * 4), (0.1, [16, 16, 4])])
 def test_repeated_rows_are_cut_only_to_save_padding(spark, max_padding, lengths):
     docs = as_documents(spark, [(doc_id, " the" * 8) for doc_id in (1, 1, None, None)])
-    sequences = sorted(assemble_sequences(pack_documents(docs, loaded()[0], 16, max_padding), 16, pad_id=7).collect())
+    sequences = sorted(
+        assemble_sequences(pack_documents(docs, loaded()[0], 16, max_padding), 16, pad_id=7).collect()
+    )
     assert [sequence.n_tokens for sequence in sequences] == lengths
     ids = [np.frombuffer(sequence.ids, "<u4").tolist() for sequence in sequences]
     assert list(map(len, ids)) == [4 if length == 4 else 16 for length in lengths]
