@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before kept. All but the last return the columns of ``docs``, extra
-ones included. Rows that agree in ``doc_id`` and ``text`` count as one document, null ids are allowed,
-and an empty table passes through empty.
+ones included. Repeated rows are copies like any others, null and repeated ids are allowed, and an empty
+table passes through empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the standard mix of the values of ``source``, null included. A document taken twice comes twice."""
+    """Take the standard mix by ``source``, null included. A document that is taken twice comes twice."""
     mixer = Mixer(docs)
     return mixer.take(mixer.plan(standard_targets(mixer.source_sizes), MAX_REPEATS))
 
