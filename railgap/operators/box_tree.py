@@ -109,21 +109,20 @@ def nearest(
     radius: float = math.inf,
     octant: Octant | None = None,
     ties: bool = False,
-    slack: float = 0.0,
 ) -> tuple[Matches, np.ndarray]:
     """Each query's ``k`` nearest points, and its distance to the k-th or else ``radius``."""
     parts, reaches = [], []
     for start in range(0, max(queries.shape[1], 1), BATCH):
-        found, reach = _search(tree, queries[:, start : start + BATCH], k, radius, octant, ties, slack)
+        found, reach = _search(tree, queries[:, start : start + BATCH], k, radius, octant, ties)
         parts.append(Matches(found.query + start, tree.items[found.item], found.distance))
         reaches.append(reach)
     return Matches.joined(parts), np.concatenate(reaches)
 
 
 def _search(
-    tree: BoxTree, queries: np.ndarray, k: int, radius: float, octant: Octant | None, ties: bool, slack: float
+    tree: BoxTree, queries: np.ndarray, k: int, radius: float, octant: Octant | None, ties: bool
 ) -> tuple[Matches, np.ndarray]:
-    count, boxes, seen = len(tree.items), _root(queries), []
+    count, boxes = len(tree.items), _root(queries)
     reach = np.full(queries.shape[1], radius, dtype=float)
     for level in reversed(range(len(tree.levels))):
         boxes = _children(tree, level, boxes, queries, octant).within(reach)
@@ -133,12 +132,9 @@ def _search(
         middle, origins = (2 * boxes.item + 1) * FANOUT**level // 2, queries.take(boxes.query, 1)
         tried = [_distance(tree, 0, (middle + i) % count, origins, octant) for i in range(k)]
         np.minimum.at(reach, boxes.query, np.fmin(np.max(tried, axis=0), math.inf))
-        if slack:
-            seen.append(Matches(boxes.query, middle % count, tried[0]).within(reach))
-        boxes = boxes.within(np.where(reach < radius, reach / (1 + slack), reach))
+        boxes = boxes.within(reach)
 
-    found = Matches.joined([boxes, *seen])
-    found = found.take(np.lexsort((found.distance, found.query)))
+    found = boxes.take(np.lexsort((boxes.distance, boxes.query)))
     place = np.arange(len(found.query)) - np.searchsorted(found.query, found.query)
     last = found.take(place == k - 1)
     reach[last.query] = last.distance

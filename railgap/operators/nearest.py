@@ -26,7 +26,7 @@ from railgap.operators import box_tree
 from railgap.operators.box_tree import BoxTree, Matches
 from railgap.operators.ranking import first_per_group, top_per_group
 from railgap.operators.skew import Salting, deal_out, lookup_join, sliced_key
-from railgap.workspace import materialize
+from railgap.workspace import broadcast, materialize
 
 # An index of this many positions takes about 17 MB in two dimensions and 24 MB in three.
 INDEX_LIMIT = 250_000
@@ -43,7 +43,6 @@ class Search:
         radius: the greatest distance of interest, inclusive.
         ties: whether to keep all positions that are as near as the k-th.
         per_octant: look in each of eight directions, leaving out the point's own position.
-        slack: for k = 1 without ties, by what share a match may be farther than the nearest.
         scale: the length of one unit on each axis.
     """
 
@@ -51,7 +50,6 @@ class Search:
     radius: float = math.inf
     ties: bool = False
     per_octant: bool = False
-    slack: float = 0.0
     scale: tuple[float, ...] = KM_PER_DEGREE
 
     @property
@@ -64,7 +62,7 @@ class Search:
     def run(self, tree: BoxTree, queries: np.ndarray) -> tuple[Matches, np.ndarray]:
         """The matches in order of query, and the number of the direction that each lies in."""
         found = [
-            box_tree.nearest(tree, queries, self.k, self.radius, octant, self.ties, self.slack)[0]
+            box_tree.nearest(tree, queries, self.k, self.radius, octant, self.ties)[0]
             for octant in self.directions
         ]
         direction = np.repeat(np.arange(len(found)), [len(part.query) for part in found])
@@ -168,7 +166,7 @@ def _index_lookup(
 ) -> Callable[..., Column]:
     """Broadcast an index of ``sites`` and return a column function that lists a point's matches."""
     positions = _distinct_positions(sites)
-    shared = spark.sparkContext.broadcast((positions, tuple(search.index(positions))))
+    shared = broadcast(spark, (positions, tuple(search.index(positions))))
     fields = [*sites.column_names, distance]
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in fields)}>>")
@@ -221,7 +219,7 @@ def _shuffled_sample(positions: DataFrame, count: int, size: int) -> np.ndarray:
 
 
 def _assign_tiles(positions: DataFrame, pivots: np.ndarray, search: Search) -> DataFrame:
-    shared = positions.sparkSession.sparkContext.broadcast(tuple(search.index(pivots)))
+    shared = broadcast(positions.sparkSession, tuple(search.index(pivots)))
 
     @F.arrow_udf("long")
     def nearest_pivot(*axes: pa.Array) -> pa.Array:
@@ -237,8 +235,8 @@ def _route_queries(
     site_axes = tiles.columns[:-1]
     boxes = tiles.groupBy("_tile").agg(*map(F.min, site_axes), *map(F.max, site_axes)).toArrow()
     outlines = box_tree.build(*np.split(_coordinates(boxes.columns[1:]), 2), search.scale)
-    shared = queries.sparkSession.sparkContext.broadcast(
-        (boxes["_tile"].to_numpy(), tuple(outlines), tuple(search.index(sample)))
+    shared = broadcast(
+        queries.sparkSession, (boxes["_tile"].to_numpy(), tuple(outlines), tuple(search.index(sample)))
     )
 
     @F.arrow_udf("array<long>")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from railgap.functions.counts import hour_columns, sum_across
 from railgap.functions.periods import is_month, parse_hour
-from railgap.operators.nearest import Search, nearest_positions
-from railgap.operators.ranking import top_per_group
+from railgap.operators.nearest import nearest_sites
+from railgap.operators.ranking import first_per_group, top_per_group
 from railgap.operators.sketches import SKETCH_ACCURACY, approx_percentile_normalize
-from railgap.operators.skew import lookup_join
 from railgap.plans.access.distances import STATION, STOP, STOP_TO_STATION
 from railgap.plans.access.inputs import load_access, load_underserved
 from railgap.plans.access.scoring import PERCENTILES, weighted_score
@@ -24,7 +23,6 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 HLL_BITS = 14
 
 HUB_ONE_IN = 1000
-DISTANCE_SLACK = 0.1
 STOPS_PER_BAND = 50
 
 
@@ -105,12 +103,17 @@ def approx_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stop position a station that is at most a tenth farther than its nearest."""
-    stations = read_table(spark, data_dir, "subway_stations")
-    stops, search = load_stop_positions(spark, data_dir), Search(slack=DISTANCE_SLACK)
-    found = nearest_positions(stops, stations, STOP_TO_STATION, "station_km", search)
-    codes = stations.groupBy(*STATION).agg(F.min("bldn_id").alias("bldn_id"))
-    return lookup_join(found, codes, STATION).select("stops_no", *STOP, "bldn_id", "station_km")
+    """Give every stop position a close station, for screening.
+
+    One nearly as close as the nearest would do, but the search is exact, and equally near stations go
+    by code. So the answer never depends on the size of the tables.
+    """
+    stations = read_table(spark, data_dir, "subway_stations").select("bldn_id", *STATION)
+    near = nearest_sites(
+        load_stop_positions(spark, data_dir), stations, STOP_TO_STATION, "station_km", ["bldn_id"]
+    )
+    nearest = first_per_group(near, ["stops_no", *STOP], ["station_km", F.asc_nulls_last("bldn_id")])
+    return nearest.select("stops_no", *STOP, "bldn_id", "station_km")
 
 
 def sample_bands(access: DataFrame, size: int = STOPS_PER_BAND, seed: int = 0) -> DataFrame:

@@ -7,9 +7,10 @@ table outlives the executors that computed it.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,22 +27,39 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
-    def matches(self) -> list[str]:
-        """The paths that this one matches as a glob pattern."""
-        return [entry.getPath().toString() for entry in self._files.globStatus(self._handle) or []]
+    def size(self) -> int:
+        """The bytes in this file or folder, 0 if there is none."""
+        return self._files.getContentSummary(self._handle).getLength() if self.exists() else 0
 
-    def touch(self) -> None:
-        self._files.createNewFile(self._handle)
+    def matches(self) -> dict[str, int]:
+        """The size of each file that this path matches as a glob pattern."""
+        return {
+            entry.getPath().toString(): entry.getLen() for entry in self._files.globStatus(self._handle) or []
+        }
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._handle)) as stream:
+            return stream.readAllBytes().decode()
 
 
 class FreshPath(SharedPath):
     """A new, randomly named path in ``parent``. Only such a path can be discarded."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+        self.name = uuid.uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def publish(self, text: str, name: str) -> None:
+        """Write a file and rename it to the unused ``name`` beside it, so it appears all at once."""
+        with closing(self._files.create(self._handle, False)) as stream:
+            stream.write(text.encode())
+        target = self._handle.getParent().suffix(f"/{name}")
+        if self._files.exists(target) or not self._files.rename(self._handle, target):
+            raise FileExistsError(f"could not publish {target.toString()}")
 
-    def discard(self) -> None:
-        self._files.delete(self._handle, True)
+    def discard(self, inside: str = "") -> None:
+        """Delete this path, or just a path ``inside`` it."""
+        self._files.delete(self._handle.suffix(f"/{inside}"), True)
 
     def discard_on_exit(self) -> None:
         self._files.deleteOnExit(self._handle)
@@ -64,20 +82,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or FreshPath(spark, f"{shared_folder(spark)}/railgap/outputs").path
 
 
-class ScratchScope:
-    """A ``with`` block whose scratch tables are discarded when it ends. Blocks may be nested."""
+class ScratchScope(ExitStack):
+    """A ``with`` block whose scratch tables and broadcasts are freed when it ends. Blocks may be nested."""
 
     def __enter__(self) -> "ScratchScope":
-        self.tables: list[FreshPath] = []
         self._outer = _innermost_scope.get()
-        _innermost_scope.set(self)
+        self.callback(_innermost_scope.reset, _innermost_scope.set(self))
         return self
 
-    def __exit__(self, *_) -> None:
-        _innermost_scope.set(self._outer)
-        for table in self.tables:
-            table.discard()
-
     def keep(self, df: DataFrame) -> DataFrame:
         """Materialize ``df`` as a table that outlives this block."""
         return _materialize_in(self._outer, df)
@@ -100,10 +112,18 @@ def _materialize_in(scope: ScratchScope | None, df: DataFrame, partition_by: str
     if scope is None:
         table.discard_on_exit()
     else:
-        scope.tables.append(table)
+        scope.callback(table.discard)
     return df.sparkSession.read.schema(df.schema).parquet(table.path)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value of bounded size to the executors, until the enclosing :class:`ScratchScope` ends."""
+    shared = spark.sparkContext.broadcast(value)
+    if scope := _innermost_scope.get():
+        scope.callback(shared.destroy)
+    return shared
+
+
 @contextmanager
 def scratch_table(df: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but read by the session ``reader`` and discarded after the block."""

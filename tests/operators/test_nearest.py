@@ -61,16 +61,6 @@ def test_index_searches_one_direction(sites, octant):
     assert sorted((sites[q], sites[i]) for q, i, _ in zip(*found)) == sorted(expected)
 
 
-@settings(deadline=None, database=None)
-@given(places, places.filter(bool))
-def test_slack_bounds_the_detour(points, sites):
-    found, _ = box_tree.nearest(index(sites), as_array(points), slack=0.5)
-    assert list(found.query) == list(range(len(points)))
-    for point, item, distance in zip(points, found.item, found.distance):
-        assert distance == km(point, sites[item])
-        assert distance <= 1.5 * min(km(point, site) for site in sites) * (1 + 1e-12)
-
-
 def test_more_queries_than_one_batch_holds():
     grid = [(float(x), float(y)) for x in range(50) for y in range(50)]
     found, reach = box_tree.nearest(index(grid), as_array(grid))

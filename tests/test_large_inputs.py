@@ -14,6 +14,7 @@ from tests.support import assert_rows
     [
         ("underserved_report", 3),
         ("nearest_stations", 2),
+        ("approx_station_distance", 2),
         ("planar_distance_error", 3),
         ("age_groups_beyond_rail", 3),
         ("underserved_clusters", 25),

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from railgap.workspace import materialize, output_folder, shared_folder
+from railgap.workspace import ScratchScope, SharedPath, materialize, output_folder, shared_folder
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -31,6 +31,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in table.inputFiles())
 
 
+def test_a_scope_frees_all_tables_but_those_it_keeps(spark):
+    def on_disk(table) -> bool:
+        return all(SharedPath(spark, file).exists() for file in table.inputFiles())
+
+    with ScratchScope():
+        with ScratchScope() as inner:
+            step = materialize(spark.range(3))
+            result = inner.keep(step.where("id > 0"))
+        assert not on_disk(step) and result.count() == 2
+    assert not on_disk(result)
+
+
 def test_runs_without_an_output_folder_do_not_share_one(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
     assert output_folder(spark, "/reports") == "/reports"
