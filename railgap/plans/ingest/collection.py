@@ -61,7 +61,7 @@ def fetch_year(
 ) -> DataFrame:
     """Fetch all five sources into the table ``api_pages`` of a data folder, or resume doing so.
 
-    Each pull runs to the total that the service announces, also where that exceeds the plan.
+    Each pull runs to its end, also where that lies beyond the plan or the announced total.
     """
     if not endpoint.startswith(("http://", "https://")):
         raise ValueError(f"the endpoint must be an http or https address, not {endpoint!r}")

@@ -2,7 +2,8 @@
 
 The log is the only state. Each sweep works out from it which pages are still missing, asks for
 these in parallel and appends the answers, so a stopped collection resumes by being run again. The
-first sweep learns the size of every pull, the second fetches the bulk, and later ones retry.
+first sweep learns the size of every pull, and the second fetches the bulk. Later ones retry, and walk
+on through the pulls that announced no size or too small a one.
 """
 
 import datetime
@@ -12,6 +13,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import warnings
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -21,19 +23,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from railgap import schemas
-from railgap.sources import pages
-from railgap.workspace import SharedPath, materialize
+from railgap.sources.pages import (
+    PAGE_KEY,
+    SERVICES,
+    judge_attempts,
+    kept_records,
+    latest_attempts,
+    request_path,
+    wanted_pages,
+)
+from railgap.workspace import ScratchScope, SharedPath, materialize
 
 LOG_SCHEMA = schemas.TABLES["api_pages"]
 
 # Seconds that a connection waits after a page. Ridership pages are the largest.
-PAUSES = {**dict.fromkeys(pages.SERVICES, 0.1), "ridership": 0.5}
+PAUSES = {**dict.fromkeys(SERVICES, 0.1), "ridership": 0.5}
 
 Answer = tuple[int | None, str | None]
 
 
-class IncompleteCollection(RuntimeError):
-    """Some pages were still missing after the last sweep. All that arrived is in the log."""
+class IncompleteCollection(RuntimeWarning):
+    """Some pages failed in all their attempts. All that arrived is in the log."""
 
 
 def http_get(url: str, timeout_seconds: float = 60) -> Answer:
@@ -84,21 +94,26 @@ class PagedService:
                     time.sleep(self.pauses.get(request["service_name"], 0))
 
         return (
-            requests.withColumn("request_path", pages.request_path())
+            requests.withColumn("request_path", request_path())
             .repartition(self.connections, "page_id")
-            .sortWithinPartitions(*pages.PAGE_KEY)
+            .sortWithinPartitions(*PAGE_KEY)
             .mapInArrow(ask_in_turn, LOG_SCHEMA)
         )
 
+    def answer(self, url: str, request: dict) -> Answer:
+        return self.transport(url)
+
     def _ask(self, request: dict) -> dict:
         key = urllib.parse.quote(self.api_key, safe="")
         ours = request["service_name"]
         theirs = self.aliases.get(ours, ours)
         path = request["request_path"].replace(ours, theirs, 1)
-        status, body = self.transport(f"{request['endpoint']}/{key}/{path}")
+        status, body = self.answer(f"{request['endpoint']}/{key}/{path}", request)
         if body:
-            # Error pages often repeat the address that was asked for.
-            body = body.replace(key, "[key]").replace(self.api_key, "[key]")
+            # Error pages often repeat the key. Among records, it may be data unless it is in an address.
+            frame = "/{}/json/" if '"row"' in body else "{}"
+            for spelling in (key, self.api_key):
+                body = body.replace(frame.format(spelling), frame.format("[key]"))
             body = body.replace(f'"{theirs}"', f'"{ours}"', 1)
         return {"fetched_at": datetime.datetime.now(datetime.UTC), "http_status": status, "body_text": body}
 
@@ -111,35 +126,58 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def collect_pages(
-    pulls: DataFrame, service: PagedService, log_path: str, sweeps: int = 4, strict: bool = True
+    pulls: DataFrame, service: PagedService, log_path: str, attempts: int = 3, strict: bool = True
 ) -> DataFrame:
     """Fetch what the log at ``log_path`` lacks of ``pulls``, and return the whole log.
 
-    A pull has ``pull_id``, ``endpoint``, ``service_name``, ``period_key`` and ``page_size``. Unless
-    ``strict`` is off, pages that are missing after ``sweeps`` sweeps are an error.
+    A pull has ``pull_id``, ``endpoint``, ``service_name``, ``period_key`` and ``page_size``. Sweeps go on
+    until every needed page has arrived or has failed ``attempts`` times in this run. Such failures are
+    raised as :class:`IncompleteCollection`, or only warned of if ``strict`` is off;
+    :func:`wanted_pages` lists them.
     """
     spark = pulls.sparkSession
-    judged = materialize(pages.judge_attempts(read_log(spark, log_path)))
-    for _ in range(sweeps):
-        next_id = (judged.agg(F.max("page_id")).first()[0] or 0) + 1
-        missing = pages.missing_pages(pulls, pages.latest_attempts(judged))
-        requests = materialize(missing.withColumn("page_id", F.monotonically_increasing_id() + next_id))
-        commits = math.ceil(requests.count() / service.requests_per_commit)
-        if commits == 0:
-            return read_log(spark, log_path)
-        for commit in range(commits):
-            share = requests.where(F.pmod("page_id", F.lit(commits)) == commit)
-            service.send(share).write.parquet(log_path, mode="append")
-        answers = read_log(spark, log_path).where(F.col("page_id") >= next_id)
-        judged = judged.unionByName(materialize(pages.judge_attempts(answers)))
-    if strict and (left := pages.missing_pages(pulls, pages.latest_attempts(judged)).count()):
-        raise IncompleteCollection(f"{left} pages are missing; run again to resume")
+    with ScratchScope():
+        judged = materialize(judge_attempts(read_log(spark, log_path)))
+        first_id = next_id = _next_id(judged)
+        while True:
+            tries = judged.where(F.col("page_id") >= first_id).groupBy(*PAGE_KEY).count()
+            wanted = wanted_pages(pulls, latest_attempts(judged)).join(tries, PAGE_KEY, "left")
+            is_due = F.coalesce("count", F.lit(0)) < attempts
+            with ScratchScope():
+                wanted = materialize(wanted.withColumn("page_id", F.monotonically_increasing_id() + next_id))
+                due, given_up = wanted.agg(F.count_if(is_due), F.count_if(~is_due)).first()
+                if not due:
+                    break
+                _send_in_commits(
+                    wanted.where(is_due), math.ceil(due / service.requests_per_commit), service, log_path
+                )
+            answers = materialize(
+                judge_attempts(read_log(spark, log_path).where(F.col("page_id") >= next_id))
+            )
+            judged, next_id = judged.unionByName(answers), _next_id(answers)
+    if given_up:
+        failure = IncompleteCollection(f"{given_up} pages are missing; run again to resume")
+        if strict:
+            raise failure
+        warnings.warn(failure, stacklevel=2)
     return read_log(spark, log_path)
 
 
+def _next_id(judged: DataFrame) -> int:
+    return (judged.agg(F.max("page_id")).first()[0] or 0) + 1
+
+
+def _send_in_commits(requests: DataFrame, commits: int, service: PagedService, log_path: str) -> None:
+    requests = requests.withColumn("commit", F.pmod(F.xxhash64("page_id"), F.lit(commits)))
+    if commits > 1:
+        requests = materialize(requests.repartition("commit"), partition_by="commit")
+    for commit in range(commits):
+        service.send(requests.where(F.col("commit") == commit)).write.parquet(log_path, mode="append")
+
+
 def scan_paged(
-    pulls: DataFrame, service: PagedService, log_path: str, sweeps: int = 4, strict: bool = True
+    pulls: DataFrame, service: PagedService, log_path: str, attempts: int = 3, strict: bool = True
 ) -> DataFrame:
     """Fetch ``pulls`` and return their records, as far as each service's stop rule keeps them."""
-    log = collect_pages(pulls, service, log_path, sweeps, strict)
-    return pages.kept_records(log).join(pulls.select("pull_id"), "pull_id", "left_semi")
+    log = collect_pages(pulls, service, log_path, attempts, strict)
+    return kept_records(log).drop("parsed").join(pulls.select("pull_id"), "pull_id", "left_semi")

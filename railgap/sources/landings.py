@@ -11,7 +11,6 @@ from railgap.operators.ranking import first_per_group
 from railgap.sources.csv import scan_csv, sink_csv_bom
 from railgap.sources.pages import kept_records
 from railgap.sources.tables import conform, landing_path
-from railgap.workspace import materialize
 
 # Each landed record says where it came from.
 LINEAGE = [T.StructField("page_id", T.LongType()), T.StructField("record_no", T.IntegerType())]
@@ -22,10 +21,9 @@ MAX_FIELDS = 20_000
 
 def land_services(log: DataFrame, services: Sequence[str], landing_dir: str) -> None:
     """Write one landing per service, with its declared fields and all others that were sent."""
-    chosen = log.where(F.col("service_name").isin(*services))
-    compact = {"fields": F.map_keys("record"), "record": F.to_json("record")}
-    records = materialize(kept_records(chosen).withColumns(compact), partition_by="service_name")
-    names = records.select("service_name", F.explode("fields").alias("field"))
+    records = kept_records(log.where(F.col("service_name").isin(*services)))
+    members = F.col("parsed").try_cast("map<string, variant>")
+    names = records.select("service_name", F.explode(F.map_keys(members)).alias("field"))
     sent = names.distinct().take(MAX_FIELDS + 1)
     if len(sent) > MAX_FIELDS:
         raise ValueError(f"the records have more than {MAX_FIELDS} different field names")
@@ -48,7 +46,7 @@ def latest_edition(
     """A service's table straight from the log: per ``key``, the last ``usable`` record received."""
     table = schemas.TABLES[service]
     records = kept_records(log.where(F.col("service_name") == service))
-    texts = _tabulate(records.withColumn("record", F.to_json("record")), _field_names(table))
+    texts = _tabulate(records, _field_names(table))
     typed = conform(texts, T.StructType([*LINEAGE, *table])).replace("", None)
     typed = typed.dropna(subset=list(key)).where(F.lit(True) if usable is None else usable)
     return first_per_group(typed, key, [F.desc("page_id"), F.desc("record_no")]).select(*table.names)
@@ -67,11 +65,11 @@ def _field_names(schema: T.StructType) -> list[str]:
 
 
 def _tabulate(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Turn JSON records into text columns. One parse is much faster than a map lookup per field."""
+    """Turn parsed records into text columns. One cast is much faster than a map lookup per field."""
     layout = T.StructType([T.StructField(field, schemas.TEXT) for field in fields])
     lineage = [field.name for field in LINEAGE]
-    # Behind a generator, the parse is not repeated for each later filter on a field.
-    table = records.select(F.inline_outer(F.array(F.from_json("record", layout))), *lineage)
+    # Behind a generator, the cast is not repeated for each later filter on a field.
+    table = records.select(F.inline_outer(F.array(F.col("parsed").try_cast(layout))), *lineage)
     return table.toDF(*_distinct_headers(fields, taken=lineage), *lineage)
 
 

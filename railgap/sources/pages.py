@@ -23,13 +23,21 @@ TIME_SERIES_ENDINGS = {
 }
 
 PAGE_KEY = ["pull_id", "start_idx"]
+_REQUEST = ["start_idx", "end_idx", "reason"]
 
-# About 200 MB as a hash table.
-BROADCAST_PAGE_IDS = 4_000_000
+# About 25 MB as a hash table.
+BROADCAST_PAGE_IDS = 500_000
+
+# A pull of unknown length asks for at most so many pages beyond the last one that held records.
+LOOKAHEAD_PAGES = 12
 
 
 def _open_envelopes(attempts: DataFrame) -> DataFrame:
-    """Add the body's top-level ``members``, null unless it is an object, and its ``envelope``."""
+    """Add the body's top-level ``members``, null unless it is an object, and its ``envelope``.
+
+    Of members with one name the last counts, which Spark offers only as a setting of the session.
+    """
+    attempts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows a complete value, so a mark is put where the body must end.
     document = F.try_parse_json(F.concat(F.lit("["), "body_text", F.lit(',"end"]')))
     is_whole = F.try_variant_get("document", "$[1]", "string") == "end"
@@ -44,8 +52,11 @@ def _open_envelopes(attempts: DataFrame) -> DataFrame:
     )
 
 
-def judge_attempts(attempts: DataFrame) -> DataFrame:
-    """Replace each body by its ``outcome``, its ``record_count`` and the total it ``announced``."""
+def judge_attempts(attempts: DataFrame, *also: Column) -> DataFrame:
+    """Replace each body by its ``outcome``, its ``record_count`` and the total it ``announced``.
+
+    ``also`` takes more from the ``envelope``, so that one parse serves all.
+    """
     rows = F.col("rows")
     is_other_object = ~F.array_contains(F.map_keys("members"), F.col("service_name"))
     outcome = (
@@ -69,6 +80,7 @@ def judge_attempts(attempts: DataFrame) -> DataFrame:
             outcome.alias("outcome"),
             F.coalesce(rows, F.lit(0)).alias("record_count"),
             F.when(rows.isNotNull(), total).alias("announced"),
+            *also,
         )
     )
 
@@ -109,37 +121,43 @@ def mark_kept(pages: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(attempts: DataFrame, records: Column, name: str) -> DataFrame:
+    page = ["service_name", "pull_id", "page_id", "start_idx"]
+    listed = attempts.select(*page, F.posexplode(records).alias("position", name))
+    return listed.select(*page, (F.col("position") + 1).alias("record_no"), name)
+
+
 def unnest_json_rows(attempts: DataFrame) -> DataFrame:
     """One row per record, with its ``record_no`` from 1 and its fields as text in ``record``."""
     records = F.try_variant_get("envelope", "$.row", "array<map<string, string>>")
-    page = ["service_name", "pull_id", "page_id", "start_idx"]
-    return (
-        _open_envelopes(attempts)
-        .select(*page, F.posexplode(records).alias("position", "record"))
-        .select(*page, (F.col("position") + 1).alias("record_no"), "record")
-    )
-
+    return _numbered(_open_envelopes(attempts), records, "record")
 
-def _records_except(log: DataFrame, unused: DataFrame) -> DataFrame:
-    """The records of all attempts but the ``unused`` ones.
 
-    These are far fewer than the used ones, so they can mostly be broadcast and no body is shuffled.
-    """
-    ids = broadcast_if_few(unused.select("page_id"), BROADCAST_PAGE_IDS)
-    return unnest_json_rows(spread(log).join(ids, "page_id", "left_anti"))
+def _without(attempts: DataFrame, unused: DataFrame) -> DataFrame:
+    """Unused attempts are few, so they can mostly be broadcast and no body is shuffled."""
+    return attempts.join(
+        broadcast_if_few(unused.select("page_id"), BROADCAST_PAGE_IDS), "page_id", "left_anti"
+    )
 
 
 def latest_records(log: DataFrame) -> DataFrame:
     """The records of each page's last attempt, under no stop rule."""
     latest = log.groupBy(*PAGE_KEY).agg(F.max("page_id").alias("page_id"))
-    return _records_except(log, log.join(latest, "page_id", "left_anti"))
+    return unnest_json_rows(_without(spread(log), log.join(latest, "page_id", "left_anti")))
 
 
 def kept_records(log: DataFrame) -> DataFrame:
-    """The records of each page's last attempt, up to where the stop rule ends the pull."""
-    judged = materialize(judge_attempts(spread(log)))
-    kept = mark_kept(latest_attempts(judged)).where("is_kept")
-    return _records_except(log, judged.where("record_count > 0").join(kept, "page_id", "left_anti"))
+    """The records of each page's last attempt, up to where the stop rule ends the pull.
+
+    Each body is parsed once. A record comes both as the variant ``parsed`` and as the texts in ``record``.
+    """
+    records = F.try_variant_get("envelope", "$.row", "array<variant>").alias("records")
+    judged = materialize(judge_attempts(spread(log), records), partition_by="service_name")
+    kept = mark_kept(latest_attempts(judged.drop("records"))).where("is_kept")
+    used = _without(judged, judged.where("record_count > 0").join(kept, "page_id", "left_anti"))
+    return _numbered(used, F.col("records"), "parsed").withColumn(
+        "record", F.col("parsed").try_cast("map<string, string>")
+    )
 
 
 def recorded_pulls(pages: DataFrame) -> DataFrame:
@@ -157,19 +175,49 @@ def missing_pages(pulls: DataFrame, pages: DataFrame) -> DataFrame:
 
     A pull that has announced nothing yet needs its first page.
     """
-    size, start, total = F.col("page_size"), F.col("start_idx"), F.col("total")
     totals = pages.groupBy("pull_id").agg(F.max("announced").alias("total"))
     sized = pulls.join(totals, "pull_id", "left").fillna({"total": 1})
-    count = F.when(size > 0, F.expr("(total + page_size - 1) div page_size")).otherwise(1)
-    needed = repeat_rows(sized, count, "page_no").withColumn("start_idx", F.col("page_no") * size + 1)
+    return (
+        _unsettled(sized.withColumn("last_needed", F.col("total")), pages).select(*pulls.columns, *_REQUEST)
+    )
+
+
+def wanted_pages(pulls: DataFrame, pages: DataFrame) -> DataFrame:
+    """Like :func:`missing_pages`, but a pull goes on until it has seen its end, whatever was announced.
+
+    An open pull doubles its length, by ``LOOKAHEAD_PAGES`` at most. It waits at a failed page, unless
+    its service skips those: then it looks that many pages ahead.
+    """
+    outcome, last_record = F.col("outcome"), F.expr("start_idx + record_count - 1")
+    is_last = (outcome == "short") & ((F.col("record_count") == 0) | (last_record == F.col("announced")))
+    progress = pages.groupBy("pull_id").agg(
+        F.max("announced").alias("total"),
+        F.min(F.when(is_last | (_ends_pull() & (outcome != "error")), F.col("start_idx"))).alias("ended"),
+        F.min(F.when(_ends_pull() & (outcome == "error"), F.col("start_idx"))).alias("blocked"),
+        F.max(F.when(outcome == "error", F.col("start_idx"))).alias("failed"),
+        F.max(F.when(F.col("record_count") > 0, F.col("end_idx"))).alias("reached"),
+    )
+    furthest = F.col("page_size") * LOOKAHEAD_PAGES
+    doubled = F.least(F.expr("greatest(reached - coalesce(total, 0), 1)"), furthest)
+    ahead = F.when(F.col("failed") > F.greatest("reached", "total"), furthest).otherwise(doubled)
+    last_needed = F.greatest("total", F.coalesce(F.least("ended", "blocked"), F.col("reached") + ahead))
+    sized = pulls.join(progress, "pull_id", "left").fillna({"reached": 0})
+    return _unsettled(sized.withColumn("last_needed", last_needed), pages).select(*pulls.columns, *_REQUEST)
+
+
+def _unsettled(pulls: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages up to each pull's record ``last_needed`` that lack a satisfying answer."""
+    size, start, total, outcome = map(F.col, ("page_size", "start_idx", "total", "outcome"))
+    count = F.when(size > 0, F.expr("(last_needed + page_size - 1) div page_size")).otherwise(1)
+    needed = repeat_rows(pulls, count, "page_no").withColumn("start_idx", F.col("page_no") * size + 1)
     reason = (
-        F.when(F.col("outcome").isNull(), "never_asked")
-        .when(F.col("outcome").isin("error", "end"), "failed")
-        .when(F.col("record_count") < F.least(size, total - start + 1), "partial")
+        F.when(outcome.isNull(), "never_asked")
+        .when((outcome == "error") | ((outcome == "end") & (start <= total)), "failed")
+        .when(total.isNotNull() & (F.col("record_count") < F.least(size, total - start + 1)), "partial")
     )
     return (
         needed.join(pages.select(*PAGE_KEY, "outcome", "record_count"), PAGE_KEY, "left")
-        .select(*pulls.columns, start, (start + size - 1).alias("end_idx"), reason.alias("reason"))
+        .withColumns({"end_idx": start + size - 1, "reason": reason})
         .where(F.col("reason").isNotNull())
     )
 

@@ -14,7 +14,9 @@ from railgap.sources.fetch import IncompleteCollection, PagedService, collect_pa
 KEY = "not/a-real key"
 
 
-def service(total: int, failing: tuple[int, ...] = (), **settings) -> PagedService:
+def service(
+    total: int, failing: tuple[int, ...] = (), announced: dict | None = None, **settings
+) -> PagedService:
     """A service with ``total`` records per pull, whose pages starting at ``failing`` break."""
 
     def transport(url: str):
@@ -22,7 +24,7 @@ def service(total: int, failing: tuple[int, ...] = (), **settings) -> PagedServi
         if key != "not%2Fa-real%20key" or int(start) in failing:
             return 502, f"<html>No answer from {url}</html>"
         rows = [{"NO": n, "PERIOD": period} for n in range(int(start), min(int(end), total) + 1)]
-        return 200, json.dumps({name: {"list_total_count": total, "row": rows}})
+        return 200, json.dumps({name: {"list_total_count": total, "row": rows} | (announced or {})})
 
     return PagedService(KEY, transport=transport, **{"pauses": {}} | settings)
 
@@ -34,6 +36,10 @@ def pulls(spark):
     return planned.selectExpr("*", "5 AS page_size", "'http://service.invalid' AS endpoint")
 
 
+def numbers_per_pull(rows: list) -> list[list[int]]:
+    return [sorted(int(row.record["NO"]) for row in rows if row.pull_id == pull) for pull in (1, 2, 3)]
+
+
 def test_the_key_is_required_and_not_shown():
     with pytest.raises(ValueError, match="access key"):
         PagedService("")
@@ -43,7 +49,7 @@ def test_the_key_is_required_and_not_shown():
 def test_a_failed_collection_resumes_without_asking_twice_or_storing_the_key(pulls, tmp_path):
     path = f"{tmp_path}/log"
     with pytest.raises(IncompleteCollection, match="3 pages"):
-        collect_pages(pulls, service(12, failing=(6,), requests_per_commit=4), path, sweeps=3)
+        collect_pages(pulls, service(12, failing=(6,), requests_per_commit=4), path, attempts=2)
     log = collect_pages(pulls, service(12), path).orderBy("page_id").collect()
 
     for pull_id in (1, 2, 3):
@@ -55,13 +61,38 @@ def test_a_failed_collection_resumes_without_asking_twice_or_storing_the_key(pul
 
 
 def test_a_failed_page_ends_a_pull_except_for_population(pulls, tmp_path):
-    records = scan_paged(pulls, service(12, failing=(6,)), f"{tmp_path}/log", sweeps=2, strict=False)
-    rows = records.collect()
-    numbers = [sorted(int(r.record["NO"]) for r in rows if r.pull_id == pull) for pull in (1, 2, 3)]
-    assert numbers == [[1, 2, 3, 4, 5], [1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 11, 12]]
+    with pytest.warns(IncompleteCollection, match="3 pages"):
+        rows = scan_paged(
+            pulls, service(12, failing=(6,)), f"{tmp_path}/log", attempts=1, strict=False
+        ).collect()
+    assert numbers_per_pull(rows) == [[1, 2, 3, 4, 5], [1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 11, 12]]
     assert {row.record["PERIOD"] for row in rows} == {"", "202501", "20250101"}
 
 
+@pytest.mark.parametrize("total", [None, 10])
+def test_a_pull_goes_on_to_its_end_whatever_is_announced(pulls, tmp_path, total):
+    rows = scan_paged(pulls, service(23, announced={"list_total_count": total}), f"{tmp_path}/log").collect()
+    assert numbers_per_pull(rows) == [list(range(1, 24))] * 3
+
+
+def test_population_goes_on_after_a_failing_first_page(pulls, tmp_path):
+    with pytest.warns(IncompleteCollection, match="3 pages"):
+        rows = scan_paged(
+            pulls, service(23, failing=(1,)), f"{tmp_path}/log", attempts=1, strict=False
+        ).collect()
+    assert numbers_per_pull(rows) == [[], [], list(range(6, 24))]
+
+
+def test_a_short_key_does_not_damage_records(pulls, tmp_path):
+    def transport(url: str):
+        return 200, json.dumps({"ridership": {"self": url, "row": [{"NO": "912345"}]}})
+
+    log = collect_pages(
+        pulls.where("pull_id = 2"), PagedService("1234", pauses={}, transport=transport), f"{tmp_path}/log"
+    )
+    assert '"912345"' in log.first().body_text and "/1234/" not in log.first().body_text
+
+
 def test_a_publishers_own_names_for_tables_and_hours(spark, pulls, tmp_path):
     def transport(url: str):
         record = {"STOPS_ID": "01", "HR_4_GET_ON": 3, "HR_4_GET_OFF": "4"}
@@ -74,7 +105,7 @@ def test_a_publishers_own_names_for_tables_and_hours(spark, pulls, tmp_path):
 
 
 def test_a_connection_pauses_between_requests(pulls, tmp_path):
-    slow = service(20, connections=1, pauses={"ridership": 0.2})
+    slow = service(19, connections=1, pauses={"ridership": 0.2})
     log = collect_pages(pulls.where("pull_id = 2"), slow, f"{tmp_path}/log")
     times = sorted(row.fetched_at for row in log.collect())
     assert len(times) == 4

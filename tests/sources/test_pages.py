@@ -11,6 +11,7 @@ from tests.town import attempt
 ANSWERS = [
     ("ridership", '{"note": 1, "ridership": {"row": [{}, {"A": null}]}}', "full", 2),
     ("ridership", ' {"ridership": {"row": [{}, null, 3]}}\n', "full", 3),
+    ("ridership", '{"ridership": {"row": [{"A": 1, "A": 2}, {}]}}', "full", 2),
     ("ridership", '{"ridership": {"row": []}}', "short", 0),
     ("ridership", '{"Ridership": {"row": [{}]}}', "end", 0),
     ("ridership", "{}", "end", 0),

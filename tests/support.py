@@ -20,6 +20,8 @@ DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp with time zone
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -43,8 +45,9 @@ def read_rows(folder: str, table: str) -> list[dict]:
 def run_sql(folder: str, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB query."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in query:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         described = connection.sql(f"DESCRIBE {query}").fetchall()
         columns = [(c[0], DUCKDB_TYPES.get(c[1].lower(), c[1].lower())) for c in described]
         return columns, connection.sql(query).fetchall()
