@@ -1,7 +1,8 @@
 """Weighted k-means that is repeatable, leaves no cluster empty and runs until it has settled.
 
-MLlib's version promises none of the three. Starting centres are the best of several tries on a
-sample of fixed size; Lloyd's passes then run over all points, and only ``k`` sums are collected.
+MLlib's version promises none of the three. Starting centres are drawn from all points by k-means||
+(Bahmani et al., 2012), and several starts are compared by their cost over all points. Lloyd's passes
+then collect only ``k`` sums each.
 """
 
 from typing import NamedTuple
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from railgap.functions import ColumnOrName, literal_rows
 from railgap.workspace import materialize
 
-SEED_SAMPLE = 2048
+SEED_ROUNDS = 3
+DRAWS_PER_CENTRE = 16
 SEED_TRIES = 8
 SEED_STEPS = 25
 
@@ -42,11 +44,10 @@ def fit_kmeans(df: DataFrame, vector: Column, weight: Column, k: int) -> Cluster
     points = materialize(
         df.groupBy(vector.alias("vector")).agg(F.sum(weight).cast("double").alias("weight"))
     )
-    sample = points.orderBy(F.xxhash64("vector")).limit(SEED_SAMPLE).toArrow()
-    vectors = _matrix(sample["vector"].combine_chunks())
-    if len(vectors) <= k:
-        return Clustering(vectors, vectors)
-    centres = _seed_centres(vectors, sample["weight"].to_numpy(), k)
+    drawn = _draw(points, F.col("weight"), DRAWS_PER_CENTRE * k, seed=0)
+    if len(drawn) <= k:
+        return Clustering(drawn, drawn)
+    centres = _seed_centres(points, drawn, k)
     now = _lloyd_pass(points, centres, centres)
     while True:
         if not now.weights.all():
@@ -94,8 +95,47 @@ def _squares(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.array([np.einsum("ij,ij->i", gap, gap) for gap in (vectors - c for c in centres)])
 
 
-def _seed_centres(vectors: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The cheapest of several k-means++ starts."""
+def _cost(centres: np.ndarray) -> Column:
+    """A point's weight times its squared distance from the nearest of ``centres``."""
+
+    @F.arrow_udf("double")
+    def least_square(vectors: pa.Array) -> pa.Array:
+        return pa.array(_squares(_matrix(vectors), centres).min(axis=0))
+
+    return F.col("weight") * least_square("vector")
+
+
+def _draw(points: DataFrame, chance: Column, count: int, seed: int) -> np.ndarray:
+    """Draw up to ``count`` of all points without replacement, in proportion to ``chance``."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("vector", F.lit(seed)), 12) + 0.5) / 2**52
+    arrival = F.try_divide(-F.log(uniform), chance).alias("arrival")
+    first = points.select("vector", arrival).orderBy(F.asc_nulls_last("arrival")).limit(count).toArrow()
+    return _matrix(first.drop_null()["vector"].combine_chunks())
+
+
+def _seed_centres(points: DataFrame, drawn: np.ndarray, k: int) -> np.ndarray:
+    """Add the points that are served worst, weigh each by those nearest to it, and take the best start."""
+    for seed in range(1, SEED_ROUNDS + 1):
+        drawn = np.array([*drawn, *_draw(points, _cost(drawn), DRAWS_PER_CENTRE * k, seed)])
+    shares = (
+        points.groupBy(nearest_centre("vector", drawn).alias("drawn"))
+        .sum("weight")
+        .toArrow()
+        .sort_by("drawn")
+    )
+    starts = _starts(drawn[shares[0].to_numpy()], shares[1].to_numpy(), k)
+    costs = (
+        points.select(*(_cost(start).alias(f"cost_{n}") for n, start in enumerate(starts)))
+        .groupBy()
+        .sum()
+        .first()
+    )
+    # Starts that are equal but for the order of summing go by their number.
+    return next(start for start, cost in zip(starts, costs) if cost <= min(costs) * (1 + 1e-9))
+
+
+def _starts(vectors: np.ndarray, weights: np.ndarray, k: int) -> list[np.ndarray]:
+    """Several k-means++ clusterings of the drawn points."""
     random, tries = np.random.default_rng(0), []
     for _ in range(SEED_TRIES):
         centres, chance = np.empty((k, vectors.shape[1])), weights
@@ -108,7 +148,7 @@ def _seed_centres(vectors: np.ndarray, weights: np.ndarray, k: int) -> np.ndarra
             filled = members.any(axis=1)
             centres[filled] = members[filled] @ vectors / members[filled].sum(axis=1, keepdims=True)
         tries.append(centres)
-    return min(tries, key=lambda centres: weights @ _squares(vectors, centres).min(axis=0))
+    return tries
 
 
 def _with_errors(points: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -61,9 +61,9 @@ def test_stop_types_are_settled_and_explain_the_profiles(spark, folder, city):
         assert (own**2).sum() <= 0.35 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("sample", [kmeans.SEED_SAMPLE, 25])
-def test_site_centres_cannot_be_improved_by_moving_them(spark, folder, sample, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_SAMPLE", sample)
+@pytest.mark.parametrize("draws", [kmeans.DRAWS_PER_CENTRE, 2])
+def test_site_centres_cannot_be_improved_by_moving_them(spark, folder, draws, monkeypatch):
+    monkeypatch.setattr(kmeans, "DRAWS_PER_CENTRE", draws)
     stops = defined(folder, "stop_access").query("daily_total_on > 0 and 1 <= distance_km <= 100")
     result = clustering.station_site_centres(spark, folder).toPandas()
     found = stops.merge(result, on=["stops_no", "daily_total_on"])
@@ -79,6 +79,12 @@ def test_site_centres_cannot_be_improved_by_moving_them(spark, folder, sample, m
     assert gain <= 0.01 * (found.daily_total_on * found.site_km**2).sum() + 0.001
 
 
+def test_a_rare_heavy_point_and_a_far_one_get_their_own_centres(spark):
+    place = F.expr("array(CASE id WHEN 7 THEN 50 WHEN 8 THEN 1e5 ELSE id % 3 * 10 + id / 1e6 END)")
+    model = kmeans.fit_kmeans(spark.range(100_000), place, F.expr("if(id = 7, 50000, 1)"), k=5)
+    assert sorted(model.means.ravel()) == pytest.approx([0.05, 10.05, 20.05, 50, 1e5], abs=1e-3)
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     model = kmeans.fit_kmeans(spark.range(99), F.array(F.col("id") % 3 / 1), F.lit(1), k=5)
     assert sorted(model.centres.ravel()) == [0, 1, 2]
