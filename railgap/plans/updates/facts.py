@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railgap.functions.counts import row_total
 from railgap.functions.periods import day_partition, month_partition
 from railgap.sources.landings import latest_edition
-from railgap.sources.stored_table import Combine, StoredTable, keep_best, replace_keys
+from railgap.sources.stored_table import MergeRule, StoredTable, keep_greatest, replace_keys
 from railgap.sources.tables import read_table
 from railgap.workspace import materialize, output_folder
 
@@ -31,9 +31,9 @@ def current_figures(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy(*key).agg(latest).select(*key, "latest.*")
 
 
-def latest_publication() -> Combine:
+def latest_publication() -> MergeRule:
     """The merge rule that picks the same rows as :func:`current_figures`, with all columns."""
-    return keep_best(RIDERSHIP_KEY, [F.desc_nulls_last("reg_ymd"), F.desc("passengers")])
+    return keep_greatest(RIDERSHIP_KEY, ["reg_ymd", "passengers"])
 
 
 def split_by_publication(ridership: DataFrame, parts: int) -> list[DataFrame]:
@@ -71,10 +71,11 @@ def _storable_readings(readings: DataFrame, is_refreshed: bool) -> DataFrame:
 
 
 def store_readings(population: DataFrame, folder: str) -> StoredTable:
-    """Start a table in ``folder`` from all readings that have a whole key, repeats included."""
+    """The table in ``folder``. A new one starts from all readings with a whole key, repeats included."""
     readings = _storable_readings(population, is_refreshed=False)
     table = StoredTable(population.sparkSession, folder, readings.schema, "day_key")
-    table.load(readings)
+    if not table.exists():
+        table.load(readings)
     return table
 
 
@@ -89,7 +90,8 @@ def population_day_refresh(
 ) -> DataFrame:
     """Store the population by day, let the request log's readings supersede it, and total the outcome.
 
-    A new reading replaces all stored rows of its day, hour and zone, even if its total is null.
+    A new reading replaces all stored rows of its day, hour and zone, even if its total is null. A later
+    run on the same ``out_dir`` goes on from the stored table.
     """
     folder = f"{output_folder(spark, out_dir)}/current_population"
     table = store_readings(read_table(spark, data_dir, "living_population"), folder)

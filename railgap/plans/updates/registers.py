@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railgap.functions.numbers import is_finite
 from railgap.operators.ranking import first_per_group
+from railgap.operators.skew import lookup_join
 from railgap.plans.access.distances import STATION, nearest_station_distance, round_distance
 from railgap.plans.access.inputs import load_access
 from railgap.plans.access.scoring import compare_rankings, filter_underserved
@@ -18,11 +19,12 @@ STOP_VALUES = ["stops_nm", "xcrd", "ycrd"]
 
 
 def store_register(stops: DataFrame, folder: str) -> StoredTable:
-    """Store one row per stop code: the lowest by position, then by name."""
+    """The register in ``folder``. A new one gets each code's lowest row by position, then by name."""
     order = [F.asc_nulls_last(name) for name in ("xcrd", "ycrd", "stops_nm")]
     register = first_per_group(project_stops(stops), ["stops_no"], order)
     table = StoredTable(stops.sparkSession, folder, register.schema)
-    table.load(register)
+    if not table.exists():
+        table.load(register)
     return table
 
 
@@ -53,7 +55,8 @@ def upsert_stops(table: StoredTable, edition: DataFrame) -> DataFrame:
 def stop_register_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored stop register up to the edition in the request log.
 
-    Every stop is reported as ``inserted``, ``updated``, ``unchanged`` or ``not_pulled``.
+    Every stop is reported as ``inserted``, ``updated``, ``unchanged`` or ``not_pulled``. A later run on
+    the same ``out_dir`` goes on from the stored register.
     """
     folder = f"{output_folder(spark, out_dir)}/stop_register"
     table = store_register(read_table(spark, data_dir, "bus_stops"), folder)
@@ -80,7 +83,7 @@ def report_after_station_update(spark: SparkSession, data_dir: str) -> DataFrame
     distances.
     """
     log = read_table(spark, data_dir, "api_pages")
-    updates = latest_edition(log, "subway_stations", ["bldn_id"], usable=is_finite(*STATION))
+    updates = materialize(latest_edition(log, "subway_stations", ["bldn_id"], usable=is_finite(*STATION)))
     stored = read_table(spark, data_dir, "subway_stations")
-    stations = replace_keys(["bldn_id"])(stored, materialize(updates))
+    stations = lookup_join(stored, updates, ["bldn_id"], "left_anti").unionByName(updates)
     return compare_networks(load_access(spark, data_dir), stations)

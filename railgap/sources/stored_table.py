@@ -1,112 +1,176 @@
 """A Parquet table that batches of changes are merged into."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+import json
+import urllib.parse
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railgap.functions import ColumnOrName
+from railgap.operators.cleaning import union_batches
 from railgap.operators.ranking import first_per_group
-from railgap.operators.skew import lookup_join
-from railgap.workspace import FreshPath, SharedPath
+from railgap.operators.skew import broadcast_if_few, lookup_join
+from railgap.workspace import FreshPath, ScratchScope, SharedPath
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+BROADCAST_KEYS = 500_000
+# A merge also gathers the small files of a partition that has too many of them.
+SMALL_FILE_BYTES = 4 << 20
+SMALL_FILES = 32
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace: str = "static") -> None:
-    """Write a table in folders of ``by``, with a large folder split among tasks.
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace a table that lies in folders of ``by``. A large folder is split among tasks."""
+    df.hint("rebalance", *by).write.partitionBy(*by).parquet(path, mode="overwrite")
 
-    ``replace="static"`` replaces the whole table, and ``"dynamic"`` only the folders in ``df``.
-    """
-    writer = df.hint("rebalance", *by).write.option("partitionOverwriteMode", replace)
-    writer.partitionBy(*by).parquet(path, mode="overwrite")
+
+class MergeRule(NamedTuple):
+    """Of the rows with one ``key``, the greatest in the ``merit`` columns stays, with null lowest."""
+
+    key: Sequence[str]
+    merit: Sequence[str] = ()
+    new_wins_ties: bool = False
 
 
-def keep_best(key: Sequence[str], order: Sequence[ColumnOrName]) -> Combine:
-    """Merge rule: of the stored and new rows of a key, the first in ``order`` stays."""
-    return lambda stored, batch: first_per_group(stored.unionByName(batch), key, order)
+def keep_greatest(key: Sequence[str], merit: Sequence[str]) -> MergeRule:
+    """A new row replaces the stored one of its key only if it is greater in ``merit``."""
+    return MergeRule(key, merit)
 
 
-def replace_keys(key: Sequence[str]) -> Combine:
-    """Merge rule: the new row of a key takes the place of all its stored rows."""
-    return lambda stored, batch: lookup_join(stored, batch, key, "left_anti").unionByName(batch)
+def replace_keys(key: Sequence[str]) -> MergeRule:
+    """The new row of a key takes the place of all its stored rows."""
+    return MergeRule(key, new_wins_ties=True)
 
 
-def keep_distinct(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge rule: a new row is added unless an equal one is there."""
-    return stored.unionByName(batch).distinct()
+def keep_distinct(columns: Sequence[str]) -> MergeRule:
+    """A new row is added unless an equal one is there."""
+    return MergeRule(columns)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table in ``folder/table``, stored in folders of the ``partition`` column if one is named.
+    """The Parquet files under ``folder/data`` that the newest list in ``folder/versions`` names.
 
-    A merge rewrites only the partitions that its batch touches. Their new content is first written
-    to ``folder/pending``, so a merge that stops while replacing them is completed by the next one.
+    Each file holds one value of the ``partition`` column, if one is named. A change writes its new
+    files once and then renames a new list into place, so a stop at any point leaves the table whole.
     The merge rules are idempotent, so a batch may be applied again. There is one writer at a time.
+
+    Replaced files are deleted if this very object wrote them; others are left to :meth:`obsolete_files`.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     partition: str | None = None
+    _own_writes: dict[str, FreshPath] = field(default_factory=dict, init=False, repr=False)
 
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/table"
+    def exists(self) -> bool:
+        """Whether a change has ever been completed."""
+        return bool(self._versions())
 
     def read(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self._scan(self.path)
-
-    def load(self, rows: DataFrame) -> None:
-        """Replace the whole content."""
-        self._finish_interrupted_merge()
-        self._write(rows, "static")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in ``rows``, for a table that can be derived again after a stop."""
-        self._write(rows, "dynamic")
+        return self._scan(self._files()).drop("_file")
 
     def touched_by(self, batch: DataFrame) -> DataFrame:
         """The stored rows in the partitions of ``batch``. Other partitions are not read."""
-        if self.partition is None:
-            return self.read()
-        names = [row[0] for row in batch.select(self.partition).distinct().collect()]
-        return self.read().where(F.col(self.partition).isin(names))
-
-    def merge(self, batch: DataFrame, combine: Combine) -> None:
-        """Apply ``batch``, which is read more than once, by the rule ``combine``."""
-        self._finish_interrupted_merge()
-        if not self._exists():
-            # There is nothing yet that a stop could lose.
-            self._write(combine(self.read(), batch), "dynamic")
-            return
-        staged = FreshPath(self.spark, f"{self.folder}/pending")
-        ready = FreshPath(self.spark, f"{staged.path}/_ready")
-        combine(self.touched_by(batch), batch).write.parquet(staged.path, mode="errorifexists")
-        ready.touch()
-        self._write(self._scan(staged.path), "dynamic")
-        # The marker goes first, so that a half-discarded copy is never taken for a pending one.
-        ready.discard()
-        staged.discard()
-
-    def _finish_interrupted_merge(self) -> None:
-        for marker in SharedPath(self.spark, f"{self.folder}/pending/*/_ready/*").matches():
-            staged = marker.rpartition("/_ready/")[0]
-            done = SharedPath(self.spark, f"{staged}/_done")
-            if not done.exists():
-                self._write(self._scan(staged), "dynamic")
-                done.touch()
-
-    def _exists(self) -> bool:
-        return SharedPath(self.spark, self.path).exists()
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, replace: str) -> None:
-        write_partitioned(rows, self.path, [self.partition] if self.partition else [], replace)
+        return self._scan(self._files_beside(batch)).drop("_file")
+
+    def obsolete_files(self) -> list[str]:
+        """What earlier or stopped runs left behind. It may be deleted while nobody is writing."""
+        return [
+            f"{self.folder}/data/{name}" for name in sorted(self._written("*").keys() - self._files().keys())
+        ]
+
+    def load(self, rows: DataFrame) -> None:
+        """Replace the whole content."""
+        self._commit(self._laid_out(rows), self._files())
+
+    def replace_partitions(self, batch: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the partitions of ``batch``."""
+        self._commit(self._laid_out(rows), self._files_beside(batch))
+
+    def merge(self, batch: DataFrame, rule: MergeRule) -> None:
+        """Apply ``batch``, which is read more than once.
+
+        Winners are found on the key and merit columns alone, and only the files that hold a loser are
+        rewritten. Their rows are not shuffled as long as the contested keys are few.
+        """
+        key, merit = F.struct(*rule.key), F.struct(F.lit(0), *rule.merit)
+        beside, batch = self._files_beside(batch), batch.withColumn("_key", key)
+        with ScratchScope():
+            found = _contests(self._scan(beside).withColumn("_key", key), batch, merit, rule.new_wins_ties)
+            contests = broadcast_if_few(found, BROADCAST_KEYS)
+            won = contests.where("_won")
+            with_losers = won.select(F.explode("_files")).distinct().collect()
+            stale = {urllib.parse.unquote(row[0]) for row in with_losers} | _crumbs(beside)
+            survivors = self._scan(stale).withColumn("_key", key).join(won, "_key", "left_anti")
+            winners = first_per_group(batch.join(won, "_key", "left_semi"), ["_key"], [merit.desc()])
+            newcomers = batch.join(contests, "_key", "left_anti").unionByName(winners)
+            self._commit(survivors.select(*self.schema.names).union(self._laid_out(newcomers)), stale)
+
+    def _versions(self) -> list[str]:
+        return sorted(SharedPath(self.spark, f"{self.folder}/versions/*.json").matches())
+
+    def _files(self) -> dict[str, int]:
+        """The size of each current file, by its name ``write/part=value/file``."""
+        versions = self._versions()
+        return json.loads(SharedPath(self.spark, versions[-1]).read_text()) if versions else {}
+
+    def _written(self, write: str) -> dict[str, int]:
+        found = SharedPath(self.spark, f"{self.folder}/data/{write}/part=*/*.parquet").matches()
+        return {"/".join(path.split("/")[-3:]): size for path, size in found.items()}
+
+    def _part(self) -> Column:
+        return F.coalesce(
+            F.col(self.partition).cast("string"), F.lit("null")
+        ) if self.partition else F.lit("all")
+
+    def _files_beside(self, batch: DataFrame) -> dict[str, int]:
+        files = self._files()
+        if not (files and self.partition):
+            return files
+        touched = {row[0] for row in batch.select(self._part()).distinct().collect()}
+        return {name: size for name, size in files.items() if _part_of(name) in touched}
+
+    def _scan(self, files: Collection[str]) -> DataFrame:
+        if not files:
+            return self.spark.createDataFrame([], self.schema).limit(0).withColumn("_file", F.lit(""))
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/data/{name}" for name in files))
+        return rows.withColumn("_file", F.substring_index("_metadata.file_path", "/", -3))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).hint("rebalance", *filter(None, [self.partition]))
+
+    def _commit(self, rows: DataFrame, replaced: Collection[str]) -> None:
+        write = FreshPath(self.spark, f"{self.folder}/data")
+        rows.withColumn("part", self._part()).write.partitionBy("part").parquet(write.path)
+        self._own_writes[write.name] = write
+        kept = {name: size for name, size in self._files().items() if name not in replaced}
+        listing = FreshPath(self.spark, f"{self.folder}/versions")
+        listing.publish(json.dumps(kept | self._written(write.name)), f"{len(self._versions()):010}.json")
+        for owner, _, inside in (name.partition("/") for name in replaced):
+            if owner in self._own_writes:
+                self._own_writes[owner].discard(inside)
+
+
+def _part_of(name: str) -> str:
+    return urllib.parse.unquote(name.split("/")[1].removeprefix("part="))
+
+
+def _crumbs(files: dict[str, int]) -> set[str]:
+    small = [name for name, size in files.items() if size < SMALL_FILE_BYTES]
+    per_partition = Counter(map(_part_of, small))
+    return {name for name in small if per_partition[_part_of(name)] > SMALL_FILES}
+
+
+def _contests(stored: DataFrame, batch: DataFrame, merit: Column, new_wins_ties: bool) -> DataFrame:
+    """The batch's keys that have rival rows: whether the batch has ``_won``, and the rivals' ``_files``."""
+    offers = batch.groupBy("_key").agg(F.max(merit).alias("_offer"), F.count("*").alias("_rows"))
+    wins = F.col("_offer") >= merit if new_wins_ties else F.col("_offer") > merit
+    against_stored = lookup_join(stored, offers, ["_key"]).select("_key", wins.alias("_won"), "_file")
+    within_batch = offers.where("_rows > 1").select("_key", F.lit(True).alias("_won"))
+    rivals = union_batches([against_stored, within_batch]).groupBy("_key")
+    return rivals.agg(F.bool_and("_won").alias("_won"), F.collect_set("_file").alias("_files"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgap.sources.pages import unnest_json_rows
-from railgap.sources.stored_table import StoredTable, keep_best, replace_keys
+from railgap.sources.stored_table import StoredTable, keep_greatest, replace_keys
 from railgap.streaming.runner import catch_up, read_stream
 from railgap.workspace import output_folder
 
@@ -53,7 +53,7 @@ def stream_page_ingest(
     folder = f"{output_folder(spark, out_dir)}/received_records"
     records = numbered_records(read_stream(spark, data_dir, "api_pages", files_per_batch))
     table = StoredTable(spark, folder, records.schema, "pull_folder")
-    latest_answer = keep_best(["pull_id", "row_no"], [F.desc("page_id")])
+    latest_answer = keep_greatest(["pull_id", "row_no"], ["page_id"])
     catch_up(records, lambda batch: table.merge(batch, latest_answer), folder)
     return table.read().drop("record", "pull_folder")
 

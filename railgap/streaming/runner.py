@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from railgap import schemas
-from railgap.workspace import scratch_table
+from railgap.sources.tables import read_table
+from railgap.workspace import ScratchScope, SharedPath, scratch_table
 
 
 def read_stream(
@@ -14,8 +15,12 @@ def read_stream(
     """The Parquet file or folder of a table as a stream, with its declared schema.
 
     By default a batch takes all waiting files, so a backlog rewrites each stored partition only once.
+    The hourly columns of ridership are those of the files that are there at the start.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    has_files = SharedPath(spark, f"{data_dir}/{name}.parquet").size() > 0
+    reader = spark.readStream.schema(
+        read_table(spark, data_dir, name).schema if has_files else schemas.TABLES[name]
+    )
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder. As a pattern, it may also match a single file.
@@ -25,13 +30,14 @@ def read_stream(
 def catch_up(stream: DataFrame, apply: Callable[[DataFrame], None], folder: str) -> None:
     """Pass each batch of new or changed rows to ``apply``, and return when none is left.
 
-    A batch that was under way at a stop is passed again, so ``apply`` must be idempotent.
+    A batch that was under way at a stop is passed again, so ``apply`` must be idempotent. Its
+    scratch tables are freed after each batch.
     """
     spark = stream.sparkSession
 
     def apply_stored(batch: DataFrame, _batch_id: int) -> None:
         # The stream's own session cannot re-plan joins at run time, so the caller's reads the batch.
-        with scratch_table(batch, reader=spark) as rows:
+        with ScratchScope(), scratch_table(batch, reader=spark) as rows:
             apply(rows)
 
     (

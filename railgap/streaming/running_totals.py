@@ -8,7 +8,7 @@ from railgap.functions.counts import row_total
 from railgap.functions.periods import dated_readings
 from railgap.operators.cleaning import union_batches
 from railgap.operators.skew import lookup_join
-from railgap.plans.access.distances import measure_access
+from railgap.plans.access.distances import STOP, nearest_station_distance, nearest_zone, project_stop_access
 from railgap.plans.access.jobs import publish_report
 from railgap.plans.access.scoring import rank_candidates, top_report
 from railgap.plans.access.totals import join_stop_demand, join_zone_population, locate_zones
@@ -19,18 +19,20 @@ from railgap.sources.tables import read_table
 from railgap.streaming.runner import catch_up, read_stream
 from railgap.workspace import materialize, output_folder
 
+# The state is stored in so many buckets of codes. A batch reads only those that it touches.
+STATE_BUCKETS = 16
 
-def _add_up(figures: DataFrame, *by: str) -> DataFrame:
-    return figures.groupBy(*by).agg(
-        F.sum("route_months").alias("route_months"),
-        F.sum("passengers").alias("passengers"),
-        F.max("last_reg_ymd").alias("last_reg_ymd"),
-    )
 
+def _with_bucket(rows: DataFrame, code: str) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(code), F.lit(STATE_BUCKETS)))
 
-def _by_stop_and_month(figures: DataFrame) -> DataFrame:
-    counted = figures.withColumns({"route_months": F.lit(1), "last_reg_ymd": F.col("reg_ymd")})
-    return _add_up(counted, "stops_id", "month_key")
+
+def _stop_totals(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("stops_id", "bucket").agg(
+        F.count("*").alias("route_months"),
+        F.sum("passengers").alias("passengers"),
+        F.max("reg_ymd").alias("last_reg_ymd"),
+    )
 
 
 def stream_stop_demand(
@@ -38,25 +40,23 @@ def stream_stop_demand(
 ) -> DataFrame:
     """Follow ridership and maintain each stop's total, counting only the latest version of a figure.
 
-    A batch recounts only the months that it touches, and then the stops that it touches.
+    A batch recounts only the stops that it touches, and rewrites only the files that it corrects.
     """
     folder = f"{output_folder(spark, out_dir)}/running_demand"
-    rows = keyed_ridership(read_stream(spark, data_dir, "ridership", files_per_batch)).select(
-        *RIDERSHIP_KEY, "reg_ymd", "passengers", "month_key"
-    )
-    figures = StoredTable(spark, f"{folder}/figures", rows.schema, "month_key")
-    months = StoredTable(spark, f"{folder}/months", _by_stop_and_month(rows).schema, "month_key")
-    stops = StoredTable(spark, f"{folder}/stops", _add_up(months.read(), "stops_id").schema)
+    keyed = keyed_ridership(read_stream(spark, data_dir, "ridership", files_per_batch))
+    rows = _with_bucket(keyed.select(*RIDERSHIP_KEY, "reg_ymd", "passengers"), "stops_id")
+    figures = StoredTable(spark, f"{folder}/figures", rows.schema, "bucket")
+    stops = StoredTable(spark, f"{folder}/stops", _stop_totals(rows).schema, "bucket")
 
     def apply(batch: DataFrame) -> None:
         figures.merge(batch, latest_publication())
-        months.replace_partitions(_by_stop_and_month(figures.touched_by(batch)))
-        changed = batch.select("stops_id").distinct()
-        history = lookup_join(months.read(), changed, ["stops_id"], "left_semi")
-        stops.merge(_add_up(history, "stops_id"), replace_keys(["stops_id"]))
+        history = lookup_join(
+            figures.touched_by(batch), batch.select("stops_id").distinct(), ["stops_id"], "left_semi"
+        )
+        stops.merge(materialize(_stop_totals(history)), replace_keys(["stops_id"]))
 
     catch_up(rows, apply, folder)
-    return stops.read()
+    return stops.read().drop("bucket")
 
 
 def daily_figures(readings: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ def stream_zone_daily_population(
     days = StoredTable(spark, f"{folder}/days", daily_figures(rows).schema, "reading_date")
 
     def apply(batch: DataFrame) -> None:
-        readings.merge(batch, keep_distinct)
-        days.replace_partitions(daily_figures(readings.touched_by(batch)))
+        readings.merge(batch, keep_distinct(batch.columns))
+        days.replace_partitions(batch, daily_figures(readings.touched_by(batch)))
 
     catch_up(rows, apply, folder)
     return days.read()
@@ -104,8 +104,8 @@ def running_amounts(ridership: DataFrame, population: DataFrame) -> DataFrame:
     return amounts.dropna(subset=["code"]).groupBy("kind", "code").agg(F.sum("amount").alias("amount"))
 
 
-def report_from_amounts(amounts: DataFrame, data_dir: str) -> DataFrame:
-    """The report for the totals so far, against the fixed registers in ``data_dir``."""
+def report_from_amounts(amounts: DataFrame, distances: DataFrame, data_dir: str) -> DataFrame:
+    """The report for the totals so far, given the registers in ``data_dir`` and station ``distances``."""
     spark = amounts.sparkSession
     demand = amounts.where("kind = 'stop'").selectExpr(
         "code AS stops_no", "bigint(amount) AS total_passengers"
@@ -113,11 +113,11 @@ def report_from_amounts(amounts: DataFrame, data_dir: str) -> DataFrame:
     population = amounts.where("kind = 'zone'").selectExpr(
         "code AS adstrd_cd", "amount AS annual_tot_lvpop_co"
     )
-    access = measure_access(
+    zoned = nearest_zone(
         join_stop_demand(read_table(spark, data_dir, "bus_stops"), demand),
         locate_zones(join_zone_population(read_table(spark, data_dir, "zone_areas"), population)),
-        read_table(spark, data_dir, "subway_stations"),
     )
+    access = project_stop_access(lookup_join(zoned, distances, STOP))
     return top_report(rank_candidates(materialize(access)))
 
 
@@ -126,19 +126,24 @@ def stream_underserved_report(
 ) -> DataFrame:
     """Follow ridership and population, and publish the report anew after every batch.
 
-    The facts are summed incrementally. Zones and percentiles are worked out afresh, as one row can
-    change them all.
+    The facts are summed incrementally, and station distances are measured once per run. Zones and
+    percentiles are worked out afresh, as one row can change them all.
     """
     folder = f"{output_folder(spark, out_dir)}/running_report"
     amounts = running_amounts(
         read_stream(spark, data_dir, "ridership", files_per_batch),
         read_stream(spark, data_dir, "living_population", files_per_batch),
     )
-    totals = StoredTable(spark, f"{folder}/totals", amounts.schema)
+    amounts = _with_bucket(amounts, "code")
+    totals = StoredTable(spark, f"{folder}/totals", amounts.schema, "bucket")
+    positions = read_table(spark, data_dir, "bus_stops").select(*STOP).distinct()
+    distances = materialize(
+        nearest_station_distance(positions, read_table(spark, data_dir, "subway_stations"))
+    )
 
     def apply(batch: DataFrame) -> None:
         totals.merge(batch, replace_keys(["kind", "code"]))
-        publish_report(report_from_amounts(totals.read(), data_dir), folder)
+        publish_report(report_from_amounts(totals.read(), distances, data_dir), folder)
 
     catch_up(amounts, apply, folder)
     report = scan_csv(spark, f"{folder}/report", schemas.REPORT)

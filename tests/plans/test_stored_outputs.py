@@ -1,5 +1,7 @@
 """What the validating and updating jobs leave on disk, also when they are run again."""
 
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from railgap.plans.quality import validation
@@ -9,6 +11,7 @@ from railgap.sources.landings import latest_edition
 from railgap.sources.stored_table import StoredTable
 from railgap.sources.tables import read_table
 from tests.support import assert_matches_definition, assert_rows, defined_rows
+from tests.town import attempt, body
 
 
 def verdicts(spark, path) -> set[str]:
@@ -50,16 +53,32 @@ def test_deliveries_hold_every_row_once(spark, folder):
 
 def test_a_refresh_spares_other_days_and_can_be_repeated(spark, city, tmp_path):
     def files() -> dict[str, set]:
-        return {day.name[-8:]: set(day.iterdir()) for day in tmp_path.glob("table/day_key=2*")}
-
-    table = facts.store_readings(read_table(spark, city, "living_population"), str(tmp_path))
-    before, log = files(), read_table(spark, city, "api_pages")
-    facts.refresh_readings(table, log)
-    refreshed = table.read().collect()
+        days = defaultdict(set)
+        for file in table.read().inputFiles():
+            days[file.split("/")[-2].removeprefix("part=")].add(file)
+        return days
+
+    table = facts.store_readings(
+        read_table(spark, city, "living_population"), f"{tmp_path}/current_population"
+    )
+    before = {day: held for day, held in files().items() if day.startswith("2")}
     spared = before.keys() - {row["stdr_de_id"] for row in defined_rows(city, "ingest_daily_population")}
-    assert spared and spared == {day for day in before if files()[day] == before[day]}
-    facts.refresh_readings(table, log)
-    assert_rows(table.read(), refreshed)
+    for _ in range(2):
+        assert_matches_definition(
+            facts.population_day_refresh(spark, city, str(tmp_path)), city, "population_day_refresh"
+        )
+        assert spared and spared == {day for day, held in files().items() if held == before.get(day)}
+
+
+def test_stops_of_an_earlier_edition_survive_a_later_one(spark, tmp_path):
+    def merge(code: str) -> dict[str, str]:
+        page = attempt(1, 1, "bus_stops", 1, 5, body("bus_stops", [{"stops_no": code}], 1))
+        folder = write_tables(tmp_path / code, bus_stops=[{"stops_no": "01"}], api_pages=[page])
+        merged = registers.stop_register_merge(spark, folder, str(tmp_path / "out"))
+        return dict(merged.select("stops_no", "merge_action").collect())
+
+    assert merge("02") == {"01": "not_pulled", "02": "inserted"}
+    assert merge("03") == {"01": "not_pulled", "02": "not_pulled", "03": "inserted"}
 
 
 def test_the_same_edition_leaves_the_register_unchanged(spark, town, tmp_path):

@@ -1,13 +1,11 @@
 import pytest
-from pyspark.sql import functions as F
 
 from railgap.sources import stored_table
-from railgap.sources.stored_table import StoredTable, keep_best, replace_keys
+from railgap.sources.stored_table import StoredTable, keep_greatest, replace_keys
+from railgap.workspace import FreshPath
 from tests.support import assert_rows
 
-
-def newest(stored, batch):
-    return keep_best(["key"], [F.desc("version")])(stored, batch)
+NEWEST = keep_greatest(["key"], ["version"])
 
 
 @pytest.fixture
@@ -23,30 +21,68 @@ def table(spark, rows, tmp_path):
     return stored
 
 
-def test_merging_twice_changes_nothing_and_spares_other_partitions(table, rows, tmp_path):
-    untouched = set((tmp_path / "table/month=02").iterdir())
-    for _ in range(2):
-        table.merge(rows(("01", "a", 6), ("01", "b", 4), ("03", "d", 1)), newest)
-    assert_rows(table.read(), [("01", "a", 6), ("01", "b", 5), ("02", "c", 5), ("03", "d", 1)])
-    assert set((tmp_path / "table/month=02").iterdir()) == untouched
-    assert list((tmp_path / "pending").iterdir()) == []
+def files(table: StoredTable) -> set[str]:
+    return set(table.read().inputFiles())
 
 
-def test_a_merge_that_stopped_halfway_is_completed_once(table, rows, monkeypatch):
-    write = stored_table.write_partitioned
-
-    def lose_rows_and_stop(df, *target):
-        write(df.limit(1), *target)
+@pytest.mark.parametrize("broadcast_keys", [1000, 0])
+def test_merging_twice_changes_nothing_and_spares_other_partitions(
+    table, rows, configure, monkeypatch, broadcast_keys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(stored_table, "BROADCAST_KEYS", broadcast_keys)
+    batch, states = rows(
+        ("01", "a", 6), ("01", "a", None), ("01", "b", 4), ("03", "d", 1), ("03", "d", 1)
+    ), [files(table)]
+    for _ in range(2):
+        table.merge(batch, NEWEST)
+        states.append(files(table))
+    assert_rows(table.read(), [("01", "a", 6), ("01", "b", 5), ("02", "c", 5), ("03", "d", 1)])
+    assert states[0] & states[1] == {
+        file for file in states[0] if "part=02" in file
+    } and states[1] == states[2]
+    assert table.obsolete_files() == []
+
+
+def test_a_correction_rewrites_one_file_of_its_month(spark, rows, configure, tmp_path):
+    configure({"spark.sql.files.maxRecordsPerFile": 10})
+    month = "2025/01: a+b %"
+    first = rows(*((month, str(key), 1) for key in range(100)))
+    table = StoredTable(spark, str(tmp_path), first.schema, "month")
+    table.load(first)
+    before = files(table)
+    table.merge(rows((month, "42", 2)), NEWEST)
+    assert len(before) == 10 and len(before - files(table)) == 1
+    assert_rows(table.read(), [(month, str(key), 1 + (key == 42)) for key in range(100)])
+
+
+def test_a_merge_that_stopped_halfway_leaves_the_table_whole(table, rows, monkeypatch):
+    def stop(*_):
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(stored_table, "write_partitioned", lose_rows_and_stop)
-        table.merge(rows(("01", "a", 6)), newest)
-    assert table.read().count() == 2
+        patch.setattr(FreshPath, "publish", stop)
+        table.merge(rows(("01", "a", 6)), NEWEST)
+    assert_rows(table.read(), [("01", "a", 5), ("01", "b", 5), ("02", "c", 5)])
 
-    table.merge(rows(("01", "a", 7)), newest)
-    table.merge(rows(("02", "c", 8)), newest)
+    left_behind = table.obsolete_files()
+    table.merge(rows(("01", "a", 7)), NEWEST)
+    table.merge(rows(("02", "c", 8)), NEWEST)
     assert_rows(table.read(), [("01", "a", 7), ("01", "b", 5), ("02", "c", 8)])
+    assert left_behind and table.obsolete_files() == left_behind
+
+
+def test_files_of_an_earlier_run_are_listed_but_not_deleted(spark, table, rows):
+    reopened = StoredTable(spark, table.folder, table.schema, "month")
+    reopened.merge(rows(("02", "c", 6)), NEWEST)
+    assert ["part=02" in file for file in reopened.obsolete_files()] == [True]
+
+
+def test_small_files_are_gathered_without_loss(table, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "SMALL_FILES", 0)
+    before = files(table)
+    table.merge(rows(("01", "z", 1)), NEWEST)
+    assert ["part=01" in file for file in before - files(table)] == [True] and table.read().count() == 4
 
 
 def test_a_table_without_partitions(spark, rows, tmp_path):

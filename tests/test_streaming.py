@@ -2,11 +2,14 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from railgap.jobs import all_jobs
 from railgap.sources.stored_table import StoredTable
+from railgap.workspace import SharedPath, shared_folder
 from tests.support import assert_matches_definition, write_rows, write_tables
 from tests.town import attempt, town_tables
 
@@ -51,6 +54,17 @@ def test_stream_is_current_after_each_run_and_survives_a_stop(spark, town, tmp_p
         assert_matches_definition(run(), town, name)
 
 
+def test_hourly_columns_are_found_and_batches_leave_no_scratch(spark, tmp_path):
+    (tmp_path / "ridership.parquet").mkdir()
+    for month in ("202501", "202502"):
+        row = {"stops_id": "01", "use_ym": month, "rte_no": "7", "HR_4_GET_ON": 3.0, "HR_4_GET_OFF": 4.0}
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"ridership.parquet/{month}.parquet")
+    scratch = SharedPath(spark, f"{shared_folder(spark)}/railgap/scratch/*")
+    before = scratch.matches()
+    totals = all_jobs()["stream_stop_demand"](spark, str(tmp_path), files_per_batch=1)
+    assert totals.collect() == [("01", 2, 14, None)] and scratch.matches() == before
+
+
 def test_a_late_failure_merges_two_outages(spark, tmp_path):
     def outages_after(*minutes: float) -> list[int]:
         rows = [attempt(int(m), 1, "ridership", 1, 5, None, status=500, minute=m) for m in minutes]
