@@ -11,6 +11,7 @@ from railgap.plans.access.inputs import PUBLISHED_ACCESS_SETTING
 from railgap.plans.ingest.collection import YEAR, fetch_year
 from railgap.session import build_session
 from railgap.sources.fetch import PagedService
+from railgap.sources.tables import SINGLE_LINE_SETTING
 
 KEY_VARIABLE = "RAILGAP_API_KEY"
 
@@ -34,6 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for what the job stores, and for results/JOB")
     run.add_argument("--access", help="a published stop_access folder to use instead of computing it")
+    run.add_argument(
+        "--single-line-csv", action="store_true", help="no CSV value holds a line break: split the files"
+    )
     run.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     run.add_argument(
         "--set",
@@ -73,7 +77,8 @@ def _run(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.job} has no option {unknown[0]!r}; its options are {accepted}")
     if "out_dir" in accepted:
         options.setdefault("out_dir", args.out)
-    spark = build_session(settings={PUBLISHED_ACCESS_SETTING: args.access} if args.access else None)
+    settings = {PUBLISHED_ACCESS_SETTING: args.access, SINGLE_LINE_SETTING: args.single_line_csv}
+    spark = build_session(settings={name: str(value) for name, value in settings.items() if value})
     result = job(spark, args.data, **options)
     if args.out:
         path = f"{args.out}/results/{args.job}"

@@ -132,4 +132,4 @@ def access_external_table(
     folder = f"{output_folder(spark, out_dir)}/{CATALOG_TABLE}"
     access = load_access(spark, data_dir).select(*CATALOG_SCHEMA.names)
     sink_csv(access.withColumn("daily_total_on", F.col("daily_total_on").cast("double")), folder)
-    return external_table(spark, CATALOG_TABLE, folder, CATALOG_SCHEMA)
+    return external_table(spark, CATALOG_TABLE, folder, CATALOG_SCHEMA, spelled_as_reals=["daily_total_on"])

@@ -1,8 +1,9 @@
 """Giving tables names that SQL can query."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railgap.sources.csv import READ_OPTIONS
@@ -14,25 +15,24 @@ def sql_views(tables: Mapping[str, DataFrame]) -> None:
         table.createOrReplaceTempView(name)
 
 
-def external_table(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> DataFrame:
-    """Declare ``name`` anew over a folder of headered CSV files, and read it.
+def external_table(
+    spark: SparkSession, name: str, folder: str, schema: T.StructType, spelled_as_reals: Collection[str] = ()
+) -> DataFrame:
+    """Declare the table ``name`` anew over a folder of headered CSV files, and read it as ``schema``.
 
-    Spark's CSV reader makes null of a whole number spelled ``512.0``. So the files are declared as
-    the external table ``<name>_files`` with decimals in such columns, and ``name`` is the catalog
-    view of it that has the types of ``schema``.
+    Spark's CSV reader makes null of a whole number spelled ``512.0``. So the columns that are
+    ``spelled_as_reals`` are declared as decimals, and cast on reading.
     """
-    stored = T.StructType()
+    declared = T.StructType()
     for field in schema:
-        is_whole = isinstance(field.dataType, T.IntegralType)
-        stored.add(field.name, T.DecimalType(38, 10) if is_whole else field.dataType)
-    typed = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-    drop_external_table(spark, name)
-    spark.catalog.createTable(f"{name}_files", folder, "csv", stored, **READ_OPTIONS)
-    spark.sql(f"CREATE VIEW {name} AS SELECT {typed} FROM {name}_files")
-    return spark.table(name)
-
-
-def drop_external_table(spark: SparkSession, name: str) -> None:
-    """Take a table out of the catalog. Its files stay."""
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}_files")
+        declared.add(field.name, T.DecimalType(38, 10) if field.name in spelled_as_reals else field.dataType)
+    drop_from_catalog(spark, name)
+    spark.catalog.createTable(name, folder, "csv", declared, **READ_OPTIONS)
+    return spark.table(name).select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def drop_from_catalog(spark: SparkSession, name: str) -> None:
+    """Drop whichever views or table have this name. The files of an external table stay."""
+    while spark.catalog.tableExists(name):
+        is_view = spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY")
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IDENTIFIER(:name)", {"name": name})

@@ -22,14 +22,21 @@ _NULL_SPELLING = "\uffff"
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    infer: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read a file, or a folder of parts that each have the same header.
 
     With a ``schema``, a header or value that does not fit it is an error. Without one, all columns
     are text unless ``infer`` is set; inference turns the code ``01001`` into the number 1001.
+
+    Values may hold line breaks, so each file is read by one task. ``single_line`` promises that none
+    does, and lets several tasks share a large file.
     """
-    reader = spark.read.options(**READ_OPTIONS, enforceSchema="false")
+    reader = spark.read.options(**READ_OPTIONS, enforceSchema="false").option("multiLine", not single_line)
     if schema is None:
         return reader.csv(path, inferSchema=infer)
     return reader.csv(path, schema=schema, mode="FAILFAST", nullValue=_NULL_SPELLING)

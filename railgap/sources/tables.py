@@ -11,6 +11,9 @@ from railgap.functions.numbers import parse_number
 from railgap.sources.csv import scan_csv
 from railgap.workspace import SharedPath
 
+# Set to "true" if no value in the CSV tables holds a line break. Large files are then read in parallel.
+SINGLE_LINE_SETTING = "spark.railgap.singleLineCsv"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared columns and types, failing if a needed column is absent."""
@@ -18,7 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if SharedPath(spark, parquet).exists():
         raw = spark.read.parquet(parquet)
     else:
-        raw = scan_csv(spark, landing_path(data_dir, name))
+        single_line = spark.conf.get(SINGLE_LINE_SETTING, "false").lower() == "true"
+        raw = scan_csv(spark, landing_path(data_dir, name), single_line=single_line)
     if name == "ridership":
         return conform(raw, schemas.ridership_schema(hour_columns(_lower_case(raw))))
     return conform(raw, schemas.TABLES[name])

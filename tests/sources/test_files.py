@@ -5,9 +5,9 @@ import codecs
 import pytest
 from pyspark.sql.types import StructType
 
-from railgap.sources.catalog import drop_external_table, external_table
+from railgap.sources.catalog import external_table
 from railgap.sources.csv import scan_csv, sink_csv, sink_csv_bom, sink_report, store_stage
-from railgap.sources.tables import read_table
+from railgap.sources.tables import SINGLE_LINE_SETTING, read_table
 from tests.support import assert_rows, csv_parts, csv_records
 from tests.town import STOP_NAMES
 
@@ -68,9 +68,25 @@ def test_external_table_reads_any_spelling_and_leaves_its_files(spark, tmp_path)
     (tmp_path / "a.csv").write_text("name,demand\nfirst,34708.0\n")
     (tmp_path / "b.csv").write_text("name,demand\nsecond,1.2345678E7\nthird,\n")
     schema = StructType().add("name", "string").add("demand", "long")
+    spark.sql("CREATE VIEW demands AS SELECT 1 AS stale")
     for _ in range(2):
-        external_table(spark, "demands", str(tmp_path), schema)
+        table = external_table(spark, "demands", str(tmp_path), schema, spelled_as_reals=["demand"])
     expected = [("first", 34708), ("second", 12345678), ("third", None)]
+    assert table.schema == schema
+    assert_rows(table, expected)
     assert_rows(spark.sql("SELECT * FROM demands"), expected)
-    drop_external_table(spark, "demands")
+    spark.sql("DROP TABLE demands")
     assert not spark.catalog.tableExists("demands") and len(list(tmp_path.iterdir())) == 2
+
+
+def test_one_large_file_is_shared_by_tasks_on_request(spark, configure, tmp_path):
+    lines = [f'{number:05},202501,"7, express",3' for number in range(2000)]
+    (tmp_path / "ridership.csv").write_text(
+        "\r\n".join(["STOPS_ID,USE_YM,RTE_NO,HR_4_ON", *lines]), "utf-8-sig"
+    )
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    whole = read_table(spark, str(tmp_path), "ridership")
+    configure({SINGLE_LINE_SETTING: "true"})
+    split = read_table(spark, str(tmp_path), "ridership")
+    assert (whole.rdd.getNumPartitions(), split.rdd.getNumPartitions()) == (1, 4)
+    assert_rows(split, whole.collect())
