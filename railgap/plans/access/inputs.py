@@ -53,13 +53,17 @@ def load_access(spark: SparkSession, data_dir: str, subtotals: DataFrame | None
     return materialize(measure_access(stops, load_zone_points(spark, data_dir), stations))
 
 
-def load_underserved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the access table that are candidates."""
+def load_underserved(spark: SparkSession, data_dir: str, ranking_dir: str | None = None) -> DataFrame:
+    """The rows of the access table that are candidates, or those of a stored ranking."""
+    if ranking_dir:
+        return load_ranking(spark, data_dir, ranking_dir).select(*schemas.STOP_ACCESS.names)
     return filter_underserved(load_access(spark, data_dir))
 
 
-def load_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_ranking(spark: SparkSession, data_dir: str, ranking_dir: str | None = None) -> DataFrame:
     """All candidates with their scores, stored so that the percentiles are computed once."""
+    if ranking_dir:
+        return spark.read.schema(schemas.RANKING).parquet(ranking_dir)
     return materialize(rank_candidates(load_access(spark, data_dir)))
 
 

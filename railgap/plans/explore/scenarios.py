@@ -1,12 +1,21 @@
-"""Scenarios: saved weights and zone choices, all applied to the stored percentiles in one pass."""
+"""Scenarios: saved weights and zone choices, all applied to the stored percentiles in one pass.
 
-from collections.abc import Collection
+The jobs that explore a ranking share these options:
+
+- ``report_dir``: a published report in CSV, with plain or table-qualified headers. ``ranking_dir``: the
+  table that ``ranked_candidates`` stored. With them, no fact table is read.
+- ``weights`` of population, demand and distance, and a list of ``zones``. Either of them replaces the
+  saved scenarios by a single one with the id 0.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railgap import schemas
+from railgap.functions import literal_table
 from railgap.functions.numbers import sum_or_zero
 from railgap.operators.cleaning import drop_incomplete, normalize_columns, union_batches
 from railgap.operators.ranking import top_k, top_per_group
@@ -17,7 +26,6 @@ from railgap.plans.access.scoring import (
     DEFAULT_WEIGHTS,
     REPORT_SIZE,
     best_first,
-    filter_underserved,
     rank_candidates,
     top_report,
     weighted_score,
@@ -134,8 +142,47 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     return viewable(conform(raw, StructType(fields)))
 
 
-def load_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return map_points(load_report(spark, data_dir), read_table(spark, data_dir, "weight_scenarios"))
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read all rows of a report in CSV, with plain or qualified headers. Codes that it lacks are null."""
+    raw = normalize_columns(scan_csv(spark, path, scan_csv(spark, path).schema))
+    absent = {"stops_no", "adstrd_cd"}.difference(raw.columns)
+    return conform(raw.withColumns({name: F.lit(None).cast("string") for name in absent}), schemas.RANKING)
+
+
+def load_scenarios(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
+) -> DataFrame:
+    """The saved scenarios, or the single one that ``weights`` and ``zones`` describe."""
+    if weights is None and zones is None:
+        return read_table(spark, data_dir, "weight_scenarios")
+    weights = DEFAULT_WEIGHTS if weights is None else weights
+    if len(weights) != len(WEIGHTS) or min(weights) < 0 or isinstance(zones, str):
+        raise ValueError("a scenario is three weights of 0 or more, and a list of zone names")
+    fields = {field.name: field.dataType.simpleString() for field in schemas.TABLES["weight_scenarios"]}
+    return literal_table(spark, [(0, "ad hoc", *weights, zones)], fields)
+
+
+def _report_and_size(spark: SparkSession, data_dir: str, report_dir: str | None) -> tuple[DataFrame, int]:
+    if report_dir is None:
+        return load_report(spark, data_dir), REPORT_SIZE
+    report = read_report(spark, report_dir)
+    return report, report.count()
+
+
+def load_map_points(
+    spark: SparkSession,
+    data_dir: str,
+    report_dir: str | None = None,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
+) -> DataFrame:
+    report, size = _report_and_size(spark, data_dir, report_dir)
+    return map_points(
+        filter_zones(report, zones or ()), load_scenarios(spark, data_dir, weights, zones), size
+    )
 
 
 def report_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,59 +197,86 @@ def report_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return read_ranking(spark, path)
 
 
-def scenario_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_weights(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
+) -> DataFrame:
     """Show the weights that each scenario really applies, also as percentages."""
-    weighted = normalize_weights(read_table(spark, data_dir, "weight_scenarios"))
+    weighted = normalize_weights(load_scenarios(spark, data_dir, weights, zones))
     shares = [F.round(F.col(f"w_{name}") * 100, 1).alias(f"pct_{name}") for name in MEASURES]
     return weighted.select("scenario_id", *WEIGHTS, *shares)
 
 
 def scenario_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, report_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    report_dir: str | None = None,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
 ) -> DataFrame:
     """Export each scenario's view of the report as a spreadsheet-ready CSV file, best stop first.
 
-    ``report_dir`` is a published report to start from; without it, one is published first.
+    Without a ``report_dir`` to start from, a report is published first.
     """
     out_dir = output_folder(spark, out_dir)
-    if report_dir:
-        report = scan_csv(spark, report_dir, schemas.REPORT)
+    if report_dir is None:
+        published = publish_report(load_report(spark, data_dir), out_dir)
+        points = map_points(published, load_scenarios(spark, data_dir, weights, zones))
     else:
-        report = publish_report(load_report(spark, data_dir), out_dir)
-    points = map_points(report, read_table(spark, data_dir, "weight_scenarios"), report.count())
+        points = load_map_points(spark, data_dir, report_dir, weights, zones)
     in_order = points.repartition("scenario_id").sortWithinPartitions("scenario_id", "place")
     sink_csv_bom(in_order, f"{out_dir}/scenario_export", partition_by=["scenario_id"])
     return points
 
 
-def scenario_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_listing(
+    spark: SparkSession,
+    data_dir: str,
+    report_dir: str | None = None,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
+) -> DataFrame:
     """Give each scenario's stops in order, under the column labels that readers see."""
-    return ranked_listing(load_map_points(spark, data_dir))
+    return ranked_listing(load_map_points(spark, data_dir, report_dir, weights, zones))
 
 
-def scenario_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_counts(
+    spark: SparkSession,
+    data_dir: str,
+    ranking_dir: str | None = None,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
+) -> DataFrame:
     """Tell how much each zone choice leaves of the report and of all candidates.
 
     Only stops with known demand count. ``show_views`` is false where there would be nothing to draw.
     """
-    access, scenarios = load_access(spark, data_dir), read_table(spark, data_dir, "weight_scenarios")
-    report = top_report(rank_candidates(access))
-    return count_candidates(report, filter_underserved(access), scenarios)
+    ranking = load_ranking(spark, data_dir, ranking_dir)
+    return count_candidates(top_report(ranking), ranking, load_scenarios(spark, data_dir, weights, zones))
 
 
-def report_zone_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_zone_options(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Offer the zone names that occur in the report, numbered in order, for choosing among them."""
-    return distinct_zones(load_report(spark, data_dir))
+    return distinct_zones(*_report_and_size(spark, data_dir, report_dir))
 
 
-def scenario_full_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_full_rerank(
+    spark: SparkSession,
+    data_dir: str,
+    ranking_dir: str | None = None,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
+) -> DataFrame:
     """Apply each scenario to all candidates, since other weights may favour stops that missed the report.
 
     ``report_place`` is null for such newcomers.
     """
-    ranking = load_ranking(spark, data_dir)
+    ranking = load_ranking(spark, data_dir, ranking_dir)
     published = top_report(ranking).select("stops_no", F.col("place").alias("report_place"))
-    best = sort_by_score(rescore(ranking, read_table(spark, data_dir, "weight_scenarios")))
+    best = sort_by_score(rescore(ranking, load_scenarios(spark, data_dir, weights, zones)))
     return best.join(published, "stops_no", "left").select(
         "scenario_id", "place", "stops_no", "adstrd_nm", "dynamic_score", "report_place"
     )

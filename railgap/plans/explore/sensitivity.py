@@ -96,19 +96,21 @@ def count_top_places(
     )
 
 
-def weight_grid_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_grid_stability(spark: SparkSession, data_dir: str, ranking_dir: str | None = None) -> DataFrame:
     """Count for each stop under how many of 1,330 weightings it makes the report.
 
     The weightings are all triples of whole numbers from 0 to 10. They are applied to whole-number
     ranks, so no rounding decides a place.
     """
-    return count_top_places(count_smaller(load_underserved(spark, data_dir)))
+    return count_top_places(count_smaller(load_underserved(spark, data_dir, ranking_dir)))
 
 
-def pareto_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def pareto_candidates(spark: SparkSession, data_dir: str, ranking_dir: str | None = None) -> DataFrame:
     """Keep the Pareto front of the candidates: those that are nobody's inferior in all three measures.
 
     Whatever positive weights are chosen, the first stop is one of these.
     """
-    best = skyline(count_smaller(load_underserved(spark, data_dir)), "d_rank", "p_rank", "b_rank")
+    best = skyline(
+        count_smaller(load_underserved(spark, data_dir, ranking_dir)), "d_rank", "p_rank", "b_rank"
+    )
     return best.select("stops_no", "adstrd_cd", *PERCENTILES)

@@ -1,4 +1,9 @@
-"""The numbers behind a scenario's charts: where its stops concentrate, and what drives demand."""
+"""The numbers behind a scenario's charts: where its stops concentrate, and what drives demand.
+
+The options of these jobs are explained in :mod:`railgap.plans.explore.scenarios`.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,26 +46,44 @@ def fit_line(points: DataFrame, x: str, y: str = "daily_total_on") -> DataFrame:
     )
 
 
-def zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    report_dir: str | None = None,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
+) -> DataFrame:
     """Give the levels of a treemap for each scenario: everything, each zone name, each stop name.
 
     Size is demand and colour is the demand-weighted score. Distance and population appear only where
     all stops of a group agree.
     """
-    return roll_up(load_map_points(spark, data_dir))
+    return roll_up(load_map_points(spark, data_dir, report_dir, weights, zones))
 
 
-def distance_demand_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_demand_relation(
+    spark: SparkSession,
+    data_dir: str,
+    report_dir: str | None = None,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
+) -> DataFrame:
     """Fit a line of demand against station distance through each scenario's stops.
 
     A positive slope means that buses are busier where the subway is farther away.
     """
-    return fit_line(load_map_points(spark, data_dir), "distance_km")
+    return fit_line(load_map_points(spark, data_dir, report_dir, weights, zones), "distance_km")
 
 
-def population_demand_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_demand_relation(
+    spark: SparkSession,
+    data_dir: str,
+    report_dir: str | None = None,
+    weights: Sequence[float] | None = None,
+    zones: Sequence[str] | None = None,
+) -> DataFrame:
     """Fit a line of demand against zone population through each scenario's stops.
 
     Stops of unknown population are left out.
     """
-    return fit_line(load_map_points(spark, data_dir), "total_living_pop")
+    return fit_line(load_map_points(spark, data_dir, report_dir, weights, zones), "total_living_pop")
