@@ -1,7 +1,8 @@
-"""The greatest distance between two points of a group, without comparing all pairs.
+"""The greatest distance between two points of a group.
 
-It is attained between corners of the group's convex hull. Slices of a group are reduced to their
-corners in parallel, and the diameter of what remains is found with rotating calipers.
+Nearly all groups have a handful of points, and are measured by built-in functions. In a larger group the
+distance is attained between corners of the convex hull: its slices are reduced to their corners in
+parallel, and the diameter of what remains is found with rotating calipers.
 """
 
 import math
@@ -10,10 +11,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgap.functions.geo import KM_PER_LAT, KM_PER_LON
-from railgap.operators.skew import Salting
+from railgap.functions.geo import KM_PER_LAT, KM_PER_LON, planar_distance_km
+from railgap.operators.skew import Salting, lookup_join
 from railgap.workspace import materialize
 
+FEW_POINTS = 16
 SLICE_POINTS = 50_000
 
 Corner = tuple[float, float]
@@ -74,6 +76,22 @@ def diameters(
 ) -> DataFrame:
     """Per ``key``, the greatest flat distance in km between its finite ``(lon, lat)`` points."""
     points = materialize(df.select(key, F.array(*point).alias("_point")).distinct())
+    large = materialize(points.groupBy(key).count().where(F.col("count") > FEW_POINTS).select(key))
+    few = lookup_join(points, large, [key], "left_anti", nulls_match=True).groupBy(key).agg(
+        F.collect_list("_point").alias("_all")
+    )
+
+    def farthest(a: Column) -> Column:
+        return F.array_max(F.transform("_all", lambda b: planar_distance_km((a[0], a[1]), (b[0], b[1]))))
+
+    measured = few.select(key, F.array_max(F.transform("_all", farthest)).alias(name))
+    if large.isEmpty():
+        return measured
+    many = lookup_join(points, large, [key], "left_semi", nulls_match=True)
+    return measured.union(_hull_diameters(many, key, name, slice_points))
+
+
+def _hull_diameters(points: DataFrame, key: str, name: str, slice_points: int) -> DataFrame:
     corners = materialize(
         Salting.by_size(points, [key], slice_points)
         .to_one_slice(points, ["_point"])

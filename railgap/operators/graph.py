@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from railgap.operators.cleaning import union_batches
 from railgap.operators.ranking import first_per_group
 from railgap.operators.skew import lookup_join
-from railgap.workspace import materialize
+from railgap.workspace import ScratchScope, materialize
 
 TASK_EDGES = 250_000
 TASK_EDGES_SETTING = "spark.railgap.edgesPerTask"
@@ -64,20 +64,20 @@ def hops_through_groups(members: DataFrame, sources: DataFrame, group: str, name
     """The fewest hops from the nodes in ``sources`` to each node that can be reached.
 
     ``members`` says which nodes belong to which ``group``, and a hop leads to any node of the same
-    group. Groups are visited whole and then left out, so their members are never paired.
+    group. Groups are visited whole, so their members are never paired. ``members`` is read in every
+    pass, so pass a stored table; a pass writes only the nodes that it newly reaches.
     """
     (node,) = sources.columns
-    reached = [sources.withColumn(name, F.lit(0))]
-    while True:
-        frontier = reached[-1].select(node).distinct()
-        entered = lookup_join(members, frontier, [node], "left_semi").select(group).distinct()
-        entered = entered.withColumn(name, F.lit(len(reached)))
-        marked = materialize(lookup_join(members, entered, [group], "left"))
-        visited = marked.where(F.col(name).isNotNull()).select(node, name)
-        if visited.isEmpty():
-            return union_batches(reached).groupBy(node).agg(F.min(name).alias(name))
-        reached.append(visited)
-        members = marked.where(F.col(name).isNull()).drop(name)
+    with ScratchScope() as scope:
+        levels = [materialize(sources.distinct())]
+        while not levels[-1].isEmpty():
+            entered = lookup_join(members, levels[-1], [node], "left_semi").select(group).distinct()
+            around = lookup_join(members, entered, [group], "left_semi").select(node).distinct()
+            # Hops can be reversed, so no neighbour lies more than one level back.
+            levels.append(materialize(around.join(union_batches(levels[-2:]), node, "left_anti")))
+        return scope.keep(
+            union_batches(level.withColumn(name, F.lit(hops)) for hops, level in enumerate(levels))
+        )
 
 
 def _is_small(edges: DataFrame) -> bool:

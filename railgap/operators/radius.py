@@ -1,12 +1,14 @@
 """Exact joins of points that lie within a fixed distance of each other."""
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgap.functions.geo import grid_cell, planar_distance_km
+from railgap.functions.geo import KM_PER_DEGREE, grid_cell, planar_distance_km
 from railgap.functions.numbers import is_finite
 from railgap.operators.skew import Salting, deal_out, sliced_key
 from railgap.workspace import materialize
@@ -19,6 +21,7 @@ LAST_CELL = 1e9
 CROWDED_CELL = 512
 BUNDLES_PER_RADIUS = 16
 BUNDLE_ROWS = 512
+BLOCK_PAIRS = 1 << 13
 
 _CELL = ["_cell_x", "_cell_y"]
 _BLOCK = ", ".join(
@@ -43,6 +46,63 @@ def radius_join(
     smaller side as ``right``. A cell with more than ``crowded`` rows is cut into slices on both
     sides, and the pairs of slices are dealt out to all tasks. Both sides are read more than once.
     """
+    homes, visits = _meeting_slices(left, right, on, radius_km, crowded)
+    pairs = homes.join(visits.hint("merge"), _CELL).select(*left.columns, *right.columns)
+    return _keep_close(pairs, on, distance, radius_km, inclusive)
+
+
+def radius_sums(
+    left: DataFrame, right: DataFrame, on: Mapping[str, str], radius_km: float, weight: str, crowded: int = (
+        CROWDED_CELL
+    )
+) -> DataFrame:
+    """Per distinct position of ``left``, sum the other columns of right rows under ``radius_km`` away.
+
+    ``weighted_km`` is the sum of their distances times ``weight``. That needs every distance, but two
+    slices meet as blocks of a matrix, and pairs never become rows.
+    """
+    values = [name for name in right.columns if name not in on.values()]
+    here, there = list(on), list(on.values())
+
+    def sum_blocks(homes: dict, visits: dict) -> list[np.ndarray]:
+        east, north = ((homes[p][:, None] - visits[q]) * km for p, q, km in zip(here, there, KM_PER_DEGREE))
+        km = np.sqrt(north * north + east * east)
+        near = km < radius_km
+        sums = (np.broadcast_to(visits[name], near.shape).sum(axis=1, where=near) for name in values)
+        return [*homes.values(), *sums, np.where(near, km, 0) @ visits[weight]]
+
+    def sum_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for homes, visits in zip(_as_columns(batch["_homes"]), _as_columns(batch["_visits"])):
+                step = BLOCK_PAIRS // len(visits[weight]) + 1
+                for start in range(0, len(homes[here[0]]), step):
+                    parts.append(
+                        sum_blocks({axis: homes[axis][start : start + step] for axis in here}, visits)
+                    )
+            yield pa.record_batch(list(map(np.concatenate, zip(*parts))), [*here, *values, "weighted_km"])
+
+    homes, visits = _meeting_slices(left.select(*on), right, on, radius_km, crowded)
+    homes = homes.groupBy(*_CELL).agg(F.collect_set(F.struct(*on)).alias("_homes"))
+    visits = visits.groupBy(*_CELL).agg(F.collect_list(F.struct(*right.columns)).alias("_visits"))
+    kinds = {**dict.fromkeys(on, "double"), **dict(right.select(*values).dtypes), "weighted_km": "double"}
+    partial = homes.join(visits.hint("merge"), _CELL).mapInArrow(
+        sum_meetings, ", ".join(map(" ".join, kinds.items()))
+    )
+    return partial.groupBy(*on).agg(*(F.sum(name).alias(name) for name in (*values, "weighted_km")))
+
+
+def _as_columns(lists: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    """Each list of structs as one array per field."""
+    columns = {field.name: lists.values.field(field.name).to_numpy() for field in lists.type.value_type}
+    for start, stop in itertools.pairwise(lists.offsets.to_pylist()):
+        yield {name: column[start:stop] for name, column in columns.items()}
+
+
+def _meeting_slices(
+    left: DataFrame, right: DataFrame, on: Mapping[str, str], radius_km: float, crowded: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, dealt out by keys under which every close pair meets exactly once."""
     homes = _with_cells(left, tuple(on), radius_km)
     visits = _with_cells(right, tuple(on.values()), radius_km)
     visits = visits.select(*right.columns, F.expr(f"inline(array({_BLOCK}))"))
@@ -54,9 +114,7 @@ def radius_join(
     visits = by_homes.to_every_slice(by_visits.to_one_slice(visits, right.columns, "_visit"), "_home")
 
     keys = dict(zip(_CELL, map(sliced_key, _CELL, ("_home", "_visit"))))
-    homes, visits = (deal_out(side.withColumns(keys), *_CELL) for side in (homes, visits))
-    pairs = homes.join(visits.hint("merge"), _CELL).select(*left.columns, *right.columns)
-    return _keep_close(pairs, on, distance, radius_km, inclusive)
+    return deal_out(homes.withColumns(keys), *_CELL), deal_out(visits.withColumns(keys), *_CELL)
 
 
 def radius_join_summed(

@@ -45,12 +45,23 @@ def judge_ridership(ridership: DataFrame, stops: DataFrame) -> DataFrame:
         .when(row_total(ridership).isNull(), "missing_count")
         .when(F.least(F.lit(0), *hour_columns(ridership)) < 0, "negative_count")
     )
-    verdict = F.coalesce("fault", F.when(F.col("copy_no") > 0, "repeat").otherwise("valid"))
+    judged = _mark_unknown(ridership, "stops_id", stops, "stops_no").select(
+        *ridership.columns, fault.otherwise("valid").alias("verdict"), F.xxhash64(
+            *ridership.columns
+        ).alias("row_hash")
+    )
+    # Only rows whose hash occurs twice can be copies, so the others need no shuffle of all columns.
+    twice = judged.groupBy("row_hash").count().where("count > 1").select("row_hash")
+    twice = broadcast_if_few(twice, BROADCAST_CODES)
     # Copies are counted before the shuffle and made again after it, so they never meet in one task.
-    distinct = ridership.groupBy(*ridership.columns).agg(F.count("*").alias("copies"))
-    marked = _mark_unknown(distinct, "stops_id", stops, "stops_no")
-    numbered = repeat_rows(marked.withColumn("fault", fault), F.col("copies"), "copy_no")
-    return numbered.select(*ridership.columns, verdict.alias("verdict"))
+    distinct = judged.join(twice, "row_hash", "left_semi").groupBy(*judged.columns).count()
+    verdict = F.expr("if(verdict = 'valid' AND copy_no > 0, 'repeat', verdict)")
+    copies = repeat_rows(distinct, F.col("count"), "copy_no").withColumn("verdict", verdict)
+    return (
+        judged.join(twice, "row_hash", "left_anti")
+        .unionByName(copies.select(*judged.columns))
+        .drop("row_hash")
+    )
 
 
 def judge_population(population: DataFrame, zones: DataFrame) -> DataFrame:

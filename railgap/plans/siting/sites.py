@@ -8,7 +8,7 @@ from railgap.functions import literal_rows, literal_table
 from railgap.functions.geo import KM_PER_DEGREE, planar_distance_km
 from railgap.functions.numbers import sum_or_zero
 from railgap.operators.geometric_median import geometric_medians
-from railgap.operators.radius import radius_join, radius_join_summed
+from railgap.operators.radius import radius_join_summed, radius_sums
 from railgap.operators.skew import lookup_join
 from railgap.plans.access.distances import OTHER_STOP, STOP, STOP_TO_STOP, WALKING_KM
 from railgap.plans.access.inputs import load_underserved
@@ -22,7 +22,7 @@ RIVALRY_KM = 2 * WALKING_KM + 1e-6
 
 
 def site_gains(candidates: DataFrame) -> DataFrame:
-    """One row per candidate. Stops on one spot are merged, and pairs are summed as they are found."""
+    """One row per candidate. Stops on one spot are merged first."""
     spots = materialize(
         candidates.groupBy(*STOP).agg(
             F.count("*").alias("stops"),
@@ -31,14 +31,11 @@ def site_gains(candidates: DataFrame) -> DataFrame:
         )
     )
     covered = spots.withColumnsRenamed(STOP_TO_STOP)
-    gains = (
-        radius_join(spots.select(*STOP), covered, STOP_TO_STOP, "km", WALKING_KM)
-        .groupBy(*STOP)
-        .agg(
-            F.sum("stops").alias("stops_covered"),
-            F.sum("demand").alias("demand_covered"),
-            F.expr("sum(passenger_km - demand * km)").alias("passenger_km_saved"),
-        )
+    gains = radius_sums(spots, covered, STOP_TO_STOP, WALKING_KM, weight="demand").selectExpr(
+        *STOP,
+        "stops AS stops_covered",
+        "demand AS demand_covered",
+        "passenger_km - weighted_km AS passenger_km_saved",
     )
     return lookup_join(candidates.select("stops_no", *STOP), gains, STOP).drop(*STOP)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railgap.operators.diameter import diameters
 from railgap.operators.geometric_median import geometric_medians
 from railgap.operators.proximity import proximity_groups
-from railgap.operators.radius import radius_join, radius_join_summed
+from railgap.operators.radius import radius_join, radius_join_summed, radius_sums
 from tests.brute_force import components, least_mean_distance, mean_distance
 from tests.support import assert_rows, km
 
@@ -32,6 +32,19 @@ def test_radius_join_equals_brute_force(spark, inclusive, crowded):
     assert_rows(pairs.select("a", "b", "km"), expected)
 
 
+@pytest.mark.parametrize("crowded", [2048, 4])
+def test_radius_sums_equal_brute_force(spark, crowded):
+    draw = random.Random(3)
+    places = [(x / 64, y / 64) for x in range(-3, 4) for y in range(-3, 4)]
+    places += [(draw.gauss(0, 4e-3), draw.gauss(0, 4e-3)) for _ in range(300)]
+    spots = spark.createDataFrame([(*p, n) for n, p in enumerate(places)], "x double, y double, n long")
+    sums = radius_sums(
+        spots, spots.toDF("sx", "sy", "amount"), {"x": "sx", "y": "sy"}, 88 / 64, "amount", crowded
+    )
+    near = {p: [(n, km(p, q)) for n, q in enumerate(places) if km(p, q) < 88 / 64] for p in places}
+    assert_rows(sums, [(*p, sum(n for n, _ in near[p]), sum(n * way for n, way in near[p])) for p in places])
+
+
 def test_summed_join_gives_the_same_sums_from_far_fewer_rows(spark):
     draw = random.Random(7)
     places = [(x / 256, y / 256) for x in range(-5, 6) for y in range(-5, 6)]
