@@ -11,11 +11,17 @@ from tests.town import town_tables
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+FACT_TABLES = ("ridership", "living_population")
+
+# How often a job may scan one fact table, and how many shuffles one of its plans may have.
+USUAL_SCANS = 2
+MORE_SCANS = {"ridership_upsert": 12, "ridership_validation": 4}
+MOST_SHUFFLES = 30
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, folder, name):
-    assert_matches_definition(JOBS[name](spark, folder), folder, name)
+def test_job_matches_its_definition(spark, city, name):
+    assert_matches_definition(JOBS[name](spark, city), city, name)
 
 
 @pytest.fixture
@@ -32,10 +38,23 @@ def written_plans(monkeypatch) -> list[str]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables_and_has_scalable_plans(spark, nowhere, written_plans, name):
+def test_job_handles_damaged_rows_with_scalable_plans(spark, town, configure, written_plans, name):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    result = JOBS[name](spark, town)
+    plans = [*written_plans, executed_plan(result)]
+    if has_definition(name):
+        assert_matches_definition(result, town, name)
+    assert not [operator for operator in UNSCALABLE for plan in plans if operator in plan]
+    assert max(plan.count("Exchange hashpartitioning") for plan in plans) <= MOST_SHUFFLES
+    for table in FACT_TABLES:
+        assert sum(
+            plan.count(f"{town}/{table}.parquet") for plan in plans
+        ) <= MORE_SCANS.get(name, USUAL_SCANS)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_accepts_empty_tables(spark, nowhere, name):
     result = JOBS[name](spark, nowhere)
-    for plan in [*written_plans, executed_plan(result)]:
-        assert not [operator for operator in UNSCALABLE if operator in plan]
     if has_definition(name):
         assert_matches_definition(result, nowhere, name)
     else:
