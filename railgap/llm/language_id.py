@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from railgap.llm.arrays import ArrowColumn, cut_rows, from_binary, offsets_of, small_batches, to_lists
 from railgap.llm.gru import PAD, ByteNetwork
-from railgap.llm.tables import content_key, doc_id, text
+from railgap.llm.tables import content_key, doc_id, sample_excerpts, text
 from railgap.llm.words import lower_ascii
-from railgap.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
+LETTER = r"\pL"
 WINDOW_BYTES = 64
 EXCERPT_CHARS = 256
 # So many windows are read side by side, which keeps a step's arrays in the processor's cache.
@@ -63,16 +63,9 @@ def train_language_model(
     left out. If none remain, the model knows no language. Raise ``hidden`` and ``steps`` for more
     than a handful of languages.
     """
-    rows = labelled.select(F.col("lang").cast("string"), text()).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    lot = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(lot, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int")
-    excerpts = rows.select(
-        "lang", lot.alias("lot"), F.substring("text", start + 1, EXCERPT_CHARS).alias("text")
-    )
-    drawn = top_per_group(excerpts, ["lang"], ["lot"], sample_docs)
-    sample = drawn.orderBy("place", "lang").limit(sample_docs).toArrow()
+    rows = labelled.select(F.col("lang").cast("string"), text()).dropna()
+    sample = sample_excerpts(rows, sample_docs, EXCERPT_CHARS, seed, by=["lang"])
+    sample = sample.filter(pc.match_substring_regex(sample["text"], LETTER))
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     network = ByteNetwork(max(1, len(languages)), hidden, seed)
@@ -93,7 +86,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             pooled = model.pooled(batch["text"])
             known = pc.and_(
-                pc.match_substring_regex(batch["text"], r"\pL"), model.languages != [UNDETERMINED]
+                pc.match_substring_regex(batch["text"], LETTER), model.languages != [UNDETERMINED]
             )
             yield pa.record_batch(
                 {

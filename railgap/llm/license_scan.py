@@ -14,13 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from railgap.llm.arrays import changes, from_binary, runs, small_batches
 from railgap.llm.learning import Adam, sigmoid
 from railgap.llm.license_notices import DECOYS, LEAD_INS, NOTICES, OTHER_GRANTS
-from railgap.llm.tables import doc_id, text
+from railgap.llm.tables import doc_id, sample_excerpts, text
 from railgap.llm.words import between, hash_words, lower_ascii
 
 UNKNOWN = "unknown"
@@ -120,6 +119,8 @@ class LicenseClassifier:
         self._templates /= np.maximum(self._templates.sum(axis=1, keepdims=True), 1)
         self._template_family = np.repeat(np.arange(len(notices)), list(map(len, notices.values())))
 
+        # The background is not labelled, so whatever may hold a notice, known or not, is left out.
+        background = [paragraph for paragraph in background if "licen" not in paragraph.lower()]
         quoted = (self._features.dense(background) @ self._templates.T).max(axis=1)
         plain = [*DECOYS, *(paragraph for paragraph, share in zip(background, quoted) if share < 0.5)]
         chance = random.Random(seed)
@@ -202,12 +203,8 @@ def train_license_classifier(
     docs: DataFrame, background_docs: int = 2000, seed: int = 0
 ) -> LicenseClassifier:
     """Train against excerpts of at most ``background_docs`` documents, drawn by hash, as ordinary text."""
-    excerpts = docs.select(
-        F.xxhash64(text(), F.lit(seed)).alias("lot"), F.left(text(), F.lit(BACKGROUND_CHARS))
-    )
-    return LicenseClassifier(
-        excerpts.orderBy("lot").limit(background_docs).toArrow()[1].to_pylist(), seed=seed
-    )
+    background = sample_excerpts(docs.select(text()), background_docs, BACKGROUND_CHARS, seed)
+    return LicenseClassifier(background["text"].to_pylist(), seed=seed)
 
 
 def scan_licenses(

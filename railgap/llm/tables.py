@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railgap.operators.graph import connected_components
-from railgap.operators.skew import deal_out, lookup_join
+from railgap.operators.skew import broadcast_if_few, deal_out, lookup_join
 from railgap.workspace import materialize
 
 
@@ -47,6 +48,24 @@ def take_rows(docs: DataFrame, chosen: DataFrame, content: Column) -> DataFrame:
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
+def sample_excerpts(rows: DataFrame, size: int, chars: int, seed: int, by: Sequence[str] = ()) -> pa.Table:
+    """Collect up to ``chars`` characters from each of at most ``size`` distinct values of ``text``.
+
+    They are drawn by hash, as evenly over the values of ``by`` as these allow. A hash and its group's
+    count give a row's likely place in the draw, so hardly more rows are shuffled than are wanted.
+    """
+    lot = F.xxhash64("text", F.lit(seed))
+    start = F.pmod(lot, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int")
+    excerpts = rows.select(*by, lot.alias("lot"), F.substring("text", start + 1, chars).alias("text"))
+    if by:
+        counted = excerpts.join(broadcast_if_few(rows.groupBy(*by).count(), size), list(by))
+    else:
+        counted = excerpts.withColumn("count", F.lit(rows.count()))
+    placed = counted.withColumn("place", (F.col("lot") / 2.0**64 + 0.5) * F.col("count"))
+    drawn = placed.where(F.col("place") <= size).select(*by, "place", "text").distinct()
+    return drawn.orderBy("place", *by).limit(size).toArrow()
+
+
 def sum_before(value: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
