@@ -1,7 +1,12 @@
 """Turn texts into token ids with the ``tokenizers`` library, asking it only once per word."""
 
+import codecs
+import itertools
 import json
 import os
+import re
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -9,15 +14,61 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from railgap.llm.arrays import from_binary, to_binary
-from railgap.llm.words import between
+from railgap.llm.arrays import eight_bytes, from_binary, offsets_of, scramble, to_binary
+from railgap.llm.words import FIRST_BYTES, between
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
-BATCH_BYTES = 4 << 20
-REMEMBERED_WORDS = 690_000
-REMEMBERED_WORD_BYTES = 48
-WORDS_PER_CALL = 4096
+BATCH_BYTES = 2 << 20
+REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORD_BYTES = 23
+REMEMBERED_WORD_IDS = 11
+
+# Words that the byte-level splitter is sure to leave whole: Latin, Cyrillic or Hangul letters.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я가-힣]+")
+# Byte-level vocabularies spell the bytes that Latin-1 cannot show as the characters from U+0100 on.
+HIDDEN_BYTES = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], itertools.count(0x100)))
+SPELLING = "".join(chr(HIDDEN_BYTES.get(byte, byte)) for byte in range(256))
+
+
+class _WordMemory:
+    """A table of fixed size in which each short word has one slot, and displaces the word that was there."""
+
+    def __init__(self, dtype: str):
+        self._words = np.zeros((REMEMBERED_WORDS, 3), np.uint64)
+        self._count_and_ids = np.zeros((REMEMBERED_WORDS, 1 + REMEMBERED_WORD_IDS), dtype)
+
+    def ids(self, words: pa.Array, encode: Callable[[bytes], list[int]]) -> pa.Array:
+        """The ids of distinct words, as a binary column. ``encode`` is asked for those not remembered."""
+        keys, short = _exact_keys(words)
+        slots = scramble(keys[:, 0] + scramble(keys[:, 1] + scramble(keys[:, 2]))) % len(self._words)
+        is_known = short & (self._words[slots] == keys).all(axis=1)
+        known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        held = self._count_and_ids[slots[known]]
+        recalled = held[:, 1:][np.arange(REMEMBERED_WORD_IDS) < held[:, :1]]
+
+        answers = list(map(encode, words.take(unknown).to_numpy(zero_copy_only=False)))
+        counts = np.fromiter(map(len, answers), np.int64)
+        ids, offsets = np.fromiter(itertools.chain.from_iterable(answers), held.dtype), offsets_of(counts)
+        fitting = np.flatnonzero(short[unknown] & (counts > 0) & (counts <= REMEMBERED_WORD_IDS))
+        taken, first = np.unique(slots[unknown[fitting]], return_index=True)
+        stored = fitting[first]
+        self._words[taken], self._count_and_ids[taken, 0] = keys[unknown[stored]], counts[stored]
+        places = offsets[stored, None] + np.arange(REMEMBERED_WORD_IDS)
+        self._count_and_ids[taken, 1:] = ids.take(places, mode="clip")
+
+        both = pa.concat_arrays([to_binary(recalled, offsets_of(held[:, 0])), to_binary(ids, offsets)])
+        return both.take(np.argsort(np.concatenate([known, unknown]), kind="stable"))
+
+
+def _exact_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bytes and length as three numbers, and whether it is short enough for that."""
+    data, offsets = from_binary(words)
+    sizes, depths = np.diff(offsets), np.array([0, 8, 16])
+    keys = eight_bytes(data, beyond=16)[offsets[:-1, None] + depths]
+    keys &= FIRST_BYTES[np.clip(sizes[:, None] - depths, 0, 8)]
+    keys[:, 2] |= sizes.view(np.uint64) << 56
+    return keys, sizes <= REMEMBERED_WORD_BYTES
 
 
 class Encoder:
@@ -37,7 +88,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._by_word &= not any(map(PLAIN_WORD.fullmatch, self._added))
         self.end_id = end_id
         self.vocabulary = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.dtype = "<u2" if self.vocabulary <= 1 << 16 else "<u4"
@@ -58,22 +109,20 @@ class Encoder:
         ends = before[np.searchsorted(bounds, offsets)]
         return np.insert(ids, ends[1:], self.end_id), ends + np.arange(len(ends))
 
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory(self.dtype)
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        if len(self._known) + len(unknown) > REMEMBERED_WORDS:
-            self._known = {word: found for word, found in zip(words, ids) if found is not None}
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[start : start + WORDS_PER_CALL]
-            asked = [words[place].decode() for place in places]
-            for place, encoding in zip(
-                places, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            ):
-                ids[place] = np.array(encoding.ids, self.dtype).tobytes()
-                if len(words[place]) <= REMEMBERED_WORD_BYTES:
-                    self._known[words[place]] = ids[place]
-        return pa.array(ids, pa.large_binary())
+        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
+
+        def encode(word: bytes) -> list[int]:
+            # Going straight to the merges is three times as fast, where there is nothing to split.
+            if self._by_word and PLAIN_WORD.fullmatch(word.decode()):
+                return [token.id for token in merge(codecs.charmap_decode(word, "strict", SPELLING)[0])]
+            return tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
+        return self._memory.ids(distinct, encode)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -87,6 +136,8 @@ def _encodes_words_apart(definition: dict) -> bool:
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For the bytes ``2 .. n - 2``: whether the byte-level splitter is sure to start a word there."""
     visible, letter = between(data, "!", "~"), between(data | 32, "a", "z")
+    # Accented Latin letters are C3 and any second byte but those of × and ÷.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
     # All white space outside ASCII starts with one of the bytes C2, E1, E2 and E3.
     opens_visible = visible | ((data > 0xC2) & ~between(data, "\xe1", "\xe3"))
     before_last, last, this, following = slice(None, -3), slice(1, -2), slice(2, -1), slice(3, None)

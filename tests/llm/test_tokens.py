@@ -39,6 +39,10 @@ FRAGMENTS = [
     "s",
     "the",
     "É",
+    "×",
+    "÷",
+    "í",
+    "я",
     "가",
     "7",
     ".",
