@@ -53,7 +53,7 @@ IDENTIFIERS = """
 """.split()
 
 CONTEXT_CHARS = 512
-COMPRESSION_LEVEL = 15
+COMPRESSION_LEVEL = 9
 # Without something that compresses well, a short context is stored raw, and every byte costs the same.
 LEAD_IN = b" " * 64
 FINDING = pa.struct(
