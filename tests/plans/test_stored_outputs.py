@@ -10,7 +10,7 @@ from railgap.plans.updates import facts, registers
 from railgap.sources.landings import latest_edition
 from railgap.sources.stored_table import StoredTable
 from railgap.sources.tables import read_table
-from tests.support import assert_matches_definition, assert_rows, defined_rows
+from tests.support import assert_matches_definition, assert_rows, defined_rows, write_tables
 from tests.town import attempt, body
 
 
