@@ -4,18 +4,17 @@ A text is read whole, in consecutive windows. Every byte gets a probability for
 document's probabilities are the mean over its bytes, so mixed texts get low scores.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgap.llm.arrays import ArrowColumn, cut_rows, from_binary, offsets_of, small_batches, to_lists
+from railgap.llm.arrays import ArrowColumn, cut_rows, from_binary, light_slices, to_lists
 from railgap.llm.gru import PAD, ByteNetwork
-from railgap.llm.tables import content_key, doc_id, sample_excerpts, text
+from railgap.llm.tables import doc_id, sample_excerpts, text
 from railgap.llm.words import lower_ascii
 
 UNDETERMINED = "und"
@@ -25,7 +24,6 @@ EXCERPT_CHARS = 256
 # So many windows are read side by side, which keeps a step's arrays in the processor's cache.
 LANES = 1024
 BATCH_BYTES = 4 << 20
-SCHEMA = "doc_id long, content long, lang_pred string, score double, probabilities array<double>"
 
 
 @dataclass(frozen=True)
@@ -75,34 +73,31 @@ def train_language_model(
     return LanguageModel(languages.tolist() or [UNDETERMINED], network)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per input row: ``lang_pred``, its ``score``, and the ``probabilities`` of all languages.
+def language_of_text(model: LanguageModel) -> Column:
+    """A struct of ``lang_pred``, its ``score``, and the ``probabilities`` of all languages of the model.
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text if the
-    model knows no language. Ties go to the first language in code point order. Nothing is shuffled.
+    model knows no language. Ties go to the first language in code point order.
     """
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            pooled = model.pooled(batch["text"])
-            known = pc.and_(
-                pc.match_substring_regex(batch["text"], LETTER), model.languages != [UNDETERMINED]
-            )
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "content": batch["content"],
-                    "lang_pred": pc.if_else(
-                        known, pa.array(model.languages).take(pooled.argmax(axis=1)), UNDETERMINED
-                    ),
-                    "score": pc.if_else(known, pooled.max(axis=1), 0.0),
-                    "probabilities": to_lists(
-                        pooled.ravel(), offsets_of(np.full(len(batch), pooled.shape[1]))
-                    ),
-                }
-            )
+    @F.arrow_udf("lang_pred string, score double, probabilities array<double>")
+    def identify(texts: pa.Array) -> pa.Array:
+        parts = light_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
+        pooled = np.concatenate([model.pooled(texts[part]) for part in parts])
+        known = pc.and_(pc.match_substring_regex(texts, LETTER), model.languages != [UNDETERMINED])
+        fields = {
+            "lang_pred": pc.if_else(known, pc.take(model.languages, pooled.argmax(axis=1)), UNDETERMINED),
+            "score": pc.if_else(known, pooled.max(axis=1), 0.0),
+            "probabilities": to_lists(pooled.ravel(), np.arange(len(texts) + 1) * len(model.languages)),
+        }
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    return docs.select(doc_id(), content_key(), text()).mapInArrow(identify, SCHEMA)
+    return identify(text())
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """One row per input row: ``doc_id`` and the fields of :func:`language_of_text`. Nothing is shuffled."""
+    return docs.select(doc_id(), language_of_text(model).alias("found")).select("doc_id", "found.*")
 
 
 def _windows(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:

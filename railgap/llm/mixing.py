@@ -18,6 +18,7 @@ from railgap.llm.arrays import offsets_of, to_lists
 from railgap.llm.quota_flow import cheapest_flow
 from railgap.llm.tables import content_key, dealt_groups, doc_id, take_rows, text
 from railgap.llm.words import WHITE_SPACE
+from railgap.operators.skew import repeat_rows
 from railgap.workspace import materialize
 
 MAX_PATTERNS = 100_000
@@ -82,10 +83,11 @@ class Mixer:
                 (total.pattern, -(-total.rows // CELL_DOCS)) for total in self._totals
             ], "pattern string, cells long"
         )
-        lot = F.xxhash64("doc_id", "content", F.lit(seed))
-        dealt = self._measured.join(F.broadcast(counts), "pattern").withColumns(
-            {"lot": lot, "cell": F.pmod(lot, "cells")}
-        )
+        # Numbering the repeats of a row spreads even these over the cells.
+        counted = self._measured.groupBy(*self._measured.columns).count()
+        rows = repeat_rows(counted, F.col("count"), "repeat").join(F.broadcast(counts), "pattern")
+        lot = F.xxhash64("doc_id", "content", "repeat", F.lit(seed))
+        dealt = rows.withColumns({"lot": lot, "cell": F.pmod(lot, "cells")})
         return dealt_groups(dealt, "pattern", "cell").applyInArrow(
             lambda cell: _fill(cell, rates.value, max_repeats), PLAN
         )
