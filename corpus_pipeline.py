@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railgap.llm.exact_dedup import build_index, deduplicate, fingerprint
 from railgap.llm.jaccard_join import jaccard_components
-from railgap.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from railgap.llm.language_id import language_of_text, train_language_model
 from railgap.llm.mixing import Mixer
 from railgap.llm.packing import pack_documents
 from railgap.llm.queries import MAX_REPEATS, load_documents, piece_report, standard_targets
@@ -28,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the rows that have one. Without any such row, nothing is kept.
     """
     model = train_language_model(docs)
-    sure = F.col("score") >= min(1, 1 / len(model.languages) + MIN_LEAD_OVER_CHANCE)
-    return _keep(docs, identify_languages(docs, model).where((F.col("lang_pred") != UNDETERMINED) & sure))
+    found, needed = language_of_text(model), min(1, 1 / len(model.languages) + MIN_LEAD_OVER_CHANCE)
+    return docs.where(found["score"] >= needed)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
