@@ -33,7 +33,8 @@ def task_count(df: DataFrame) -> int:
 
 def dealt_groups(df: DataFrame, *keys: str) -> GroupedData:
     """Groups that are spread over all tasks, however few bytes they have."""
-    return deal_out(df, *keys).groupBy(*keys)
+    # Renamed columns are new ones to Spark, so two sides of a cogroup may come from one table.
+    return deal_out(df.toDF(*df.columns), *keys).groupBy(*keys)
 
 
 def take_rows(docs: DataFrame, chosen: DataFrame, content: Column) -> DataFrame:

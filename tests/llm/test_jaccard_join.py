@@ -79,3 +79,14 @@ def test_families_near_the_threshold_lose_no_link(spark, words, percent):
         jaccard_components(as_documents(spark, rows), words, percent / 100, tile_sets=8).drop("content"),
         expected,
     )
+
+
+def test_a_hot_list_is_probed_in_slices(spark):
+    common = "a b c d e f g h i j k"
+    rows = [(number, f"{common} own{number}") for number in range(700)]
+    rows += [
+        (1000 + number, f"{common} own{number} more{number} most{number}") for number in range(0, 900, 30)
+    ]
+    assert_same_rows(
+        jaccard_components(as_documents(spark, rows), 1, 0.8).drop("content"), brute_force(rows, 1, 80)
+    )
