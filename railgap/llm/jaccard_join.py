@@ -54,9 +54,11 @@ def jaccard_components(
     screen = ShingleScreen(docs, words, threshold)
     with ScratchScope() as scope:
         profiles = materialize(screen.profiles())
-        distinct = profiles.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("first_id"))
+        distinct = profiles.where("size > 0").groupBy("digest").agg(
+            F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "content")).alias("key")
+        )
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-        sets = materialize(screen.suspects(profiles).join(nodes, "digest"))
+        sets = materialize(screen.suspects(profiles, nodes))
         named = with_components(nodes, _spanning_links(sets, threshold, tile_sets), "first_id")
         judged = lookup_join(profiles, named.select("digest", "component_id"), ["digest"], "left")
         return scope.keep(
@@ -68,7 +70,7 @@ def jaccard_components(
 
 def _spanning_links(sets: DataFrame, threshold: Threshold, tile_sets: int) -> DataFrame:
     """Links ``a``-``b`` that connect exactly the sets that all links would connect."""
-    postings = materialize(_shared_postings(sets))
+    postings = materialize(_postings_with_pivots(sets))
     members = materialize(_follow_leaders(sets, postings, threshold))
     to_leaders = members.where("linked AND node != leader").selectExpr("node AS a", "leader AS b")
     groups = members.join(connected_components(to_leaders), "node", "left").selectExpr(
@@ -78,10 +80,10 @@ def _spanning_links(sets: DataFrame, threshold: Threshold, tile_sets: int) -> Da
     return to_leaders.union(_compare_parties(requests, members, sets, threshold, tile_sets))
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
+def _postings_with_pivots(sets: DataFrame) -> DataFrame:
     """The prefix tokens that several sets have, each with the most typical of these sets as its ``pivot``."""
     # Edits make rare tokens, which sort first. So an original's prefix reaches further than its copies'.
-    typical = sets.withColumn("reach", F.expr("tokens[prefix - 1] - pmod(xxhash64(digest), 1048576)"))
+    typical = sets.withColumn("reach", F.expr("tokens[prefix - 1] - pmod(xxhash64(node), 1048576)"))
     postings = typical.selectExpr(
         "node", "size", "reach", "posexplode(slice(tokens, 1, prefix)) AS (position, token)"
     )
@@ -146,7 +148,8 @@ def _probe_lists(probes: pa.Table, index: pa.Table, threshold: Threshold) -> pa.
     first_block = np.searchsorted(block_keys, own_list + threshold.smallest_partner(size))
     blocks = np.searchsorted(block_keys, own_list + largest, "right") - first_block
 
-    found = [pa.table(dict.fromkeys(("node", "party", "other"), np.empty(0, np.int64)))]
+    names = ["node", "party", "other"]
+    found = [pa.table(dict.fromkeys(names, np.empty(0, np.int64)))]
     for some in light_slices(blocks, STEP_CELLS):
         visitor, block = some.start + row_numbers(blocks[some]), ranges(first_block[some], blocks[some])
         other_size = entry["size"][block_starts[block]]
@@ -155,12 +158,9 @@ def _probe_lists(probes: pa.Table, index: pa.Table, threshold: Threshold) -> pa.
         for part in light_slices(read, STEP_CELLS):
             asking, met = np.repeat(visitor[part], read[part]), ranges(block_starts[block[part]], read[part])
             apart = (probe["group"][asking] != entry["group"][met]) | (entry["group"][met] == LOOSE)
-            wanted = probes.select(["node", "party"]).take(asking[apart]).append_column(
-                "other", [entry["party"][met[apart]]]
-            )
-            found.append(
-                wanted.group_by(wanted.column_names, use_threads=False).aggregate([]).cast(found[0].schema)
-            )
+            asking, met = asking[apart], met[apart]
+            wanted = pa.table([probe["node"][asking], probe["party"][asking], entry["party"][met]], names)
+            found.append(wanted.group_by(names, use_threads=False).aggregate([]))
     return pa.concat_tables(found)
 
 

@@ -2,7 +2,8 @@
 
 Whole sets are twice as large as the stored texts, so they are only ever made for these suspects. The
 screen is exact: linked sets share not just one token but several within slightly longer prefixes, so a
-set with too few prefix tokens that occur in any other prefix has no link.
+set with too few prefix tokens that occur in any other prefix has no link. The same test is then made on
+the suspects' whole sets, which clears those that merely quote a common passage.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from railgap.llm.arrays import (
 from railgap.llm.shingles import COUNTERS, Threshold, frequency_levels, rarest_first, shingle_sets
 from railgap.llm.tables import content_key, dealt_groups, doc_id, task_count, text
 from railgap.operators.skew import broadcast_if_few
+from railgap.workspace import materialize
 
 BATCH_BYTES = 1 << 20
 POSTING_BATCH_BYTES = 8 << 20
@@ -34,6 +36,7 @@ BUCKET_POSTINGS = 1 << 19
 STRIPES = 256
 BROADCAST_SUSPECTS = 500_000
 PROFILES = "doc_id long, content long, size long, digest binary, needed long, postings long, prefix binary"
+WHOLE_SETS = "digest binary, node long, needed long, postings long, prefix binary"
 POSTING = np.dtype([("token", "<i8"), ("owner", "<i8")])
 # In place of an owner: the token has several. In place of a token: the owner has one that is shared.
 SHARED = -1
@@ -78,38 +81,49 @@ class ShingleScreen:
 
         return self._rows.mapInArrow(profile, PROFILES)
 
-    def suspects(self, profiles: DataFrame) -> DataFrame:
-        """The ``digest``, ``tokens`` and ``prefix`` length of the distinct stored profiles that pass."""
+    def suspects(self, profiles: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The sets that pass both tests: ``node``, ``size``, all ``tokens``, and the usual ``prefix`` length.
+
+        ``nodes`` has each distinct ``digest`` of the stored ``profiles``, with the ``key`` of one row.
+        """
         words, threshold, levels = self._words, self._threshold, self._levels
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text", BATCH_BYTES):
                 shingles, offsets = shingle_sets(batch["text"], words)
-                tokens = to_lists(rarest_first(shingles, offsets, levels.value), offsets)
                 yield pa.record_batch(
                     {
                         "digest": batch["digest"],
-                        "tokens": tokens,
-                        "prefix": threshold.prefix(np.diff(offsets)),
+                        "node": batch["node"],
+                        "needed": threshold.smallest_partner(np.diff(offsets)),
+                        "postings": np.diff(offsets),
+                        "prefix": to_binary(rarest_first(shingles, offsets, levels.value), offsets),
                     }
                 )
 
-        owned = profiles.withColumns({"owner": F.xxhash64("digest"), "key": F.struct("doc_id", "content")})
-        buckets = max(
-            task_count(profiles), (profiles.agg(F.sum("postings")).first()[0] or 0) // BUCKET_POSTINGS
-        )
-        postings = owned.select("owner", "prefix").mapInArrow(
-            lambda batches: _post(batches, buckets), PARCELS
-        )
-        credits = dealt_groups(postings, "target").applyInArrow(_count_shared, "owner long, shared long")
-        distinct = owned.groupBy("digest", "owner", "needed").agg(F.min("key").alias("key"))
-        counted = distinct.join(credits.groupBy("owner").agg(F.sum("shared").alias("shared")), "owner")
-        samples = counted.where("shared >= needed").select("digest", "key")
-        texts = self._rows.select(F.struct("doc_id", "content").alias("key"), "text")
-        chosen = texts.join(broadcast_if_few(samples, BROADCAST_SUSPECTS), "key").dropDuplicates(["digest"])
-        return chosen.select("digest", "text").mapInArrow(
-            tokenize, "digest binary, tokens array<long>, prefix long"
-        )
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tokens, offsets = from_binary(batch["prefix"], np.int64)
+                sizes = np.diff(offsets)
+                columns = [batch["node"], sizes, to_lists(tokens, offsets), threshold.prefix(sizes)]
+                yield pa.record_batch(columns, ["node", "size", "tokens", "prefix"])
+
+        wanted = broadcast_if_few(nodes.join(_sharing_enough(profiles), "digest"), BROADCAST_SUSPECTS)
+        texts = self._rows.select(F.struct("doc_id", "content").alias("key"), "text").join(wanted, "key")
+        distinct = texts.select("digest", "node", "text").dropDuplicates(["node"])
+        whole = materialize(distinct.mapInArrow(tokenize, WHOLE_SETS))
+        passed = whole.join(broadcast_if_few(_sharing_enough(whole), BROADCAST_SUSPECTS), "digest")
+        return passed.mapInArrow(unpack, "node long, size long, tokens array<long>, prefix long")
+
+
+def _sharing_enough(sets: DataFrame) -> DataFrame:
+    """The digests of the stored sets whose ``prefix`` has ``needed`` tokens that another set's has too."""
+    owned = sets.withColumn("owner", F.xxhash64("digest"))
+    buckets = max(task_count(sets), (sets.agg(F.sum("postings")).first()[0] or 0) // BUCKET_POSTINGS)
+    postings = owned.select("owner", "prefix").mapInArrow(lambda batches: _post(batches, buckets), PARCELS)
+    shared = dealt_groups(postings, "target").applyInArrow(_shared_postings, "owner long").groupBy("owner")
+    counted = owned.select("digest", "owner", "needed").distinct().join(shared.count(), "owner")
+    return counted.where("count >= needed").select("digest")
 
 
 def _count_shingles(rows: DataFrame, words: int) -> np.ndarray:
@@ -168,7 +182,7 @@ def _post(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         yield parcels(np.concatenate([postings, notices]), targets)
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _shared_postings(bucket: pa.Table) -> pa.Table:
     postings, shared = _has_two_owners(from_binary(bucket["records"], POSTING)[0])
     credited = (shared | (postings["token"] == SHARED)) & (postings["owner"] != SHARED)
-    return pa.table(list(np.unique(postings["owner"][credited], return_counts=True)), ["owner", "shared"])
+    return pa.table({"owner": postings["owner"][credited]})
