@@ -1,16 +1,18 @@
 """The wordings that the licence classifier learns from and confirms its predictions with."""
 
-# Per family: its standard notice or opening sentence, and the short forms in which it is cited.
+# Per family: its standard notice or opening sentence, its title, and the short forms in which it is cited.
 NOTICES = {
     "Apache": (
         "Licensed under the Apache License, Version 2.0",
         "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements",
+        "Apache License, Version 2.0, January 2004",
         "under the Apache 2.0 license",
         "SPDX-License-Identifier: Apache-2.0",
     ),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction",
+        "The MIT License (MIT)",
         "under the MIT License",
         "under the terms of the MIT license",
         "SPDX-License-Identifier: MIT",
@@ -19,6 +21,7 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license",
+        "BSD 3-Clause License",
         "under the BSD 3-Clause License",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
@@ -30,6 +33,7 @@ NOTICES = {
     ),
     "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
         "under the Mozilla Public License",
         "SPDX-License-Identifier: MPL-2.0",
     ),
@@ -37,6 +41,7 @@ NOTICES = {
         family: (
             f"you can redistribute it and/or modify it under the terms of the GNU {name} License as "
             "published by the Free Software Foundation",
+            f"GNU {name} License, Version 3",
             f"under the GNU {name} License, version 3",
             f"under the GNU {family}",
             f"SPDX-License-Identifier: {family}-3.0",
