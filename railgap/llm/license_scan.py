@@ -181,9 +181,8 @@ def _fit_calibrated(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fit on four fifths of the rows, and scale each class's logits to suit the held-out fifth."""
     split = len(labels) * 4 // 5
-    weights, bias = np.zeros((features.shape[1], labels.shape[1]), np.float32), np.full(
-        labels.shape[1], -6, np.float32
-    )
+    weights = np.zeros((features.shape[1], labels.shape[1]), np.float32)
+    bias = np.full(labels.shape[1], -6, np.float32)
     optimizer = Adam([weights, bias], 0.1, steps)
     for rows in np.random.default_rng(0).integers(split, size=(steps, 128)):
         errors = (sigmoid(features[rows] @ weights + bias) - labels[rows]) / len(rows)

@@ -32,8 +32,8 @@ class Mixer:
     """Creating one measures ``docs``. A document's size is its number of words, 0 if the text is null.
 
     ``sources`` is an array of the names that a row belongs to, by default just its ``source``. A null
-    name is a source like any other, and a row with a null or empty array is never taken. Repeated
-    rows count as separate documents. One total per pattern is collected, so more than
+    name is a source like any other. A row without words or without any source is never taken.
+    Repeated rows count as separate documents. One total per pattern is collected, so more than
     ``max_patterns`` of them are refused.
     """
 
@@ -78,11 +78,8 @@ class Mixer:
                 for names, given in flow.items()
             }
         )
-        counts = spark.createDataFrame(
-            [
-                (total.pattern, -(-total.rows // CELL_DOCS)) for total in self._totals
-            ], "pattern string, cells long"
-        )
+        cells = [(total.pattern, -(-total.rows // CELL_DOCS)) for total in self._totals]
+        counts = spark.createDataFrame(cells, "pattern string, cells long")
         # Numbering the repeats of a row spreads even these over the cells.
         counted = self._measured.groupBy(*self._measured.columns).count()
         rows = repeat_rows(counted, F.col("count"), "repeat").join(F.broadcast(counts), "pattern")
@@ -113,9 +110,8 @@ def _fill(cell: pa.Table, rates: Mapping[tuple, list[float]], max_repeats: int)
             taken[chosen, source] += 1
             missing -= sizes[chosen].sum()
 
-    copies, places, labels = (
-        taken.sum(axis=1), np.tile(np.arange(len(names)), len(sizes)), pa.array(names, pa.string())
-    )
+    copies, labels = taken.sum(axis=1), pa.array(names, pa.string())
+    places = np.tile(np.arange(len(names)), len(sizes))
     return pa.table(
         {
             "doc_id": cell["doc_id"],

@@ -148,13 +148,12 @@ def _route(sightings: pa.Table, shard_bytes: int) -> pa.Table:
     routes = np.rec.fromarrays([records["anchor"][wanted], salts[anchor[wanted]]], ROUTE)
     offsets = np.searchsorted(wanted, offsets)
     sizes = np.diff(offsets_of(records["bytes"][wanted].astype(np.int64))[offsets])
-    return (
-        pa.table({"block": sightings["block"], "records": to_binary(routes, offsets), "bytes": sizes})
-        .filter(sizes > 0)
-    )
+    replies = pa.table({"block": sightings["block"], "records": to_binary(routes, offsets), "bytes": sizes})
+    return replies.filter(sizes > 0)
 
 
 def _cut_segments(block: _Block, received: pa.Table, window: int, shards: int) -> pa.Table:
+    """Send the text around each repeating anchor of a block to that anchor's shard."""
     routes = from_binary(received["records"], ROUTE)[0]
     found = anchor_runs(block.data, block.offsets, window)
     route = pc.index_in(found.anchor, pa.array(routes["anchor"])).fill_null(-1).to_numpy()
@@ -164,9 +163,8 @@ def _cut_segments(block: _Block, received: pa.Table, window: int, shards: int) -
 
     order = np.argsort(targets)
     found, (firsts, counts) = found.take(order), runs(targets[order])
-    doc_ids = block.doc_ids.fill_null(LAST_ID).to_numpy()[
-        np.searchsorted(block.offsets, found.start, "right") - 1
-    ]
+    rows = np.searchsorted(block.offsets, found.start, "right") - 1
+    doc_ids = block.doc_ids.fill_null(LAST_ID).to_numpy()[rows]
     records = np.rec.fromarrays([doc_ids, found.start, found.windows, salts[order] > 1], SEGMENT)
     texts = _slices(block.data, found.start, found.windows + window - 1)
     compress = zstandard.ZstdCompressor(1).compress
@@ -187,6 +185,7 @@ def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> li
 
 
 def _mark_repeats(received: pa.Table, window: int) -> pa.Table:
+    """Mark the windows of one shard that have an earlier equal there."""
     segments, offsets = from_binary(received["records"], SEGMENT)
     blocks = np.repeat(received["block"].to_numpy(), np.diff(offsets))
     unpacked = b"".join(map(zstandard.ZstdDecompressor().decompress, received["texts"].to_pylist()))
@@ -244,6 +243,7 @@ def _repeated_windows(data: np.ndarray, suffixes: np.ndarray, window: int) -> np
 
 
 def _cut_out(block: _Block, marks: pa.Table, window: int) -> pa.Table:
+    """Join a block's marks into maximal runs of bytes, and give its documents without them."""
     marks = marks.sort_by("start")
     starts = marks["start"].to_numpy()
     ends = starts + marks["windows"].to_numpy() + window - 1

@@ -127,6 +127,8 @@ def _sharing_enough(sets: DataFrame) -> DataFrame:
 
 
 def _count_shingles(rows: DataFrame, words: int) -> np.ndarray:
+    """Count all shingles by their hash. The counters of the tasks are added up in stripes, in parallel."""
+
     def stripes(numbers: np.ndarray, counters: np.ndarray) -> pa.RecordBatch:
         offsets = np.arange(len(numbers) + 1) * (COUNTERS // STRIPES)
         return pa.record_batch(
@@ -159,12 +161,11 @@ def _count_shingles(rows: DataFrame, words: int) -> np.ndarray:
 
 
 def _has_two_owners(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings in order of token, and for each whether its token has another owner too."""
     postings = postings[np.argsort(postings["token"])]
     firsts, counts = runs(postings["token"])
-    owners = postings["owner"]
-    return postings, np.repeat(
-        np.minimum.reduceat(owners, firsts) != np.maximum.reduceat(owners, firsts), counts
-    )
+    lowest, highest = (bound.reduceat(postings["owner"], firsts) for bound in (np.minimum, np.maximum))
+    return postings, np.repeat(lowest != highest, counts)
 
 
 def _post(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:

@@ -79,9 +79,8 @@ def with_rank(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     ranged = materialize(
         df.repartitionByRange(task_count(df), *order).withColumn("_range", F.spark_partition_id())
     )
-    firsts = ranged.groupBy("_range").count().withColumn(
-        "_first", sum_before("count", Window.orderBy("_range"))
-    )
+    counts = ranged.groupBy("_range").count()
+    firsts = counts.withColumn("_first", sum_before("count", Window.orderBy("_range")))
     numbered = ranged.withColumn(name, F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     return numbered.join(F.broadcast(firsts), "_range").select(
         *df.columns, (F.col("_first") + F.col(name) - 1).alias(name)

@@ -72,9 +72,8 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, city, tmp
 def test_every_position_counts(spark, model):
     mixed = f"{prose(1, 100, 'de')} {prose(2, 3000, 'en')}"
     labels = model.label_bytes(mixed)
-    assert len(labels) == len(
-        mixed.encode()
-    ) and labels[:500].count("de") > 475 and labels[-500:].count("en") > 475
+    assert len(labels) == len(mixed.encode())
+    assert labels[:500].count("de") > 475 and labels[-500:].count("en") > 475
     (row,) = identify_languages(as_documents(spark, [(1, mixed, "de")]), model).collect()
     assert row.lang_pred == "en" and 0.85 < row.score < 0.99 and sum(row.probabilities) == pytest.approx(1)
 

@@ -79,6 +79,5 @@ def test_hot_passages_are_salted_without_loss(spark, window):
     chance.shuffle(texts)
     rows = list(enumerate(texts))
     result = remove_repeats(as_documents(spark, rows), window, block_bytes=3000).collect()
-    assert sorted(
-        (r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result
-    ) == list(brute_force(rows, window))
+    found = [(r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result]
+    assert sorted(found) == list(brute_force(rows, window))

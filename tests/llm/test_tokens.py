@@ -2,7 +2,7 @@ import heapq
 import itertools
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
@@ -133,9 +133,7 @@ def test_token_files_hold_every_id_in_order(spark, city, tmp_path):
     assert [row.doc_id for row in report] == in_order
     assert [row.start for row in report] == offsets_of([row.n_tokens for row in report])[:-1].tolist()
     expected = [(row[0], len(plain_ids(row[1])), checksum(plain_ids(row[1]))) for row in rows]
-    assert sorted(
-        ((row.doc_id, row.n_tokens, row.ids_crc32) for row in report), key=repr
-    ) == sorted(expected, key=repr)
+    assert Counter((row.doc_id, row.n_tokens, row.ids_crc32) for row in report) == Counter(expected)
 
     files = pa.concat_tables(map(pq.read_table, sorted((tmp_path / "tokens/documents").glob("part-*"))))
     assert files["doc_id"].to_pylist() == in_order
