@@ -77,9 +77,8 @@ def diameters(
     """Per ``key``, the greatest flat distance in km between its finite ``(lon, lat)`` points."""
     points = materialize(df.select(key, F.array(*point).alias("_point")).distinct())
     large = materialize(points.groupBy(key).count().where(F.col("count") > FEW_POINTS).select(key))
-    few = lookup_join(points, large, [key], "left_anti", nulls_match=True).groupBy(key).agg(
-        F.collect_list("_point").alias("_all")
-    )
+    small = lookup_join(points, large, [key], "left_anti", nulls_match=True)
+    few = small.groupBy(key).agg(F.collect_list("_point").alias("_all"))
 
     def farthest(a: Column) -> Column:
         return F.array_max(F.transform("_all", lambda b: planar_distance_km((a[0], a[1]), (b[0], b[1]))))

@@ -124,9 +124,9 @@ class StoredTable:
         return {"/".join(path.split("/")[-3:]): size for path, size in found.items()}
 
     def _part(self) -> Column:
-        return F.coalesce(
-            F.col(self.partition).cast("string"), F.lit("null")
-        ) if self.partition else F.lit("all")
+        if self.partition is None:
+            return F.lit("all")
+        return F.coalesce(F.col(self.partition).cast("string"), F.lit("null"))
 
     def _files_beside(self, batch: DataFrame) -> dict[str, int]:
         files = self._files()

@@ -31,16 +31,14 @@ def test_merging_twice_changes_nothing_and_spares_other_partitions(
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr(stored_table, "BROADCAST_KEYS", broadcast_keys)
-    batch, states = rows(
-        ("01", "a", 6), ("01", "a", None), ("01", "b", 4), ("03", "d", 1), ("03", "d", 1)
-    ), [files(table)]
+    batch = rows(("01", "a", 6), ("01", "a", None), ("01", "b", 4), ("03", "d", 1), ("03", "d", 1))
+    states = [files(table)]
     for _ in range(2):
         table.merge(batch, NEWEST)
         states.append(files(table))
     assert_rows(table.read(), [("01", "a", 6), ("01", "b", 5), ("02", "c", 5), ("03", "d", 1)])
-    assert states[0] & states[1] == {
-        file for file in states[0] if "part=02" in file
-    } and states[1] == states[2]
+    assert states[0] & states[1] == {file for file in states[0] if "part=02" in file}
+    assert states[1] == states[2]
     assert table.obsolete_files() == []
 
 
