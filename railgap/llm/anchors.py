@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from railgap.llm.arrays import GOLDEN, SCRAMBLERS, changes, eight_bytes
+from railgap.llm.arrays import GOLDEN, SCRAMBLERS, changes, cut_rows, eight_bytes
 
-# Windows are hashed in steps that fit into the processor's cache. No run is longer than a step.
+# Windows are hashed in steps that fit into the processor's cache.
 STEP = 1 << 15
 
 
@@ -27,7 +27,10 @@ class Runs(NamedTuple):
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
-    """Divide all windows that lie inside one of the ragged texts into runs."""
+    """Divide all windows that lie inside one of the ragged texts into runs of at most ``window``.
+
+    Only periodic text would have longer runs. Cut short, they are mostly equal, and cheap to handle.
+    """
     is_border = np.zeros(len(data) + 1, bool)
     is_border[offsets] = is_border[np.maximum(offsets - window + 1, 0)] = True
     parts = [Runs(*(np.empty(0, dtype) for dtype in (np.uint64, np.int64, np.int64, bool)))]
@@ -40,7 +43,9 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
         recurring[np.searchsorted(starts, outlives_string, "right") - 1] = True
         parts.append(Runs(anchors[starts], first + starts, np.diff(starts, append=len(anchors)), recurring))
     found = Runs(*map(np.concatenate, zip(*parts)))
-    return found.take(found.start + window <= offsets[np.searchsorted(offsets, found.start, "right")])
+    found = found.take(found.start + window <= offsets[np.searchsorted(offsets, found.start, "right")])
+    run, skipped, windows = cut_rows(found.windows, window)
+    return Runs(found.anchor[run], found.start[run] + skipped, windows, found.recurring[run])
 
 
 def _hashes_and_minima(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
