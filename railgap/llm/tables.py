@@ -42,10 +42,12 @@ def take_rows(docs: DataFrame, chosen: DataFrame, content: Column) -> DataFrame:
 
     Rows that agree in both are interchangeable: their ``copies`` add up, and any one stands for all.
     """
-    keys = ["doc_id", "content"]
-    keyed = docs.select(F.struct(doc_id(), content).alias("key"), F.struct("*").alias("row"))
-    wanted = chosen.groupBy(F.struct(*keys).alias("key")).agg(F.sum("copies").cast("int").alias("copies"))
-    taken = keyed.dropDuplicates(["key"]).join(wanted, "key")
+    # With plain keys that are never null, one shuffle of the texts serves both steps.
+    names = ["has_id", "id", "content"]
+    ids = [doc_id().isNotNull().alias("has_id"), F.coalesce(doc_id(), F.lit(0)).alias("id")]
+    keyed = docs.select(*ids, content, F.struct("*").alias("row"))
+    wanted = chosen.groupBy(*ids, "content").agg(F.sum("copies").cast("int").alias("copies"))
+    taken = keyed.dropDuplicates(names).join(wanted, names)
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
