@@ -10,6 +10,7 @@ each other on the first axis.
 
 import functools
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgap.llm.arrays import ArrowColumn, from_binary, offsets_of, row_numbers, scramble, to_binary, unite
-from railgap.llm.tables import dealt_groups, with_components
+from railgap.llm.tables import dealt_groups, task_count, with_components
 from railgap.operators.skew import lookup_join
 from railgap.workspace import ScratchScope, materialize
 
@@ -51,8 +52,11 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = TI
                 {"node": F.monotonically_increasing_id(), "dims": F.expr("length(vector) div 8")}
             )
         )
+        tasks = task_count(vectors)
         found = [
-            _compare_tiles(nodes.where(F.col("dims") == dims), dims, -(-count // tile_rows), threshold)
+            _compare_tiles(
+                nodes.where(F.col("dims") == dims), dims, _tile_count(count, tile_rows, tasks), threshold
+            )
             for dims, count in nodes.groupBy("dims").count().where("count > 1").collect()
         ]
         links = materialize(
@@ -69,6 +73,11 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = TI
         return scope.keep(result.withColumn("kept", F.expr("vec_id <=> component_id")))
 
 
+def _tile_count(vectors: int, tile_rows: int, tasks: int) -> int:
+    """Tiles hold at most ``tile_rows``, and fewer if that gives every task a pair of them."""
+    return max(-(-vectors // tile_rows), min(math.isqrt(2 * tasks), vectors // BLOCK_ROWS))
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors as bytes, scaled by a power of two so that no norm overflows. Unusable ones are null."""
     for batch in batches:
