@@ -45,23 +45,17 @@ def judge_ridership(ridership: DataFrame, stops: DataFrame) -> DataFrame:
         .when(row_total(ridership).isNull(), "missing_count")
         .when(F.least(F.lit(0), *hour_columns(ridership)) < 0, "negative_count")
     )
-    judged = _mark_unknown(ridership, "stops_id", stops, "stops_no").select(
-        *ridership.columns, fault.otherwise("valid").alias("verdict"), F.xxhash64(
-            *ridership.columns
-        ).alias("row_hash")
-    )
-    # Only rows whose hash occurs twice can be copies, so the others need no shuffle of all columns.
-    twice = judged.groupBy("row_hash").count().where("count > 1").select("row_hash")
-    twice = broadcast_if_few(twice, BROADCAST_CODES)
+    marked = _mark_unknown(ridership, "stops_id", stops, "stops_no")
+    judged = marked.select(*ridership.columns, fault.otherwise("valid").alias("verdict"))
+    # Copies have the same labels. Finding these reads few columns, and spares all other rows a shuffle.
+    labels = F.xxhash64("use_ym", "rte_no", "stops_id", "reg_ymd")
+    shared = ridership.groupBy(labels.alias("labels")).count().where("count > 1").select("labels")
+    shared, is_shared = broadcast_if_few(shared, BROADCAST_CODES), labels == F.col("labels")
     # Copies are counted before the shuffle and made again after it, so they never meet in one task.
-    distinct = judged.join(twice, "row_hash", "left_semi").groupBy(*judged.columns).count()
+    distinct = judged.join(shared, is_shared, "left_semi").groupBy(*judged.columns).count()
     verdict = F.expr("if(verdict = 'valid' AND copy_no > 0, 'repeat', verdict)")
     copies = repeat_rows(distinct, F.col("count"), "copy_no").withColumn("verdict", verdict)
-    return (
-        judged.join(twice, "row_hash", "left_anti")
-        .unionByName(copies.select(*judged.columns))
-        .drop("row_hash")
-    )
+    return judged.join(shared, is_shared, "left_anti").unionByName(copies.select(*judged.columns))
 
 
 def judge_population(population: DataFrame, zones: DataFrame) -> DataFrame:
