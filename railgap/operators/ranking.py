@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from railgap.functions import ColumnOrName
 from railgap.operators.skew import lookup_join
+from railgap.workspace import materialize
 
 # A bucket spans about a thousandth of its values' magnitude.
 BUCKETS_PER_E_FOLD = 1024
@@ -94,30 +95,25 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def rank_columns(
-    df: DataFrame, key: str, columns: Mapping[str, str], rank: Column, by: Sequence[str] = ()
+    df: DataFrame, columns: Mapping[str, str], rank: Column, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Rank several numeric columns in one pass, comparing them as doubles.
+    """Rank several numeric columns, comparing them as doubles.
 
-    ``key`` identifies a row within its group, ``columns`` maps each column to the name of its rank,
-    and ``rank`` is an expression over the counts of :func:`value_ranks`. ``df`` is read more than
-    once, so pass a stored table.
+    ``columns`` maps each column to the name of its rank, and ``rank`` is an expression over the counts
+    of :func:`value_ranks`. ``df`` is read twice: once to store the ranks of all distinct values, and
+    once to look these up.
     """
-    values = F.array(*(F.col(name).cast("double") for name in columns))
-    cells = df.select(*by, key, F.posexplode(values).alias("_measure", "_value"))
-    ranks = value_ranks(cells, "_value", [*by, "_measure"]).select(
-        *by, "_measure", "_value", rank.alias("_rank")
-    )
-    side_by_side = [
-        F.max(F.when(F.col("_measure") == position, F.col("_rank"))).alias(name)
-        for position, name in enumerate(columns.values())
-    ]
-    ranked = lookup_join(cells, ranks, [*by, "_measure", "_value"], nulls_match=True)
-    per_row = ranked.groupBy(*by, key).agg(*side_by_side)
-    return df.join(per_row, [*by, key]).select(*df.columns, *columns.values())
-
-
-def percentile_normalize(
-    df: DataFrame, key: str, columns: Mapping[str, str], by: Sequence[str] = ()
-) -> DataFrame:
+    values = {name: F.col(column).cast("double") for column, name in columns.items()}
+    cells = df.select(*by, F.posexplode(F.array(*values.values())).alias("_measure", "_value"))
+    counted = value_ranks(cells, "_value", [*by, "_measure"])
+    ranks = materialize(counted.select(*cells.columns, rank.alias("_rank")))
+    key, ranked = [*by, "_value"], df
+    for position, (name, value) in enumerate(values.items()):
+        own = ranks.where(F.col("_measure") == position).select(*key, F.col("_rank").alias(name))
+        ranked = lookup_join(ranked.withColumn("_value", value), own, key, "left", nulls_match=True)
+    return ranked.drop("_value")
+
+
+def percentile_normalize(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add the ``percent_rank`` of each column: ties share the lowest, and a lone row gets 0."""
-    return rank_columns(df, key, columns, F.expr("below / greatest(total - 1, 1)"), by)
+    return rank_columns(df, columns, F.expr("below / greatest(total - 1, 1)"), by)

@@ -15,7 +15,7 @@ from railgap.plans.access.totals import locate_zones
 from railgap.sources.catalog import external_table, sql_views
 from railgap.sources.csv import scan_csv, sink_csv, sink_report, store_stage
 from railgap.sources.tables import read_table
-from railgap.workspace import materialize, output_folder
+from railgap.workspace import output_folder
 
 CATALOG_TABLE = "stop_access_table"
 CATALOG_SCHEMA = StructType(
@@ -110,7 +110,7 @@ def underserved_report(
         stop_code: the column of the stop register that ridership refers to, "stops_no" or "node_id".
     """
     out_dir = output_folder(spark, out_dir)
-    access = materialize(stop_access(spark, data_dir, out_dir, nulls, stop_code))
+    access = stop_access(spark, data_dir, out_dir, nulls, stop_code)
     return publish_report(top_report(rank_candidates(access, min_km, weights), size), out_dir)
 
 

@@ -35,7 +35,7 @@ def score_stops(
     stops: DataFrame, by: Sequence[str] = (), weights: Sequence[float] = DEFAULT_WEIGHTS
 ) -> DataFrame:
     """Add the three percentiles and ``robust_score``, each within the groups of ``by``."""
-    ranked = percentile_normalize(stops, "stops_no", PERCENTILES, by)
+    ranked = percentile_normalize(stops, PERCENTILES, by)
     return ranked.withColumn("robust_score", weighted_score(weights))
 
 

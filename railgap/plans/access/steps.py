@@ -52,4 +52,4 @@ def filter_underserved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percentile_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each stop its three percentiles among all stops, not only among the underserved."""
-    return ranking.percentile_normalize(load_access(spark, data_dir), "stops_no", scoring.PERCENTILES)
+    return ranking.percentile_normalize(load_access(spark, data_dir), scoring.PERCENTILES)

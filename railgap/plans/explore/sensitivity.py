@@ -25,7 +25,7 @@ Setting = tuple[int, int, int]
 
 def count_smaller(candidates: DataFrame) -> DataFrame:
     """Add, for each of the three measures, how many candidates have a smaller value."""
-    return materialize(rank_columns(candidates, "stops_no", RANKS, F.col("below")))
+    return materialize(rank_columns(candidates, RANKS, F.col("below")))
 
 
 def compare_thresholds(access: DataFrame, thresholds_m: Sequence[int] = THRESHOLDS_M) -> DataFrame:

@@ -74,7 +74,7 @@ def rank_correlations(access: DataFrame) -> DataFrame:
     sets = F.when(is_underserved(), F.lit(STOP_SETS)).otherwise(F.lit(STOP_SETS[:1]))
     stops = access.select("stops_no", *MEASURE_NAMES, F.explode(sets).alias("stop_set")).dropna()
     mean_rank = F.expr("below + (ties + 1) / 2")
-    ranked = rank_columns(stops, "stops_no", MEASURE_NAMES, mean_rank, by=["stop_set"])
+    ranked = rank_columns(stops, MEASURE_NAMES, mean_rank, by=["stop_set"])
 
     def result(stop_set: str, pair: tuple[str, str]) -> Column:
         member = F.col("stop_set") == stop_set

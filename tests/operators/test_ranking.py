@@ -20,17 +20,22 @@ def test_percentiles_equal_the_window_function_bit_for_bit(spark):
     ]
     table = spark.createDataFrame([*rows, (0, 9, None, 4)], "id int, g int, real double, whole long")
     exact = (F.percent_rank().over(Window.partitionBy("g").orderBy(c)) for c in ("real", "whole"))
-    ranked = percentile_normalize(table, "id", {"real": "a", "whole": "b"}, by=["g"])
+    ranked = percentile_normalize(table, {"real": "a", "whole": "b"}, by=["g"])
     expected = table.select("id", "g", *exact).collect()
     assert sorted(ranked.select("id", "g", "a", "b").collect()) == sorted(expected)
 
 
 def test_ties_share_the_lowest_percentile_and_null_is_lowest(spark):
     table = spark.createDataFrame(enumerate([None, 1, 1, 3]), "id int, v int")
-    ranked = percentile_normalize(table, "id", {"v": "p"}).orderBy("id")
+    ranked = percentile_normalize(table, {"v": "p"}).orderBy("id")
     assert [row.p for row in ranked.collect()] == [0, 1 / 3, 1 / 3, 1]
 
 
+def test_repeated_rows_are_each_ranked_once(spark):
+    table = spark.createDataFrame([(None, 2), (None, 2), (None, 1)], "id int, v int")
+    assert_rows(percentile_normalize(table, {"v": "p"}), [(None, 2, 0.5), (None, 2, 0.5), (None, 1, 0.0)])
+
+
 def test_running_max_equals_the_window_function(spark):
     table = spark.range(-3000, 3000).selectExpr(
         "id", "pmod(id, 2) AS g", "if(id % 7 = 0, NULL, id + pmod(hash(id), 500)) AS v"
