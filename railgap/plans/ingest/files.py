@@ -9,7 +9,7 @@ from railgap.functions.numbers import NUMBER_PATTERN
 from railgap.operators.cleaning import coerce_numeric, drop_header_rows
 from railgap.plans.access.totals import ZONE_GRID, locate_zones
 from railgap.sources.csv import sink_csv, store_stage
-from railgap.sources.exports import is_well_formed, named_fields, read_exports, split_records
+from railgap.sources.exports import is_well_formed, named_fields, read_records
 from railgap.sources.tables import conform, landing_path
 from railgap.workspace import materialize, output_folder
 
@@ -17,13 +17,13 @@ FILE_ID = T.StructField("file_id", T.LongType())
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]{1,18}\z"
 
 
-def land_exports(files: DataFrame, dataset: str, out_dir: str) -> DataFrame:
+def land_exports(spark: SparkSession, data_dir: str, dataset: str, out_dir: str) -> DataFrame:
     """Merge a dataset's exports into one CSV folder of a single layout, and read that as text.
 
     Records with too few or too many fields go to ``quarantine/DATASET``, with their file.
     """
     names = schemas.TABLES[dataset].names
-    records = split_records(files.where(F.col("dataset_name") == dataset)).where("record_no > 0")
+    records = read_records(spark, data_dir, dataset).where("record_no > 0")
     rejected_text = F.when(~is_well_formed(), F.col("record_text")).alias("record_text")
     origin = ["file_id", "file_name", "record_no"]
     aligned = materialize(records.select(*origin, rejected_text, *named_fields(names)))
@@ -39,7 +39,7 @@ def read_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Absent columns, empty fields and unparsable coordinates are null. Records of the wrong length are
     quarantined.
     """
-    stops = land_exports(read_exports(spark, data_dir), "bus_stops", output_folder(spark, out_dir))
+    stops = land_exports(spark, data_dir, "bus_stops", output_folder(spark, out_dir))
     return conform(stops, T.StructType([FILE_ID, *schemas.TABLES["bus_stops"]]))
 
 
@@ -50,7 +50,7 @@ def convert_zone_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     coordinates.
     """
     out_dir = output_folder(spark, out_dir)
-    zones = land_exports(read_exports(spark, data_dir), "zone_areas", out_dir)
+    zones = land_exports(spark, data_dir, "zone_areas", out_dir)
     zones = drop_header_rows(zones, "xcnts_value", header="XCNTS_VALUE")
     located = locate_zones(coerce_numeric(zones, [*ZONE_GRID, "relm_ar"]))
     return store_stage(located, f"{out_dir}/converted_zones", located.schema)
@@ -84,4 +84,4 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``loses_zeros`` warns of codes such as ``01001`` that would be read as numbers.
     """
-    return infer_column_types(split_records(read_exports(spark, data_dir)))
+    return infer_column_types(read_records(spark, data_dir))

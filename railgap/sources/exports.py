@@ -1,36 +1,50 @@
 """CSV exports whose files each have a header of their own.
 
-Spark's CSV reader binds columns by position and needs one layout for a whole folder. Here every
-file is one row of text that is split by RFC 4180, and its columns are found by its own header.
+Spark's CSV reader binds columns by position and needs one layout for a whole folder. Here records are
+split by RFC 4180, and their columns are found by the header of their own file.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railgap.operators.skew import spread
+from railgap.operators.skew import lookup_join, spread
 from railgap.sources.csv import BYTE_ORDER_MARK
-from railgap.sources.tables import read_table
-from railgap.workspace import SharedPath
+from railgap.sources.tables import has_single_line_records, read_table
+from railgap.workspace import SharedPath, materialize
 
 # The quantifiers are possessive, so a long field neither backtracks nor deepens the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports of a data folder: the files in ``csv_files/DATASET/``, or the table of them."""
+def read_records(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+    """One row per record, with its ``fields`` and its file's ``header``, which is record 0.
+
+    The exports are the files in ``csv_files/DATASET/``, or the table of them. A file is read whole, as
+    its values may hold line breaks. If ``spark.railgap.singleLineCsv`` promises that none does, the
+    files of a folder are read in blocks by several tasks, and may have any size.
+    """
     folder = f"{data_dir}/csv_files"
+    wanted = F.lit(True) if dataset is None else F.col("dataset_name") == dataset
     if not SharedPath(spark, folder).exists():
-        return read_table(spark, data_dir, "csv_files")
-    path = F.col("_metadata.file_path")
-    dataset, name = F.element_at(F.split(path, "/"), -2), F.col("_metadata.file_name")
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        records = _split_files(read_table(spark, data_dir, "csv_files").where(wanted))
+    elif has_single_line_records(spark):
+        records = _number_lines(_scan_text(spark, folder, "line", lineSep="\n").where(wanted))
+    else:
+        records = _split_files(_scan_text(spark, folder, "file_text", wholetext=True).where(wanted))
+    return records.withColumn("fields", _fields(F.col("record_text")))
+
+
+def _scan_text(spark: SparkSession, folder: str, column: str, **options: str | bool) -> DataFrame:
+    dataset, name = F.element_at(F.split("_metadata.file_path", "/"), -2), F.col("_metadata.file_name")
+    return spark.read.text(folder, recursiveFileLookup=True, **options).select(
         F.xxhash64(dataset, name).alias("file_id"),
         dataset.alias("dataset_name"),
         name.alias("file_name"),
-        F.col("value").alias("file_text"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias(column),
     )
 
 
@@ -45,8 +59,7 @@ def _fields(record: Column) -> Column:
     return F.transform(tokens, _unquote)
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its ``fields`` and its file's ``header``, which is record 0."""
+def _split_files(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("file_text", f"^{BYTE_ORDER_MARK}", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
     file = ["file_id", "file_name"]
@@ -57,7 +70,28 @@ def split_records(files: DataFrame) -> DataFrame:
         .select(*file, "records", _fields(F.get("records", 0)).alias("header"))
         .select(*file, "header", F.posexplode_outer("records").alias("record_no", "record_text"))
         .where(F.col("record_no").isNotNull())
-        .withColumn("fields", _fields(F.col("record_text")))
+    )
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines inside their blocks, and add the counts of the blocks before. No file is sorted."""
+    file, text = ["file_id", "file_name"], F.regexp_replace("line", r"\r\z", "").alias("record_text")
+    filled = lines.select(*file, "block", text).where("record_text != ''")
+    numbered = materialize(filled.withColumn("line_id", F.monotonically_increasing_id()))
+    blocks = numbered.groupBy("file_id", "block").agg(
+        F.count("*").alias("lines"),
+        F.max("line_id").alias("last_id"),
+        F.min_by("record_text", "line_id").alias("opening"),
+    )
+    so_far = Window.partitionBy("file_id").orderBy("block")
+    placed = blocks.select(
+        "file_id",
+        "block",
+        _fields(F.first("opening").over(so_far)).alias("header"),
+        (F.sum("lines").over(so_far) - 1 - F.col("last_id")).alias("shift"),
+    )
+    return lookup_join(numbered, placed, ["file_id", "block"]).selectExpr(
+        *file, "header", "line_id + shift AS record_no", "record_text"
     )
 
 

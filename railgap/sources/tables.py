@@ -11,7 +11,7 @@ from railgap.functions.numbers import parse_number
 from railgap.sources.csv import scan_csv
 from railgap.workspace import SharedPath
 
-# Set to "true" if no value in the CSV tables holds a line break. Large files are then read in parallel.
+# Set to "true" if no value in the CSV files holds a line break. Large files are then read in parallel.
 SINGLE_LINE_SETTING = "spark.railgap.singleLineCsv"
 
 
@@ -21,13 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if SharedPath(spark, parquet).exists():
         raw = spark.read.parquet(parquet)
     else:
-        single_line = spark.conf.get(SINGLE_LINE_SETTING, "false").lower() == "true"
-        raw = scan_csv(spark, landing_path(data_dir, name), single_line=single_line)
+        raw = scan_csv(spark, landing_path(data_dir, name), single_line=has_single_line_records(spark))
     if name == "ridership":
         return conform(raw, schemas.ridership_schema(hour_columns(_lower_case(raw))))
     return conform(raw, schemas.TABLES[name])
 
 
+def has_single_line_records(spark: SparkSession) -> bool:
+    return spark.conf.get(SINGLE_LINE_SETTING, "false").lower() == "true"
+
+
 def landing_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.csv"
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from railgap.sources.catalog import external_table
 from railgap.sources.csv import scan_csv, sink_csv, sink_csv_bom, sink_report, store_stage
+from railgap.sources.exports import read_records
 from railgap.sources.tables import SINGLE_LINE_SETTING, read_table
 from tests.support import assert_rows, csv_parts, csv_records
 from tests.town import STOP_NAMES
@@ -90,3 +91,24 @@ def test_one_large_file_is_shared_by_tasks_on_request(spark, configure, tmp_path
     split = read_table(spark, str(tmp_path), "ridership")
     assert (whole.rdd.getNumPartitions(), split.rdd.getNumPartitions()) == (1, 4)
     assert_rows(split, whole.collect())
+
+
+def test_exports_read_in_blocks_equal_those_read_whole(spark, configure, tmp_path):
+    lines = [f'{number:05},"종로, ""{number}"""' if number % 50 else "" for number in range(3000)]
+    exports = {
+        "bus_stops/large.csv": "\N{BOM}" + "\r\n".join(["STOPS_NO,STOPS_NM", *lines, "short"]),
+        "bus_stops/late_header.csv": "\n" * 20_000 + "STOPS_NM,STOPS_NO\na\rb,1\n \n",
+        "bus_stops/empty.csv": "",
+        "bus_stops/only_mark.csv": "\N{BOM}",
+        "zone_areas/large.csv": "ADSTRD_CD\n01\n01\n",
+    }
+    for name, text in exports.items():
+        path = tmp_path / "csv_files" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    whole = read_records(spark, str(tmp_path)).collect()
+    assert len(whole) == 2942 + 3 + 3
+
+    configure({SINGLE_LINE_SETTING: "true", "spark.sql.files.maxPartitionBytes": "16k"})
+    assert sorted(read_records(spark, str(tmp_path)).collect()) == sorted(whole)
+    assert read_records(spark, str(tmp_path), "zone_areas").count() == 3
