@@ -19,7 +19,7 @@ from railgap.llm.quota_flow import cheapest_flow
 from railgap.llm.tables import content_key, dealt_groups, doc_id, take_rows, text
 from railgap.llm.words import WHITE_SPACE
 from railgap.operators.skew import repeat_rows
-from railgap.workspace import materialize
+from railgap.workspace import broadcast, materialize
 
 MAX_PATTERNS = 100_000
 CELL_DOCS = 2048
@@ -72,12 +72,8 @@ class Mixer:
         sizes = {_names(total.pattern): total.size for total in self._totals}
         flow = cheapest_flow(sizes, {name: round(target) for name, target in targets.items()}, max_repeats)
         spark = self._docs.sparkSession
-        rates = spark.sparkContext.broadcast(
-            {
-                names: [words / max(1, sizes[names]) for words in given.values()]
-                for names, given in flow.items()
-            }
-        )
+        shares = {names: [words / max(1, sizes[names]) for words in flow[names].values()] for names in flow}
+        rates = broadcast(spark, shares)
         cells = [(total.pattern, -(-total.rows // CELL_DOCS)) for total in self._totals]
         counts = spark.createDataFrame(cells, "pattern string, cells long")
         # Numbering the repeats of a row spreads even these over the cells.

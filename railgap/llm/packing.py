@@ -25,7 +25,7 @@ from railgap.llm.arrays import (
 from railgap.llm.cutting_stock import whole_patterns
 from railgap.llm.tables import doc_id, text, with_rank
 from railgap.llm.tokenizer import BATCH_BYTES, Encoder
-from railgap.workspace import materialize
+from railgap.workspace import broadcast, materialize
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -107,7 +107,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
 
 
 def _cut(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast(docs.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):

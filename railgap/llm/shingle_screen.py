@@ -28,7 +28,7 @@ from railgap.llm.arrays import (
 from railgap.llm.shingles import COUNTERS, Threshold, frequency_levels, rarest_first, shingle_sets
 from railgap.llm.tables import content_key, dealt_groups, doc_id, task_count, text
 from railgap.operators.skew import broadcast_if_few
-from railgap.workspace import materialize
+from railgap.workspace import broadcast, materialize
 
 BATCH_BYTES = 1 << 20
 POSTING_BATCH_BYTES = 8 << 20
@@ -53,9 +53,7 @@ class ShingleScreen:
     def __init__(self, docs: DataFrame, words: int, threshold: Threshold):
         self._rows = docs.select(doc_id(), content_key(), text())
         self._words, self._threshold = words, threshold
-        self._levels = docs.sparkSession.sparkContext.broadcast(
-            frequency_levels(_count_shingles(self._rows, words))
-        )
+        self._levels = broadcast(docs.sparkSession, frequency_levels(_count_shingles(self._rows, words)))
 
     def profiles(self) -> DataFrame:
         """Per row: its set's ``size``, ``digest`` and longer ``prefix``, and the shared tokens ``needed``."""

@@ -19,7 +19,7 @@ from railgap.llm.arrays import cut_rows, from_binary, offsets_of, small_batches,
 from railgap.llm.huffman import HuffmanCode, code_lengths
 from railgap.llm.tables import doc_id, sum_before, task_count, text
 from railgap.llm.tokenizer import BATCH_BYTES, Encoder
-from railgap.workspace import ScratchScope, materialize
+from railgap.workspace import ScratchScope, broadcast, materialize
 
 ENCODE_BYTES = 128 << 10
 DECODE_BYTES = 512 << 10
@@ -79,7 +79,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast(docs.sparkSession, encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
