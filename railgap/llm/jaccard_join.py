@@ -38,7 +38,7 @@ LOOSE = -1
 def jaccard_components(
     docs: DataFrame, words: int = 5, similarity: float = 0.8, tile_sets: int = TILE_SETS
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``content``, ``n_shingles`` and ``component_id``.
+    """One row per input row: ``doc_id``, ``content``, ``n_shingles``, ``component_id`` and ``kept``.
 
     A document's set holds the distinct runs of ``words`` words, split at ASCII white space and with
     A-Z in lower case; a shorter text is one shingle. Shingles are compared by 55-bit hashes. Sets link
@@ -46,7 +46,8 @@ def jaccard_components(
     that can be reached by links.
 
     A null, empty or blank text has an empty set and links with nothing. Repeated rows get the same
-    answer. A null id takes part, but names a component only if there is no other.
+    answer. A null id takes part, but names a component only if there is no other. One text of each
+    component is ``kept``: the one with its id, and by ``content`` where several have that id.
     """
     if words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -54,18 +55,17 @@ def jaccard_components(
     screen = ShingleScreen(docs, words, threshold)
     with ScratchScope() as scope:
         profiles = materialize(screen.profiles())
+        precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "content")
         distinct = profiles.where("size > 0").groupBy("digest").agg(
-            F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "content")).alias("key")
+            F.min(precedence).alias("first"), F.min(F.struct("doc_id", "content")).alias("key")
         )
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
         sets = materialize(screen.suspects(profiles, nodes))
-        named = with_components(nodes, _spanning_links(sets, threshold, tile_sets), "first_id")
+        named = with_components(nodes, _spanning_links(sets, threshold, tile_sets), "first")
         judged = lookup_join(profiles, named.select("digest", "component_id"), ["digest"], "left")
-        return scope.keep(
-            judged.selectExpr(
-                "doc_id", "content", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"
-            )
-        )
+        first = F.coalesce("component_id", precedence)
+        verdict = [first["doc_id"].alias("component_id"), (first == precedence).alias("kept")]
+        return scope.keep(judged.select("doc_id", "content", F.col("size").alias("n_shingles"), *verdict))
 
 
 def _spanning_links(sets: DataFrame, threshold: Threshold, tile_sets: int) -> DataFrame:

@@ -129,7 +129,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% or more of their four-word shingles."""
-    return jaccard_components(load_documents(spark, data_dir), words=4, similarity=0.85).drop("content")
+    groups = jaccard_components(load_documents(spark, data_dir), words=4, similarity=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

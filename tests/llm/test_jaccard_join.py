@@ -75,10 +75,8 @@ def test_families_near_the_threshold_lose_no_link(spark, words, percent):
     rows = list(enumerate(texts))
     expected = brute_force(rows, words, percent)
     assert 20 < len({row[2] for row in expected}) < len(rows) * 2 // 3
-    assert_same_rows(
-        jaccard_components(as_documents(spark, rows), words, percent / 100, tile_sets=8).drop("content"),
-        expected,
-    )
+    groups = jaccard_components(as_documents(spark, rows), words, percent / 100, tile_sets=8)
+    assert_same_rows(groups.drop("content"), [(*row, row[0] == row[2]) for row in expected])
 
 
 def test_a_hot_list_is_probed_in_slices(spark):
@@ -87,6 +85,5 @@ def test_a_hot_list_is_probed_in_slices(spark):
     rows += [
         (1000 + number, f"{common} own{number} more{number} most{number}") for number in range(0, 900, 30)
     ]
-    assert_same_rows(
-        jaccard_components(as_documents(spark, rows), 1, 0.8).drop("content"), brute_force(rows, 1, 80)
-    )
+    groups = jaccard_components(as_documents(spark, rows), 1, 0.8)
+    assert_same_rows(groups.drop("content", "kept"), brute_force(rows, 1, 80))
