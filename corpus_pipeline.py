@@ -39,9 +39,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by 80% of their five-word shingles, keep the smallest ``doc_id``."""
+    """Of documents that are linked by 80% of their five-word shingles, keep the smallest ``doc_id``.
+
+    Exactly one stays even if several have that id, or none has any.
+    """
     groups = jaccard_components(docs, words=5, similarity=0.8)
-    return _keep(docs, groups.where("doc_id <=> component_id").distinct())
+    return _keep(docs, groups.where("kept").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
