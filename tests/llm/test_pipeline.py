@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from railgap.llm import queries
 from railgap.workspace import materialize
-from tests.llm.corpus import SYLLABLES, edited, odd_rows, prose, write_documents
+from tests.llm.corpus import SYLLABLES, as_documents, edited, odd_rows, prose, write_documents
 
 DOCUMENT_JOBS = [
     queries.secret_spans,
@@ -54,6 +54,23 @@ def test_each_stage_removes_what_it_should_and_no_more(spark, tmp_path):
     )
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    ids = {"shared": [7, 7, 8], "missing": [None, None], "mixed": [None, 9, 7]}
+    rows = [
+        (doc_id, f"{prose(family, 150)} ending{number}", "en", family)
+        for family, members in ids.items()
+        for number, doc_id in enumerate(members)
+    ]
+    docs = as_documents(spark, [*rows, *rows, (7, None, None, "blank")])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((row.source, row.doc_id or 0) for row in kept) == [
+        ("blank", 7),
+        ("missing", 0),
+        ("mixed", 7),
+        ("shared", 7),
+    ]
+
+
 @pytest.mark.parametrize("job", DOCUMENT_JOBS, ids=lambda job: job.__name__)
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path, job):
     assert job(spark, write_documents(tmp_path, [])).collect() == []
