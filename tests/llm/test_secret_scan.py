@@ -23,7 +23,7 @@ def base_report(doc_id, text):
     text = text or ""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     spans = {
-        "assign": [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
@@ -54,6 +54,25 @@ def test_shapes_match_plain_patterns(spark, city, tmp_path):
     assert report.where("sha2(spans, 256) != base_sha256").isEmpty()
 
 
+def test_an_assignment_is_located_from_its_name_on(spark, tmp_path):
+    rows = [
+        (1, "é\U0001f600 PassWord' : \"hunter22\""),
+        (2, "token=" + "f" * 24),
+        (3, "f" * 23 + "api_key=abcdef"),
+        (4, "password = short"),
+    ]
+    expected = [
+        (1, 1, 0, 0, "assign:3:24"),
+        (2, 1, 0, 1, "assign:0:30,hex:6:30"),
+        (3, 1, 0, 1, "hex:0:24,assign:23:37"),
+        (4, 0, 0, 0, ""),
+    ]
+    assert_same_rows(
+        secret_spans(spark, write_documents(tmp_path, rows)),
+        [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected],
+    )
+
+
 @pytest.mark.parametrize("context_words", [0, 200])
 def test_random_keys_in_sensitive_places_are_novel(spark, context_words):
     chance = random.Random(0)
