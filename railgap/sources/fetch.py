@@ -84,12 +84,13 @@ class PagedService:
             raise ValueError("the service needs an access key")
 
     def send(self, requests: DataFrame) -> DataFrame:
-        """Turn numbered requests into rows of the log."""
+        """Turn numbered requests into rows of the log. A connection decodes one request at a time."""
         log_schema = to_arrow_schema(LOG_SCHEMA)
 
         def ask_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for request in batch.to_pylist():
+                for row in range(batch.num_rows):
+                    [request] = batch.slice(row, 1).to_pylist()
                     yield pa.RecordBatch.from_pylist([request | self._ask(request)], log_schema)
                     time.sleep(self.pauses.get(request["service_name"], 0))
 
