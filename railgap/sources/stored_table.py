population_validation: store readings without shuffling them

Symptom: Validating 26 MB of readings wrote and read 112 MB of shuffle.
Evidence: Nearly all of it was the rebalance before the partitioned write, which moved all 828,287 rows at full width only to group them by folder.
Fix: Count the days per task in the pass that finds the unknown zones. If they are few, each task writes its own rows to open files that share one buffer budget, with no sort. With over 32 days in a task, or over a million unknown zone codes, the rebalance stays, to avoid tiny files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 316 -> 385 s, shuffle 1.12 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.35 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 218 -> 68 MB; at 6 GB of input CPU 963 -> 819 s, shuffle 6.72 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.08 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 252 -> 76 MB; with hot keys, at 1 GB of input CPU 357 -> 265 s, shuffle 1.12 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.35 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 218 -> 68 MB.

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from railgap.operators.cleaning import union_batches
 from railgap.operators.ranking import first_per_group
 from railgap.operators.skew import broadcast_if_few, lookup_join
-from railgap.workspace import FreshPath, ScratchScope, SharedPath
+from railgap.workspace import OPEN_FILES, FreshPath, ScratchScope, SharedPath, unsorted_writer
 
 BROADCAST_KEYS = 500_000
 # A merge also gathers the small files of a partition that has too many of them.
@@ -22,9 +22,19 @@ SMALL_FILE_BYTES = 4 << 20
 SMALL_FILES = 32
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace a table that lies in folders of ``by``. A large folder is split among tasks."""
-    df.hint("rebalance", *by).write.partitionBy(*by).parquet(path, mode="overwrite")
+def write_partitioned(
+    df: DataFrame, path: str, by: Sequence[str], folders_per_task: int | None = None
+) -> None:
+    """Replace a table that lies in folders of ``by``. A large folder is split among tasks.
+
+    If ``folders_per_task`` is known to be small, each task writes the rows that it has. Otherwise they
+    are gathered by folder first, or every task would leave a great many tiny files.
+    """
+    if folders_per_task and folders_per_task <= OPEN_FILES:
+        with unsorted_writer(df, folders_per_task) as writer:
+            writer.partitionBy(*by).parquet(path, mode="overwrite")
+    else:
+        df.hint("rebalance", *by).write.partitionBy(*by).parquet(path, mode="overwrite")
 
 
 class MergeRule(NamedTuple):

@@ -11,9 +11,18 @@ from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# How many files a task may write at once, and the bytes of Parquet's buffers that they share.
+OPEN_FILES = 64
+WRITE_BUFFERS = {
+    "parquet.block.size": 64 << 20,
+    "parquet.page.size": 1 << 20,
+    "parquet.dictionary.page.size": 256 << 10,
+}
 
 
 class SharedPath:
@@ -82,6 +91,22 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or FreshPath(spark, f"{shared_folder(spark)}/railgap/outputs").path
 
 
+@contextmanager
+def unsorted_writer(df: DataFrame, files: int = OPEN_FILES) -> Iterator[DataFrameWriter]:
+    """A Parquet writer whose tasks keep up to ``files`` files open, instead of sorting their rows by file.
+
+    A task that needs more files sorts its remaining rows.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FILES_SETTING)
+    # Spark starts to sort as soon as it has reached the limit.
+    conf.set(OPEN_FILES_SETTING, files + 1)
+    try:
+        yield df.write.options(**{name: size // files for name, size in WRITE_BUFFERS.items()})
+    finally:
+        conf.set(OPEN_FILES_SETTING, before)
+
+
 class ScratchScope(ExitStack):
     """A ``with`` block whose scratch tables and broadcasts are freed when it ends. Blocks may be nested."""
 

@@ -2,11 +2,12 @@ import functools
 import inspect
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from railgap.jobs import all_jobs
 from railgap.plans.access import inputs
 from railgap.session import build_session
-from tests.support import data_folder, write_tables
+from tests.support import data_folder, shuffled_columns, write_tables
 from tests.town import town_tables
 
 
@@ -56,6 +57,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled_for_writing(monkeypatch) -> set[str]:
+    """The columns that are shuffled on their way into any table that is written during the test."""
+    names, initialise = set(), DataFrameWriter.__init__
+
+    def record(writer, df):
+        names.update(shuffled_columns(df))
+        initialise(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return names
+
+
 @pytest.fixture(scope="session")
 def town(tmp_path_factory) -> str:
     """A small data folder that is full of ties, crowds and damaged rows."""

@@ -1,7 +1,9 @@
 """What the validating and updating jobs leave on disk, also when they are run again."""
 
+import datetime
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from railgap.plans.quality import validation
@@ -10,8 +12,9 @@ from railgap.plans.updates import facts, registers
 from railgap.sources.landings import latest_edition
 from railgap.sources.stored_table import StoredTable
 from railgap.sources.tables import read_table
+from railgap.workspace import OPEN_FILES
 from tests.support import assert_matches_definition, assert_rows, defined_rows, write_tables
-from tests.town import attempt, body
+from tests.town import attempt, body, reading
 
 
 def verdicts(spark, path) -> set[str]:
@@ -36,6 +39,37 @@ def test_population_validation_accepts_masked_readings(spark, town, tmp_path):
     assert verdicts(spark, checked / "standing=quarantined") == faults
 
 
+@pytest.mark.parametrize(("days", "gathered"), [(OPEN_FILES // 2 - 1, False), (OPEN_FILES // 2, True)])
+def test_readings_are_shuffled_only_if_a_task_holds_many_days(
+    spark, tmp_path, shuffled_for_writing, days, gathered
+):
+    keys = [f"{datetime.date(2025, 1, 1) + datetime.timedelta(day):%Y%m%d}" for day in range(days)]
+    # These malformed days are made up for the test. They share one more folder.
+    keys += [None, "", "20250230", "2025-01-01"]
+    folder = write_tables(tmp_path, living_population=[reading("1", 5, key) for key in keys * 2])
+    result = validation.population_validation(spark, folder, f"{tmp_path}/out")
+    assert ("tot_lvpop_co" in shuffled_for_writing) == gathered
+    assert_matches_definition(result, folder, "population_validation")
+    assert len(list(tmp_path.glob("out/checked_population/*/*/*.parquet"))) == days + 1
+
+
+@pytest.mark.parametrize("broadcast_codes", [validation.BROADCAST_CODES, 0])
+def test_population_validation_keeps_every_row_and_replaces_its_outputs(
+    spark, town, city, nowhere, tmp_path, configure, monkeypatch, shuffled_for_writing, broadcast_codes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(validation, "BROADCAST_CODES", broadcast_codes)
+    checked = tmp_path / "checked_population"
+    for folder in (city, town):
+        result = validation.population_validation(spark, folder, str(tmp_path))
+        assert_matches_definition(result, folder, "population_validation")
+    assert ("standing" in shuffled_for_writing) == (broadcast_codes == 0)
+    raw = read_table(spark, town, "living_population")
+    assert_rows(spark.read.parquet(str(checked)).select(*raw.columns), raw.collect())
+    assert validation.population_validation(spark, nowhere, str(tmp_path)).collect() == []
+    assert not list(checked.rglob("*.parquet"))
+
+
 def test_upsert_finishes_a_load_that_began_with_the_newest_rows(spark, town, tmp_path):
     keyed = facts.keyed_ridership(read_table(spark, town, "ridership"))
     table = StoredTable(spark, f"{tmp_path}/current_ridership", keyed.schema, "month_key")

@@ -99,6 +99,21 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df: DataFrame) -> set[str]:
+    """The names of all columns that pass through a shuffle in the plan of ``df``."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    names, nodes = set(), [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            names.update(column.name() for column in items(node.output()))
+        nodes += [node.initialPlan()] if node.nodeName() == "AdaptiveSparkPlan" else items(node.children())
+    return names
+
+
 def csv_parts(folder: Path) -> list[Path]:
     return sorted(folder.glob("part-*.csv"))
 

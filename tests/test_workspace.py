@@ -2,7 +2,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from railgap.workspace import ScratchScope, SharedPath, materialize, output_folder, shared_folder
+from railgap.workspace import (
+    OPEN_FILES_SETTING,
+    ScratchScope,
+    SharedPath,
+    materialize,
+    output_folder,
+    shared_folder,
+    unsorted_writer,
+)
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -43,6 +51,13 @@ def test_a_scope_frees_all_tables_but_those_it_keeps(spark):
     assert not on_disk(result)
 
 
+def test_a_failed_write_leaves_the_session_as_it_was(spark, configure):
+    configure({OPEN_FILES_SETTING: 3})
+    with pytest.raises(OSError), unsorted_writer(spark.range(1)):
+        raise OSError
+    assert spark.conf.get(OPEN_FILES_SETTING) == "3"
+
+
 def test_runs_without_an_output_folder_do_not_share_one(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
     assert output_folder(spark, "/reports") == "/reports"
