packed_pieces: send ranks to the token ids instead of shuffling the ids

Symptom: Packing 0.51 GB of documents wrote and read 565 MB of shuffle.
Evidence: 545 MB of it were the stored token ids, shuffled and sorted only to join each piece with its 8-byte rank.
Fix: Bucket the scratch table of pieces by bounded blocks of consecutive pieces, and join each block's ranks to it in place. No broadcast is added. The session must be allowed to create and drop a catalog table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 359 -> 362 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.27 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 53 -> 38 MB; at 6 GB of input CPU 1712 -> 1683 s, shuffle 6.63 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 12.40 -> 12.68 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 138 -> 50 MB; with hot keys, at 0.6 GB of input CPU 254 -> 314 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -3,6 +3,7 @@
 A document is cut into full sequences and one shorter rest. Only the histogram of these lengths is
 collected, and a cutting-stock program turns it into patterns. Pieces are ranked by length and
 ``doc_id``, and a piece's rank alone then says where it goes, so all tasks place theirs independently.
+The token ids are stored once and never shuffled: the ranks are sent to them.
 """
 
 from collections.abc import Iterator
@@ -23,11 +24,13 @@ from railgap.llm.arrays import (
     to_binary,
 )
 from railgap.llm.cutting_stock import whole_patterns
-from railgap.llm.tables import doc_id, text, with_rank
+from railgap.llm.tables import dealt_groups, doc_id, task_count, text, with_rank
 from railgap.llm.tokenizer import BATCH_BYTES, Encoder
 from railgap.workspace import broadcast, materialize
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+# A task numbers its pieces from a multiple of 2 ** 33 on, so the low bits are a piece's place in its block.
+BLOCK_BITS = 15
 
 
 class _Layout(NamedTuple):
@@ -58,7 +61,8 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    pieces = materialize(_cut(docs, encoder, capacity).withColumn("piece", F.monotonically_increasing_id()))
+    numbered = _cut(docs, encoder, capacity).withColumn("piece", F.monotonically_increasing_id())
+    pieces = materialize(_with_block(numbered), bucket_by=(task_count(docs), "block"))
     histogram = pieces.groupBy("length").count().toArrow().sort_by("length")
     layout = _lay_out(histogram["length"].to_numpy(), histogram["count"].to_numpy(), capacity, max_padding)
     order, dtype = ["length", "doc_id", "start", "doc_tokens", "piece"], encoder.dtype
@@ -86,7 +90,7 @@ def pack_documents(
                 }
             )
 
-    return pieces.join(ranks, "piece").mapInArrow(place, f"{PIECES}, sequence_id long, offset long")
+    return _join_ranks(pieces, ranks).mapInArrow(place, f"{PIECES}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -126,6 +130,22 @@ def _cut(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     return docs.select(doc_id(), text()).mapInArrow(cut, PIECES)
 
 
+def _with_block(pieces: DataFrame) -> DataFrame:
+    """Add ``block``: a bounded run of consecutive pieces that one task has cut."""
+    return pieces.withColumn("block", F.shiftright("piece", BLOCK_BITS))
+
+
+def _join_ranks(pieces: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add the ``rank`` of each piece to ``pieces``, which are bucketed by block and stay where they are.
+
+    With ``piece`` as a second join key, Spark would shuffle them. So a block gets its ranks as one list.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "rank")))["rank"]
+    blocks = dealt_groups(_with_block(ranks), "block").agg(in_order.alias("ranks"))
+    rank = F.get("ranks", (F.col("piece") % 2**BLOCK_BITS).cast("int"))
+    return pieces.join(blocks.hint("shuffle_hash"), "block").withColumn("rank", rank).drop("block", "ranks")
+
+
 def _lay_out(lengths: np.ndarray, counts: np.ndarray, capacity: int, max_padding: float) -> _Layout:
     runs, loose, position = [], counts.copy(), 0
     for pattern, times in whole_patterns(lengths, counts, capacity):

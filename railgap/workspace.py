@@ -23,6 +23,8 @@ WRITE_BUFFERS = {
     "parquet.page.size": 1 << 20,
     "parquet.dictionary.page.size": 256 << 10,
 }
+# How many buckets of a scratch table a task can fill without sorting its rows.
+OPEN_BUCKETS = 16
 
 
 class SharedPath:
@@ -36,6 +38,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._handle).toString()
+
     def size(self) -> int:
         """The bytes in this file or folder, 0 if there is none."""
         return self._files.getContentSummary(self._handle).getLength() if self.exists() else 0
@@ -123,22 +129,37 @@ class ScratchScope(ExitStack):
 _innermost_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, partition_by: str | None = None, bucket_by: tuple[int, str] | None = None
+) -> DataFrame:
     """Compute ``df`` once into a new scratch table and return a scan of it.
 
     This cuts the lineage, and gives the planner the table's true size to choose joins by. The table
     is discarded when the enclosing :class:`ScratchScope` ends, or else with the application.
+
+    ``bucket_by`` is a number of buckets and a column. A join on just that column does not shuffle the table.
     """
-    return _materialize_in(_innermost_scope.get(), df, partition_by)
+    return _materialize_in(_innermost_scope.get(), df, partition_by, bucket_by)
 
 
-def _materialize_in(scope: ScratchScope | None, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    table = _write_scratch(df, partition_by)
+def _materialize_in(
+    scope: ScratchScope | None,
+    df: DataFrame,
+    partition_by: str | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> DataFrame:
+    spark, table = df.sparkSession, _write_scratch(df, partition_by, bucket_by)
     if scope is None:
         table.discard_on_exit()
     else:
         scope.callback(table.discard)
-    return df.sparkSession.read.schema(df.schema).parquet(table.path)
+    if bucket_by is None:
+        return spark.read.schema(df.schema).parquet(table.path)
+    # A scan learns of buckets only from the catalog. It outlives the entry, and so do the files.
+    try:
+        return spark.table(_catalog_name(table))
+    finally:
+        spark.sql(f"DROP TABLE {_catalog_name(table)}")
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
@@ -159,7 +180,20 @@ def scratch_table(df: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
         table.discard()
 
 
-def _write_scratch(df: DataFrame, partition_by: str | None = None) -> FreshPath:
+def _write_scratch(
+    df: DataFrame, partition_by: str | None = None, bucket_by: tuple[int, str] | None = None
+) -> FreshPath:
     table = FreshPath(df.sparkSession, f"{shared_folder(df.sparkSession)}/railgap/scratch")
-    df.write.parquet(table.path, mode="errorifexists", partitionBy=partition_by)
+    if bucket_by is None:
+        df.write.parquet(table.path, mode="errorifexists", partitionBy=partition_by)
+    else:
+        with unsorted_writer(df, OPEN_BUCKETS) as writer:
+            # The catalog would put a relative path into the warehouse.
+            writer.bucketBy(*bucket_by).saveAsTable(
+                _catalog_name(table), "parquet", "errorifexists", partition_by, path=table.qualified()
+            )
     return table
+
+
+def _catalog_name(table: FreshPath) -> str:
+    return f"railgap_scratch_{table.name}"

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from railgap.llm import tokenizer
+from railgap.llm import packing, tokenizer
 from railgap.llm.arrays import cut_rows, offsets_of
 from railgap.llm.cutting_stock import solve_relaxation, whole_patterns
 from railgap.llm.huffman import HuffmanCode, code_lengths
@@ -21,6 +21,7 @@ from railgap.llm.packing import assemble_sequences, pack_documents
 from railgap.llm.queries import packed_pieces, stored_tokens
 from railgap.llm.tokenizer import Encoder
 from tests.llm.corpus import as_documents, id_order, odd_rows, prose, sample_rows, write_documents
+from tests.support import assert_rows, executed_plan, shuffled_columns
 
 FRAGMENTS = [
     " ",
@@ -189,3 +190,24 @@ def test_repeated_rows_are_cut_only_to_save_padding(spark, max_padding, lengths)
     ids = [np.frombuffer(sequence.ids, "<u4").tolist() for sequence in sequences]
     assert list(map(len, ids)) == [4 if length == 4 else 16 for length in lengths]
     assert [x for x in itertools.chain(*ids) if x != 7] == plain_ids(" the" * 8) * 4
+
+
+def test_packing_leaves_the_token_ids_where_they_are(spark, configure, shuffled_for_writing):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = as_documents(spark, [(number, prose(number, 30)) for number in range(20)])
+    pieces = pack_documents(docs, loaded()[0], 16)
+    assert "ids" not in shuffled_for_writing | shuffled_columns(pieces)
+    assert "SortMergeJoin" not in executed_plan(pieces)
+
+
+@pytest.mark.parametrize("block_bits", [2, 15])
+def test_odd_rows_get_the_places_of_a_plain_join(spark, tmp_path, configure, monkeypatch, block_bits):
+    # With tiny blocks, a task fills more buckets than it may keep open.
+    configure({"spark.sql.shuffle.partitions": 24})
+    monkeypatch.setattr(packing, "BLOCK_BITS", block_bits)
+    ties = [(doc_id, word * 5) for doc_id in (7, None) for word in (" the", " and", " of")]
+    as_documents(spark, odd_rows() + ties * 3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    pieces = pack_documents(docs, loaded()[0], 64).collect()
+    monkeypatch.setattr(packing, "_join_ranks", lambda pieces, ranks: pieces.join(ranks, "piece"))
+    assert_rows(pieces, pack_documents(docs, loaded()[0], 64).collect())

@@ -11,6 +11,7 @@ from railgap.workspace import (
     shared_folder,
     unsorted_writer,
 )
+from tests.support import shuffled_columns
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -51,6 +52,16 @@ def test_a_scope_frees_all_tables_but_those_it_keeps(spark):
     assert not on_disk(result)
 
 
+def test_a_bucketed_table_needs_no_shuffle_and_leaves_nothing_behind(spark):
+    listed = spark.catalog.listTables()
+    with ScratchScope():
+        table = materialize(spark.range(10).selectExpr("id % 2 AS key"), bucket_by=(4, "key"))
+        counts = table.groupBy("key").count()
+        assert not shuffled_columns(counts) and dict(counts.collect()) == {0: 5, 1: 5}
+        assert spark.catalog.listTables() == listed
+    assert not any(SharedPath(spark, file).exists() for file in table.inputFiles())
+
+
 def test_a_failed_write_leaves_the_session_as_it_was(spark, configure):
     configure({OPEN_FILES_SETTING: 3})
     with pytest.raises(OSError), unsorted_writer(spark.range(1)):
